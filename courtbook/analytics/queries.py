@@ -5,57 +5,57 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.analytics import duplicates, games, players, styles
 from courtbook.reports.answers import regular_lines
 from courtbook.schemas.tables import DIM_PLAYER, DIM_TEAM, FACT_GAME, FACT_PLAYER_STATS, FACT_ROSTER
-from courtbook.sources.archive import Archive
+from courtbook.sources.warehouse import open_tables
 
 
 def resolve_game_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team key behind each name in each game, so that games can be joined to teams."""
-    archive = Archive(spark, data_dir)
-    return games.resolve_teams(archive.read(FACT_GAME), archive.read(DIM_TEAM))
+    tables = open_tables(spark, data_dir)
+    return games.resolve_teams(tables.read(FACT_GAME), tables.read(DIM_TEAM))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time record between every two teams that have met."""
-    return games.rivalries(Archive(spark, data_dir).read(FACT_GAME))
+    return games.rivalries(open_tables(spark, data_dir).read(FACT_GAME))
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest and current streaks and recent form in every season."""
-    return games.streaks(Archive(spark, data_dir).read(FACT_GAME))
+    return games.streaks(open_tables(spark, data_dir).read(FACT_GAME))
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams rated by scoring margin, adjusted for the strength of their opponents."""
-    return games.strength_ratings(Archive(spark, data_dir).read(FACT_GAME))
+    return games.strength_ratings(open_tables(spark, data_dir).read(FACT_GAME))
 
 
 def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals and rates per player and stat type, assists per game included."""
-    return players.careers(Archive(spark, data_dir).read(FACT_PLAYER_STATS))
+    return players.careers(open_tables(spark, data_dir).read(FACT_PLAYER_STATS))
 
 
 def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move to a new team, with the prior team that the site does not state."""
-    archive = Archive(spark, data_dir)
-    return players.transfers(archive.read(FACT_ROSTER), archive.read(DIM_TEAM))
+    tables = open_tables(spark, data_dir)
+    return players.transfers(tables.read(FACT_ROSTER), tables.read(DIM_TEAM))
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players grouped into networks by chains of having been teammates."""
-    return players.networks(Archive(spark, data_dir).read(FACT_ROSTER))
+    return players.networks(open_tables(spark, data_dir).read(FACT_ROSTER))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile benchmarks of the main statistics per gender and season."""
-    return players.benchmarks(regular_lines(Archive(spark, data_dir)))
+    return players.benchmarks(regular_lines(open_tables(spark, data_dir)))
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar seasons of other players for every player season."""
-    return styles.most_similar(regular_lines(Archive(spark, data_dir)))
+    return styles.most_similar(regular_lines(open_tables(spark, data_dir)))
 
 
 def match_duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player keys that continue an earlier key of the same person, with the career they share."""
-    archive = Archive(spark, data_dir)
-    return duplicates.linked_careers(archive.read(DIM_PLAYER), archive.read(FACT_ROSTER))
+    tables = open_tables(spark, data_dir)
+    return duplicates.linked_careers(tables.read(DIM_PLAYER), tables.read(FACT_ROSTER))

@@ -12,7 +12,7 @@ from courtbook.curate import dimensions
 from courtbook.curate.load import load_snapshots
 from courtbook.curate.snapshots import attach_team, snapshot_of
 from courtbook.league import CURRENT_SEASON, PLAYER_SEASON
-from courtbook.operators.constraints import column_violations
+from courtbook.operators.constraints import breaks_any, column_checks
 from courtbook.schemas.tables import (
     DIM_PLAYER,
     DIM_SEASON,
@@ -116,7 +116,7 @@ def register_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games as a database holds them after overwriting with this season and appending the rest."""
     games, table = Archive(spark, data_dir).read(FACT_GAME), "replay_fact_game"
-    database = Database.from_settings(spark)
+    database = Database.for_trial(spark)
     is_current = F.col("season") == CURRENT_SEASON
     database.write(games.where(is_current), table, "overwrite", FACT_GAME.key)
     database.write(games.where(~is_current), table, "append", FACT_GAME.key)
@@ -126,9 +126,9 @@ def database_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database copy of the player dimension after an upsert of the acceptable profiles."""
     archive, table = Archive(spark, data_dir), "replay_dim_player"
-    database = Database.from_settings(spark)
+    database = Database.for_trial(spark)
     database.create_keyed(archive.read(DIM_PLAYER), table, DIM_PLAYER.key)
     players = snapshot_of(DIM_PLAYER, archive.read(TOPIC_MESSAGES))
-    accepted = players.where(F.size(column_violations(players, DIM_PLAYER)) == 0)
+    accepted = players.where(~breaks_any(column_checks(players, DIM_PLAYER)))
     database.upsert(accepted, table, DIM_PLAYER.key)
     return database.read_table(table, "person_key")

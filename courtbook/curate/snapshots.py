@@ -4,7 +4,7 @@ Values are copied as the messages state them. Nothing is trimmed, recomputed or
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,6 +123,11 @@ def build_snapshot(spec: TableSpec, newest: Newest) -> DataFrame:
     return _BUILDERS[spec](newest).select(*spec.snapshot_schema.names)
 
 
+def newest_of(messages: DataFrame) -> Newest:
+    """The newest messages among any rows of `topic` and `payload`."""
+    return cache(partial(newest_messages, messages))
+
+
 def snapshot_of(spec: TableSpec, messages: DataFrame) -> DataFrame:
     """The snapshot of one curated table, from any rows of `topic` and `payload`."""
-    return build_snapshot(spec, partial(newest_messages, messages))
+    return build_snapshot(spec, newest_of(messages))

@@ -1,23 +1,54 @@
-"""Plain SQL definitions of the queries, which the tests run on DuckDB to check Spark's results.
+"""The named queries, and their plain SQL definitions.
 
-A query's definition is `sql/<query>.sql` in its package. A line `-- include <package>/<name>`
-stands for the common table expressions in another such file.
+A query is a public function of `(spark, data_dir)` in a package's `queries` module. Where SQL can
+state its result, `sql/<query>.sql` beside it does so in DuckDB's dialect, and the tests compare the
+two. A line `-- include <package>/<name>` in such a file stands for the text of another one.
 """
 
+import inspect
 import re
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
-
+from importlib.resources.abc import Traversable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PACKAGES = (
+    "plans",
+    "extract",
+    "crawl",
+    "messages",
+    "curate",
+    "quality",
+    "reports",
+    "analytics",
+    "streaming",
+    "models",
+)
 _INCLUDE = re.compile(r"^-- include (\w+)/(\w+)$", re.MULTILINE)
 
 
-def sql_definition(query: Callable) -> str | None:
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [import_module(f"{__package__}.{package}.queries") for package in _PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_definition(query: Query) -> str | None:
     """The SQL that states what a query returns, over tables under their own names, if any does."""
     package = query.__module__.split(".")[1]
     return _expanded(package, query.__name__) if _file(package, query.__name__).is_file() else None
 
 
-def _file(package: str, name: str):
+def _file(package: str, name: str) -> Traversable:
     return files(f"{__package__}.{package}") / "sql" / f"{name}.sql"
 
 

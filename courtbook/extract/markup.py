@@ -15,11 +15,12 @@ _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 
 # Most of a page is cells that hold only text, so a run of those is taken as a single token.
 _MARKUP = re.compile(
-    rf"((?:{_CELL_START}[^<]*+{_CELL_END})+)"
+    rf"(?:((?:{_CELL_START}[^<]*+{_CELL_END})+)"
     r"|<(script|style)[\s/>].*?(?:</\2[^>]*+>|\Z)"
     rf"|<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>"
     r"|<!--.*?(?:-->|\Z)"
-    r"|<[!?/a-z][^>]*+>?",
+    r"|<[!?/a-z][^>]*+>?"
+    r")\s*+",
     _FLAGS,
 )
 _PLAIN_CELL = re.compile(rf"{_CELL_START}([^<]*)", _FLAGS)

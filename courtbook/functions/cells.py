@@ -5,11 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtbook.functions.text import strip
-
 # Plain ASCII notation only: a bare cast would also take "inf", "nan" and "5f".
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_PAIR = r"(?U)\A\s*([0-9]+)\s*-\s*([0-9]+)\s*\z"
+_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+_PAIR = r"([0-9]+)\s*-\s*([0-9]+)"
 
 
 def cell_at(cells: Column, position: int) -> Column:
@@ -17,26 +15,26 @@ def cell_at(cells: Column, position: int) -> Column:
     return F.coalesce(F.get(cells, position), F.lit(""))
 
 
-def _without(text: Column, decoration: str) -> Column:
-    return strip(F.replace(text, F.lit(decoration)))
+def _whole_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of `pattern` if that is all of `text` but for white space, and otherwise null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*{pattern}\s*\z"), group), 0)
 
 
 def as_integer(text: Column) -> Column:
     """An integer without its commas, cut toward zero: "1,234" is 1234 and "12.9" is 12."""
-    digits = _without(text, ",")
-    return F.when(digits.rlike(_NUMBER), digits).cast("double").try_cast("int")
+    return _whole_match(F.replace(text, F.lit(",")), _NUMBER).cast("double").try_cast("int")
 
 
 def as_real(text: Column) -> Column:
     """A real number without its percent sign, not rescaled: "45.5%" is 45.5."""
-    digits = _without(text, "%")
-    value = digits.try_cast("double")
-    return F.when(digits.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    value = _whole_match(F.replace(text, F.lit("%")), _NUMBER).cast("double")
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def as_pair(text: Column) -> tuple[Column, Column]:
     """The two integers of "95-269": shots, wins and losses, or a score."""
-    first, second = (F.regexp_extract(text, _PAIR, group).try_cast("int") for group in (1, 2))
+    first, second = (_whole_match(text, _PAIR, group).try_cast("int") for group in (1, 2))
     return first, second
 
 

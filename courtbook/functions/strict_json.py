@@ -5,8 +5,6 @@ follows the first value and recovers from some syntax errors. So text is first r
 which remembers what the JSON held, and `typed` then keeps only the values that fit.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,7 @@ _VARIANT_NAMES = {T.StringType(): "STRING", T.IntegerType(): "BIGINT"}
 
 
 def probe_object(payload: Column, names: list[str]) -> Column:
-    """Skim `payload` for the top-level fields `names`; pass the result to `is_one_object`.
+    """Skim `payload` for the top-level fields `names`; give the result to `probed_fields`.
 
     The payload is read as the first element of a list that ends in null. The list comes out with
     exactly those two elements only if the payload is one complete value with nothing after it.
@@ -35,43 +33,57 @@ def probe_object(payload: Column, names: list[str]) -> Column:
     return F.from_json(listed, T.ArrayType(fields), _STANDARD_JSON)
 
 
-def is_one_object(probe: Column) -> Column:
-    """Whether the probed payload is exactly one well-formed JSON object; never null."""
-    has_two = F.array_size(probe).eqNullSafe(2)
-    return has_two & F.get(probe, 0).isNotNull() & F.get(probe, 1).isNull()
-
+def probed_fields(probe: str, schema: T.StructType) -> Column:
+    """The text and integer fields in the column `probe`, as a struct.
 
-def probed_field(probe: Column, field: T.StructField) -> Column:
-    """A text or integer field of a probed object."""
-    return _if_fits(F.get(probe, 0)[field.name], field.dataType)
+    It is null unless the payload was exactly one well-formed JSON object.
+    """
+    fields = ", ".join(
+        f"{_if_fits(f'{probe}[0].`{field.name}`', field.dataType)} AS `{field.name}`"
+        for field in schema
+    )
+    is_one_object = f"size({probe}) = 2 AND get({probe}, 0) IS NOT NULL AND get({probe}, 1) IS NULL"
+    return F.expr(f"CASE WHEN {is_one_object} THEN struct({fields}) END")
 
 
 def parse_object(payload: Column, schema: T.StructType) -> Column:
-    """Parse a payload that is known to be well formed; pass its fields to `typed`."""
+    """Parse a payload that is known to be well formed; give the result to `typed`."""
     return F.from_json(payload, _with_variant_text(schema), _STANDARD_JSON)
 
 
-def typed(value: Column, kind: T.DataType) -> Column:
-    """A field of a parsed object as its declared type, at any depth."""
+def typed(parsed: str, kind: T.DataType) -> Column:
+    """The column `parsed`, a parsed object or a part of one, as its declared type."""
+    return F.expr(_typed(parsed, kind))
+
+
+def typed_fields(parsed: str, kind: T.StructType) -> list[Column]:
+    """Every field of the column `parsed` as a column of its declared type."""
+    return [
+        F.expr(f"{_typed(f'{parsed}.`{field.name}`', field.dataType)} AS `{field.name}`")
+        for field in kind
+    ]
+
+
+def _typed(value: str, kind: T.DataType) -> str:
+    """Written as SQL, since a message has some hundred fields and a `Column` is slow to build."""
     if isinstance(kind, T.StringType):
         return _if_fits(value, kind)
     if isinstance(kind, T.DoubleType):
-        return F.when(F.abs(value) < math.inf, value)
+        return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda element: typed(element, kind.elementType))
+        return f"transform({value}, item -> {_typed('item', kind.elementType)})"
     if isinstance(kind, T.StructType):
-        return F.when(value.isNotNull(), F.struct(*typed_fields(value, kind)))
+        fields = ", ".join(
+            f"{_typed(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`"
+            for field in kind
+        )
+        return f"CASE WHEN {value} IS NOT NULL THEN struct({fields}) END"
     return value
 
 
-def typed_fields(value: Column, kind: T.StructType) -> list[Column]:
-    """Every field of a parsed object as a column of its declared type."""
-    return [typed(value[field.name], field.dataType).alias(field.name) for field in kind]
-
-
-def _if_fits(variant: Column, kind: T.DataType) -> Column:
-    fits = F.schema_of_variant(variant) == _VARIANT_NAMES[kind]
-    return F.when(fits, variant.try_cast(kind.simpleString()))
+def _if_fits(variant: str, kind: T.DataType) -> str:
+    fits = f"schema_of_variant({variant}) = '{_VARIANT_NAMES[kind]}'"
+    return f"CASE WHEN {fits} THEN try_cast({variant} AS {kind.simpleString()}) END"
 
 
 def _with_variant_text(kind: T.DataType) -> T.DataType:

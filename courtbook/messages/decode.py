@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtbook.functions import strict_json
 from courtbook.functions.dates import parse_instant
@@ -49,26 +50,21 @@ def with_envelope(
     probed = with_column_once(
         subscribed, "_probe", strict_json.probe_object(F.col("payload"), names)
     )
-    probe = F.col("_probe")
-    readable = strict_json.is_one_object(probe)
-    values = [
-        F.when(readable, strict_json.probed_field(probe, declared[name])).alias(name)
-        for name in names
-    ]
-    envelope = F.inline(F.array(F.struct(readable.alias("_readable"), *values)))
+    read = strict_json.probed_fields("_probe", StructType([declared[name] for name in names]))
 
     def has_key(kind: MessageKind) -> Column:
         return reduce(operator.and_, map(F.isnotnull, kind.key))
 
     status = (
-        F.when(~F.col("_readable"), UNREADABLE)
+        F.when(F.col("_envelope").isNull(), UNREADABLE)
         .when(by_topic(has_key, kinds), VALID)
         .otherwise(KEYLESS)
     )
     return (
-        probed.select(*messages.columns, envelope)
+        with_column_once(probed, "_envelope", read)
+        .select(*messages.columns, "_envelope", "_envelope.*")
         .withColumns({"scraped_at": parse_instant(F.col("scraped_at")), "status": status})
-        .drop("_readable")
+        .drop("_envelope")
     )
 
 
@@ -113,7 +109,7 @@ def with_fields(messages: DataFrame, kind: MessageKind, paths: Sequence[str]) ->
     """Add fields of readable payloads, named by dotted paths such as "record.overall.wins"."""
     schema = prune(kind.schema, paths)
     parsed = with_column_once(messages, "_body", strict_json.parse_object(F.col("payload"), schema))
-    return parsed.select(*messages.columns, *strict_json.typed_fields(F.col("_body"), schema))
+    return parsed.select(*messages.columns, *strict_json.typed_fields("_body", schema))
 
 
 def with_entries(
@@ -123,6 +119,6 @@ def with_entries(
     schema = prune(kind.schema, [f"{array}.{name}" for name in fields])
     kept = [name for name in messages.columns if name != "payload"]
     entries = strict_json.parse_object(F.col("payload"), schema)[array]
-    typed = strict_json.typed_fields(F.col("_entry"), schema[array].dataType.elementType)
+    typed = strict_json.typed_fields("_entry", schema[array].dataType.elementType)
     exploded = messages.select(*kept, F.posexplode(entries).alias("entry_no", "_entry"))
     return exploded.select(*kept, "entry_no", *typed)

@@ -19,7 +19,7 @@ from courtbook.messages.decode import (
 )
 from courtbook.operators.execution import with_column_once
 from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE, TEAM_MESSAGE, MessageKind
-from courtbook.schemas.types import struct
+from courtbook.schemas.types import TEXT, struct
 
 _ENTITY_KEYS = {TEAM_MESSAGE: "team_key", PROFILE_MESSAGE: "person_key", GAME_MESSAGE: "game_id"}
 
@@ -70,11 +70,11 @@ def describe_published(deliveries: DataFrame) -> DataFrame:
 
 def count_messages(deliveries: DataFrame) -> DataFrame:
     """Deliveries, distinct messages and distinct keys per topic and the kind that payloads state."""
-    probe = F.col("_probe")
-    stated = strict_json.probed_field(probe, TEAM_MESSAGE.schema["schema"])
-    kind = F.coalesce(F.when(strict_json.is_one_object(probe), stated), F.lit("unknown"))
+    probe = strict_json.probe_object(F.col("payload"), ["schema"])
+    stated = strict_json.probed_fields("_probe", struct(schema=TEXT))["schema"]
+    kind = F.coalesce(stated, F.lit("unknown"))
     return (
-        with_column_once(deliveries, "_probe", strict_json.probe_object(F.col("payload"), ["schema"]))
+        with_column_once(deliveries, "_probe", probe)
         .select("topic", kind.alias("kind"), "message_id", "msg_key")
         .groupBy("topic", "kind")
         .agg(

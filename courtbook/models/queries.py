@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.models import archetypes, positions, scoring, winners
 from courtbook.reports.answers import regular_lines
 from courtbook.schemas.tables import DIM_PLAYER, FACT_GAME
-from courtbook.sources.archive import Archive
 from courtbook.sources.store import Store
+from courtbook.sources.warehouse import open_tables
 from courtbook.sources.workspace import work_folder
 
 
 def predict_game_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win probabilities for the games since New Year, learned from all games before."""
-    games = Archive(spark, data_dir).read(FACT_GAME)
+    games = open_tables(spark, data_dir).read(FACT_GAME)
     return winners.run(games, Store(spark, work_folder(spark, "winners")))
 
 
 def project_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected beside actual points per game for this season's returning players."""
-    lines = regular_lines(Archive(spark, data_dir))
+    lines = regular_lines(open_tables(spark, data_dir))
     return scoring.run(lines, Store(spark, work_folder(spark, "scoring")))
 
 
 def infer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted position for every player who has played, beside the stored one."""
-    archive, store = Archive(spark, data_dir), Store(spark, work_folder(spark, "positions"))
-    return positions.run(archive.read(DIM_PLAYER), regular_lines(archive), store)
+    tables, store = open_tables(spark, data_dir), Store(spark, work_folder(spark, "positions"))
+    return positions.run(tables.read(DIM_PLAYER), regular_lines(tables), store)
 
 
 def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player season in one of five playing styles."""
-    lines = regular_lines(Archive(spark, data_dir))
+    lines = regular_lines(open_tables(spark, data_dir))
     return archetypes.run(lines, Store(spark, work_folder(spark, "archetypes")))

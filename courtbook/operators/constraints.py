@@ -1,10 +1,14 @@
 """Checking rows against a `TableSpec`, as a database would on insert."""
 
+import operator
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from courtbook.schemas.tables import TableSpec
 from courtbook.schemas.types import TEXT, struct
@@ -14,10 +18,18 @@ VIOLATIONS = "violations"
 VIOLATIONS_TYPE = ArrayType(struct(column_name=TEXT, rule=TEXT))
 
 
-def _changed_types(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
+class Check(NamedTuple):
+    """A rule on a column, and the condition under which a row breaks it."""
+
+    column_name: str
+    rule: str
+    is_broken: Column
+
+
+def _changed_types(rows: DataFrame, spec: TableSpec) -> dict[str, DataType]:
     """The table's type for each column that `rows` hold as another type."""
-    held = dict(rows.dtypes)
-    declared = {column.name: column.dataType.simpleString() for column in spec.schema}
+    held = {column.name: column.dataType for column in rows.schema}
+    declared = {column.name: column.dataType for column in spec.schema}
     return {name: kind for name, kind in declared.items() if held.get(name, kind) != kind}
 
 
@@ -25,7 +37,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns that `rows` have, in the table's order and types.
 
     Decimals are rounded as written, halves away from zero. A value that does not fit becomes
-    null; `column_violations` reports those.
+    null; `column_checks` finds those.
     """
     casts = _changed_types(rows, spec)
     return rows.select(
@@ -37,24 +49,37 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _broken(checks: Sequence[tuple[str, str, Column]]) -> Column:
-    """The (column_name, rule) of each check whose condition holds."""
-    found = [
-        F.when(breaks, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for column, rule, breaks in checks
-    ]
-    return F.array_compact(F.array(*found))
+def _out_of_range(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, DecimalType):
+        # The least magnitude that is rounded up to one digit too many.
+        limit = 10 ** (kind.precision - kind.scale) - Decimal(5).scaleb(-kind.scale - 1)
+        return F.abs(value) >= float(limit)
+    return value.isNotNull() & value.try_cast(kind).isNull()
 
 
-def column_violations(rows: DataFrame, spec: TableSpec) -> Column:
-    """The "required", "allowed" and "range" rules that a row breaks, column by column."""
-    checks = [(name, "required", F.col(name).isNull()) for name in (*spec.key, *spec.required)]
+def column_checks(rows: DataFrame, spec: TableSpec) -> list[Check]:
+    """The "required", "allowed" and "range" rules of a table, which one row alone can break."""
+    required = (*spec.key, *spec.required)
+    checks = [Check(name, "required", F.isnull(name)) for name in required]
     for name, values in spec.allowed.items():
-        checks.append((name, "allowed", ~F.col(name).isin(*values)))
+        checks.append(Check(name, "allowed", ~F.col(name).isin(*values)))
     for name, kind in _changed_types(rows, spec).items():
-        value = F.col(name)
-        checks.append((name, "range", value.isNotNull() & value.try_cast(kind).isNull()))
-    return _broken(checks)
+        checks.append(Check(name, "range", _out_of_range(F.col(name), kind)))
+    return checks
+
+
+def breaks_any(checks: Sequence[Check]) -> Column:
+    """Whether a row breaks one of `checks`; never null."""
+    return reduce(operator.or_, [check.is_broken for check in checks]).eqNullSafe(True)
+
+
+def violations(checks: Sequence[Check]) -> Column:
+    """The `column_name` and `rule` of each of `checks` that a row breaks."""
+    found = [
+        F.when(is_broken, F.struct(F.lit(column_name), F.lit(rule)))
+        for column_name, rule, is_broken in checks
+    ]
+    return F.array_compact(F.array(*found)).cast(VIOLATIONS_TYPE)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,24 +87,28 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def with_parent_violations(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """`rows` with a `violations` column that names each parent table lacking the row's key."""
-    joined, checks = rows, []
+def join_parents(rows: DataFrame, spec: TableSpec, tables: Tables) -> tuple[DataFrame, list[Check]]:
+    """`rows` looked up in the table's parents, and the checks that each parent knows them."""
+    checks = []
     for rule, parent in spec.parents.items():
-        known = tables.read(parent).select(*parent.key, F.lit(True).alias(f"_in_{parent.name}"))
-        joined = joined.join(known, list(parent.key), "left")
-        checks.append((",".join(parent.key), rule, F.col(f"_in_{parent.name}").isNull()))
-    return joined.select(*rows.columns, _broken(checks).cast(VIOLATIONS_TYPE).alias(VIOLATIONS))
+        found = f"_in_{parent.name}"
+        known = tables.read(parent).select(*parent.key, F.lit(True).alias(found))
+        rows = rows.join(known, list(parent.key), "left")
+        checks.append(Check(",".join(parent.key), rule, F.isnull(found)))
+    return rows, checks
 
 
-def with_violations(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """`rows` with a `violations` column of every rule that they break; empty for a good row.
+def rejected_rows(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+    """The rows that break any rule of the table, with all their `violations`.
 
-    All rows that share a key break "unique", since nothing says which of them is right.
+    All rows that share a key break "unique", since nothing says which of them is right. So the
+    rejected rows are exactly those with a rejected key.
     """
-    checked = with_parent_violations(rows, spec, tables).join(
-        repeated_keys(rows, spec.key), list(spec.key), "left"
+    joined, parent_checks = join_parents(rows, spec, tables)
+    unique = Check(",".join(spec.key), "unique", F.isnotnull("n_rows"))
+    checks = [*column_checks(rows, spec), unique, *parent_checks]
+    return (
+        joined.join(repeated_keys(rows, spec.key), list(spec.key), "left")
+        .where(breaks_any(checks))
+        .select(*rows.columns, violations(checks).alias(VIOLATIONS))
     )
-    repeated = _broken([(",".join(spec.key), "unique", F.col("n_rows").isNotNull())])
-    violations = F.concat(column_violations(rows, spec), repeated, F.col(VIOLATIONS))
-    return checked.select(*rows.columns, violations.alias(VIOLATIONS))

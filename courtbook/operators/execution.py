@@ -1,6 +1,6 @@
 """Helpers that change how a job runs and never what it returns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Key = TypeVar("Key")
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_GROUP_ROWS_SETTING = "spark.courtbook.maxGroupRows"
@@ -33,16 +33,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
-    """Submit independent Spark actions side by side; waits for all, then raises any failure."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
-            for key, action in actions.items()
-        }
-    return {key: future.result() for key, future in running.items()}
+def run_for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Submit a Spark action for each item side by side; waits for all, then raises any failure."""
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in running.items()}
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ Each endpoint has a folder of JSON lines. A line holds `doc_key`, the `request`'
 a `page` number and the `answer`: an object for "team" and "player", and otherwise a list.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from courtbook.functions.strict_json import WRITE_OPTIONS
-from courtbook.operators.execution import run_together
+from courtbook.operators.execution import run_for_each
 from courtbook.operators.ordered import ROW_NO, collect_in_order
 from courtbook.reports.endpoints import ENDPOINTS, Endpoint
 from courtbook.schemas.types import INT, TEXT, struct
@@ -49,7 +49,7 @@ def export_answers(tables: Tables, output: Store, page_size: int = PAGE_SIZE) ->
         writer = documents(tables, ENDPOINTS[name], page_size).write.options(**WRITE_OPTIONS)
         writer.json(f"{folder}/{name}")
 
-    run_together(tables.spark, {name: partial(write, name) for name in ENDPOINTS})
+    run_for_each(tables.spark, write, ENDPOINTS)
     output.commit({_DATASET: [folder]})
     return folder
 

@@ -1,12 +1,10 @@
 """The setup job: make a warehouse ready for its first load, or bring its team list up to date."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from courtbook.curate.dimensions import add_seasons, seed_teams
 from courtbook.league import CURRENT_SEASON
-from courtbook.operators.execution import run_together
+from courtbook.operators.execution import run_for_each
 from courtbook.reports.views import register_tables, register_views
 from courtbook.schemas.tables import CURATED_TABLES, DIM_SEASON, DIM_TEAM
 from courtbook.sources.warehouse import Warehouse
@@ -24,8 +22,7 @@ def set_up_warehouse(
     tables[DIM_SEASON] = add_seasons(warehouse.read(DIM_SEASON), season)
     tables[DIM_TEAM] = seed_teams(warehouse.read(DIM_TEAM), tracked_teams)
 
-    writes = {spec.name: partial(warehouse.stage, spec, rows) for spec, rows in tables.items()}
-    staged = run_together(warehouse.spark, writes)
-    warehouse.store.commit({name: [path] for name, path in staged.items()})
+    staged = run_for_each(warehouse.spark, lambda spec: warehouse.stage(spec, tables[spec]), tables)
+    warehouse.store.commit({spec.name: [path] for spec, path in staged.items()})
     register_tables(warehouse)
     register_views(warehouse)

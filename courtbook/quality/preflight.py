@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from courtbook.curate.snapshots import Newest, build_snapshot
 from courtbook.messages.decode import valid_messages
 from courtbook.operators.constraints import (
-    VIOLATIONS,
-    column_violations,
+    breaks_any,
+    column_checks,
+    join_parents,
     repeated_keys,
-    with_parent_violations,
+    violations,
 )
 from courtbook.schemas.messages import TEAM_MESSAGE
 from courtbook.schemas.tables import (
@@ -40,7 +41,8 @@ def column_findings(newest: Newest) -> DataFrame:
 
     def findings(spec: TableSpec) -> DataFrame:
         rows = build_snapshot(spec, newest)
-        return rows.select(*_identity(spec), F.inline(column_violations(rows, spec)))
+        checks = column_checks(rows, spec)
+        return rows.where(breaks_any(checks)).select(*_identity(spec), F.inline(violations(checks)))
 
     return reduce(DataFrame.unionByName, map(findings, _TABLES_WITH_COLUMN_RULES))
 
@@ -57,5 +59,5 @@ def key_findings(newest: Newest) -> DataFrame:
 def parent_findings(messages: DataFrame, tables: Tables) -> DataFrame:
     """One row for each team record and dimension that does not know its season or its team."""
     keys = valid_messages(messages, TEAM_MESSAGE).select(*FACT_TEAM_SEASON.key).distinct()
-    checked = with_parent_violations(keys, FACT_TEAM_SEASON, tables)
-    return checked.select(*FACT_TEAM_SEASON.key, F.explode(f"{VIOLATIONS}.rule").alias("rule"))
+    joined, checks = join_parents(keys, FACT_TEAM_SEASON, tables)
+    return joined.select(*FACT_TEAM_SEASON.key, F.inline(violations(checks))).drop("column_name")

@@ -1,18 +1,15 @@
 """Each quality check as a table of findings, run over a folder of tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from courtbook.curate.snapshots import Newest
-from courtbook.messages.decode import newest_messages
+from courtbook.curate.snapshots import Newest, newest_of
 from courtbook.quality import audits, gate, preflight
 from courtbook.schemas.tables import FACT_PLAYER_STATS, FACT_ROSTER, TOPIC_MESSAGES
 from courtbook.sources.archive import Archive
 
 
 def _newest(archive: Archive) -> Newest:
-    return partial(newest_messages, archive.read(TOPIC_MESSAGES))
+    return newest_of(archive.read(TOPIC_MESSAGES))
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:

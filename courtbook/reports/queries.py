@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.reports import answers, boards, views
-from courtbook.sources.archive import Archive
+from courtbook.sources.warehouse import open_tables
 
 FEEDER_SCHOOLS = """
     SELECT t.league, r.gender, r.high_school,
@@ -21,71 +21,71 @@ FEEDER_SCHOOLS = """
 
 def list_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known seasons, newest first."""
-    return answers.seasons(Archive(spark, data_dir))
+    return answers.seasons(open_tables(spark, data_dir))
 
 
 def list_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of every league and gender, by division and name."""
-    return answers.teams(Archive(spark, data_dir))
+    return answers.teams(open_tables(spark, data_dir))
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of every league, gender and season."""
-    return answers.standings(Archive(spark, data_dir))
+    return answers.standings(open_tables(spark, data_dir))
 
 
 def team_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active team with its coach and records in the current season."""
-    return answers.team(Archive(spark, data_dir))
+    return answers.team(open_tables(spark, data_dir))
 
 
 def team_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster of every team and season in jersey order, with display labels."""
-    return boards.with_roster_labels(answers.roster(Archive(spark, data_dir), season=None))
+    return boards.with_roster_labels(answers.roster(open_tables(spark, data_dir), season=None))
 
 
 def player_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player with all their stat lines nested, newest season first."""
-    return answers.player(Archive(spark, data_dir))
+    return answers.player(open_tables(spark, data_dir))
 
 
 def stat_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 of every league, gender and season in each of the ten statistics."""
-    return answers.leaders(Archive(spark, data_dir), stat=None)
+    return answers.leaders(open_tables(spark, data_dir), stat=None)
 
 
 def recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most recent games of every gender and season, with a score label."""
-    return boards.with_score_label(answers.games(Archive(spark, data_dir)))
+    return boards.with_score_label(answers.games(open_tables(spark, data_dir)))
 
 
 def standings_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display-ready standings, one row per division."""
-    return boards.division_tables(Archive(spark, data_dir))
+    return boards.division_tables(open_tables(spark, data_dir))
 
 
 def leaders_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display-ready top 25 of every league, gender and season in seven statistics."""
-    return boards.ranked_leaders(Archive(spark, data_dir))
+    return boards.ranked_leaders(open_tables(spark, data_dir))
 
 
 def player_regular_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's display-ready regular-season lines, newest first."""
-    return boards.regular_seasons(Archive(spark, data_dir))
+    return boards.regular_seasons(open_tables(spark, data_dir))
 
 
 def view_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the SQL view `v_standings`, which this registers."""
-    views.register_views(Archive(spark, data_dir), [views.STANDINGS_VIEW])
+    views.register_views(open_tables(spark, data_dir), [views.STANDINGS_VIEW])
     return spark.table(views.STANDINGS_VIEW)
 
 
 def view_player_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the SQL view `v_player_leaders`, which this registers."""
-    views.register_views(Archive(spark, data_dir), [views.PLAYER_LEADERS_VIEW])
+    views.register_views(open_tables(spark, data_dir), [views.PLAYER_LEADERS_VIEW])
     return spark.table(views.PLAYER_LEADERS_VIEW)
 
 
 def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schools that sent two or more players to a league, asked as SQL with a parameter."""
-    return views.run_sql(Archive(spark, data_dir), FEEDER_SCHOOLS, {"min_players": 2})
+    return views.run_sql(open_tables(spark, data_dir), FEEDER_SCHOOLS, {"min_players": 2})

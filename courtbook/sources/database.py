@@ -18,6 +18,7 @@ from courtbook.schemas.tables import TableSpec
 from courtbook.sources.workspace import runs_on_one_machine
 
 SETTINGS_PREFIX = "spark.courtbook.database."
+_SETTINGS = ("url", "user", "password")
 
 _TABLE_NAME = r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?"
 _MODES = ("append", "overwrite")
@@ -78,22 +79,21 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database that `spark.courtbook.database.url`, `.user` and `.password` name.
-
-        A local session without a URL gets a new database inside its own process. Executors in
-        other processes cannot see such a database, so a cluster has to name one.
-        """
-        url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
-        if url:
-            login = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
-            return cls(spark, url, {key: value for key, value in login.items() if value})
-        if not runs_on_one_machine(spark):
+        """The database that `spark.courtbook.database.url`, `.user` and `.password` name."""
+        settings = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in _SETTINGS}
+        url = settings.pop("url")
+        if not url:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-        return cls.in_process(spark)
+        return cls(spark, url, {key: value for key, value in settings.items() if value})
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> "Database":
-        """An empty Derby database in the memory of a local session, for trials and tests."""
+    def for_trial(cls, spark: SparkSession) -> "Database":
+        """The database in the settings or, for a local session without one, an empty one.
+
+        That is a Derby database in the session's own memory, which no other process can see.
+        """
+        if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not runs_on_one_machine(spark):
+            return cls.from_settings(spark)
         # Without this Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

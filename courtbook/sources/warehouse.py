@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from courtbook.operators.constraints import VIOLATIONS, VIOLATIONS_TYPE
 from courtbook.operators.merge import ACTION
 from courtbook.schemas.tables import WAREHOUSE_TABLES, TableSpec
 from courtbook.schemas.types import TEXT, extend
-from courtbook.sources.archive import Archive
+from courtbook.sources.archive import Archive, Tables
 from courtbook.sources.files import Folder
 from courtbook.sources.store import Store
 
@@ -17,6 +18,10 @@ def quarantine_name(spec: TableSpec) -> str:
     return f"{spec.name}_rejected"
 
 
+def quarantine_schema(spec: TableSpec) -> StructType:
+    return extend(spec.snapshot_schema, **{VIOLATIONS: VIOLATIONS_TYPE})
+
+
 class Warehouse:
     """The seven tables, each with the outcome of its last load and the rows that it refused."""
 
@@ -47,8 +52,7 @@ class Warehouse:
 
     def read_rejected(self, spec: TableSpec) -> DataFrame:
         """The rows that the table's last load refused, with the rules that they break."""
-        schema = extend(spec.snapshot_schema, **{VIOLATIONS: VIOLATIONS_TYPE})
-        return self.store.read(quarantine_name(spec), schema)
+        return self.store.read(quarantine_name(spec), quarantine_schema(spec))
 
     def stage(self, spec: TableSpec, rows: DataFrame) -> str:
         """Write a new version of a table, laid out so that filtered reads skip most of it.
@@ -59,3 +63,9 @@ class Warehouse:
         if spec.cluster_by:
             rows = rows.hint("rebalance", *spec.cluster_by).sortWithinPartitions(*spec.cluster_by)
         return self.store.stage(spec.name, rows)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder, be it a warehouse or an archive."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.store.manifest().number else Archive(spark, folder)

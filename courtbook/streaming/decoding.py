@@ -35,7 +35,7 @@ def decode(deliveries: DataFrame) -> DataFrame:
     for kind in MESSAGE_KINDS:
         readable = F.when((F.col("topic") == kind.topic) & (status != UNREADABLE), payload)
         rows = with_column_once(rows, kind.name, strict_json.parse_object(readable, kind.schema))
-        rows = rows.withColumn(kind.name, strict_json.typed(F.col(kind.name), kind.schema))
+        rows = rows.withColumn(kind.name, strict_json.typed(kind.name, kind.schema))
     return rows.withColumn("payload", F.when(status != VALID, payload)).select(*DECODED.names)
 
 

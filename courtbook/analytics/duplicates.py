@@ -29,7 +29,9 @@ _SHORTEST_NICKNAME = 3
 
 def _known(field: str) -> Column:
     value = F.col(field)
-    return F.when(value > 0, value) if field == "height_inches" else blank_to_null(comparable_name(value))
+    return F.when(value > 0, value) if field == "height_inches" else blank_to_null(
+        comparable_name(value)
+    )
 
 
 def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     from_key = F.when(key.rlike(_NAME_IN_KEY), F.regexp_replace(key, _NAME_IN_KEY, "$2 $1"))
     name = without_accents(F.coalesce(blank_to_null(comparable_name(F.col("full_name"))), from_key))
     first_name, surname = (
-        F.regexp_replace(F.get(F.split(name, " ", 2), part), r"[^\p{L}\p{N}]", "") for part in (0, 1)
+        F.regexp_replace(F.get(F.split(name, " ", 2), part), r"[^\p{L}\p{N}]", "")
+        for part in (0, 1)
     )
     identities = dim_player.join(careers, PLAYER, "left").select(
         *PLAYER,
@@ -88,7 +91,9 @@ def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     before = F.col("earlier")
 
     same_name = (F.levenshtein("surname", before["surname"]) <= 1) & (
-        F.startswith("first_name", before["first_name"]) | F.startswith(before["first_name"], "first_name")
+        F.startswith("first_name", before["first_name"]) | F.startswith(
+            before["first_name"], "first_name"
+        )
     )
     conflicts = [
         F.col("hometown") != before["hometown"],
@@ -126,4 +131,8 @@ def linked_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     first_keys = components.join(edges, "source", "left_anti").select(
         "person", F.col("source.key").alias("career_key")
     )
-    return edges.join(components, "source").join(first_keys, "person").select(*links.columns, "career_key")
+    return (
+        edges.join(components, "source")
+        .join(first_keys, "person")
+        .select(*links.columns, "career_key")
+    )

@@ -27,7 +27,10 @@ def careers(stat_lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_seasons"),
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
-        *[F.sum(name).alias(name) for name in ("games_played", "points", "total_rebounds", "assists")],
+        *[
+            F.sum(name).alias(name)
+            for name in ("games_played", "points", "total_rebounds", "assists")
+        ],
         ratio("points", "games_played").alias("points_pg"),
         ratio("assists", "games_played").alias("assists_pg"),
         ratio("fg_made", "fg_attempted", 100).alias("fg_pct"),
@@ -38,7 +41,9 @@ def transfers(rosters: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Roster rows whose team the player was not on in their previous season, gaps allowed."""
     rosters = rosters.select(*PLAYER_SEASON, "team_key")
     seasons = rosters.groupBy(*PLAYER_SEASON).agg(F.min("team_key").alias("least_team"))
-    summary = F.struct(F.col("season").alias("prior_season"), F.col("least_team").alias("prior_team"))
+    summary = F.struct(
+        F.col("season").alias("prior_season"), F.col("least_team").alias("prior_team")
+    )
     priors = (
         OrderedGroups.of(seasons, PLAYER, ["season"])
         .with_previous("prior", summary)
@@ -51,7 +56,9 @@ def transfers(rosters: DataFrame, dim_team: DataFrame) -> DataFrame:
         rosters.join(priors, PLAYER_SEASON)
         .join(earlier, earlier.columns, "left_anti")
         .join(leagues, TEAM, "left")
-        .join(leagues.toDF("prior_team", "gender", "prior_league"), ["prior_team", "gender"], "left")
+        .join(
+            leagues.toDF("prior_team", "gender", "prior_league"), ["prior_team", "gender"], "left"
+        )
         .select(*PLAYER_SEASON, "team_key", "league", "prior_season", "prior_team", "prior_league")
     )
 

@@ -166,8 +166,16 @@ def _options() -> dict[str, dict]:
         },
         "--strict": {"action": "store_true", "help": "fail rather than quarantine bad rows"},
         "--drain": {"action": "store_true", "help": "work off the backlog, then end"},
-        "--batch-size": {"type": int, "default": landing.DEFAULT_BATCH_SIZE, "help": "lines per file"},
-        "--interval": {"type": int, "default": DEFAULT_INTERVAL_SECONDS, "help": "seconds per batch"},
+        "--batch-size": {
+            "type": int,
+            "default": landing.DEFAULT_BATCH_SIZE,
+            "help": "lines per file",
+        },
+        "--interval": {
+            "type": int,
+            "default": DEFAULT_INTERVAL_SECONDS,
+            "help": "seconds per batch",
+        },
         "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
         "--save": {"help": "new folder to write the whole result to, as Parquet"},
         "table": {"choices": ["decoded", "games", "standings", "lag", "backlog"]},
@@ -180,7 +188,9 @@ def _options() -> dict[str, dict]:
 
 _LOADING = ("--raw", "--curated", "--warehouse", "--load-time", "--strict")
 _RESULT = ("--rows", "--save")
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
+_COMMANDS: dict[
+    str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]
+] = {
     "setup": (_setup, ("--warehouse", "--teams", "--season")),
     "scrape": (_scrape, ("--pages", "--broker")),
     "land": (_land, ("--broker", "--raw", "--batch-size", "--interval", "--drain")),
@@ -199,7 +209,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
-    parser = argparse.ArgumentParser(prog="courtbook", description="Basketball league data on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="courtbook", description="Basketball league data on Spark."
+    )
     commands, options = parser.add_subparsers(dest="command", required=True), _options()
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)

@@ -34,9 +34,16 @@ def pages_to_fetch(
     seasons = dim_season.agg(F.collect_list("season")).scalar()
 
     def pages(kind: MessageKind, subjects: DataFrame) -> DataFrame:
-        by_season = subjects.withColumn("seasons", seasons).withColumn("season", F.explode("seasons"))
+        by_season = subjects.withColumn("seasons", seasons).withColumn(
+            "season", F.explode("seasons")
+        )
         return by_season.select(
-            _url(kind, site_url), F.lit(kind.name).alias("kind"), "league", "gender", "season", "team_key"
+            _url(kind, site_url),
+            F.lit(kind.name).alias("kind"),
+            "league",
+            "gender",
+            "season",
+            "team_key",
         )
 
     teams = tracked_teams.select("league", "team_key")
@@ -48,7 +55,9 @@ def pages_to_fetch(
 
 def unfetched_profiles(messages: DataFrame, site_url: str = SITE_URL) -> DataFrame:
     """Each player whom any roster has listed and who has no profile message yet."""
-    listed = with_entries(valid_messages(messages, TEAM_MESSAGE), TEAM_MESSAGE, "roster", ["person_key"])
+    listed = with_entries(
+        valid_messages(messages, TEAM_MESSAGE), TEAM_MESSAGE, "roster", ["person_key"]
+    )
     profiled = valid_messages(messages, PROFILE_MESSAGE).select(*PLAYER).distinct()
     return (
         listed.where(F.col("person_key") != "")
@@ -87,7 +96,9 @@ def team_page_coverage(
         tracked_by_gender(tracked_teams.select("team_key", "league"))
         .join(attempts, TEAM, "left")
         .fillna(0, ["n_attempts", "n_fetched"])
-        .select(*TEAM, "league", "n_attempts", "n_fetched", "last_fetched_at", status.alias("status"))
+        .select(
+            *TEAM, "league", "n_attempts", "n_fetched", "last_fetched_at", status.alias("status")
+        )
     )
 
 
@@ -126,7 +137,9 @@ def reachable_pages(
     """
     links = materialize(_links(messages).distinct(), "links")
     start = _node(TEAM_MESSAGE, F.col("gender"), F.col("team_key"), F.lit(season))
-    depths = hop_counts(links.dropna(), tracked_by_gender(tracked_teams).select(start.alias("node")))
+    depths = hop_counts(
+        links.dropna(), tracked_by_gender(tracked_teams).select(start.alias("node"))
+    )
     scraped = links.select(F.col("source").alias("node"), F.lit(True).alias("scraped")).distinct()
     kind_and_key = F.split("node", ":", 2)
     return depths.join(scraped, "node", "left").select(

@@ -114,7 +114,7 @@ def register_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games as a database holds them after overwriting with this season and appending the rest."""
+    """The games in a database after overwriting with this season and appending the others."""
     games, table = Archive(spark, data_dir).read(FACT_GAME), "replay_fact_game"
     database = Database.for_trial(spark)
     is_current = F.col("season") == CURRENT_SEASON

@@ -35,7 +35,9 @@ def _only(section: Section, *names: str) -> Column:
 def top_scorers(pages: DataFrame, limit: int = 20) -> DataFrame:
     """The best named, rostered players by regular-season points per game, per gender and season."""
     teams = (
-        _from_latest_pages(pages, TEAM_MESSAGE, ["tables"], roster=_only(team.roster(), "person_key"))
+        _from_latest_pages(
+            pages, TEAM_MESSAGE, ["tables"], roster=_only(team.roster(), "person_key")
+        )
         .select(*TEAM_SEASON, F.inline("roster"))
         .groupBy(*PLAYER_SEASON)
         .agg(F.min("team_key").alias("team_key"))

@@ -19,7 +19,7 @@ def sort_pages(pages: DataFrame, root: str) -> DataFrame:
 
 
 def triage_report(sorted_pages: DataFrame) -> DataFrame:
-    """Each page's status, and for a good page the number of tables, which tells an outage notice."""
+    """Each page's status, and for a good page its number of tables: an outage notice has none."""
     columns = ["page_id", "kind", "source_url", "status"]
     is_good = F.col("status") == GOOD
     good = page_structure(sorted_pages.where(is_good).select(*columns, "html"), "n_tables")

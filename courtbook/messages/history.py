@@ -80,10 +80,15 @@ def roster_changes(messages: DataFrame) -> DataFrame:
     compared = (
         scrapes.rows.select(*TEAM_SEASON, "state", F.inline(sides))
         .where(F.col("seen_at").isNotNull())
-        .select(*TEAM_SEASON, "seen_at", "is_later", F.posexplode("state").alias("entry_no", "entry"))
+        .select(
+            *TEAM_SEASON, "seen_at", "is_later", F.posexplode("state").alias("entry_no", "entry")
+        )
         .where(F.col("entry.person_key") != "")
         .groupBy(*TEAM_SEASON, "seen_at", "entry.person_key")
-        .agg(first_entry(~F.col("is_later")).alias("old"), first_entry(F.col("is_later")).alias("new"))
+        .agg(
+            first_entry(~F.col("is_later")).alias("old"),
+            first_entry(F.col("is_later")).alias("new"),
+        )
     )
     old_jersey, new_jersey = F.col("old.jersey_number"), F.col("new.jersey_number")
     move = (
@@ -102,7 +107,9 @@ def corrected_games(messages: DataFrame) -> DataFrame:
     """The games whose teams or scores changed between scrapes, with the first and last score."""
     games = valid_messages(messages, GAME_MESSAGE, _GAME_RESULT)
     state, before = F.col("state"), F.col("state_before")
-    scrapes = _scrapes(games, ["game_id"], F.struct(*_GAME_RESULT)).with_previous("state_before", state)
+    scrapes = _scrapes(games, ["game_id"], F.struct(*_GAME_RESULT)).with_previous(
+        "state_before", state
+    )
     changed = before.isNotNull() & ~state.eqNullSafe(before)
     scores = [
         pick(state[score], "scraped_at").alias(f"{end}_{score}")

@@ -69,7 +69,7 @@ def describe_published(deliveries: DataFrame) -> DataFrame:
 
 
 def count_messages(deliveries: DataFrame) -> DataFrame:
-    """Deliveries, distinct messages and distinct keys per topic and the kind that payloads state."""
+    """Deliveries, distinct messages and distinct keys per topic and stated kind."""
     probe = strict_json.probe_object(F.col("payload"), ["schema"])
     stated = strict_json.probed_fields("_probe", struct(schema=TEXT))["schema"]
     kind = F.coalesce(stated, F.lit("unknown"))
@@ -142,6 +142,8 @@ def hot_keys(deliveries: DataFrame, min_share: float = 0.0015) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch"),
         )
+        # With a grouping key there is no merge at all when there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("n_rows").alias("n_total"),
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

@@ -41,12 +41,16 @@ def _grouped(lines: DataFrame, n_groups: int) -> DataFrame:
 def run(regular_lines: DataFrame, store: Store, n_groups: int = N_ARCHETYPES) -> DataFrame:
     """Each line's `archetype` and `distance` from its centre; writes the centres and scaling."""
     lines, n_lines = style_vectors(regular_lines), F.count("*").alias("n_lines")
-    moments = lines.agg(n_lines, _per_axis(F.avg).alias("means"), _per_axis(F.stddev_pop).alias("deviations"))
+    moments = lines.agg(
+        n_lines, _per_axis(F.avg).alias("means"), _per_axis(F.stddev_pop).alias("deviations")
+    )
     scaling_path = store.stage("scaling", moments)
     scaling = store.read_paths([scaling_path], SCALING).first()
 
     lines = _standardised(lines, scaling.means, scaling.deviations)
-    lines = _grouped(lines, n_groups) if scaling.n_lines else lines.withColumn("archetype", F.lit(0))
+    lines = _grouped(lines, n_groups) if scaling.n_lines else lines.withColumn(
+        "archetype", F.lit(0)
+    )
     # K-means stops a little short of its fixed point, so the centres are taken from its groups.
     centres = lines.groupBy("archetype").agg(n_lines, _per_axis(F.avg).alias("centre"))
     store.commit({"scaling": [scaling_path], "centres": [store.stage("centres", centres)]})

@@ -38,7 +38,8 @@ def with_features(dim_player: DataFrame, regular_lines: DataFrame, season: str)
     Labelled players are "train", or "test" if `season` is their first; the rest are "unlabelled".
     """
     play = regular_lines.groupBy(*PLAYER).agg(
-        F.min("season").alias("first_season"), *[_rate(count).alias(count) for count in STYLE_COUNTS]
+        F.min("season").alias("first_season"),
+        *[_rate(count).alias(count) for count in STYLE_COUNTS],
     )
     labelled = F.col("position").isin(POSITIONS)
     split = (
@@ -47,7 +48,9 @@ def with_features(dim_player: DataFrame, regular_lines: DataFrame, season: str)
         .otherwise("unlabelled")
     )
     gender, height = F.col("gender"), F.col("height_inches")
-    typical = F.coalesce(*[F.when(gender == name, inches) for name, inches in _TYPICAL_HEIGHT.items()])
+    typical = F.coalesce(
+        *[F.when(gender == name, inches) for name, inches in _TYPICAL_HEIGHT.items()]
+    )
     features = [
         F.when(height.between(*_PLAUSIBLE_HEIGHT), height - typical),
         gender == GENDERS[0],
@@ -61,7 +64,9 @@ def with_features(dim_player: DataFrame, regular_lines: DataFrame, season: str)
 def fit(players: DataFrame) -> LogisticRegressionModel:
     """Learn from the "train" players."""
     label = F.array_position(F.lit(POSITIONS), F.col("position")) - 1
-    examples = training_set(players.where(F.col("split") == "train"), label, _N_FEATURES, len(POSITIONS))
+    examples = training_set(
+        players.where(F.col("split") == "train"), label, _N_FEATURES, len(POSITIONS)
+    )
     return LogisticRegression(family="multinomial", regParam=0.005, tol=1e-3).fit(examples)
 
 

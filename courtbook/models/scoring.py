@@ -33,7 +33,9 @@ def with_features(regular_lines: DataFrame, season: str) -> DataFrame:
         .with_previous("second_last", F.col("last"))
         .rows.where(F.col("last").isNotNull())
     )
-    points, minutes = (_plausible(F.col("last")[rate]) for rate in ("points_pg", "minutes_per_game"))
+    points, minutes = (
+        _plausible(F.col("last")[rate]) for rate in ("points_pg", "minutes_per_game")
+    )
     features = [
         points,
         minutes,
@@ -54,7 +56,9 @@ def fit(lines: DataFrame, season: str) -> LinearRegressionModel:
     """Learn from the changes between seasons that ended before `season`."""
     change = _plausible(F.col("actual_points_pg")) - _plausible(F.col("last_points_pg"))
     history = lines.where((F.col("season") < season) & change.isNotNull())
-    return LinearRegression(solver="normal", regParam=0.01).fit(training_set(history, change, _N_FEATURES))
+    return LinearRegression(solver="normal", regParam=0.01).fit(
+        training_set(history, change, _N_FEATURES)
+    )
 
 
 def score(model: LinearRegressionModel, lines: DataFrame, season: str) -> DataFrame:

@@ -56,7 +56,9 @@ def with_features(games: DataFrame, cutoff: date) -> DataFrame:
     for scope, keys in scopes.items():
         tallies = venues.groupBy(*keys).agg(tally.alias("tally"))
         for side in "ab":
-            renamed = tallies.withColumnsRenamed({"team_name": f"team_{side}", "tally": f"{side}_{scope}"})
+            renamed = tallies.withColumnsRenamed(
+                {"team_name": f"team_{side}", "tally": f"{side}_{scope}"}
+            )
             rows = rows.join(renamed, renamed.columns[:-1], "left")
 
     own_n = is_known.cast("int")

@@ -38,7 +38,9 @@ def run_for_each(
 ) -> dict[Item, Result]:
     """Submit a Spark action for each item side by side; waits for all, then raises any failure."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 

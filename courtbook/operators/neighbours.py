@@ -55,9 +55,13 @@ def _set_aside_copies(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     copy has its neighbours among them, at distance 0.
     """
     spot = ["space", "vector"]
-    ranked = points.withColumn("rank", F.dense_rank().over(Window.partitionBy(*spot).orderBy("owner")))
+    ranked = points.withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy(*spot).orderBy("owner"))
+    )
     kept = materialize(ranked.where(F.col("rank") <= k + 1), "points")
-    last_owners = kept.where(F.col("rank") == k + 1).select(*spot, F.col("owner").alias("last_owner"))
+    last_owners = kept.where(F.col("rank") == k + 1).select(
+        *spot, F.col("owner").alias("last_owner")
+    )
     stand_ins = top_per_group(kept.join(last_owners.distinct(), spot), spot, ["id"], k)
     ties = (
         points.join(stand_ins.select(*spot, "last_owner", F.col("id").alias("other_id")), spot)

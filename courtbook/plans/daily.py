@@ -83,7 +83,9 @@ class DailyRun:
         # The run's id is committed with the tables, so a load that succeeded is never redone.
         if self.warehouse.store.manifest().notes.get("run_id") != self.run_id:
             snapshots = read_snapshots(self.curated)
-            load_snapshots(self.warehouse, snapshots, self.load_time, self.strict, run_id=self.run_id)
+            load_snapshots(
+                self.warehouse, snapshots, self.load_time, self.strict, run_id=self.run_id
+            )
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

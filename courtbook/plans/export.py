@@ -36,7 +36,9 @@ def documents(tables: Tables, endpoint: Endpoint, page_size: int = PAGE_SIZE) ->
         )
     else:
         n_items = F.size("stats") if "stats" in rows.columns else F.lit(1)
-        answers = rows.withColumns({"page": F.lit(0), "n_items": n_items, "answer": F.struct(*rows.columns)})
+        answers = rows.withColumns(
+            {"page": F.lit(0), "n_items": n_items, "answer": F.struct(*rows.columns)}
+        )
     doc_key = F.concat_ws("/", *endpoint.parameters) if endpoint.parameters else F.lit("all")
     return answers.select(doc_key.alias("doc_key"), request, "page", "n_items", "answer")
 
@@ -58,7 +60,9 @@ def list_documents(output: Store) -> DataFrame:
     """Every request in the current export with the number of items in its answer."""
     (folder,) = output.paths(_DATASET)
     reader = output.spark.read.schema(struct(doc_key=TEXT, request=ArrayType(TEXT), n_items=INT))
-    pages = [reader.json(f"{folder}/{name}").withColumn("endpoint", F.lit(name)) for name in ENDPOINTS]
+    pages = [
+        reader.json(f"{folder}/{name}").withColumn("endpoint", F.lit(name)) for name in ENDPOINTS
+    ]
     return (
         reduce(DataFrame.unionByName, pages)
         .groupBy("endpoint", "doc_key", "request")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from courtbook.curate.dimensions import add_seasons, seed_teams
+from courtbook.curate.dimensions import add_seasons, seed_teams, tracked_by_gender
 from courtbook.league import CURRENT_SEASON
+from courtbook.operators.constraints import rejected_rows
 from courtbook.operators.execution import run_for_each
 from courtbook.reports.views import register_tables, register_views
 from courtbook.schemas.tables import CURATED_TABLES, DIM_SEASON, DIM_TEAM
@@ -17,6 +18,10 @@ def set_up_warehouse(
 
     Existing tables, seasons and untracked teams are kept, so running it again changes nothing.
     """
+    # The list is kept by hand, so a bad row is a mistake to correct rather than to set aside.
+    if mistake := rejected_rows(tracked_by_gender(tracked_teams), DIM_TEAM, warehouse).first():
+        raise ValueError(f"the list of tracked teams has a bad row: {mistake.asDict(True)}")
+
     existing = warehouse.store.manifest().datasets
     tables = {spec: warehouse.read(spec) for spec in CURATED_TABLES if spec.name not in existing}
     tables[DIM_SEASON] = add_seasons(warehouse.read(DIM_SEASON), season)

@@ -48,7 +48,10 @@ def contradictory_lines(stat_lines: DataFrame) -> DataFrame:
     # Multiplied out, so that the comparison is made in exact decimals.
     rate_is_off = F.abs(F.col("points_pg") * games - points) > games * F.lit(_POINTS_PG_TOLERANCE)
     findings = [
-        *[finding(part, F.col(whole), F.col(part) > F.col(whole)) for part, whole in _UPPER_BOUNDS.items()],
+        *[
+            finding(part, F.col(whole), F.col(part) > F.col(whole))
+            for part, whole in _UPPER_BOUNDS.items()
+        ],
         finding("points", scored, points != scored),
         finding("points_pg", F.try_divide(points, games), (games > 0) & rate_is_off),
     ]

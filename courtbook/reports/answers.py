@@ -126,7 +126,14 @@ def roster(
     """Rosters with players' names, by jersey as text: "00" and "0" are different jerseys."""
     entries = matching(tables.read(FACT_ROSTER), gender=gender, team_key=team_key, season=season)
     order = [F.asc_nulls_last("jersey_number"), "person_key"]
-    listed = ["jersey_number", "position", "height_inches", "eligibility", "hometown", "high_school"]
+    listed = [
+        "jersey_number",
+        "position",
+        "height_inches",
+        "eligibility",
+        "hometown",
+        "high_school",
+    ]
     return (
         number_rows(entries, TEAM_SEASON, order)
         .join(tables.read(DIM_PLAYER).select(*PLAYER, "full_name"), PLAYER, "left")

@@ -100,6 +100,10 @@ class Database:
         )
         return cls(spark, f"jdbc:derby:memory:courtbook-{uuid.uuid4().hex};create=true")
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def has_table(self, table: str) -> bool:
         """Whether the connection's current schema holds a table of this name."""
         with self._transaction() as statement:
@@ -127,7 +131,7 @@ class Database:
         """Overwrite a table with `rows` and index it on `keys`, ready for upserts."""
         self.write(rows, table, "overwrite", keys)
         # Derby takes "a" and "a " for one value, so there only the merge keeps keys unique.
-        kind = "INDEX" if self.url.startswith("jdbc:derby:") else "UNIQUE INDEX"
+        kind = "INDEX" if self._is_derby else "UNIQUE INDEX"
         name, columns = f"{table.rpartition('.')[2]}_key", ", ".join(map(_quoted, keys))
         with self._transaction() as statement:
             statement.execute(f"CREATE {kind} {name} ON {table} ({columns})")
@@ -145,7 +149,9 @@ class Database:
         if not repeated_keys(self.read_table(staging, keys[0]), keys).isEmpty():
             raise ValueError(f"the rows for {target} repeat a key")
         with self._transaction() as statement:
-            statement.execute(merge_statement(target, staging, dict(rows.dtypes), keys, insert_only))
+            statement.execute(
+                merge_statement(target, staging, dict(rows.dtypes), keys, insert_only)
+            )
             statement.execute(f"DROP TABLE {staging}")
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -154,7 +160,9 @@ class Database:
 
     def read_table(self, table: str, split_by: str) -> DataFrame:
         """A table, read over several connections in ranges of the column `split_by`."""
-        properties = {"fetchsize": "10000", **self.properties}
+        # Derby cannot compare the long text that it is given for columns outside the key.
+        pushdown = str(not self._is_derby).lower()
+        properties = {"fetchsize": "10000", "pushDownPredicate": pushdown, **self.properties}
         ranges = self._ranges(_checked(table), _quoted(split_by))
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 

@@ -43,7 +43,9 @@ def profile_backlog(deliveries: DataFrame) -> DataFrame:
     )
     players = F.when(is_listing, F.col("roster.person_key")).otherwise(F.array("person_key"))
     profiled, listed = F.col("last_profile_at"), F.col("last_listed_at")
-    status = F.when(profiled.isNull(), "missing").when(profiled < listed, "stale").otherwise("fresh")
+    status = (
+        F.when(profiled.isNull(), "missing").when(profiled < listed, "stale").otherwise("fresh")
+    )
     return (
         with_fields(messages, TEAM_MESSAGE, ["roster.person_key"])
         .select("topic", "gender", scraped_at, F.explode(players).alias("person_key"))

@@ -18,7 +18,9 @@ BATCH_ID = "batch_id"
 StageBatch = Callable[[DataFrame], Mapping[str, list[str]]]
 
 
-def start_stream(writer: DataStreamWriter, root: str, interval_seconds: int | None) -> StreamingQuery:
+def start_stream(
+    writer: DataStreamWriter, root: str, interval_seconds: int | None
+) -> StreamingQuery:
     """Start a stream that keeps its progress under `root`; no interval means drain and end."""
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -30,7 +32,9 @@ def start_stream(writer: DataStreamWriter, root: str, interval_seconds: int | No
 def commit_batch(store: Store, stage: StageBatch, batch: DataFrame, batch_id: int) -> None:
     """Commit what `stage` writes together with the batch's id; a replayed batch changes nothing."""
     if batch_id > store.manifest().notes.get(BATCH_ID, -1):
-        store.commit(stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(BIGINT))), batch_id=batch_id)
+        store.commit(
+            stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(BIGINT))), batch_id=batch_id
+        )
     else:
         # Spark only advances a stream's state when the batch is computed.
         batch.write.format("noop").mode("overwrite").save()

@@ -2,10 +2,11 @@
 
 A key continues an earlier one if the names are alike, the biographies agree and the careers do
 not overlap. Names are alike if they are equal apart from accents, case, a shortened first name and
-one wrong, missing or extra letter in the surname.
+one wrong, missing or extra letter in the surname. Biographies agree if they share the school, or
+both hometown and height, and contradict each other in nothing.
 
 No pairs are enumerated. Each player gets signatures that any such double would share, and is
-compared only with the career just before their own among the holders of each signature.
+compared with the career just before their own among the holders of each signature.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,126 +14,122 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.text import blank_to_null, comparable_name, without_accents
 from courtbook.league import PLAYER
-from courtbook.operators.graph import connected_components
+from courtbook.operators.constraints import repeated_keys
+from courtbook.operators.graph import connected_components, node_id
+from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import OrderedGroups
 from courtbook.sources.workspace import materialize
 
-BIO_FIELDS = ("hometown", "high_school", "height_inches")
-
-# A big town or a common height says little alone, so a link needs one of these to agree.
-_EVIDENCE = (("high_school",), ("hometown", "height_inches"))
+_PLACES = ("hometown", "high_school")
+_HEIGHT_TOLERANCE = 1
 
 # Keys look like "surname-firstname-123" and stand in for a missing name.
 _NAME_IN_KEY = r"^(.+)-([^-]+)-[0-9]+$"
 _SHORTEST_NICKNAME = 3
 
 
-def _known(field: str) -> Column:
-    value = F.col(field)
-    return F.when(value > 0, value) if field == "height_inches" else blank_to_null(
-        comparable_name(value)
-    )
+def _biography() -> dict[str, Column]:
+    """The fields that profiles and rosters both have, in comparable form and null if unknown."""
+    places = {field: blank_to_null(comparable_name(F.col(field))) for field in _PLACES}
+    return {**places, "height_inches": F.when(F.col("height_inches") > 0, F.col("height_inches"))}
 
 
 def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     """Each player's name in parts, span of seasons, and biography filled in from their rosters."""
+    biography = _biography()
     careers = rosters.groupBy(*PLAYER).agg(
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
-        *[F.max(_known(field)).alias(f"listed_{field}") for field in BIO_FIELDS],
+        *[F.max(value).alias(f"listed_{field}") for field, value in biography.items()],
     )
-    key = F.col("person_key")
+    key, stated = F.col("person_key"), blank_to_null(comparable_name(F.col("full_name")))
     from_key = F.when(key.rlike(_NAME_IN_KEY), F.regexp_replace(key, _NAME_IN_KEY, "$2 $1"))
-    name = without_accents(F.coalesce(blank_to_null(comparable_name(F.col("full_name"))), from_key))
-    first_name, surname = (
-        F.regexp_replace(F.get(F.split(name, " ", 2), part), r"[^\p{L}\p{N}]", "")
-        for part in (0, 1)
-    )
-    identities = dim_player.join(careers, PLAYER, "left").select(
+    letters = F.regexp_replace(without_accents(F.coalesce(stated, from_key)), r"[^\p{L}\d ]", "")
+    name = F.split(letters, " ", 2)
+    identities = dim_player.join(careers, PLAYER, "full").select(
         *PLAYER,
         "full_name",
-        first_name.alias("first_name"),
-        surname.alias("surname"),
+        F.get(name, 0).alias("first_name"),
+        F.get(name, 1).alias("surname"),
         "first_season",
         "last_season",
-        *[F.coalesce(_known(field), f"listed_{field}").alias(field) for field in BIO_FIELDS],
+        *[F.coalesce(value, f"listed_{field}").alias(field) for field, value in biography.items()],
     )
     return materialize(identities, "identities").where(F.col("surname") != "")
 
 
-def _candidates(identities: DataFrame) -> DataFrame:
-    """Each player with the `earlier_key` that precedes them under one of their signatures."""
-    surname = F.col("surname")
-    # Two spellings within one edit become equal when at most one letter is dropped from each.
-    spellings = F.transform(
-        F.sequence(F.lit(1), F.length(surname) + 1), lambda at: F.overlay(surname, F.lit(""), at, 1)
-    )
-    evidence = [
-        F.when(F.concat(*fields).isNotNull(), F.xxhash64(*fields)) for fields in _EVIDENCE
+def _signatures(identities: DataFrame) -> DataFrame:
+    """One `signature` per player, known place and way of dropping a letter from the surname."""
+    nickname, surname = F.substring("first_name", 1, _SHORTEST_NICKNAME), F.col("surname")
+    blocks = [
+        F.when(F.isnotnull(place), F.xxhash64("gender", nickname, place)) for place in _PLACES
     ]
-    nickname = F.substring("first_name", 1, _SHORTEST_NICKNAME)
-    signed = (
-        identities.withColumn("evidence", F.explode(F.array_compact(F.array(*evidence))))
-        .withColumn("spelling", F.explode(F.array_distinct(spellings)))
-        .withColumn("signature", F.xxhash64("gender", nickname, "spelling", "evidence"))
-        .select("signature", *PLAYER, "first_season")
+    blocked = identities.withColumn("block", F.explode(F.array_compact(F.array(*blocks))))
+    # Most players are alone in their blocks, and need no spellings worked out.
+    shared = join_summary(blocked, repeated_keys(blocked, ["block"]), ["block"], "left_semi")
+
+    # Two spellings within one edit become equal when at most one letter is dropped from each.
+    signatures = F.transform(
+        F.sequence(F.lit(1), F.length(surname) + 1),
+        lambda position: F.xxhash64("block", F.overlay(surname, F.lit(""), position, 1)),
     )
-    in_order = OrderedGroups.of(signed, ["signature"], ["first_season", *PLAYER])
-    preceded = in_order.with_previous("earlier_key", F.col("person_key")).rows
-    return preceded.select(*PLAYER, "earlier_key").dropna().distinct()
+    signed = shared.select(F.explode(signatures).alias("signature"), *PLAYER, "first_season")
+    return materialize(signed.distinct(), "signatures")
 
 
-def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Each key that continues an earlier one, with the fields on which they agree."""
-    identities = _identities(dim_player, rosters)
+def _candidates(identities: DataFrame) -> DataFrame:
+    """Each player beside the `earlier` one who precedes them under one of their signatures."""
+    in_order = OrderedGroups.of(_signatures(identities), ["signature"], ["first_season", *PLAYER])
+    preceded = in_order.with_previous("earlier_key", F.col("person_key")).rows
+    pairs = preceded.select(*PLAYER, "earlier_key").dropna().distinct()
     earlier = identities.select(
         "gender", F.col("person_key").alias("earlier_key"), F.struct("*").alias("earlier")
     )
-    before = F.col("earlier")
+    return pairs.join(identities, PLAYER).join(earlier, ["gender", "earlier_key"])
 
-    same_name = (F.levenshtein("surname", before["surname"]) <= 1) & (
-        F.startswith("first_name", before["first_name"]) | F.startswith(
-            before["first_name"], "first_name"
-        )
-    )
-    conflicts = [
-        F.col("hometown") != before["hometown"],
-        F.col("high_school") != before["high_school"],
-        F.abs(F.col("height_inches") - before["height_inches"]) > 1,
-        F.col("first_season") <= before["last_season"],
-    ]
-    agreed = [F.when(F.col(field) == before[field], field) for field in BIO_FIELDS]
-    links = (
-        _candidates(identities)
-        .join(identities, PLAYER)
-        .join(earlier, ["gender", "earlier_key"])
-        .where(same_name & ~F.greatest(*conflicts, F.lit(False)))
+
+def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Each key that continues an earlier one, with the fields on which the two agree."""
+    earlier = F.col("earlier")
+    first_names = F.col("first_name"), earlier["first_name"]
+    names_alike = F.startswith(F.greatest(*first_names), F.least(*first_names)) & (
+        F.levenshtein("surname", earlier["surname"]) <= 1
     )
+    # Each of these is null where either side is unknown.
+    agrees = {place: F.col(place) == earlier[place] for place in _PLACES}
+    agrees["height"] = F.abs(F.col("height_inches") - earlier["height_inches"]) <= _HEIGHT_TOLERANCE
+    follows = F.col("first_season") > earlier["last_season"]
+
+    supported = agrees["high_school"] | (agrees["hometown"] & agrees["height"])
+    uncontradicted = F.least(follows, *agrees.values())
     link = F.struct(
-        before["last_season"].alias("earlier_last_season"),
+        earlier["last_season"].alias("earlier_last_season"),
         F.col("earlier_key"),
-        before["full_name"].alias("earlier_name"),
-        F.concat_ws(",", *agreed).alias("agrees_on"),
+        earlier["full_name"].alias("earlier_name"),
+        F.concat_ws(
+            ",", *[F.when(same, field) for field, same in agrees.items()]
+        ).alias("agrees_on"),
+    )
+    return (
+        _candidates(_identities(dim_player, rosters))
+        .where(names_alike & supported & uncontradicted)
+        .groupBy(*PLAYER, "full_name", "first_season")
+        .agg(F.max(link).alias("link"))
+        .select(*PLAYER, "full_name", "first_season", "link.*")
     )
-    latest = links.groupBy(*PLAYER, "full_name", "first_season").agg(F.max(link).alias("link"))
-    return latest.select(*PLAYER, "full_name", "first_season", "link.*")
 
 
 def linked_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     """`continued_careers` with `career_key`: the person's first key, however many followed it."""
     links = materialize(continued_careers(dim_player, rosters), "links")
-
-    def node(key: str) -> Column:
-        return F.struct("gender", F.col(key).alias("key"))
-
-    edges = links.withColumns({"source": node("person_key"), "target": node("earlier_key")})
-    components = connected_components(edges.select("source", "target")).toDF("source", "person")
-    # Every key has at most one earlier key, so each person has exactly one key without any.
-    first_keys = components.join(edges, "source", "left_anti").select(
-        "person", F.col("source.key").alias("career_key")
+    edges = links.withColumns(
+        {"source": node_id("gender", "person_key"), "target": node_id("gender", "earlier_key")}
     )
-    return (
-        edges.join(components, "source")
-        .join(first_keys, "person")
-        .select(*links.columns, "career_key")
+    people = edges.join(connected_components(edges).withColumnRenamed("node", "source"), "source")
+    # Every key has at most one earlier key, so each person has exactly one key without any.
+    first_keys = (
+        people.join(edges.select(F.col("source").alias("target")), "target", "left_anti")
+        .select("component", F.col("earlier_key").alias("career_key"))
+        .distinct()
     )
+    return join_summary(people, first_keys, ["component"]).select(*links.columns, "career_key")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.text import blank_to_null, comparable_name
 from courtbook.operators.fixed_point import damped_averages
+from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import OrderedGroups
 from courtbook.sources.workspace import materialize
 
@@ -71,10 +72,10 @@ def resolve_teams(games: DataFrame, dim_team: DataFrame) -> DataFrame:
     )
     names = [F.col(f"{side}_team_key").alias(side) for side in ("winner", "loser")]
     unmatched = F.when(F.col("name").isNull(), "missing").otherwise("unknown")
+    sides = games.unpivot(["game_id", "gender"], names, "side", "team_name")
+    sides = sides.withColumn("name", blank_to_null(comparable_name(F.col("team_name"))))
     return (
-        games.unpivot(["game_id", "gender"], names, "side", "team_name")
-        .withColumn("name", blank_to_null(comparable_name(F.col("team_name"))))
-        .join(teams, ["gender", "name"], "left")
+        join_summary(sides, teams, ["gender", "name"], "left")
         .withColumn("status", F.coalesce("status", unmatched))
         .select("game_id", "side", "team_name", "status", "team_key", "league")
     )

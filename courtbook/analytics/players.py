@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.league import PLAYER, PLAYER_SEASON, TEAM, TEAM_SEASON
-from courtbook.operators.graph import connected_components
+from courtbook.operators.graph import connected_components, node_id
+from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import OrderedGroups
 from courtbook.sources.workspace import materialize
 
@@ -69,7 +70,7 @@ def networks(rosters: DataFrame) -> DataFrame:
     Teammates are never paired up. The graph's nodes are whole squads, and a player links each of
     their squads to their first, so it is far smaller than the rosters.
     """
-    members = rosters.select(*PLAYER, F.struct(*TEAM_SEASON).alias("target"))
+    members = rosters.select(*PLAYER, node_id(*TEAM_SEASON).alias("target"))
     players = materialize(members.groupBy(*PLAYER).agg(F.min("target").alias("source")), "players")
     components = connected_components(members.join(players, PLAYER))
     placed = players.join(components.withColumnRenamed("node", "source"), "source", "left").select(
@@ -78,7 +79,7 @@ def networks(rosters: DataFrame) -> DataFrame:
     summaries = placed.groupBy("network").agg(
         F.min("person_key").alias("network_key"), F.count("*").alias("network_size")
     )
-    return placed.join(summaries, "network").drop("network")
+    return join_summary(placed, summaries, ["network"]).drop("network")
 
 
 def benchmarks(regular_lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtbook.analytics.games import NAMED_TEAM, as_pairings, as_team_games
 from courtbook.models.registry import feature_list, linear_score, publish, training_set
+from courtbook.operators.joins import join_summary
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import materialize
 
@@ -59,7 +60,7 @@ def with_features(games: DataFrame, cutoff: date) -> DataFrame:
             renamed = tallies.withColumnsRenamed(
                 {"team_name": f"team_{side}", "tally": f"{side}_{scope}"}
             )
-            rows = rows.join(renamed, renamed.columns[:-1], "left")
+            rows = join_summary(rows, renamed, renamed.columns[:-1], "left")
 
     own_n = is_known.cast("int")
     own_lead = own_n * _lead(F.col("a_won"), F.col("a_margin"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
+from courtbook.operators.joins import join_summary
 from courtbook.schemas.tables import TableSpec
 from courtbook.schemas.types import TEXT, struct
 from courtbook.sources.archive import Tables
@@ -108,7 +109,7 @@ def rejected_rows(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame
     unique = Check(",".join(spec.key), "unique", F.isnotnull("n_rows"))
     checks = [*column_checks(rows, spec), unique, *parent_checks]
     return (
-        joined.join(repeated_keys(rows, spec.key), list(spec.key), "left")
+        join_summary(joined, repeated_keys(rows, spec.key), spec.key, "left")
         .where(breaks_any(checks))
         .select(*rows.columns, violations(checks).alias(VIOLATIONS))
     )

@@ -1,13 +1,22 @@
 """Graph algorithms over a table of edges with the columns `source` and `target`."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.schemas.types import BIGINT, struct
 from courtbook.sources.workspace import materialize, work_folder
 
 
+def node_id(*parts: str) -> Column:
+    """One unambiguous string for a node that several text columns identify."""
+    return F.to_json(F.array(*parts))
+
+
 def hop_counts(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
     """Every `node` that one-way edges lead to from `start_nodes`, with its least `depth`.
 
@@ -32,15 +41,15 @@ def hop_counts(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge to another one, and a node of its component as `component`.
 
-    In each pass every node joins its lowest-ranking neighbour, and the graph is rebuilt over the
-    groups that result. Ranks are hashes that change from pass to pass, so even a long chain
-    shrinks by a constant factor each time (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Edges count in both directions.
+    In each pass every node joins the lowest-ranking node that it is seen to be connected with, and
+    the graph is rebuilt over the groups that result. Ranks are hashes that change from pass to
+    pass, so even a long chain shrinks by a constant factor each time (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Edges count in both directions.
     """
     passes = []
     edges = _simplified(edges)
     while not passes or not edges.isEmpty():
-        groups = materialize(_lowest_neighbours(edges, seed=len(passes)), "groups")
+        groups = materialize(_lowest_in_reach(edges, seed=len(passes)), "groups")
         passes.append(groups)
         for end in ("source", "target"):
             edges = edges.join(groups.withColumnRenamed("node", end), end)
@@ -64,15 +73,36 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("source") != F.col("target")).distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the lowest-ranking one among itself and its neighbours."""
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the lowest-ranking one that the edges of any one batch connect it with.
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    Looking at single edges would do; following them within a batch saves most of the passes.
+    """
 
-    lower_end = F.least(ranked("source"), ranked("target")).alias("lower_end")
+    def follow_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ranks = np.concatenate([batch["source_rank"], batch["target_rank"]])
+            ends, nodes = pd.factorize(pd.concat([batch["source"], batch["target"]]))
+            rank = dict(zip(ends.tolist(), ranks.tolist()))
+            parent = list(range(len(nodes)))
+
+            def root(node: int) -> int:
+                while parent[node] != node:
+                    parent[node] = node = parent[parent[node]]
+                return node
+
+            for pair in ends.reshape(2, -1).T.tolist():
+                lower, higher = sorted(map(root, pair), key=rank.get)
+                parent[higher] = lower
+            roots = [root(node) for node in range(len(nodes))]
+            yield pd.DataFrame(
+                {"node": nodes, "rank": [rank[node] for node in roots], "component": nodes[roots]}
+            )
+
+    node_type = edges.schema["source"].dataType
     return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end)
+        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+        .mapInPandas(follow_edges, struct(node=node_type, rank=BIGINT, component=node_type))
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
+        .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
     )

@@ -143,8 +143,9 @@ def top_per_group(
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        numbered = rows.withColumn(ROW_NO, position)
+        # With a hash in front, the sort tells most rows apart without comparing their keys.
+        group = Window.partitionBy(F.xxhash64(*keys), *keys)
+        numbered = rows.withColumn(ROW_NO, F.row_number().over(group.orderBy(*order)))
     else:
         numbered = number_rows(rows, keys, order)
     return numbered.where(F.col(ROW_NO) <= limit)

@@ -43,17 +43,16 @@ def catch_up(zone: RawZone, state: Store, before: date | None = None) -> None:
     """
     done = state.manifest().notes.get(_DONE, [])
     pending = [day for day in zone.landing_dates(before) if day.isoformat() not in done]
-    lines = zone.read()
+    valid = with_natural_key(with_envelope(zone.read())).where(F.col("status") == VALID)
     for week_start, days in groupby(pending, _monday):
         days = list(days)
-        staged = _stage_week(state, lines.where(F.col("dt").isin(days)), week_start)
+        staged = _stage_week(state, valid.where(F.col("dt").isin(days)), week_start)
         done = [*done, *[day.isoformat() for day in days]]
         state.commit(staged, **{_DONE: done})
 
 
-def _stage_week(state: Store, lines: DataFrame, week_start: date) -> dict[str, list[str]]:
-    valid = with_natural_key(with_envelope(lines)).where(F.col("status") == VALID)
-    arrived = latest_per_key(valid.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
+def _stage_week(state: Store, messages: DataFrame, week_start: date) -> dict[str, list[str]]:
+    arrived = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
     version = F.struct(*VERSION_ORDER)
     known = _STATE.read(state).select(*_STATE.keys, version.alias("known"))
     outcome = (
@@ -61,18 +60,19 @@ def _stage_week(state: Store, lines: DataFrame, week_start: date) -> dict[str, l
         .when(version > F.col("known"), "replaced")
         .otherwise("ignored")
     )
-    compared = arrived.join(known, _STATE.keys, "left").withColumn("outcome", outcome).drop("known")
-    compared.persist()
-    try:
-        counts = compared.groupBy(F.lit(week_start).alias("week_start"), "topic").agg(
-            *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES]
-        )
-        return {
-            _STATE.name: _STATE.stage(state, compared.where(F.col("outcome") != "ignored")),
-            _RUNS_NAME: [*state.paths(_RUNS_NAME), state.stage(_RUNS_NAME, counts)],
-        }
-    finally:
-        compared.unpersist()
+    # An ignored key is written only to be counted. Without its payload it cannot win later either.
+    payload = F.when(F.col("outcome") != "ignored", F.col("payload"))
+    compared = arrived.join(known, _STATE.keys, "left").withColumn("outcome", outcome)
+    changes = state.stage(_STATE.name, compared.withColumn("payload", payload).drop("known"))
+    counts = (
+        state.read_paths([changes], struct(topic=TEXT, outcome=TEXT))
+        .groupBy(F.lit(week_start).alias("week_start"), "topic")
+        .agg(*[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES])
+    )
+    return {
+        _STATE.name: _STATE.extended(state, changes),
+        _RUNS_NAME: [*state.paths(_RUNS_NAME), state.stage(_RUNS_NAME, counts)],
+    }
 
 
 def newest_in(state: Store) -> Newest:

@@ -7,9 +7,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression dominates planning of wide rows.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever spark-submit or the cluster's defaults say.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Pages and payloads are over ten times their Parquet size, so splits should be small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a hot join key even where that costs the following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams never expire a key, so their state has to live off the heap.
@@ -17,8 +26,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression dominates planning of wide rows.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,5 +35,12 @@ def build_session(
     overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(
+        map={**_START_SETTINGS, **(overrides or {})}
+    )
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in _DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

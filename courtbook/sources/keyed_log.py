@@ -35,8 +35,11 @@ class KeyedLog:
 
     def stage(self, store: Store, changes: DataFrame) -> list[str]:
         """Write `changes`, which hold each key at most once, and return the folders to commit."""
-        added = store.stage(self.name, changes.select(*self.schema.names))
-        paths = [*store.paths(self.name), added]
+        return self.extended(store, store.stage(self.name, changes.select(*self.schema.names)))
+
+    def extended(self, store: Store, staged: str) -> list[str]:
+        """The folders to commit so that the table takes in a folder of changes."""
+        paths = [*store.paths(self.name), staged]
         if len(paths) <= self.max_folders:
             return paths
         oldest, *recent = (Folder(store.spark, path).size_in_bytes() for path in paths)

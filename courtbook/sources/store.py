@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The current folders of a dataset, oldest first."""
-        return self.manifest().datasets.get(name, [])
+        return [self._absolute(path) for path in self.manifest().datasets.get(name, [])]
 
     def new_path(self, name: str) -> str:
         """An unused folder for a version of a dataset."""
@@ -63,6 +64,9 @@ class Store:
 
     def commit(self, datasets: Mapping[str, list[str]], **notes: Any) -> None:
         """Switch the given datasets and notes in one step; all others stay as they are."""
+        # The store's own folders are noted relative to it, so that it can be copied or moved.
+        root = self.folder / ""
+        datasets = {name: [path.removeprefix(root) for path in datasets[name]] for name in datasets}
         last = self.manifest()
         new = Manifest(last.number + 1, {**last.datasets, **datasets}, {**last.notes, **notes})
         name = f"{_MANIFESTS}/{new.number:012d}.json"
@@ -85,5 +89,7 @@ class Store:
     def superseded_paths(self) -> list[str]:
         """Folders that are not current. They may be expired while no job uses the store."""
         current = {path for paths in self.manifest().datasets.values() for path in paths}
-        written = (self.folder / name for name in self.folder.find("*/v-*"))
-        return [path for path in written if path not in current]
+        return [self.folder / path for path in self.folder.find("*/v-*") if path not in current]
+
+    def _absolute(self, path: str) -> str:
+        return path if urlsplit(path).scheme else self.folder / path

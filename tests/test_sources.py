@@ -67,7 +67,7 @@ def test_a_keyed_log_stays_in_few_folders_and_spares_a_large_base(spark, tmp_pat
 
 
 def cluster(settings: dict):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 

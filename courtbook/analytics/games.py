@@ -135,23 +135,18 @@ def strength_ratings(games: DataFrame, tolerance: float = RATING_TOLERANCE) -> D
     A team's strength is its mean margin plus `OPPONENT_WEIGHT` times the mean strength of its
     opponents, game by game. Teams that play across leagues make those leagues comparable.
     """
-    meetings = (
+    meetings = materialize(
         as_team_games(games)
         .where(F.col("margin").isNotNull())
         .groupBy(*NAMED_TEAM, "opponent")
-        .agg(F.count("*").alias("weight"), F.sum("margin").alias("amount"))
+        .agg(F.count("*").alias("weight"), F.sum("margin").alias("amount")),
+        "meetings",
     )
-    totals = meetings.groupBy(*NAMED_TEAM).agg(
+    teams = meetings.groupBy(*NAMED_TEAM).agg(
         F.sum("weight").alias("n_games"), (F.sum("amount") / F.sum("weight")).alias("mean_margin")
     )
-    # Numbers stand in for the long names through the many shuffles; writing them fixes them.
-    teams = materialize(totals.withColumn("node", F.monotonically_increasing_id()), "teams")
-    opponents = teams.withColumnsRenamed({"team_name": "opponent", "node": "neighbour"})
-    edges = (
-        meetings.join(teams, NAMED_TEAM)
-        .join(opponents, ["gender", "season", "opponent"])
-        .select("node", "neighbour", "weight", "amount")
-    )
-    return teams.join(damped_averages(edges, OPPONENT_WEIGHT, tolerance), "node").select(
-        *NAMED_TEAM, "n_games", "mean_margin", (AVERAGE_RATING + F.col("value")).alias("rating")
+    edges = meetings.withColumnsRenamed({"team_name": "node", "opponent": "neighbour"})
+    strengths = damped_averages(edges, ["gender", "season"], OPPONENT_WEIGHT, tolerance)
+    return teams.join(strengths.withColumnRenamed("node", "team_name"), NAMED_TEAM).select(
+        *teams.columns, (AVERAGE_RATING + F.col("value")).alias("rating")
     )

@@ -7,7 +7,7 @@ from courtbook.curate.dimensions import tracked_by_gender
 from courtbook.extract.pages import is_fetched
 from courtbook.functions.urls import build_url
 from courtbook.league import CURRENT_SEASON, PLAYER, SITE_URL, TEAM
-from courtbook.messages.decode import valid_messages, with_entries, with_fields
+from courtbook.messages.decode import VALID, by_topic, player_mentions, with_envelope, with_fields
 from courtbook.operators.graph import hop_counts
 from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE, TEAM_MESSAGE, MessageKind
 from courtbook.sources.workspace import materialize
@@ -55,15 +55,11 @@ def pages_to_fetch(
 
 def unfetched_profiles(messages: DataFrame, site_url: str = SITE_URL) -> DataFrame:
     """Each player whom any roster has listed and who has no profile message yet."""
-    listed = with_entries(
-        valid_messages(messages, TEAM_MESSAGE), TEAM_MESSAGE, "roster", ["person_key"]
-    )
-    profiled = valid_messages(messages, PROFILE_MESSAGE).select(*PLAYER).distinct()
     return (
-        listed.where(F.col("person_key") != "")
-        .select(*PLAYER)
-        .distinct()
-        .join(profiled, PLAYER, "left_anti")
+        player_mentions(messages)
+        .groupBy(*PLAYER)
+        .agg(F.bool_and("on_roster").alias("only_on_rosters"))
+        .where("only_on_rosters")
         .select("gender", "person_key", _url(PROFILE_MESSAGE, site_url))
     )
 
@@ -110,12 +106,10 @@ def _node(kind: MessageKind, *key: Column) -> Column:
 
 def _links(messages: DataFrame) -> DataFrame:
     """Each scraped page as `source` with the pages that it names, or once with a null `target`."""
-
-    def links(kind: MessageKind, paths: list[str], targets: Column) -> DataFrame:
-        decoded = with_fields(valid_messages(messages, kind), kind, paths)
-        source = _node(kind, *map(F.col, kind.key))
-        return decoded.select(source.alias("source"), F.explode_outer(targets).alias("target"))
-
+    kinds = [TEAM_MESSAGE, PROFILE_MESSAGE]
+    pages = with_envelope(messages, kinds).where(F.col("status") == VALID)
+    pages = with_fields(pages, TEAM_MESSAGE, ["roster.person_key"])
+    pages = with_fields(pages, PROFILE_MESSAGE, [f"career.{name}" for name in TEAM_MESSAGE.key])
     players = F.transform(
         F.array_remove("roster.person_key", ""),
         lambda person_key: _node(PROFILE_MESSAGE, F.col("gender"), person_key),
@@ -123,8 +117,9 @@ def _links(messages: DataFrame) -> DataFrame:
     team_seasons = F.transform(
         "career", lambda stint: _node(TEAM_MESSAGE, *[stint[name] for name in TEAM_MESSAGE.key])
     )
-    return links(TEAM_MESSAGE, ["roster.person_key"], players).union(
-        links(PROFILE_MESSAGE, [f"career.{name}" for name in TEAM_MESSAGE.key], team_seasons)
+    return pages.select(
+        by_topic(lambda kind: _node(kind, *map(F.col, kind.key)), kinds).alias("source"),
+        F.explode_outer(F.coalesce(players, team_seasons)).alias("target"),
     )
 
 

@@ -128,7 +128,7 @@ def database_staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, table = Archive(spark, data_dir), "replay_dim_player"
     database = Database.for_trial(spark)
     database.create_keyed(archive.read(DIM_PLAYER), table, DIM_PLAYER.key)
-    players = snapshot_of(DIM_PLAYER, archive.read(TOPIC_MESSAGES))
+    players = _written_snapshot(archive, DIM_PLAYER)
     accepted = players.where(~breaks_any(column_checks(players, DIM_PLAYER)))
     database.upsert(accepted, table, DIM_PLAYER.key)
     return database.read_table(table, "person_key")

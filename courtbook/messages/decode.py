@@ -17,7 +17,7 @@ from courtbook.functions import strict_json
 from courtbook.functions.dates import parse_instant
 from courtbook.operators.execution import with_column_once
 from courtbook.operators.latest import latest_per_key
-from courtbook.schemas.messages import MESSAGE_KINDS, MessageKind
+from courtbook.schemas.messages import MESSAGE_KINDS, PROFILE_MESSAGE, TEAM_MESSAGE, MessageKind
 from courtbook.schemas.types import prune
 
 VALID, KEYLESS, UNREADABLE = "valid", "keyless", "unreadable"
@@ -106,9 +106,14 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def with_fields(messages: DataFrame, kind: MessageKind, paths: Sequence[str]) -> DataFrame:
-    """Add fields of readable payloads, named by dotted paths such as "record.overall.wins"."""
-    schema = prune(kind.schema, paths)
-    parsed = with_column_once(messages, "_body", strict_json.parse_object(F.col("payload"), schema))
+    """Add fields of readable payloads, named by dotted paths such as "record.overall.wins".
+
+    In rows that have another `topic` than that of `kind` they are null.
+    """
+    schema, payload = prune(kind.schema, paths), F.col("payload")
+    if "topic" in messages.columns:
+        payload = F.when(F.col("topic") == kind.topic, payload)
+    parsed = with_column_once(messages, "_body", strict_json.parse_object(payload, schema))
     return parsed.select(*messages.columns, *strict_json.typed_fields("_body", schema))
 
 
@@ -122,3 +127,14 @@ def with_entries(
     typed = strict_json.typed_fields("_entry", schema[array].dataType.elementType)
     exploded = messages.select(*kept, F.posexplode(entries).alias("entry_no", "_entry"))
     return exploded.select(*kept, "entry_no", *typed)
+
+
+def player_mentions(messages: DataFrame) -> DataFrame:
+    """Each time that a valid message names a player: `on_roster`, or else as their profile."""
+    on_roster = F.col("topic") == TEAM_MESSAGE.topic
+    valid = with_envelope(messages, [TEAM_MESSAGE, PROFILE_MESSAGE]).where(F.col("status") == VALID)
+    players = F.when(on_roster, F.col("roster.person_key")).otherwise(F.array("person_key"))
+    mentions = with_fields(valid, TEAM_MESSAGE, ["roster.person_key"]).select(
+        "gender", F.explode(players).alias("person_key"), "scraped_at", on_roster.alias("on_roster")
+    )
+    return mentions.where(F.col("person_key") != "")

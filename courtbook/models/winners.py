@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.analytics.games import NAMED_TEAM, as_pairings, as_team_games
+from courtbook.analytics.games import NAMED_TEAM, as_team_games
 from courtbook.models.registry import feature_list, linear_score, publish, training_set
 from courtbook.operators.joins import join_summary
 from courtbook.sources.store import Store
@@ -25,70 +25,58 @@ _MARGIN_CAP = 35
 _EVEN_GAMES = 3
 
 _N_FEATURES = 3
-_CLUB = ["gender", "team_name"]
+_SCOPES = {
+    "in_season": NAMED_TEAM,
+    "ever": ["gender", "team_name"],
+    "at_venue": ["gender", "team_name", "location"],
+}
 
 
-def _lead(won: Column, margin: Column) -> Column:
-    """A margin that agrees with the stored winner; a game without scores counts as close."""
-    size = F.least(F.coalesce(F.abs(margin), F.lit(1)), F.lit(_MARGIN_CAP))
-    return F.when(won, size).otherwise(-size)
+def _team_games(games: DataFrame, cutoff: date) -> DataFrame:
+    """Each dated game once per team, with what it adds to that team's tallies if it is known.
+
+    The `lead` is a margin that agrees with the stored winner; a game without scores was close.
+    """
+    won, is_known = F.col("won"), F.col("game_date") < F.lit(cutoff)
+    size = F.least(F.coalesce(F.abs("margin"), F.lit(1)), F.lit(_MARGIN_CAP))
+    adds = {"n": F.lit(1), "wins": won.cast("int"), "lead": F.when(won, size).otherwise(-size)}
+    return as_team_games(games.where(F.col("game_date").isNotNull())).withColumns(
+        {"is_known": is_known, **{name: F.when(is_known, adds[name]).otherwise(0) for name in adds}}
+    )
 
 
 def with_features(games: DataFrame, cutoff: date) -> DataFrame:
-    """Every dated pairing with `features` and a `baseline` from games before `cutoff` only.
+    """Every dated game with `features` and a `baseline` from games before `cutoff` only.
 
-    A game before the cutoff is left out of its own features, or the model would learn to trust
-    them more than they deserve on games yet to be played.
+    `team_a` is the lesser name, and each feature is its value less that of `team_b`. A game before
+    the cutoff is left out of its own features, or the model would learn to trust them more than
+    they deserve on games yet to be played.
     """
-    is_known = F.col("game_date") < F.lit(cutoff)
-    results = as_team_games(games.where(is_known))
-    venues = materialize(
-        results.groupBy(*NAMED_TEAM, "location").agg(
-            F.count("*").alias("n"),
-            F.count_if("won").alias("wins"),
-            F.sum(_lead(F.col("won"), F.col("margin"))).alias("lead"),
-        ),
-        "venues",
-    )
-    tally = F.struct(*[F.sum(name).alias(name) for name in ("n", "wins", "lead")])
-    scopes = {"season": NAMED_TEAM, "ever": _CLUB, "venue": [*_CLUB, "location"]}
-
-    rows = as_pairings(games.where(F.col("game_date").isNotNull()))
-    for scope, keys in scopes.items():
-        tallies = venues.groupBy(*keys).agg(tally.alias("tally"))
-        for side in "ab":
-            renamed = tallies.withColumnsRenamed(
-                {"team_name": f"team_{side}", "tally": f"{side}_{scope}"}
-            )
-            rows = join_summary(rows, renamed, renamed.columns[:-1], "left")
-
-    own_n = is_known.cast("int")
-    own_lead = own_n * _lead(F.col("a_won"), F.col("a_margin"))
-
-    def describe(side: str, sign: int) -> list[Column]:
-        def total(scope: str, name: str) -> Column:
-            return F.coalesce(F.col(f"{side}_{scope}")[name], F.lit(0))
-
-        n, lead = total("season", "n"), total("season", "lead")
-        return [
-            (lead - sign * own_lead) / (n - own_n + _EVEN_GAMES),
-            (total("ever", "lead") - lead) / (total("ever", "n") - n + _EVEN_GAMES),
-            F.greatest(total("venue", "n") - own_n, F.lit(0)) / (total("ever", "n") + _EVEN_GAMES),
-        ]
-
-    def win_share(side: str) -> Column:
-        return F.coalesce(F.col(f"{side}_season.wins") / F.col(f"{side}_season.n"), F.lit(0.5))
-
-    gaps = [of_a - of_b for of_a, of_b in zip(describe("a", 1), describe("b", -1))]
-    return rows.select(
-        "game_id",
-        "gender",
-        "team_a",
-        "team_b",
-        "a_won",
-        is_known.alias("is_known"),
-        feature_list(gaps),
-        ((1 + win_share("a") - win_share("b")) / 2).alias("baseline"),
+    sides = _team_games(games, cutoff)
+    sums = [F.sum(name).alias(name) for name in ("n", "wins", "lead")]
+    venues = materialize(sides.groupBy(*NAMED_TEAM, "location").agg(*sums), "venues")
+    for scope, keys in _SCOPES.items():
+        tallies = venues.groupBy(*keys).agg(F.struct(*sums).alias(scope))
+        sides = join_summary(sides, tallies, keys, "left")
+
+    is_a = F.col("team_name") < F.col("opponent")
+    this_game, in_season, ever = F.struct("lead", "n"), F.col("in_season"), F.col("ever")
+
+    def mean_lead(tally: Column, without: Column) -> Column:
+        return (tally["lead"] - without["lead"]) / (tally["n"] - without["n"] + _EVEN_GAMES)
+
+    def gap(of_team: Column) -> Column:
+        return F.sum(F.when(is_a, of_team).otherwise(-of_team))
+
+    at_home = (F.col("at_venue.n") - this_game["n"]) / (ever["n"] + _EVEN_GAMES)
+    features = [mean_lead(in_season, this_game), mean_lead(ever, in_season), at_home]
+    win_share = F.coalesce(F.try_divide(in_season["wins"], in_season["n"]), F.lit(0.5))
+    names = F.col("team_name"), F.col("opponent")
+    teams = [F.least(*names).alias("team_a"), F.greatest(*names).alias("team_b")]
+    return sides.groupBy("game_id", "gender", *teams, "is_known").agg(
+        F.bool_or(is_a & F.col("won")).alias("a_won"),
+        feature_list([gap(feature) for feature in features]),
+        ((1 + gap(win_share)) / 2).alias("baseline"),
     )
 
 

@@ -49,7 +49,10 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
     For work that costs far more than reading. An input that fills the cluster is never shuffled.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    size = int(str(source.stats().sizeInBytes()))
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows

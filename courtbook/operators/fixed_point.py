@@ -1,87 +1,129 @@
-"""Solving "each value is its own base plus a damped average of its neighbours' values"."""
+"""Solving "each value is its own base plus a damped average of its neighbours' values".
+
+Independent systems are measured first. One that is small enough for a task is iterated there.
+Larger ones are iterated by the whole cluster, at one shuffle per step.
+"""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.execution import max_group_rows
+from courtbook.operators.joins import split_by_group_size
+from courtbook.schemas.types import DOUBLE, extend
 from courtbook.sources.workspace import materialize
 
 _STEPS_PER_CYCLE = 11
 
 
-def damped_averages(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The `value` of every `node` at the fixed point, off by at most `tolerance`.
+def damped_averages(
+    edges: DataFrame, system: Sequence[str], damping: float, tolerance: float
+) -> DataFrame:
+    """The `value` of every `node` of each `system` at the fixed point, to within `tolerance`.
 
     `edges` holds `node`, `neighbour`, a positive `weight` and an `amount`, once for each direction
     and with the same weight in both. A node's value is its summed amounts plus `damping` times its
-    neighbours' weighted values, all over its summed weights. Nodes are whole numbers.
+    neighbours' weighted values, all over its summed weights. The edges are read several times, so
+    they should be a written table.
+    """
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must be between 0 and 1, got {damping}")
+    small, large = split_by_group_size(edges, system)
+    values = _solve_in_tasks(small, system, damping)
+    if large is None:
+        return values
+    return values.unionByName(_solve_across_tasks(large, system, damping, tolerance))
+
+
+def _solve_in_tasks(edges: DataFrame, system: Sequence[str], damping: float) -> DataFrame:
+    columns = [*system, "node"]
+    n_steps = math.ceil(math.log(np.finfo(float).eps, damping))
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        node, names = pd.factorize(group["node"])
+        neighbour, weights = names.get_indexer(group["neighbour"]), group["weight"].to_numpy(float)
+        amounts, total_weights = np.bincount(node, group["amount"]), np.bincount(node, weights)
+        values = np.zeros(len(names))
+        for _ in range(n_steps):
+            received = np.bincount(node, weights * values[neighbour])
+            values = (amounts + damping * received) / total_weights
+        return group.drop_duplicates("node")[columns].assign(value=values)
 
-    Plain repetition gains a factor of `damping` per shuffle. Stepping by the Chebyshev roots
-    instead gains a factor of 0.5 where that is 0.8, which takes a third as many shuffles.
+    schema = extend(edges.select(*columns).schema, value=DOUBLE)
+    return edges.groupBy(*system).applyInPandas(solve, schema)
+
+
+def _solve_across_tasks(
+    edges: DataFrame, system: Sequence[str], damping: float, tolerance: float
+) -> DataFrame:
+    """Iterate with Chebyshev step sizes.
+
+    Plain repetition gains a factor of `damping` per step. These steps gain 0.5 where that is 0.8,
+    which takes a third as many shuffles.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    terms = materialize(_terms(edges, damping), "terms")
+    nodes = _numbered_nodes(edges, system)
+    terms = materialize(_terms(edges, nodes, system, damping), "terms")
     angles = [math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE)]
     step_sizes = [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
-    values = terms.where("is_own").select("node", "n_lanes", F.col("base").alias("value"))
+    values = nodes.select("id", "n_lanes", F.col("base").alias("value"))
     error = math.inf
     while True:
-        for step_size in step_sizes:
-            values = _step(terms, values, keep=1 - step_size, move=step_size)
+        # The closing plain step measures how far off the cycle has left the values.
+        for step_size in (*step_sizes, 1.0):
+            values = _step(terms, values, step_size)
         values = materialize(values, "values")
-        residuals = _step(terms, values, keep=-1.0, move=1.0)
-        largest = residuals.agg(F.max(F.abs("value"))).first()[0] or 0.0
-        previous_error, error = error, largest / (1 - damping)
+        residual = values.agg(F.max(F.abs("residual"))).first()[0]
+        previous_error, error = error, residual * damping / (1 - damping)
         # With huge amounts the precision of a double runs out before the tolerance is met.
         if error <= tolerance or error >= previous_error:
-            return values.drop("n_lanes")
+            return nodes.join(values, "id").select(*system, "node", "value")
 
 
-def _terms(edges: DataFrame, damping: float) -> DataFrame:
-    """The terms of each node's equation: one per neighbour, and its own with the `base`.
+def _numbered_nodes(edges: DataFrame, system: Sequence[str]) -> DataFrame:
+    """Each node with a short `id`, its `base`, and the number of lanes that it sends its value down.
 
-    A node with very many neighbours sends its value down several lanes, so that its terms do not
-    all meet it in one task.
+    A node with very many neighbours has several, so that its terms do not all meet in one task.
     """
     n_lanes = F.ceil(F.count("*") / max_group_rows(edges.sparkSession)).cast("int")
-    nodes = edges.groupBy("node").agg(
+    nodes = edges.groupBy(*system, "node").agg(
         F.sum("weight").alias("total_weight"),
         (F.sum("amount") / F.sum("weight")).alias("base"),
         n_lanes.alias("n_lanes"),
     )
-    senders = nodes.select(F.col("node").alias("neighbour"), F.col("n_lanes").alias("sender_lanes"))
-    neighbours = (
-        edges.join(nodes, "node")
-        .join(senders, "neighbour")
-        .select(
-            "node",
-            "neighbour",
-            F.pmod(F.hash("node"), F.col("sender_lanes")).alias("lane"),
-            (damping * F.col("weight") / F.col("total_weight")).alias("share"),
-        )
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+
+
+def _terms(edges: DataFrame, nodes: DataFrame, system: Sequence[str], damping: float) -> DataFrame:
+    """What makes up each node's residual: a `share` of each `sender`'s value, and the `base`."""
+    senders = nodes.select(*system, "node", "id", "n_lanes")
+    senders = senders.toDF(*system, "neighbour", "sender", "sender_lanes")
+    lane = F.pmod(F.hash("id"), F.col("sender_lanes"))
+    share = damping * F.col("weight") / F.col("total_weight")
+    from_neighbours = (
+        edges.join(nodes, [*system, "node"])
+        .join(senders, [*system, "neighbour"])
+        .select("id", "sender", lane.alias("lane"), share.alias("share"))
     )
-    own = nodes.select(
-        "node", F.col("node").alias("neighbour"), F.lit(0).alias("lane"), "base", "n_lanes"
+    from_itself = nodes.select("id", "base", "n_lanes").withColumns(
+        {"sender": F.col("id"), "lane": F.lit(0), "share": F.lit(-1.0)}
     )
-    terms = neighbours.unionByName(own, allowMissingColumns=True)
-    return terms.withColumn("is_own", F.col("share").isNull())
+    return from_neighbours.unionByName(from_itself, allowMissingColumns=True)
 
 
-def _step(terms: DataFrame, values: DataFrame, keep: float, move: float) -> DataFrame:
-    """`keep` times each value plus `move` times the right-hand side of its equation."""
-    lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-    sent = values.select(F.col("node").alias("neighbour"), lanes, "value")
-    value = F.col("value")
-    term = F.when(F.col("is_own"), keep * value + move * F.col("base"))
+def _step(terms: DataFrame, values: DataFrame, step_size: float) -> DataFrame:
+    """Move each value by `step_size` times its `residual`, the gap in its equation."""
+    lanes = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    sent = values.select("id", lanes, "value").toDF("sender", "lane", "value")
+    residual = F.sum(F.col("share") * F.col("value")) + F.max("base")
+    own_value = F.max(F.when(F.isnotnull("base"), F.col("value")))
     return (
-        terms.join(sent, ["neighbour", "lane"])
-        .groupBy("node")
-        .agg(
-            F.max("n_lanes").alias("n_lanes"),
-            F.sum(term.otherwise(move * F.col("share") * value)).alias("value"),
-        )
+        terms.join(sent, ["sender", "lane"])
+        .groupBy("id")
+        .agg(F.max("n_lanes"), residual, own_value + step_size * residual)
+        .toDF("id", "n_lanes", "residual", "value")
     )

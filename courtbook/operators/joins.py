@@ -1,10 +1,35 @@
 """Joins that stay parallel when one key is hot."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.operators.execution import max_group_rows
+from courtbook.sources.workspace import materialize
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on `keys` with null equal to null, as it is in grouping."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = reduce(operator.and_, matches, F.lit(True))
+    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take, and those of all larger ones, if any.
+
+    Measuring the groups reads the keys of `rows` once.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large, "large-groups")
+    return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -7,15 +7,14 @@ carries totals and neighbouring values across the cuts. The results are the same
 """
 
 import math
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtbook.operators.execution import max_group_rows
+from courtbook.operators.joins import join_groups, split_by_group_size
 from courtbook.sources.workspace import materialize
 
 ROW_NO = "row_no"
@@ -23,13 +22,6 @@ ROW_NO = "row_no"
 _SLICE, _POSITION, _CARRY = "_slice", "_position", "_carry"
 
 
-def _join_on(left: DataFrame, right: DataFrame, names: Sequence[str], how: str) -> DataFrame:
-    """Join on `names`, with null equal to null as it is in a window's partitioning."""
-    renamed = {name: f"_right_{name}" for name in names}
-    same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and sorted within each group by `order`, which must have no ties."""
@@ -44,23 +36,20 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
         """Measure the groups, which reads the keys of `rows` once, and slice the large ones."""
-        max_rows = max_group_rows(rows.sparkSession)
-        large = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-        if large.isEmpty():
-            return cls(keys, order, rows)
+        ordinary, large = split_by_group_size(rows, keys)
+        if large is None:
+            return cls(keys, order, ordinary)
 
-        large = materialize(large, "large-groups")
-        n_slices = math.ceil(large.agg(F.sum("count")).first()[0] / max_rows)
+        n_slices = math.ceil(large.count() / max_group_rows(rows.sparkSession))
         # The cuts come from a sample, so they are fixed by writing them down before any use.
         sliced = materialize(
-            _join_on(rows, large, keys, "left_semi")
-            .repartitionByRange(n_slices, *keys, *order)
+            large.repartitionByRange(n_slices, *keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
             .withColumn(_POSITION, F.monotonically_increasing_id()),
             "slices",
         )
-        return cls(keys, order, _join_on(rows, large, keys, "left_anti"), sliced)
+        return cls(keys, order, ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,7 +111,7 @@ class OrderedGroups:
         carried = carry(by_group.orderBy(_SLICE)).alias(_CARRY)
         carries = materialize(self.sliced.groupBy(*slice_keys).agg(carried), "carries")
         by_slice = Window.partitionBy(*slice_keys).orderBy(_POSITION)
-        sliced = _join_on(self.sliced, carries, slice_keys, "left")
+        sliced = join_groups(self.sliced, carries, slice_keys, "left")
         sliced = sliced.withColumn(name, value(by_slice, F.col(_CARRY))).drop(_CARRY)
         return replace(self, ordinary=ordinary, sliced=sliced)
 

@@ -22,6 +22,7 @@ _SETTINGS = ("url", "user", "password")
 
 _TABLE_NAME = r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?"
 _MODES = ("append", "overwrite")
+_LOAD_ATTEMPTS = 3
 _MIN_ROWS_PER_READER = 2_000
 
 # Text that is compared or sorted needs a bounded type: Derby's default, CLOB, allows neither.
@@ -105,31 +106,36 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
     def has_table(self, table: str) -> bool:
-        """Whether the connection's current schema holds a table of this name."""
+        """Whether the table exists; a name without a schema is looked up in the current one."""
         with self._transaction() as statement:
             connection = statement.getConnection()
             catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+            schema, _, name = stored.rpartition(".")
+            return catalog.getTables(None, schema or connection.getSchema(), name, None).next()
 
     def write(
         self, rows: DataFrame, table: str, mode: str = "append", keys: Sequence[str] = ()
     ) -> None:
         """Append to or overwrite a table, over several connections; it is made if missing.
 
-        `keys` names the columns that the table will be matched or split by.
+        An append goes through a staging table, so it adds all rows or none. `keys` names the
+        columns that the table will be matched or split by.
         """
         if mode not in _MODES:
             raise ValueError(f"mode must be one of {_MODES}, got {mode!r}")
-        options = {"numPartitions": str(self.max_connections), "batchsize": "10000"}
-        text_keys = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
-        if text_keys:
-            options["createTableColumnTypes"] = ", ".join(f"`{k}` {_KEY_TEXT}" for k in text_keys)
-        rows.write.jdbc(self.url, _checked(table), mode, {**options, **self.properties})
+        if mode == "overwrite" or not self.has_table(table):
+            self._load(rows, table, keys)
+            return
+        staging, columns = f"{table}_stage", ", ".join(map(_quoted, rows.columns))
+        self._load(rows, staging, keys)
+        with self._transaction() as statement:
+            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            statement.execute(f"DROP TABLE {staging}")
 
     def create_keyed(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Overwrite a table with `rows` and index it on `keys`, ready for upserts."""
-        self.write(rows, table, "overwrite", keys)
+        self._load(rows, table, keys)
         # Derby takes "a" and "a " for one value, so there only the merge keeps keys unique.
         kind = "INDEX" if self._is_derby else "UNIQUE INDEX"
         name, columns = f"{table.rpartition('.')[2]}_key", ", ".join(map(_quoted, keys))
@@ -144,8 +150,8 @@ class Database:
         Spark loads `<target>_stage` in parallel, replacing whatever a stopped run left there. One
         transaction then merges and drops it, so a failure leaves the target as it was.
         """
-        staging = f"{_checked(target)}_stage"
-        self.write(rows, staging, "overwrite", keys)
+        staging = f"{target}_stage"
+        self._load(rows, staging, keys)
         if not repeated_keys(self.read_table(staging, keys[0]), keys).isEmpty():
             raise ValueError(f"the rows for {target} repeat a key")
         with self._transaction() as statement:
@@ -166,12 +172,33 @@ class Database:
         ranges = self._ranges(_checked(table), _quoted(split_by))
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
-    def _ranges(self, table: str, column: str) -> list[str]:
-        """Conditions that cut a table into even parts, by the database's own sort order."""
+    def _load(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Make `table` hold exactly `rows`.
+
+        Each task commits on its own, so one that is lost just after committing leaves its rows
+        twice. The count shows that, and the load is then done over.
+        """
+        options = {"numPartitions": str(self.max_connections), "batchsize": "10000"}
+        text_keys = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+        if text_keys:
+            options["createTableColumnTypes"] = ", ".join(f"`{k}` {_KEY_TEXT}" for k in text_keys)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            rows.write.jdbc(self.url, _checked(table), "overwrite", {**options, **self.properties})
+            if self._count(table) == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+
+    def _count(self, table: str) -> int:
         with self._transaction() as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
-            step = max(math.ceil(result.getLong(1) / self.max_connections), _MIN_ROWS_PER_READER)
+            return result.getLong(1)
+
+    def _ranges(self, table: str, column: str) -> list[str]:
+        """Conditions that cut a table into even parts, by the database's own sort order."""
+        step = max(math.ceil(self._count(table) / self.max_connections), _MIN_ROWS_PER_READER)
+        with self._transaction() as statement:
             result = statement.executeQuery(
                 "SELECT DISTINCT cut FROM (SELECT cut, ROW_NUMBER() OVER () AS n FROM"
                 f" (SELECT {column} AS cut FROM {table} WHERE {column} IS NOT NULL ORDER BY 1) s) r"

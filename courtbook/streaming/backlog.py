@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtbook.messages.decode import VALID, with_envelope, with_fields
-from courtbook.schemas.messages import PROFILE_MESSAGE, TEAM_MESSAGE
+from courtbook.messages.decode import player_mentions
 from courtbook.schemas.types import TEXT, TIMESTAMP, struct
 from courtbook.sources.store import Store
 from courtbook.streaming.sinks import (
@@ -35,26 +34,18 @@ def profile_backlog(deliveries: DataFrame) -> DataFrame:
     Both topics feed one aggregate rather than a join of two streams. Its state is three times per
     player, and a profile that arrives before its roster still counts.
     """
-    scraped_at, is_listing = F.col("scraped_at"), F.col("topic") == TEAM_MESSAGE.topic
-    messages = (
-        with_envelope(deliveries, [TEAM_MESSAGE, PROFILE_MESSAGE])
-        .where((F.col("status") == VALID) & scraped_at.isNotNull())
-        .withColumn("payload", F.when(is_listing, F.col("payload")))
-    )
-    players = F.when(is_listing, F.col("roster.person_key")).otherwise(F.array("person_key"))
+    scraped_at, on_roster = F.col("scraped_at"), F.col("on_roster")
     profiled, listed = F.col("last_profile_at"), F.col("last_listed_at")
     status = (
         F.when(profiled.isNull(), "missing").when(profiled < listed, "stale").otherwise("fresh")
     )
     return (
-        with_fields(messages, TEAM_MESSAGE, ["roster.person_key"])
-        .select("topic", "gender", scraped_at, F.explode(players).alias("person_key"))
-        .where(F.col("person_key") != "")
+        player_mentions(deliveries)
         .groupBy(*_BACKLOG.keys)
         .agg(
-            F.min(F.when(is_listing, scraped_at)).alias("first_listed_at"),
-            F.max(F.when(is_listing, scraped_at)).alias("last_listed_at"),
-            F.max(F.when(~is_listing, scraped_at)).alias("last_profile_at"),
+            F.min(F.when(on_roster, scraped_at)).alias("first_listed_at"),
+            F.max(F.when(on_roster, scraped_at)).alias("last_listed_at"),
+            F.max(F.when(~on_roster, scraped_at)).alias("last_profile_at"),
         )
         .where(listed.isNotNull())
         .withColumn("status", status)

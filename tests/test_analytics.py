@@ -57,7 +57,8 @@ def test_duplicate_players_are_linked_and_namesakes_are_not(spark, tiny_groups):
     player("second", "Edo OMar", 22, 23, height_inches=0)
     player("a-third", "EDO  OMAR", 24, high_school=None, listed={"high_school": "hill hs"})
     player("nameless-1", "Al Quist", 21)
-    player("quist-al-2", "", 23, high_school="")
+    player("quist-al-2", "", 23, high_school="", height_inches=74)
+    rosters.append({"person_key": "quis-al-3", "gender": "MBB", "season": "2025-26", **bio})
     player("twin-1", "Bo Vik", 21, 22)
     player("twin-2", "Bo Vik", 22, 23)
     player("namesake-1", "Cy Lund", 21)
@@ -73,6 +74,7 @@ def test_duplicate_players_are_linked_and_namesakes_are_not(spark, tiny_groups):
     )
     assert sorted(tuples(links, "person_key", "earlier_key", "career_key")) == [
         ("a-third", "second", "z-first"),
+        ("quis-al-3", "quist-al-2", "nameless-1"),
         ("quist-al-2", "nameless-1", "nameless-1"),
         ("second", "z-first", "z-first"),
     ]

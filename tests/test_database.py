@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from courtbook.plans.mirror import mirror_tables
 from courtbook.reports import answers
@@ -22,12 +23,26 @@ def database(spark):
 
 def test_overwrite_replaces_and_append_adds(spark, database):
     database.write(frame(spark, SHAPE, [("c", "", None)]), "people", "overwrite", ["id"])
-    database.write(frame(spark, SHAPE, [("d", "é " * 30_000, 2)]), "people")
+    database.write(frame(spark, SHAPE, [("d", "é " * 30_000, 2)]), "people", "append", ["id"])
     assert bag(database.read_table("people", "id")) == bag(
         [("c", "", None), ("d", "é " * 30_000, 2)]
     )
 
 
+def test_rows_that_a_lost_task_wrote_twice_are_loaded_once(spark, database, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        modes.append(mode)
+        write(writer, url, table, mode, properties)
+        if len(modes) == 1:
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database.write(frame(spark, SHAPE, [("c", "Cy", 2)]), "people", "append", ["id"])
+    assert bag(database.read_table("people", "id"), "id") == bag([("a",), ("b",), ("c",)])
+
+
 def test_an_upsert_is_exact_repeatable_and_unharmed_by_an_old_staging_table(spark, database):
     database.write(frame(spark, "other int", [(1,)]), "people_stage")
     for _ in range(2):

@@ -1,6 +1,6 @@
 import math
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtbook.operators.execution import run_for_each
 from courtbook.operators.fixed_point import damped_averages
 from courtbook.operators.graph import connected_components, hop_counts
+from courtbook.operators.joins import join_summary
 from courtbook.operators.latest import latest_per_key
 from courtbook.operators.merge import insert_if_absent, upsert_by_key
 from courtbook.operators.neighbours import nearest_neighbours
@@ -100,6 +101,21 @@ def test_top_per_group_on_both_sides_of_the_pushdown_threshold(
         assert ("Partial" in plan(top)) == (threshold == "1000")
 
 
+def test_a_hot_key_is_split_when_it_is_joined_to_a_summary(spark):
+    n = F.col("id")
+    rows = spark.range(60_000, numPartitions=6).withColumn("key", F.when(n % 3 > 0, n).otherwise(0))
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_cluster):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"], "left")
+        assert bag(row[2] for row in tuples(joined)) == {1: 40_000, 20_000: 20_000}
+        assert "skew=true" in plan(joined)
+
+
 def test_hop_counts_follow_edges_one_way_through_cycles(spark):
     edges = [(0, 1), (1, 2), (2, 0), (2, 3), (0, 2), (0, 2), (3, 3), (3, 4), (8, 0)]
     starts = frame(spark, "node int", [(0,), (0,), (9,)])
@@ -107,24 +123,19 @@ def test_hop_counts_follow_edges_one_way_through_cycles(spark):
     assert bag(depths) == bag([(0, 0), (9, 0), (1, 1), (2, 1), (3, 2), (4, 3)])
 
 
-def test_components_of_a_long_chain_a_hub_and_pairs(spark):
+@pytest.mark.parametrize("batch_size", ["1", "50"])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, batch_size):
     chain, hub = range(300), range(1000, 1200)
-    edges = [
-        *zip(chain, chain[1:]),
-        *[(spoke, hub[0]) for spoke in hub],
-        (-1, -2),
-        (-2, -1),
-        (-9, -9),
-    ]
+    edges = [*pairwise(chain), *[(spoke, hub[0]) for spoke in hub], (-1, -2), (-2, -1), (-9, -9)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        components = connected_components(frame(spark, "source int, target int", edges))
     found = {}
-    for node, component in tuples(
-        connected_components(frame(spark, "source int, target int", edges))
-    ):
+    for node, component in tuples(components):
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == [[-2, -1], list(chain), list(hub)]
 
 
-def test_damped_averages_solve_the_linear_system_around_a_hub(spark, tiny_groups):
+def test_damped_averages_solve_a_large_system_with_a_hub_and_a_small_one(spark, tiny_groups):
     generator = np.random.default_rng(3)
     weights = np.triu(generator.integers(1, 4, (40, 40)) * (generator.random((40, 40)) < 0.05), 1)
     weights[0, 1:38], weights[:, 38:], weights[38, 39] = 1, 0, 2
@@ -133,7 +144,8 @@ def test_damped_averages_solve_the_linear_system_around_a_hub(spark, tiny_groups
     edges = [(a, b, weights[a, b], amounts[a, b]) for a, b in zip(*weights.nonzero())]
 
     schema = "node bigint, neighbour bigint, weight bigint, amount bigint"
-    values = dict(tuples(damped_averages(frame(spark, schema, edges), 0.8, 1e-6)))
+    systems = frame(spark, schema, edges).withColumn("is_small", F.col("node") >= 38)
+    values = dict(tuples(damped_averages(systems, ["is_small"], 0.8, 1e-6), "node", "value"))
     exact = np.linalg.solve(np.diag(weights.sum(axis=1)) - 0.8 * weights, amounts.sum(axis=1))
     assert values == pytest.approx(dict(enumerate(exact)), abs=1e-6)
 

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -39,6 +40,13 @@ def test_staged_data_is_invisible_until_it_is_committed(spark, tmp_path):
     assert store.superseded_paths() == old_paths
 
 
+def test_a_copy_of_a_store_stands_on_its_own(spark, tmp_path):
+    Store(spark, str(tmp_path / "old")).replace("a", frame(spark, NUMBERS, [(1,)]))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "old", tmp_path / "new")))
+    assert tuples(copy.read("a", NUMBERS)) == [(1,)]
+    assert all(path.startswith(copy.folder.path) for path in copy.paths("a"))
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("sub/note", "première")

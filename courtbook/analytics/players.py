@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.league import PLAYER, PLAYER_SEASON, TEAM, TEAM_SEASON
+from courtbook.messages.decode import with_entries
 from courtbook.operators.graph import connected_components, node_id
 from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import OrderedGroups
+from courtbook.schemas.messages import PROFILE_MESSAGE
 from courtbook.sources.workspace import materialize
 
 BENCHMARK_STATS = ("points_pg", "rebounds_pg", "minutes_per_game", "fg_pct", "three_pct", "ft_pct")
@@ -64,6 +66,25 @@ def transfers(rosters: DataFrame, dim_team: DataFrame) -> DataFrame:
     )
 
 
+def teams_from_careers(stat_lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each player season whose lines lack a team, the team in the player's career table.
+
+    Lines get their team from rosters, so seasons whose team page was never crawled have none and
+    miss every leaderboard. `profiles` are the newest profile messages. `n_teams` is 0 where the
+    career does not help, and of several teams the least is given.
+    """
+    # A career entry states its own gender, which can differ from that of its profile.
+    owners = profiles.withColumnRenamed("gender", "profile_gender")
+    stints = with_entries(owners, PROFILE_MESSAGE, "career", TEAM_SEASON)
+    stints = stints.where(F.col("gender") == F.col("profile_gender"))
+    teamless = stat_lines.where(F.col("team_key").isNull()).select(*PLAYER_SEASON).distinct()
+    return (
+        teamless.join(stints, PLAYER_SEASON, "left")
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.min("team_key").alias("team_key"), F.count_distinct("team_key").alias("n_teams"))
+    )
+
+
 def networks(rosters: DataFrame) -> DataFrame:
     """Each player's network of teammates of teammates, named by its least key, with its size.
 

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.analytics import duplicates, games, players, styles
+from courtbook.messages.decode import newest_messages
 from courtbook.reports.answers import regular_lines
-from courtbook.schemas.tables import DIM_PLAYER, DIM_TEAM, FACT_GAME, FACT_PLAYER_STATS, FACT_ROSTER
+from courtbook.schemas.messages import PROFILE_MESSAGE
+from courtbook.schemas.tables import (
+    DIM_PLAYER,
+    DIM_TEAM,
+    FACT_GAME,
+    FACT_PLAYER_STATS,
+    FACT_ROSTER,
+    TOPIC_MESSAGES,
+)
+from courtbook.sources.archive import Archive
 from courtbook.sources.warehouse import open_tables
 
 
@@ -40,6 +50,13 @@ def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.transfers(tables.read(FACT_ROSTER), tables.read(DIM_TEAM))
 
 
+def fill_teams_from_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team that each player's profile names for the seasons stored without one."""
+    archive = Archive(spark, data_dir)
+    profiles = newest_messages(archive.read(TOPIC_MESSAGES), PROFILE_MESSAGE)
+    return players.teams_from_careers(archive.read(FACT_PLAYER_STATS), profiles)
+
+
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players grouped into networks by chains of having been teammates."""
     return players.networks(open_tables(spark, data_dir).read(FACT_ROSTER))

@@ -20,9 +20,8 @@ def add_seasons(dim_season: DataFrame, current: str, seen: DataFrame | None = No
     """`dim_season` plus the `current` season and the well-formed `season` labels of `seen`."""
     if not re.fullmatch(_SEASON_LABEL, current):
         raise ValueError(f"a season looks like {CURRENT_SEASON}, got {current!r}")
-    labels = dim_season.sparkSession.range(1, numPartitions=1).select(
-        F.lit(current).alias("season")
-    )
+    one_row = dim_season.sparkSession.range(1, numPartitions=1)
+    labels = one_row.select(each_of([current]).alias("season"))
     if seen is not None:
         well_formed = seen.select("season").where(F.col("season").rlike(rf"\A{_SEASON_LABEL}\z"))
         labels = labels.union(well_formed).distinct()

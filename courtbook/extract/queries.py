@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.extract import explore, games, profile, team
+from courtbook.extract.health import parts_found
 from courtbook.extract.messages import build_messages
 from courtbook.extract.pages import of_kind, page_structure
 from courtbook.extract.scorers import top_scorers
@@ -128,6 +129,11 @@ def build_profile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_messages(_pages(spark, data_dir), PROFILE_MESSAGE)
 
 
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many of each day's pages each expected part was found."""
+    return parts_found(_pages(spark, data_dir))
+
+
 def top_scorers_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 scorers of each gender and season across all leagues, without a warehouse."""
     return top_scorers(_pages(spark, data_dir))

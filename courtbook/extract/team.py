@@ -47,7 +47,7 @@ def team_header() -> Fields:
         F.lit(rf"\s*({'|'.join(DIVISIONS)})?"),
     )
     return {
-        "head_coach": F.rtrim(strip(first_match(text, _HEAD_COACH)), F.lit(",")),
+        "head_coach": F.regexp_replace(strip(first_match(text, _HEAD_COACH)), r",+\z", ""),
         "league": F.when(F.regexp_like(text, names_league), F.col("league")),
         "division": blank_to_null(F.call_function("regexp_extract", text, names_league)),
     }

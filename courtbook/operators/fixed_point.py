@@ -85,7 +85,7 @@ def _solve_across_tasks(
 
 
 def _numbered_nodes(edges: DataFrame, system: Sequence[str]) -> DataFrame:
-    """Each node with a short `id`, its `base`, and the number of lanes that it sends its value down.
+    """Each node with a short `id`, its `base`, and in how many lanes it sends its value.
 
     A node with very many neighbours has several, so that its terms do not all meet in one task.
     """

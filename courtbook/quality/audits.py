@@ -5,10 +5,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.curate.snapshots import Newest
-from courtbook.functions.arrays import or_empty
+from courtbook.analytics.games import as_team_games
+from courtbook.curate.snapshots import Newest, build_snapshot
+from courtbook.functions.dates import parse_game_date
+from courtbook.functions.text import comparable_name
 from courtbook.league import PLAYER_SEASON, TEAM, TEAM_SEASON
 from courtbook.messages.decode import with_entries, with_fields
+from courtbook.operators.joins import join_summary
 from courtbook.schemas.messages import PROFILE_MESSAGE, TEAM_MESSAGE
 from courtbook.schemas.tables import (
     DIM_TEAM,
@@ -19,6 +22,7 @@ from courtbook.schemas.tables import (
     FIRST_LOAD,
 )
 from courtbook.sources.archive import Tables
+from courtbook.sources.workspace import materialize
 
 # Counts and the counts that they cannot exceed.
 _UPPER_BOUNDS = {
@@ -114,7 +118,7 @@ def team_against_profile_points(newest: Newest) -> DataFrame:
         "season_stats_league.points",
     ]
     teams = with_fields(newest(TEAM_MESSAGE), TEAM_MESSAGE, paths)
-    names = teams.select(*TEAM_SEASON, F.inline(F.array_distinct(or_empty(F.col("roster")))))
+    names = teams.select(*TEAM_SEASON, F.inline(F.array_distinct("roster")))
     points_by_name = (
         teams.select(*TEAM_SEASON, F.inline("season_stats_league"))
         .groupBy(*TEAM_SEASON, F.col("player_name").alias("full_name"))
@@ -144,3 +148,45 @@ def team_against_profile_points(newest: Newest) -> DataFrame:
     return on_team_page.join(on_profile, PLAYER_SEASON, "left").select(
         *TEAM_SEASON, "person_key", team, profile, status.alias("status")
     )
+
+
+def schedules_against_games(newest: Newest, dim_team: DataFrame) -> DataFrame:
+    """Each dated, scored game on a known team's schedule beside the league's game page.
+
+    The two are matched by date and by the names of both teams. `status` is "match" if the game
+    page has that score, "differs" if it has the game only with other scores, and else "unlisted".
+    """
+    fixture = ["gender", "game_date", "team_name", "opponent"]
+    score = ["team_score", "opponent_score"]
+    names = {name: comparable_name(F.col(name)) for name in ("team_name", "opponent")}
+    fields = ["date_raw", "opponent_raw", *score]
+    scheduled = (
+        with_entries(newest(TEAM_MESSAGE), TEAM_MESSAGE, "schedule", fields)
+        .join(dim_team.select(*TEAM, F.col("display_name").alias("team_name")), TEAM)
+        .withColumn("game_date", parse_game_date(F.col("date_raw")))
+        .withColumn("opponent", F.col("opponent_raw"))
+        .withColumns(names)
+        .dropna(subset=["game_date", *score])
+    )
+
+    def score_of(side_won: Column) -> Column:
+        return F.when(side_won, F.col("winner_score")).otherwise(F.col("loser_score"))
+
+    scores = {"team_score": score_of(F.col("won")), "opponent_score": score_of(~F.col("won"))}
+    listed = as_team_games(build_snapshot(FACT_GAME, newest)).withColumns({**names, **scores})
+    results = materialize(
+        listed.groupBy(*fixture, *score).agg(F.min("game_id").alias("same")), "results"
+    )
+    fixtures = results.groupBy(*fixture).agg(F.min("same").alias("other"))
+    compared = join_summary(
+        scheduled.join(results, [*fixture, *score], "left"), fixtures, fixture, "left"
+    )
+    status = F.when(F.isnotnull("same"), "match").when(F.isnotnull("other"), "differs")
+    return compared.select(
+        *TEAM_SEASON,
+        "game_date",
+        "opponent_raw",
+        *score,
+        F.coalesce("same", "other").alias("game_id"),
+        status.otherwise("unlisted").alias("status"),
+    )

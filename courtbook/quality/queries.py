@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.curate.snapshots import Newest, newest_of
 from courtbook.quality import audits, gate, preflight
-from courtbook.schemas.tables import FACT_PLAYER_STATS, FACT_ROSTER, TOPIC_MESSAGES
+from courtbook.schemas.tables import DIM_TEAM, FACT_PLAYER_STATS, FACT_ROSTER, TOPIC_MESSAGES
 from courtbook.sources.archive import Archive
 
 
@@ -52,3 +52,9 @@ def reconcile_records_with_games(spark: SparkSession, data_dir: str) -> DataFram
 def reconcile_team_and_profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players' points on team pages compared with those on their profiles."""
     return audits.team_against_profile_points(_newest(Archive(spark, data_dir)))
+
+
+def reconcile_schedules_with_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results on team pages compared with those on the league's game page."""
+    archive = Archive(spark, data_dir)
+    return audits.schedules_against_games(_newest(archive), archive.read(DIM_TEAM))

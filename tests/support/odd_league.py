@@ -89,6 +89,14 @@ def build() -> dict:
         entry = row(tables.FACT_ROSTER.snapshot_schema, person_key=pick([None, *PEOPLE[:9]]))
         return entry | {"full_name": pick([None, "Al Bo", "Cy Do"])}
 
+    def scheduled_game() -> dict:
+        return {
+            "date_raw": pick(["TBA", "Fri Nov 7, 2025", "Sat Nov 8, 2025"]),
+            "opponent_raw": pick([None, "Club", "CLUB "]),
+            "team_score": pick([None, 80, 81]),
+            "opponent_score": 70,
+        }
+
     def stat_line() -> dict:
         odd = [{"stat_type": "cup"}, {"season": None}, {"points_pg": 999.995}, {"minutes": 10**11}]
         return row(tables.FACT_PLAYER_STATS.snapshot_schema, **pick([*odd, *[{}] * 6]))
@@ -101,6 +109,7 @@ def build() -> dict:
             head_coach=pick([None, "Ed Fo"]),
             record=pick([None, *[{"conference": record(), "overall": record()}] * 4]),
             roster=some(roster_entry),
+            schedule=some(scheduled_game),
             season_stats_league=some(lambda: {"player_name": "Al Bo", "points": pick([None, 7])}),
             **envelope(),
         )
@@ -117,7 +126,7 @@ def build() -> dict:
 
     def game_message() -> dict:
         return game(
-            pick([None, None, "G0", "G0", "G0", "G1", "G2", "G900", ""]),
+            pick([None, "G0", "G0", pick(["", "G900"]), f"G{pick(range(30))}"]),
             season=pick([None, *SEASONS]),
             date_raw=pick(
                 [None, "TBA", "Fri Nov 7, 2025", "SAT  NOV 08, 2025", "Mon Feb 30, 2026"]
@@ -125,6 +134,7 @@ def build() -> dict:
             winner_display=pick([None, "Elm", "Elm", "Élan"]),
             loser_display="Club",
             winner_score=pick([None, 80, 81]),
+            loser_score=70,
             comment=pick(_VALUES[TEXT]),
             **envelope(),
         )

@@ -9,6 +9,7 @@ from courtbook.schemas.messages import MESSAGE_KINDS
 from courtbook.schemas.tables import SITE_PAGES
 from courtbook.sources.archive import Archive
 from courtbook.streaming.decoding import decode
+from tests.support.crawl import CRAWL
 from tests.support.frames import at, bag, dicts, frame, plan, tuples, write_archive
 from tests.support.pages import (
     CAREER_HEADER,
@@ -334,6 +335,21 @@ def test_messages_take_one_python_pass_and_no_shuffle(spark, tiny_data):
     assert "Exchange" not in physical
 
 
+def test_health_counts_the_pages_that_have_each_part(run):
+    outage = team_page("Back soon")
+    rows = run(queries.extraction_health, *CRAWL, outage)
+    assert {day for day, *_ in rows} == {at(25).date()}
+    found = {(kind, part): tuple(counts) for _, kind, part, *counts in rows}
+    assert len(found) == 13
+    assert found["team_season", "roster"] == found["team_season", "record"] == (
+        2,
+        1,
+        outage["page_id"],
+    )
+    assert found["team_season", "schedule"] == (2, 0, CRAWL[0]["page_id"])
+    assert found["player_profile", "position"] == found["game", "games"] == (1, 1, None)
+
+
 def test_top_scorers_come_from_the_latest_fetched_pages(run):
     now, before = "2025-26", "2024-25"
     pages = [

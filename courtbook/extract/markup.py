@@ -8,22 +8,27 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_CELL_START = r"""<t[dh](?:\s[^<>"']*+)?>"""
-_CELL_END = r"(?:</t[dh]>\s*+|(?=<t[dhr][\s>]|</tr>|</table>))"
-_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
-
-# Most of a page is cells that hold only text, so a run of those is taken as a single token.
+_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE
 _MARKUP = re.compile(
-    rf"(?:((?:{_CELL_START}[^<]*+{_CELL_END})+)"
-    r"|<(script|style)[\s/>].*?(?:</\2[^>]*+>|\Z)"
-    rf"|<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|<!--.*?(?:-->|\Z)"
-    r"|<[!?/a-z][^>]*+>?"
-    r")\s*+",
+    r"""
+    <(?:
+        # Most of a page is cells of bare text with the very same tags between them. Such a run is
+        # one token, which ends with the start tag of a further cell.
+        (?P<start> t[dh] (?:\s[^<>"']*+)? > )
+        (?P<cells> [^<]*+ (?P<between> (?:</t[dh]>\s*+)? <(?P=start) )
+                   (?-i: [^<]*+ (?P=between) )*+ )
+      | (?P<code> script|style ) [\s/>] .*? (?: </(?P=code)[^>]*+> | \Z )
+        # Any other tag. End tags that the next row implies anyway are skipped with it.
+      | (?: /t[dh]>\s*+</tr>\s*+<(?=tr[\s>]) )?
+        (?P<tag> /?[a-z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) >
+      | !-- .*? (?: --> | \Z )
+        # A declaration, or a tag that is cut off.
+      | [!?/a-z] [^>]*+ >?
+    )\s*+
+    """,
     _FLAGS,
 )
-_PLAIN_CELL = re.compile(rf"{_CELL_START}([^<]*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
 # Inside an attribute a named entity needs its semicolon, or "?a=1&copy=2" would be mangled.
@@ -61,9 +66,9 @@ class Page:
 
         tokens = iter(_MARKUP.split(html))
         self._add_text(next(tokens))
-        for plain_cells, _, tag, attributes, text in zip(*[tokens] * (_MARKUP.groups + 1)):
-            if plain_cells:
-                self._add_plain_cells(plain_cells)
+        for _, cells, between, _, tag, attributes, text in zip(*[tokens] * (_MARKUP.groups + 1)):
+            if cells:
+                self._add_plain_cells(cells.split(between)[:-1], "&" in cells)
             elif tag:
                 self._handle_tag(tag.lower(), attributes)
             if text:
@@ -94,16 +99,20 @@ class Page:
         return [cell for row in self._rows for cell in row["cells"]]
 
     def _add_text(self, text: str) -> None:
-        if piece := unescape(text).strip():
+        if piece := (unescape(text) if "&" in text else text).strip():
             self.pieces.append(piece)
 
-    def _add_plain_cells(self, markup: str) -> None:
-        found = _PLAIN_CELL.findall(markup)
-        cells = list(map(str.strip, map(unescape, found) if "&" in markup else found))
-        if self._open_tables and (table := self._open_tables[-1]).row:
+    def _add_plain_cells(self, texts: list[str], has_entities: bool) -> None:
+        """Add a run of finished cells, and start the one that follows them."""
+        cells = list(map(str.strip, map(unescape, texts) if has_entities else texts))
+        table = self._open_tables[-1] if self._open_tables else None
+        if table and table.row:
             self._end_cell(table)
             table.row["cells"] += cells
-        self.pieces += filter(None, cells)
+            self.pieces += filter(None, cells)
+            self._start_cell(table)
+        else:
+            self.pieces += filter(None, cells)
 
     def _handle_tag(self, tag: str, attributes: str) -> None:
         table = self._open_tables[-1] if self._open_tables else None
@@ -119,7 +128,7 @@ class Page:
                 table.row = None
             case "td" | "th" if table and table.row:
                 self._end_cell(table)
-                table.cell_start, table.outer_bolds = len(self.pieces), len(self._open_bolds)
+                self._start_cell(table)
             case "/td" | "/th" if table:
                 self._end_cell(table)
             case "table":
@@ -146,6 +155,9 @@ class Page:
                         table.row["links"].append({"cell": cell, "href": href})
                 return
 
+    def _start_cell(self, table: _OpenTable) -> None:
+        table.cell_start, table.outer_bolds = len(self.pieces), len(self._open_bolds)
+
     def _end_cell(self, table: _OpenTable) -> None:
         if table.cell_start is not None:
             table.row["cells"].append(" ".join(self.pieces[table.cell_start :]))

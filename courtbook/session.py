@@ -11,6 +11,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates planning of wide rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one user, so its batches and streams may as well share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These give way to whatever spark-submit or the cluster's defaults say.

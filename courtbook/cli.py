@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,9 +72,9 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Like load, but read only the landing dates that no earlier catch-up has read."""
+    """Like load, but read only the landing dates that have new files."""
     curated = Store(spark, args.curated)
-    incremental.catch_up(RawZone(spark, args.raw), curated, args.before)
+    incremental.catch_up(RawZone(spark, args.raw), curated)
     curated.commit(batch.stage_snapshots(curated, incremental.newest_in(curated)))
     warehouse = Warehouse(spark, args.warehouse)
     load_snapshots(warehouse, batch.read_snapshots(curated), args.load_time, args.strict)
@@ -101,8 +101,8 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Copy the raw zone's finished days into a few compressed files."""
-    compaction.compact(RawZone(spark, args.raw), Store(spark, args.output), args.before)
+    """Copy the raw zone's new days into a few compressed files."""
+    compaction.compact(RawZone(spark, args.raw), Store(spark, args.output))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -159,11 +159,6 @@ def _options() -> dict[str, dict]:
         "--output": {"required": True, "help": "folder to write to"},
         "--season": {"default": CURRENT_SEASON, "help": "default: %(default)s"},
         "--load-time": {"type": _instant, "default": now, "help": "ISO time; default: now"},
-        "--before": {
-            "type": date.fromisoformat,
-            "default": now.date(),
-            "help": "first landing date to leave out; default: today",
-        },
         "--strict": {"action": "store_true", "help": "fail rather than quarantine bad rows"},
         "--drain": {"action": "store_true", "help": "work off the backlog, then end"},
         "--batch-size": {
@@ -195,10 +190,10 @@ _COMMANDS: dict[
     "scrape": (_scrape, ("--pages", "--broker")),
     "land": (_land, ("--broker", "--raw", "--batch-size", "--interval", "--drain")),
     "load": (_load, (*_LOADING, *_RESULT)),
-    "catch-up": (_catch_up, (*_LOADING, "--before", *_RESULT)),
+    "catch-up": (_catch_up, (*_LOADING, *_RESULT)),
     "gate": (_gate, ("--warehouse", "--season")),
     "daily": (_daily, ("--pages", "--broker", *_LOADING, "--season", *_RESULT)),
-    "compact": (_compact, ("--raw", "--output", "--before")),
+    "compact": (_compact, ("--raw", "--output")),
     "export": (_export, ("--warehouse", "--output")),
     "mirror": (_mirror, ("--warehouse",)),
     "stream": (_stream, ("table", "--broker", "--warehouse", "--output", "--interval", "--drain")),

@@ -1,5 +1,7 @@
 """Playing styles: k-means over standardised production per 40 minutes."""
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ CENTRES = struct(archetype=INT, n_lines=BIGINT, centre=ArrayType(DOUBLE))
 _AXES = range(len(STYLE_COUNTS))
 
 
-def _per_axis(aggregate) -> Column:
+def _per_axis(aggregate: Callable[[Column], Column]) -> Column:
     return F.array(*[aggregate(F.col("vector")[axis]) for axis in _AXES])
 
 
@@ -48,9 +50,10 @@ def run(regular_lines: DataFrame, store: Store, n_groups: int = N_ARCHETYPES) ->
     scaling = store.read_paths([scaling_path], SCALING).first()
 
     lines = _standardised(lines, scaling.means, scaling.deviations)
-    lines = _grouped(lines, n_groups) if scaling.n_lines else lines.withColumn(
-        "archetype", F.lit(0)
-    )
+    if scaling.n_lines:
+        lines = _grouped(lines, n_groups)
+    else:
+        lines = lines.withColumn("archetype", F.lit(0))
     # K-means stops a little short of its fixed point, so the centres are taken from its groups.
     centres = lines.groupBy("archetype").agg(n_lines, _per_axis(F.avg).alias("centre"))
     store.commit({"scaling": [scaling_path], "centres": [store.stage("centres", centres)]})

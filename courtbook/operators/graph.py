@@ -1,6 +1,5 @@
 """Graph algorithms over a table of edges with the columns `source` and `target`."""
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -79,30 +78,29 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     Looking at single edges would do; following them within a batch saves most of the passes.
     """
 
-    def follow_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ranks = np.concatenate([batch["source_rank"], batch["target_rank"]])
-            ends, nodes = pd.factorize(pd.concat([batch["source"], batch["target"]]))
-            rank = dict(zip(ends.tolist(), ranks.tolist()))
-            parent = list(range(len(nodes)))
-
-            def root(node: int) -> int:
-                while parent[node] != node:
-                    parent[node] = node = parent[parent[node]]
-                return node
-
-            for pair in ends.reshape(2, -1).T.tolist():
-                lower, higher = sorted(map(root, pair), key=rank.get)
-                parent[higher] = lower
-            roots = [root(node) for node in range(len(nodes))]
-            yield pd.DataFrame(
-                {"node": nodes, "rank": [rank[node] for node in roots], "component": nodes[roots]}
-            )
+    def follow_edges(batch: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(pd.concat([batch["source"], batch["target"]]))
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[ends] = np.concatenate([batch["source_rank"], batch["target_rank"]])
+        parent = list(range(len(nodes)))
+
+        def root(node: int) -> int:
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for pair in ends.reshape(2, -1).T.tolist():
+            lower, higher = sorted(map(root, pair), key=ranks.item)
+            parent[higher] = lower
+        roots = [root(node) for node in range(len(nodes))]
+        return pd.DataFrame({"node": nodes, "rank": ranks[roots], "component": nodes[roots]})
 
     node_type = edges.schema["source"].dataType
+    schema = struct(node=node_type, rank=BIGINT, component=node_type)
     return (
         edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in edges.columns})
-        .mapInPandas(follow_edges, struct(node=node_type, rank=BIGINT, component=node_type))
+        .mapInPandas(lambda batches: map(follow_edges, batches), schema)
         .groupBy("node")
         .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
     )

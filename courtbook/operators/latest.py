@@ -1,7 +1,8 @@
 """Keeping one whole row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +20,17 @@ def latest_per_key(
     latest = F.max(F.struct(*order, *others)).alias("_latest")
     grouped = rows.groupBy(*keys).agg(latest, *aggregates)
     return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream whose rows of one key are all equal.
+
+    A stream's `dropDuplicates` shuffles every copy, so a flood of them is thinned out first.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_in_batch, stream.schema).dropDuplicates(list(keys))

@@ -140,7 +140,6 @@ def top_per_group(
     return numbered.where(F.col(ROW_NO) <= limit)
 
 
-def collect_in_order(item: Column) -> Column:
-    """An aggregate that lists `item` by `row_no`; only for groups that make one output value."""
-    numbered = F.collect_list(F.struct(ROW_NO, item.alias("item")))
-    return F.sort_array(numbered)["item"]
+def collect_in_order(item: Column, *order: Column | str) -> Column:
+    """An aggregate that lists `item` by ascending `order`, for groups that become one value."""
+    return F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))["item"]

@@ -32,7 +32,8 @@ def documents(tables: Tables, endpoint: Endpoint, page_size: int = PAGE_SIZE) ->
         item = F.struct(*[name for name in rows.columns if name != ROW_NO])
         page = ((F.col(ROW_NO) - 1) / page_size).cast("int").alias("page")
         answers = rows.groupBy(*endpoint.parameters, page).agg(
-            F.count("*").cast("int").alias("n_items"), collect_in_order(item).alias("answer")
+            F.count("*").cast("int").alias("n_items"),
+            collect_in_order(item, ROW_NO).alias("answer"),
         )
     else:
         n_items = F.size("stats") if "stats" in rows.columns else F.lit(1)

@@ -13,7 +13,7 @@ from courtbook.messages.decode import VALID, VERSION_ORDER, of_kind, with_envelo
 from courtbook.operators.latest import latest_per_key
 from courtbook.schemas.types import BIGINT, DATE, TEXT, TIMESTAMP, struct
 from courtbook.sources.keyed_log import KeyedLog
-from courtbook.sources.raw_zone import RawZone
+from courtbook.sources.raw_zone import RawZone, files_per_date, landed_on
 from courtbook.sources.store import Store
 
 _DONE = "landing_dates_done"
@@ -31,23 +31,24 @@ _RUNS_NAME = "weekly_counts"
 _RUNS = struct(week_start=DATE, topic=TEXT, n_new=BIGINT, n_replaced=BIGINT, n_ignored=BIGINT)
 
 
-def _monday(day: date) -> date:
+def _monday(landing_date: str) -> date:
+    day = date.fromisoformat(landing_date)
     return day - timedelta(days=day.weekday())
 
 
-def catch_up(zone: RawZone, state: Store, before: date | None = None) -> None:
-    """Absorb the landing dates that are not done yet, one week at a time and in order.
+def catch_up(zone: RawZone, state: Store) -> None:
+    """Absorb the landing dates that are new or have grown, one week at a time and in order.
 
     Each week is committed with its dates, so a stopped run resumes at the first unfinished week.
-    A date is read only once; pass `before` to leave out those that are still being landed.
     """
-    done = state.manifest().notes.get(_DONE, [])
-    pending = [day for day in zone.landing_dates(before) if day.isoformat() not in done]
-    valid = with_natural_key(with_envelope(zone.read())).where(F.col("status") == VALID)
+    lines, done = zone.read(), state.manifest().notes.get(_DONE, {})
+    landed = files_per_date(lines)
+    pending = [day for day in landed if landed[day] != done.get(day)]
+    valid = with_natural_key(with_envelope(lines)).where(F.col("status") == VALID)
     for week_start, days in groupby(pending, _monday):
-        days = list(days)
-        staged = _stage_week(state, valid.where(F.col("dt").isin(days)), week_start)
-        done = [*done, *[day.isoformat() for day in days]]
+        week = {day: landed[day] for day in days}
+        staged = _stage_week(state, valid.where(landed_on(week)), week_start)
+        done |= week
         state.commit(staged, **{_DONE: done})
 
 

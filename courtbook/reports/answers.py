@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.arrays import or_empty
 from courtbook.league import CURRENT_SEASON, GENDERS, PLAYER, TEAM, TEAM_SEASON
-from courtbook.operators.ordered import ROW_NO, collect_in_order, number_rows, top_per_group
+from courtbook.operators.ordered import ROW_NO, number_rows, top_per_group
 from courtbook.schemas.tables import (
     DIM_PLAYER,
     DIM_SEASON,
@@ -60,7 +60,7 @@ def regular_lines(tables: Tables) -> DataFrame:
 
 def best_record_first() -> list[Column]:
     """The order of teams in a division. An unknown percentage counts as 0."""
-    return [F.coalesce("conf_pct", F.lit(0)).desc(), F.col("team_key")]
+    return [-F.coalesce("conf_pct", F.lit(0)), F.col("team_key")]
 
 
 def seasons(tables: Tables) -> DataFrame:
@@ -141,18 +141,21 @@ def roster(
     )
 
 
-def player_lines(
-    tables: Tables, gender: str | None = None, person_key: str | None = None
-) -> DataFrame:
-    """Each player's stat lines, newest season first."""
-    lines = matching(tables.read(FACT_PLAYER_STATS), gender=gender, person_key=person_key)
-    return number_rows(lines, PLAYER, [F.desc("season"), "stat_type"])
+def player(tables: Tables, gender: str | None = None, person_key: str | None = None) -> DataFrame:
+    """Players with their stat lines nested as `stats`, by season from the newest, then by type.
 
+    The table's key allows a player one line per season and type, which keeps the list short.
+    """
 
-def player(tables: Tables, gender: str | None = None, person_key: str | None = None) -> DataFrame:
-    """Players with their stat lines nested as `stats`: at most one per season and type."""
-    stats = collect_in_order(F.struct(*FACT_PLAYER_STATS.schema.names)).alias("stats")
-    careers = player_lines(tables, gender, person_key).groupBy(*PLAYER).agg(stats)
+    def compare(left: Column, right: Column) -> Column:
+        # Taking the seasons crosswise makes them descend.
+        first = F.array(right["season"], left["stat_type"])
+        second = F.array(left["season"], right["stat_type"])
+        return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+    stats = F.array_sort(F.collect_list(F.struct(*FACT_PLAYER_STATS.schema.names)), compare)
+    lines = matching(tables.read(FACT_PLAYER_STATS), gender=gender, person_key=person_key)
+    careers = lines.groupBy(*PLAYER).agg(stats.alias("stats"))
     players = matching(tables.read(DIM_PLAYER), gender=gender, person_key=person_key)
     return players.join(careers, PLAYER, "left").withColumn("stats", or_empty(F.col("stats")))
 

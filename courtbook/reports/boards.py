@@ -36,8 +36,8 @@ def division_tables(tables: Tables, **wanted: str | None) -> DataFrame:
         or_dash(F.col("conf_points_for")).alias("points_for"),
         or_dash(F.col("conf_points_against")).alias("points_against"),
     )
-    placed = number_rows(records, keys, answers.best_record_first())
-    return placed.groupBy(*keys).agg(collect_in_order(line).alias("teams"))
+    teams = collect_in_order(line, *answers.best_record_first())
+    return records.groupBy(*keys).agg(teams.alias("teams"))
 
 
 def ranked_leaders(tables: Tables, **wanted: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtbook.functions.dates import MICROS_PER_SECOND, utc_hour
 from courtbook.messages.decode import with_envelope
+from courtbook.operators.latest import drop_copies
 from courtbook.schemas.types import BIGINT, TEXT, TIMESTAMP, struct
 from courtbook.sources.store import Store
 from courtbook.streaming.sinks import (
@@ -31,7 +32,7 @@ def hourly_lag(deliveries: DataFrame) -> DataFrame:
     Each message counts once however far apart its deliveries are, so a stream remembers all ids.
     """
     scraped_at, lag = F.col("scraped_at"), F.col("lag_us")
-    return (
+    lags = (
         with_envelope(deliveries)
         .where(scraped_at.isNotNull())
         .select(
@@ -40,7 +41,9 @@ def hourly_lag(deliveries: DataFrame) -> DataFrame:
             utc_hour(scraped_at).alias("window_start"),
             (F.unix_micros("received_at") - F.unix_micros(scraped_at)).alias("lag_us"),
         )
-        .dropDuplicates(["topic", "message_id"])
+    )
+    return (
+        drop_copies(lags, ["topic", "message_id"])
         .groupBy(*_HOURS.keys)
         .agg(
             F.count("*").alias("n_messages"),

@@ -36,7 +36,7 @@ def courtbook(spark, tmp_path, capsys):
     [
         [f"daily --pages @site_pages.parquet --broker @broker {LOAD} --strict"],
         [*LAND, f"load {LOAD} --load-time 2026-03-08T06:00"],
-        [*LAND, f"catch-up {LOAD} --before 9999-01-01"],
+        [*LAND, f"catch-up {LOAD}"],
     ],
     ids=["daily", "load", "catch-up"],
 )
@@ -65,6 +65,6 @@ def test_streaming_and_compacting_commands(courtbook, tmp_path):
     for command in LAND:
         courtbook(command)
     courtbook("stream standings --broker @broker --warehouse @warehouse --output @live --drain")
-    courtbook("compact --raw @raw --output @compacted --before 9999-01-01")
+    courtbook("compact --raw @raw --output @compacted")
     assert list(tmp_path.glob("live/standings/*/*.parquet"))
     assert len(list(tmp_path.glob("compacted/lines/*/topic=*"))) == 3

@@ -180,9 +180,18 @@ def zone(spark, tmp_path):
     return RawZone(spark, str(tmp_path / "raw")).append(frame(spark, TOPIC_MESSAGES, messages))
 
 
-def test_catching_up_in_parts_equals_one_full_curate(spark, zone, tmp_path):
+def test_catching_up_after_a_stop_equals_one_full_curate(spark, zone, tmp_path, monkeypatch):
     state = Store(spark, str(tmp_path / "state"))
-    incremental.catch_up(zone, state, before=date(2026, 2, 5))
+    commit = state.commit
+
+    def die_in_the_second_week(*staged, **notes):
+        if state.manifest().number == 1:
+            raise SystemExit
+        commit(*staged, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(state, "commit", die_in_the_second_week)
+        incremental.catch_up(zone, state)
     incremental.catch_up(zone, state)
     finished = state.manifest()
     incremental.catch_up(zone, state)
@@ -200,7 +209,6 @@ def test_catching_up_in_parts_equals_one_full_curate(spark, zone, tmp_path):
 
 def test_compaction_adds_each_day_once_and_leaves_the_raw_zone_alone(spark, zone, tmp_path):
     compacted, lines = Store(spark, str(tmp_path / "compacted")), bag(zone.read())
-    compaction.compact(zone, compacted, before=date(2026, 2, 5))
     compaction.compact(zone, compacted)
     compaction.compact(zone, compacted)
     rows = tuples(compaction.read_compacted(compacted), "payload", "topic", "dt", "n_copies")
@@ -209,6 +217,18 @@ def test_compaction_adds_each_day_once_and_leaves_the_raw_zone_alone(spark, zone
     assert bag(zone.read()) == lines
 
 
+def test_lines_that_land_under_a_finished_date_are_not_missed(spark, zone, tmp_path):
+    state, compacted = (Store(spark, str(tmp_path / name)) for name in ("state", "compacted"))
+    for stragglers in ([], [game("G7", received_at=at(2))]):
+        zone.append(frame(spark, TOPIC_MESSAGES, stragglers))
+        incremental.catch_up(zone, state)
+        compaction.compact(zone, compacted)
+    assert incremental.newest_in(state)(GAME_MESSAGE).count() == 3
+    assert bag(compaction.read_compacted(compacted), "payload", "topic", "dt", "n_copies") == bag(
+        [(*line, n) for line, n in bag(zone.read()).items()]
+    )
+
+
 @pytest.mark.parametrize("damage", [{"n_copies": "1"}, {"payload": "upper(payload)"}])
 def test_compaction_notices_lost_or_altered_lines(zone, damage):
     written = zone.read().groupBy("topic", "dt", "payload").agg(F.count("*").alias("n_copies"))

@@ -1,9 +1,11 @@
+import re
 import shutil
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
+from courtbook.messages.decode import with_envelope
 from courtbook.schemas.messages import GAME_MESSAGE, TEAM_MESSAGE
 from courtbook.schemas.tables import TOPIC_MESSAGES
 from courtbook.schemas.types import INT, TEXT, struct
@@ -16,10 +18,10 @@ from courtbook.sources.broker import (
 )
 from courtbook.sources.files import Folder
 from courtbook.sources.keyed_log import KeyedLog
-from courtbook.sources.raw_zone import RawZone
+from courtbook.sources.raw_zone import RawZone, files_per_date, landed_on
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import shared_folder, work_folder
-from tests.support.frames import at, bag, frame, plan, tuples
+from tests.support.frames import at, bag, frame, plan, settings, tuples
 from tests.support.messages import delivery
 
 NUMBERS = struct(n=INT)
@@ -74,9 +76,9 @@ def test_a_keyed_log_stays_in_few_folders_and_spares_a_large_base(spark, tmp_pat
     assert len(store.paths("log")) == 1 and log.read(store).count() == 5001
 
 
-def cluster(settings: dict):
+def cluster(conf: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_work_folders_lie_in_the_folder_that_the_cluster_names():
@@ -92,7 +94,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_the_raw_zone_reads_both_layouts_and_skips_other_days(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
-    assert zone.read().isEmpty() and zone.landing_dates() == []
+    assert zone.read().isEmpty() and files_per_date(zone.read()) == {}
 
     payloads = ["a\r\nb", " ", "", None]
     sent = [
@@ -113,8 +115,10 @@ def test_the_raw_zone_reads_both_layouts_and_skips_other_days(spark, tmp_path):
             ("{}", TEAM_MESSAGE.topic, first),
         ]
     )
-    assert (zone.landing_dates(), zone.landing_dates(before=third)) == ([first, third], [first])
-    assert "PartitionFilters: [isnotnull(dt" in plan(zone.read().where("dt = DATE'2026-02-03'"))
+    assert list(files_per_date(zone.read())) == ["2026-02-01", "2026-02-03"]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        one_day = plan(with_envelope(zone.read()).where(landed_on(["2026-02-03"])))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*dt#\d+ = 2026-02-03", one_day)) == 2
 
 
 def test_messages_survive_the_columns_of_kafka(spark):

@@ -92,9 +92,8 @@ def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     """Each key that continues an earlier one, with the fields on which the two agree."""
     earlier = F.col("earlier")
     first_names = F.col("first_name"), earlier["first_name"]
-    names_alike = F.startswith(F.greatest(*first_names), F.least(*first_names)) & (
-        F.levenshtein("surname", earlier["surname"]) <= 1
-    )
+    one_is_shortened = F.startswith(F.greatest(*first_names), F.least(*first_names))
+    names_alike = one_is_shortened & (F.levenshtein("surname", earlier["surname"]) <= 1)
     # Each of these is null where either side is unknown.
     agrees = {place: F.col(place) == earlier[place] for place in _PLACES}
     agrees["height"] = F.abs(F.col("height_inches") - earlier["height_inches"]) <= _HEIGHT_TOLERANCE
@@ -102,13 +101,12 @@ def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
 
     supported = agrees["high_school"] | (agrees["hometown"] & agrees["height"])
     uncontradicted = F.least(follows, *agrees.values())
+    agreed = [F.when(same, field) for field, same in agrees.items()]
     link = F.struct(
         earlier["last_season"].alias("earlier_last_season"),
         F.col("earlier_key"),
         earlier["full_name"].alias("earlier_name"),
-        F.concat_ws(
-            ",", *[F.when(same, field) for field, same in agrees.items()]
-        ).alias("agrees_on"),
+        F.concat_ws(",", *agreed).alias("agrees_on"),
     )
     return (
         _candidates(_identities(dim_player, rosters))

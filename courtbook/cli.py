@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,9 +183,9 @@ def _options() -> dict[str, dict]:
 
 _LOADING = ("--raw", "--curated", "--warehouse", "--load-time", "--strict")
 _RESULT = ("--rows", "--save")
-_COMMANDS: dict[
-    str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]
-] = {
+
+# Each command with its function and the arguments that it takes.
+_COMMANDS = {
     "setup": (_setup, ("--warehouse", "--teams", "--season")),
     "scrape": (_scrape, ("--pages", "--broker")),
     "land": (_land, ("--broker", "--raw", "--batch-size", "--interval", "--drain")),

@@ -34,10 +34,8 @@ def pages_to_fetch(
     seasons = dim_season.agg(F.collect_list("season")).scalar()
 
     def pages(kind: MessageKind, subjects: DataFrame) -> DataFrame:
-        by_season = subjects.withColumn("seasons", seasons).withColumn(
-            "season", F.explode("seasons")
-        )
-        return by_season.select(
+        listed = subjects.withColumn("seasons", seasons)
+        return listed.withColumn("season", F.explode("seasons")).select(
             _url(kind, site_url),
             F.lit(kind.name).alias("kind"),
             "league",

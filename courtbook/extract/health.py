@@ -48,11 +48,10 @@ def parts_found(pages: DataFrame) -> DataFrame:
         return F.when(F.col("kind") == kind.name, F.map_from_arrays(F.lit(list(parts)), found))
 
     per_page = F.coalesce(*[findings(kind, parts) for kind, parts in _expected_parts().items()])
-    good = pages.where(page_status() == GOOD).withColumn(
-        "scraped_on", utc_date(F.col("scraped_at"))
-    )
+    good = pages.where(page_status() == GOOD)
     return (
         page_structure(good, "text", "text_lines", "bolds", "tables")
+        .withColumn("scraped_on", utc_date(F.col("scraped_at")))
         .select("page_id", "scraped_on", "kind", F.explode(per_page).alias("part", "found"))
         .groupBy("scraped_on", "kind", "part")
         .agg(

@@ -107,16 +107,15 @@ def corrected_games(messages: DataFrame) -> DataFrame:
     """The games whose teams or scores changed between scrapes, with the first and last score."""
     games = valid_messages(messages, GAME_MESSAGE, _GAME_RESULT)
     state, before = F.col("state"), F.col("state_before")
-    scrapes = _scrapes(games, ["game_id"], F.struct(*_GAME_RESULT)).with_previous(
-        "state_before", state
-    )
+    scrapes = _scrapes(games, ["game_id"], F.struct(*_GAME_RESULT))
+    compared = scrapes.with_previous("state_before", state).rows
     changed = before.isNotNull() & ~state.eqNullSafe(before)
     scores = [
         pick(state[score], "scraped_at").alias(f"{end}_{score}")
         for end, pick in (("first", F.min_by), ("last", F.max_by))
         for score in ("winner_score", "loser_score")
     ]
-    summaries = scrapes.rows.groupBy("game_id").agg(
+    summaries = compared.groupBy("game_id").agg(
         F.count("*").alias("n_scrapes"),
         F.count_if(changed).alias("n_changes"),
         F.max(F.when(changed, F.col("scraped_at"))).alias("last_changed_at"),

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from courtbook.analytics.styles import STYLE_COUNTS, style_vectors
 from courtbook.league import PLAYER_SEASON
-from courtbook.schemas.types import BIGINT, DOUBLE, INT, struct
-from courtbook.sources.store import Store
+from courtbook.schemas.types import BIGINT, DOUBLE, INT, TEXT, struct
+from courtbook.sources.store import Store, no_rows
 
 N_ARCHETYPES = 5
 
@@ -19,6 +19,7 @@ N_ARCHETYPES = 5
 SCALING = struct(n_lines=BIGINT, means=ArrayType(DOUBLE), deviations=ArrayType(DOUBLE))
 CENTRES = struct(archetype=INT, n_lines=BIGINT, centre=ArrayType(DOUBLE))
 
+_PLACED = struct(**dict.fromkeys(PLAYER_SEASON, TEXT), archetype=INT, distance=DOUBLE)
 _AXES = range(len(STYLE_COUNTS))
 
 
@@ -48,12 +49,11 @@ def run(regular_lines: DataFrame, store: Store, n_groups: int = N_ARCHETYPES) ->
     )
     scaling_path = store.stage("scaling", moments)
     scaling = store.read_paths([scaling_path], SCALING).first()
+    if not scaling.n_lines:
+        store.commit({"scaling": [scaling_path], "centres": []})
+        return no_rows(store.spark, _PLACED)
 
-    lines = _standardised(lines, scaling.means, scaling.deviations)
-    if scaling.n_lines:
-        lines = _grouped(lines, n_groups)
-    else:
-        lines = lines.withColumn("archetype", F.lit(0))
+    lines = _grouped(_standardised(lines, scaling.means, scaling.deviations), n_groups)
     # K-means stops a little short of its fixed point, so the centres are taken from its groups.
     centres = lines.groupBy("archetype").agg(n_lines, _per_axis(F.avg).alias("centre"))
     store.commit({"scaling": [scaling_path], "centres": [store.stage("centres", centres)]})

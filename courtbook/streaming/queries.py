@@ -33,21 +33,17 @@ def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored games after all game messages have been merged into it."""
-    store, stored = Store(spark, work_folder(spark, "games")), Archive(
-        spark, data_dir
-    ).read(FACT_GAME)
+    store = Store(spark, work_folder(spark, "games"))
+    stored = Archive(spark, data_dir).read(FACT_GAME)
     games.start(_replay(spark, data_dir), store, stored, interval_seconds=None).awaitTermination()
     return games.read(store)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The division standings as published after the last team message."""
-    store, teams = Store(spark, work_folder(spark, "standings")), Archive(
-        spark, data_dir
-    ).read(DIM_TEAM)
-    standings.start(
-        _replay(spark, data_dir), store, teams, interval_seconds=None
-    ).awaitTermination()
+    store = Store(spark, work_folder(spark, "standings"))
+    deliveries, teams = _replay(spark, data_dir), Archive(spark, data_dir).read(DIM_TEAM)
+    standings.start(deliveries, store, teams, interval_seconds=None).awaitTermination()
     return standings.read(store)
 
 

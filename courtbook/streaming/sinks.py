@@ -32,9 +32,8 @@ def start_stream(
 def commit_batch(store: Store, stage: StageBatch, batch: DataFrame, batch_id: int) -> None:
     """Commit what `stage` writes together with the batch's id; a replayed batch changes nothing."""
     if batch_id > store.manifest().notes.get(BATCH_ID, -1):
-        store.commit(
-            stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(BIGINT))), batch_id=batch_id
-        )
+        staged = stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(BIGINT)))
+        store.commit(staged, **{BATCH_ID: batch_id})
     else:
         # Spark only advances a stream's state when the batch is computed.
         batch.write.format("noop").mode("overwrite").save()

@@ -6,7 +6,8 @@ import pytest
 from courtbook.operators.execution import MAX_GROUP_ROWS_SETTING
 from courtbook.session import build_session
 from courtbook.sources.workspace import SHARED_FOLDER_SETTING
-from tests.support.frames import settings
+from tests.support import odd_league
+from tests.support.frames import settings, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,16 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("odd"), odd_league.build())
+
+
+@pytest.fixture(params=["small_data", "odd_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Make any group of more than seven rows count as too large for one task."""

@@ -4,18 +4,15 @@ from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from courtbook.definitions import sql_definition
 from courtbook.schemas.tables import (
     SITE_PAGES,
     TOPIC_MESSAGES,
@@ -39,9 +36,9 @@ def arrow_table(schema: StructType, rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, shape: TableSpec | StructType | str, rows) -> DataFrame:
-    schema = StructType.fromDDL(shape) if isinstance(shape, str) else getattr(
-        shape, "schema", shape
-    )
+    if isinstance(shape, str):
+        shape = StructType.fromDDL(shape)
+    schema = shape.schema if isinstance(shape, TableSpec) else shape
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
@@ -107,32 +104,3 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     for spec in ALL_TABLES:
         connection.execute(f"CREATE VIEW {spec.name} AS FROM '{folder}/{spec.name}.parquet'")
     return connection
-
-
-def _exact_and_approximate(rows) -> tuple[list, list]:
-    """Sorted rows without their doubles, and the doubles in the same order."""
-
-    def comparable(value):
-        if isinstance(value, tuple):
-            return tuple(map(comparable, value))
-        if isinstance(value, datetime):
-            return value.astimezone(UTC).isoformat()
-        return value.normalize() if isinstance(value, Decimal) else value
-
-    split = sorted(
-        (
-            repr([... if isinstance(value, float) else comparable(value) for value in row]),
-            [value for value in row if isinstance(value, float)],
-        )
-        for row in map(_hashable, rows)
-    )
-    return [exact for exact, _ in split], [value for _, doubles in split for value in doubles]
-
-
-def assert_matches_its_sql(spark: SparkSession, query, folder: str) -> None:
-    result, expected = query(spark, folder), duckdb_over(folder).sql(sql_definition(query))
-    assert result.columns == expected.columns
-    exact, doubles = _exact_and_approximate(tuples(result))
-    expected_exact, expected_doubles = _exact_and_approximate(expected.fetchall())
-    assert exact == expected_exact
-    assert doubles == pytest.approx(expected_doubles, rel=1e-8)

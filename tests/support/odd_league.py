@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import cache
 
 from courtbook.league import GENDERS, STAT_TYPES
 from courtbook.schemas import tables
@@ -59,6 +60,7 @@ _JUNK = [
 ]
 
 
+@cache
 def build() -> dict:
     """The rows of every table; the same on every call."""
     pick = random.Random(7).choice
@@ -67,8 +69,8 @@ def build() -> dict:
         values = {c.name: _VALUES_BY_NAME.get(c.name) or _VALUES[c.dataType] for c in schema}
         return {name: pick(options) for name, options in values.items()} | fixed
 
-    def keyed_rows(spec, n: int, key=None) -> list[dict]:
-        rows = (row(spec.schema) for _ in range(n))
+    def keyed_rows(spec, n: int, key=None, **sometimes) -> list[dict]:
+        rows = (row(spec.schema, **pick([sometimes, {}, {}, {}])) for _ in range(n))
         return list({tuple(r[name] for name in key or spec.key): r for r in rows}.values())
 
     def some(make) -> list | None:
@@ -155,8 +157,8 @@ def build() -> dict:
         ],
         tables.DIM_TEAM: keyed_rows(tables.DIM_TEAM, 30),
         tables.DIM_PLAYER: keyed_rows(tables.DIM_PLAYER, 70),
-        tables.FACT_TEAM_SEASON: keyed_rows(tables.FACT_TEAM_SEASON, 30),
+        tables.FACT_TEAM_SEASON: keyed_rows(tables.FACT_TEAM_SEASON, 30, league=None),
         tables.FACT_ROSTER: keyed_rows(tables.FACT_ROSTER, 150),
-        tables.FACT_PLAYER_STATS: keyed_rows(tables.FACT_PLAYER_STATS, 400),
+        tables.FACT_PLAYER_STATS: keyed_rows(tables.FACT_PLAYER_STATS, 400, team_key=None),
         tables.FACT_GAME: [row(tables.FACT_GAME.schema, game_id=f"G{n}") for n in range(200)],
     }

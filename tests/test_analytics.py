@@ -8,8 +8,8 @@ from courtbook.schemas.tables import DIM_PLAYER, FACT_ROSTER
 from tests.support.frames import duckdb_over, frame, tuples
 
 
-def test_percentiles_are_values_near_their_rank(spark, small_data):
-    exact = duckdb_over(small_data).sql("""
+def test_percentiles_are_values_near_their_rank(spark, any_data):
+    exact = duckdb_over(any_data).sql("""
         SELECT gender, season, name, list(value::DOUBLE ORDER BY value)
         FROM (UNPIVOT fact_player_season_stats
               ON points_pg, rebounds_pg, minutes_per_game, fg_pct, three_pct, ft_pct)
@@ -17,19 +17,18 @@ def test_percentiles_are_values_near_their_rank(spark, small_data):
         GROUP BY ALL
     """)
     groups = {tuple(group): values for *group, values in exact.fetchall()}
-    rows = tuples(queries.approx_stat_quantiles(spark, small_data))
+    rows = tuples(queries.approx_stat_quantiles(spark, any_data))
     assert len(rows) == 6 * len(groups)
     for *group, percentile, n_values, value in rows:
         values = groups[tuple(group)]
         assert n_values == len(values) and value in values
-        assert bisect_left(values, value) - 1e-9 <= n_values * percentile / 100 <= bisect_right(
-            values, value
-        ) + 1
+        rank = n_values * percentile / 100
+        assert bisect_left(values, value) - 1e-9 <= rank <= bisect_right(values, value) + 1
 
 
-def test_similar_seasons_equal_brute_force(spark, small_data):
+def test_similar_seasons_equal_brute_force(spark, any_data):
     rates = ", ".join(f"40.0 * {count} / minutes" for count in styles.STYLE_COUNTS)
-    lines = duckdb_over(small_data).sql(f"""
+    lines = duckdb_over(any_data).sql(f"""
         SELECT person_key, gender, season, [{rates}] AS vector FROM fact_player_season_stats
         WHERE stat_type = 'regular' AND minutes >= 100 AND list_count(vector) = 6
     """)
@@ -39,7 +38,7 @@ def test_similar_seasons_equal_brute_force(spark, small_data):
         others = vectors[(genders == gender) & (people != person)]
         for row_no, distance in enumerate(np.sort(np.linalg.norm(others - vector, axis=1))[:5], 1):
             expected[person, gender, season, row_no] = distance
-    found = tuples(queries.similar_players(spark, small_data))
+    found = tuples(queries.similar_players(spark, any_data))
     assert len(found) == len(expected)
     assert {row[:4]: row[-1] for row in found} == pytest.approx(expected)
 

@@ -55,9 +55,8 @@ def test_reading_commands(spark, courtbook, tmp_path):
     statement = "'SELECT display_name FROM dim_team WHERE gender = :g'"
     assert courtbook(f"sql {statement} g=WBB --warehouse @warehouse").count("Elm Tech") == 1
     courtbook("query list_teams --tables @warehouse --save @saved")
-    assert tuples(
-        spark.read.parquet(str(tmp_path / "saved")), "display_name"
-    ) == [("Elm Tech",)] * 2
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert tuples(saved, "display_name") == [("Elm Tech",)] * 2
     assert str(tmp_path / "site") in courtbook("export --warehouse @warehouse --output @site")
 
 

@@ -107,6 +107,5 @@ def test_a_mirrored_warehouse_gives_the_same_answers(spark, tiny_data, database)
     for spec in WAREHOUSE_TABLES:
         assert bag(database.read(spec)) == bag(archive.read(spec))
     request = {"gender": "MBB", "league": archive.read(DIM_TEAM).first().league}
-    assert bag(answers.standings(database, **request)) == bag(
-        answers.standings(archive, **request)
-    ) != bag([])
+    expected = bag(answers.standings(archive, **request))
+    assert expected and bag(answers.standings(database, **request)) == expected

@@ -57,9 +57,8 @@ def test_table_rows_are_numbered_under_each_enclosing_table(run):
 
 
 def test_the_first_table_with_all_labels_is_found(run):
-    html = table() + table("Season;Team") + table(
-        "SEASON TEAM;Number;Eligible", "x"
-    ) + table(CAREER_HEADER)
+    wanted = table("SEASON TEAM;Number;Eligible", "x")
+    html = table() + table("Season;Team") + wanted + table(CAREER_HEADER)
     assert run(queries.find_table_by_header, team_page(html), team_page("no tables")) == [
         ("career", 2, 2, ["SEASON TEAM", "Number", "Eligible"])
     ]

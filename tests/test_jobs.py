@@ -4,7 +4,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from courtbook.curate import queries as loads
 from courtbook.curate.snapshots import build_snapshot, snapshot_of
+from courtbook.definitions import sql_definition
+from courtbook.extract.messages import encode_messages
 from courtbook.plans import batch, compaction, incremental, queries
 from courtbook.plans.daily import DailyRun
 from courtbook.plans.scrape import publish_pages
@@ -29,7 +32,7 @@ from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
 from courtbook.sources.warehouse import Warehouse
 from tests.support.crawl import CRAWL
-from tests.support.frames import MemoryTables, at, bag, frame, tuples, write_archive
+from tests.support.frames import MemoryTables, at, bag, duckdb_over, frame, tuples, write_archive
 from tests.support.messages import SEASON, delivery, game
 
 ARCHIVE = {
@@ -133,6 +136,30 @@ def test_the_daily_run_loads_pages_and_backlog_together(spark, archive):
     assert bag(queries.daily_refresh(spark, archive.folder)) == bag(CONTROL_TOTALS)
 
 
+def test_the_daily_run_equals_the_sql_of_the_five_loads(spark, small_data):
+    sample, connection = Archive(spark, small_data), duckdb_over(small_data)
+    published = encode_messages(sample.read(SITE_PAGES))
+    messages = sample.read(TOPIC_MESSAGES).unionByName(published, allowMissingColumns=True)
+    connection.register("all_messages", messages.toArrow())
+    connection.execute("CREATE OR REPLACE VIEW topic_messages AS FROM all_messages")
+
+    expected = []
+    for table, load, season, control in [
+        ("fact_team_season", loads.load_team_seasons, "season", "overall_wins"),
+        ("fact_roster", loads.load_rosters, "season", "height_inches"),
+        ("dim_player", loads.load_players, "'all'", "height_inches"),
+        ("fact_player_season_stats", loads.load_player_stats, "season", "points"),
+        ("fact_game", loads.load_games, "season", "winner_score"),
+    ]:
+        expected += connection.sql(f"""
+            SELECT '{table}', {season}, count(*), count_if(action = 'inserted'),
+                   count_if(action = 'updated'), coalesce(sum({control}), 0)
+            FROM ({sql_definition(load)})
+            GROUP BY ALL
+        """).fetchall()
+    assert bag(queries.daily_refresh(spark, small_data)) == bag(expected)
+
+
 def test_a_daily_run_that_dies_after_loading_resumes_without_loading_again(
     spark, archive, tmp_path, monkeypatch
 ):
@@ -197,9 +224,8 @@ def test_catching_up_after_a_stop_equals_one_full_curate(spark, zone, tmp_path,
     incremental.catch_up(zone, state)
 
     assert state.manifest() == finished
-    assert bag(build_snapshot(FACT_GAME, incremental.newest_in(state))) == bag(
-        snapshot_of(FACT_GAME, zone.read())
-    )
+    from_state = build_snapshot(FACT_GAME, incremental.newest_in(state))
+    assert bag(from_state) == bag(snapshot_of(FACT_GAME, zone.read()))
     assert sorted(tuples(incremental.weekly_counts(state).drop("topic"))) == [
         (date(2026, 1, 26), 1, 0, 0, 1),
         (date(2026, 2, 2), 1, 1, 0, 2),

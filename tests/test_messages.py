@@ -107,16 +107,15 @@ def test_an_empty_roster_drops_nobody(spark):
     )
 
 
-def test_distinct_keys_are_estimated_closely(spark, small_data):
-    exact = duckdb_over(small_data).sql("""
+def test_distinct_keys_are_estimated_closely(spark, any_data):
+    exact = duckdb_over(any_data).sql("""
         SELECT topic, coalesce(day, 'all'), count(*), count(DISTINCT msg_key)
         FROM (SELECT *, (received_at AT TIME ZONE 'UTC')::DATE::VARCHAR AS day FROM topic_messages)
         GROUP BY topic, ROLLUP (day)
     """)
-    estimated = tuples(queries.approx_distinct_keys(spark, small_data))
-    for (*group, n_keys), (*same, estimate) in zip(
-        sorted(exact.fetchall()), sorted(estimated), strict=True
-    ):
+    estimated = tuples(queries.approx_distinct_keys(spark, any_data))
+    pairs = zip(sorted(exact.fetchall()), sorted(estimated), strict=True)
+    for (*group, n_keys), (*same, estimate) in pairs:
         assert same == group and estimate == pytest.approx(n_keys, rel=0.03, abs=1)
 
 
@@ -144,10 +143,10 @@ def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
     assert {(topic, total) for topic, _, _, total in hot} == {("games", 300_000)}
 
 
-def test_hot_keys_of_the_sample_log_equal_exact_counts(spark, small_data):
-    keyed = duckdb_over(small_data).sql(
+def test_hot_keys_of_a_small_log_equal_exact_counts(spark, any_data):
+    keyed = duckdb_over(any_data).sql(
         "SELECT topic, msg_key FROM topic_messages WHERE msg_key NOTNULL"
     )
     counts = Counter(keyed.fetchall())
     hot = [(*item, n, counts.total()) for item, n in counts.items() if n >= 0.0015 * counts.total()]
-    assert bag(queries.hot_message_keys(spark, small_data)) == bag(hot)
+    assert bag(queries.hot_message_keys(spark, any_data)) == bag(hot)

@@ -166,9 +166,8 @@ def test_nearest_neighbours_equal_brute_force(spark):
     points = [(n, *point) for n, point in enumerate(located)]
     data = frame(spark, "id int, space string, owner string, vector array<double>", points)
     found = {n: [] for n, *_ in points}
-    for n, other, distance, row_no in tuples(
-        nearest_neighbours(data, 3, k=4, cell_size=25).orderBy("row_no")
-    ):
+    neighbours = nearest_neighbours(data, 3, k=4, cell_size=25)
+    for n, other, distance, row_no in tuples(neighbours.orderBy("row_no")):
         assert located[n][0] == located[other][0] and located[n][1] != located[other][1]
         assert distance == pytest.approx(math.dist(located[n][2], located[other][2]))
         found[n].append((other, distance))

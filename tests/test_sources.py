@@ -133,9 +133,8 @@ def test_messages_survive_the_columns_of_kafka(spark):
         records.selectExpr("*", "1 AS partition", "5L AS offset", "now() AS timestamp")
     )
     assert received.dtypes == sent.dtypes
-    assert tuples(received, "topic", "msg_key", "payload") == tuples(
-        sent, "topic", "msg_key", "payload"
-    )
+    content = ["topic", "msg_key", "payload"]
+    assert tuples(received, *content) == tuples(sent, *content)
 
 
 def test_a_broker_is_chosen_by_its_address():

@@ -1,28 +1,68 @@
 """Every query that SQL can state returns what its SQL does."""
 
+from datetime import UTC, datetime
+from decimal import Decimal
+
 import pytest
 
 from courtbook.definitions import all_queries, sql_definition
-from tests.support import odd_league
-from tests.support.frames import assert_matches_its_sql, settings, write_archive
+from courtbook.operators.execution import MAX_GROUP_ROWS_SETTING
+from tests.support.ahead import run_ahead
+from tests.support.frames import duckdb_over
 
-DEFINED = [
-    pytest.param(query, id=name) for name, query in all_queries().items() if sql_definition(query)
-]
+QUERIES = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("odd"), odd_league.build())
+def sample_results(request, spark, small_data):
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, small_data).toArrow())
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    foreign.conf.set("spark.sql.ansi.enabled", "false")
+    foreign.conf.set(MAX_GROUP_ROWS_SETTING, "7")
+    yield from run_ahead(request, lambda name: QUERIES[name](foreign, odd_data).toArrow())
+
+
+def comparable(value):
+    if isinstance(value, dict):
+        return comparable(list(value.values()))
+    if isinstance(value, list | tuple):
+        return [comparable(item) for item in value]
+    if isinstance(value, datetime):
+        return value.astimezone(UTC).isoformat()
+    return value.normalize() if isinstance(value, Decimal) else value
+
+
+def exact_and_doubles(rows) -> tuple[list, list]:
+    """The sorted rows without their doubles, and the doubles in the same order."""
+    split = sorted(
+        (
+            repr([... if isinstance(value, float) else value for value in row]),
+            [value for value in row if isinstance(value, float)],
+        )
+        for row in comparable(rows)
+    )
+    return [exact for exact, _ in split], [value for _, doubles in split for value in doubles]
+
+
+def assert_equals_its_sql(name: str, result, folder: str) -> None:
+    expected = duckdb_over(folder).sql(sql_definition(QUERIES[name]))
+    assert result.column_names == expected.columns
+    exact, doubles = exact_and_doubles(result.to_pylist())
+    expected_exact, expected_doubles = exact_and_doubles(expected.fetchall())
+    assert exact and exact == expected_exact
+    assert doubles == pytest.approx(expected_doubles, rel=1e-8)
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_the_sample_league(spark, small_data, query):
-    assert_matches_its_sql(spark, query, small_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_sample_league(sample_results, small_data, name):
+    assert_equals_its_sql(name, sample_results[name].result(), small_data)
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_odd_rows_with_sliced_groups_in_a_foreign_session(spark, odd_data, tiny_groups, query):
-    foreign = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, foreign):
-        assert_matches_its_sql(spark, query, odd_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_rows_with_sliced_groups_in_a_foreign_session(odd_results, odd_data, name):
+    assert_equals_its_sql(name, odd_results[name].result(), odd_data)

@@ -12,7 +12,7 @@ from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
 from courtbook.streaming import backlog, decoding, games, lag, landing, queries, standings
 from tests.support import odd_league
-from tests.support.frames import bag, duckdb_over, frame, write_archive
+from tests.support.frames import bag, duckdb_over, frame
 from tests.support.messages import delivery, game, send
 
 
@@ -22,8 +22,8 @@ def league():
 
 
 @pytest.fixture(scope="module")
-def archive(spark, league, tmp_path_factory):
-    return Archive(spark, write_archive(tmp_path_factory.mktemp("odd"), league))
+def archive(spark, odd_data):
+    return Archive(spark, odd_data)
 
 
 @pytest.fixture

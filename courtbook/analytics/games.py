@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.functions.arrays import each_of
 from courtbook.functions.text import blank_to_null, comparable_name
 from courtbook.operators.fixed_point import damped_averages
 from courtbook.operators.joins import join_summary
@@ -46,17 +47,16 @@ def as_team_games(games: DataFrame) -> DataFrame:
 
     The stored winner won, whatever the scores say.
     """
-
-    def side(team: str, opponent: str, won: bool) -> Column:
-        return F.struct(
-            F.col(team).alias("team_name"),
-            F.col(opponent).alias("opponent"),
-            F.lit(won).alias("won"),
-            (_winning_margin() * (1 if won else -1)).alias("margin"),
-        )
-
-    sides = F.array(side(*_NAMES, won=True), side(*reversed(_NAMES), won=False))
-    return contested(games).select("*", F.inline(sides))
+    won = F.col("won")
+    winner, loser = map(F.col, _NAMES)
+    sides = contested(games).withColumn("won", each_of([True, False]))
+    return sides.withColumns(
+        {
+            "team_name": F.when(won, winner).otherwise(loser),
+            "opponent": F.when(won, loser).otherwise(winner),
+            "margin": F.when(won, _winning_margin()).otherwise(-_winning_margin()),
+        }
+    )
 
 
 def resolve_teams(games: DataFrame, dim_team: DataFrame) -> DataFrame:

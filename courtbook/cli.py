@@ -59,7 +59,7 @@ def _scrape(spark: SparkSession, args: Arguments) -> None:
 
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Stream the broker's messages into the raw zone."""
-    deliveries, zone = args.broker.subscribe(spark), RawZone(spark, args.raw)
+    deliveries, zone = args.broker.subscribe(spark), RawZone(spark, args.raw, args.compression)
     interval = None if args.drain else args.interval
     landing.start(deliveries, zone, args.batch_size, interval).awaitTermination()
 
@@ -91,7 +91,7 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     return DailyRun(
         pages=_read(spark, SITE_PAGES, args.pages),
         broker=args.broker,
-        zone=RawZone(spark, args.raw),
+        zone=RawZone(spark, args.raw, args.compression),
         curated=Store(spark, args.curated),
         warehouse=Warehouse(spark, args.warehouse),
         load_time=args.load_time,
@@ -159,6 +159,7 @@ def _options() -> dict[str, dict]:
         "--output": {"required": True, "help": "folder to write to"},
         "--season": {"default": CURRENT_SEASON, "help": "default: %(default)s"},
         "--load-time": {"type": _instant, "default": now, "help": "ISO time; default: now"},
+        "--compression": {"default": "none", "help": "codec for new raw files, such as gzip"},
         "--strict": {"action": "store_true", "help": "fail rather than quarantine bad rows"},
         "--drain": {"action": "store_true", "help": "work off the backlog, then end"},
         "--batch-size": {
@@ -182,21 +183,22 @@ def _options() -> dict[str, dict]:
 
 
 _LOADING = ("--raw", "--curated", "--warehouse", "--load-time", "--strict")
+_PACE = ("--interval", "--drain")
 _RESULT = ("--rows", "--save")
 
 # Each command with its function and the arguments that it takes.
 _COMMANDS = {
     "setup": (_setup, ("--warehouse", "--teams", "--season")),
     "scrape": (_scrape, ("--pages", "--broker")),
-    "land": (_land, ("--broker", "--raw", "--batch-size", "--interval", "--drain")),
+    "land": (_land, ("--broker", "--raw", "--compression", "--batch-size", *_PACE)),
     "load": (_load, (*_LOADING, *_RESULT)),
     "catch-up": (_catch_up, (*_LOADING, *_RESULT)),
     "gate": (_gate, ("--warehouse", "--season")),
-    "daily": (_daily, ("--pages", "--broker", *_LOADING, "--season", *_RESULT)),
+    "daily": (_daily, ("--pages", "--broker", *_LOADING, "--compression", "--season", *_RESULT)),
     "compact": (_compact, ("--raw", "--output")),
     "export": (_export, ("--warehouse", "--output")),
     "mirror": (_mirror, ("--warehouse",)),
-    "stream": (_stream, ("table", "--broker", "--warehouse", "--output", "--interval", "--drain")),
+    "stream": (_stream, ("table", "--broker", "--warehouse", "--output", *_PACE)),
     "ask": (_ask, ("endpoint", "parameters", "--warehouse", *_RESULT)),
     "sql": (_sql, ("statement", "parameters", "--warehouse", *_RESULT)),
     "query": (_query, ("query", "--tables", *_RESULT)),

@@ -22,12 +22,13 @@ def set_up_warehouse(
     if mistake := rejected_rows(tracked_by_gender(tracked_teams), DIM_TEAM, warehouse).first():
         raise ValueError(f"the list of tracked teams has a bad row: {mistake.asDict(True)}")
 
-    existing = warehouse.store.manifest().datasets
-    tables = {spec: warehouse.read(spec) for spec in CURATED_TABLES if spec.name not in existing}
+    before = warehouse.store.manifest()
+    missing = [spec for spec in CURATED_TABLES if spec.name not in before.datasets]
+    tables = {spec: warehouse.read(spec) for spec in missing}
     tables[DIM_SEASON] = add_seasons(warehouse.read(DIM_SEASON), season)
     tables[DIM_TEAM] = seed_teams(warehouse.read(DIM_TEAM), tracked_teams)
 
     staged = run_for_each(warehouse.spark, lambda spec: warehouse.stage(spec, tables[spec]), tables)
-    warehouse.store.commit({spec.name: [path] for spec, path in staged.items()})
+    warehouse.store.commit({spec.name: [path] for spec, path in staged.items()}, based_on=before)
     register_tables(warehouse)
     register_views(warehouse)

@@ -70,9 +70,9 @@ def departed_players(fact_roster: DataFrame, newest: Newest) -> DataFrame:
         *TEAM_SEASON, reason.alias("reason"), F.col("scraped_at").alias("checked_at")
     )
     listed = rosters.select(*TEAM_SEASON, F.inline("roster"))
+    unlisted = fact_roster.join(listed, list(FACT_ROSTER.key), "left_anti")
     return (
-        fact_roster.join(listed, list(FACT_ROSTER.key), "left_anti")
-        .join(scrapes, TEAM_SEASON)
+        join_summary(unlisted, scrapes, TEAM_SEASON)
         .withColumnRenamed(FIRST_LOAD, "first_loaded_at")
         .select(*FACT_ROSTER.key, "reason", "jersey_number", "first_loaded_at", "checked_at")
     )
@@ -87,10 +87,10 @@ def records_against_games(tables: Tables) -> DataFrame:
     tallies = sides.groupBy("gender", "season", "display_name").agg(
         F.count_if(won).alias("game_wins"), F.count_if(~won).alias("game_losses")
     )
+    names = tables.read(DIM_TEAM).select(*TEAM, "display_name")
+    records = tables.read(FACT_TEAM_SEASON).join(names, TEAM)
     compared = (
-        tables.read(FACT_TEAM_SEASON)
-        .join(tables.read(DIM_TEAM).select(*TEAM, "display_name"), TEAM)
-        .join(tallies, ["gender", "season", "display_name"], "left")
+        join_summary(records, tallies, ["gender", "season", "display_name"], "left")
         .fillna(0, ["game_wins", "game_losses"])
         .withColumnsRenamed({"overall_wins": "stated_wins", "overall_losses": "stated_losses"})
         .select(*TEAM_SEASON, "stated_wins", "stated_losses", "game_wins", "game_losses")

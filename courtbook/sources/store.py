@@ -48,9 +48,9 @@ class Store:
         name = self.folder.find_last(f"{_MANIFESTS}/*.json")
         return Manifest(**json.loads(self.folder.read_text(name))) if name else Manifest()
 
-    def paths(self, name: str) -> list[str]:
-        """The current folders of a dataset, oldest first."""
-        return [self._absolute(path) for path in self.manifest().datasets.get(name, [])]
+    def paths(self, name: str, as_of: Manifest | None = None) -> list[str]:
+        """The folders of a dataset, oldest first: the current ones, or those of a manifest."""
+        return [self._absolute(path) for path in (as_of or self.manifest()).datasets.get(name, [])]
 
     def new_path(self, name: str) -> str:
         """An unused folder for a version of a dataset."""
@@ -62,12 +62,17 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(path)
         return path
 
-    def commit(self, datasets: Mapping[str, list[str]], **notes: Any) -> None:
-        """Switch the given datasets and notes in one step; all others stay as they are."""
+    def commit(
+        self, datasets: Mapping[str, list[str]], based_on: Manifest | None = None, **notes: Any
+    ) -> None:
+        """Switch the given datasets and notes in one step; all others stay as they are.
+
+        If anything was committed after `based_on`, this fails with `FileExistsError`.
+        """
         # The store's own folders are noted relative to it, so that it can be copied or moved.
         root = self.folder / ""
         datasets = {name: [path.removeprefix(root) for path in datasets[name]] for name in datasets}
-        last = self.manifest()
+        last = based_on or self.manifest()
         new = Manifest(last.number + 1, {**last.datasets, **datasets}, {**last.notes, **notes})
         name = f"{_MANIFESTS}/{new.number:012d}.json"
         self.folder.create_text(name, json.dumps(asdict(new), indent=1))

@@ -1,6 +1,7 @@
 """The star schema as a store of Parquet tables."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from courtbook.schemas.tables import WAREHOUSE_TABLES, TableSpec
 from courtbook.schemas.types import TEXT, extend
 from courtbook.sources.archive import Archive, Tables
 from courtbook.sources.files import Folder
-from courtbook.sources.store import Store
+from courtbook.sources.store import Manifest, Store
 
 
 def quarantine_name(spec: TableSpec) -> str:
@@ -65,7 +66,20 @@ class Warehouse:
         return self.store.stage(spec.name, rows)
 
 
+@dataclass(frozen=True)
+class WarehouseVersion:
+    """The tables as of one commit, so that a report never mixes the results of two loads."""
+
+    spark: SparkSession
+    store: Store
+    manifest: Manifest
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.store.read_paths(self.store.paths(spec.name, self.manifest), spec.schema)
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables in a folder, be it a warehouse or an archive."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.store.manifest().number else Archive(spark, folder)
+    """The tables that a folder holds now, be it a warehouse or an archive, for reading."""
+    store = Store(spark, folder)
+    manifest = store.manifest()
+    return WarehouseVersion(spark, store, manifest) if manifest.number else Archive(spark, folder)

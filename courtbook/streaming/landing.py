@@ -30,7 +30,7 @@ def start(
         to_raw_lines(deliveries)
         .writeStream.format("text")
         .partitionBy(*PARTITION_COLUMNS)
-        .options(path=zone.folder.path, maxRecordsPerFile=batch_size)
+        .options(path=zone.folder.path, maxRecordsPerFile=batch_size, compression=zone.compression)
     )
     return start_stream(writer, zone.folder.path, interval_seconds)
 

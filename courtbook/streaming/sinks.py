@@ -31,7 +31,10 @@ def start_stream(
 
 def commit_batch(store: Store, stage: StageBatch, batch: DataFrame, batch_id: int) -> None:
     """Commit what `stage` writes together with the batch's id; a replayed batch changes nothing."""
-    if batch_id > store.manifest().notes.get(BATCH_ID, -1):
+    committed = store.manifest().notes.get(BATCH_ID, -1)
+    if batch_id < committed:
+        raise RuntimeError(f"{store.folder.path} is ahead of its stream, whose progress was lost")
+    if batch_id > committed:
         staged = stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(BIGINT)))
         store.commit(staged, **{BATCH_ID: batch_id})
     else:

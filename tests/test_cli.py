@@ -34,7 +34,7 @@ def courtbook(spark, tmp_path, capsys):
 @pytest.mark.parametrize(
     "commands",
     [
-        [f"daily --pages @site_pages.parquet --broker @broker {LOAD} --strict"],
+        [f"daily --pages @site_pages.parquet --broker @broker {LOAD} --strict --compression gzip"],
         [*LAND, f"load {LOAD} --load-time 2026-03-08T06:00"],
         [*LAND, f"catch-up {LOAD}"],
     ],

@@ -14,7 +14,7 @@ from courtbook.schemas.tables import (
     TOPIC_MESSAGES,
 )
 from courtbook.sources.archive import Archive
-from courtbook.sources.warehouse import Warehouse
+from courtbook.sources.warehouse import Warehouse, open_tables
 from tests.support.frames import at, bag, frame, tuples, write_archive
 from tests.support.messages import SEASON, line, listed, profile, team
 
@@ -114,3 +114,21 @@ def test_a_load_that_stops_midway_changes_no_table(spark, warehouse, monkeypatch
 
     load_snapshots(warehouse, offered, at(2), strict=True)
     assert (warehouse.read(FACT_GAME).count(), warehouse.read(DIM_PLAYER).count()) == (3, 1)
+
+
+def test_a_reader_keeps_its_version_and_an_overtaken_load_fails(spark, warehouse, monkeypatch):
+    root = warehouse.store.folder.path
+    reader, stage = open_tables(spark, root), warehouse.stage
+
+    def load_game(into: Warehouse, game_id: str) -> None:
+        load_snapshots(into, snapshots(spark, {FACT_GAME: [{"game_id": game_id, **MEN}]}), at(2))
+
+    def let_another_load_finish_first(spec, rows):
+        load_game(Warehouse(spark, root), "fast")
+        return stage(spec, rows)
+
+    monkeypatch.setattr(warehouse, "stage", let_another_load_finish_first)
+    with pytest.raises(FileExistsError):
+        load_game(warehouse, "slow")
+    assert sorted(tuples(warehouse.read(FACT_GAME), "game_id")) == [("A",), ("B",), ("fast",)]
+    assert reader.read(FACT_GAME).count() == 2

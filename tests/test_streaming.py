@@ -10,7 +10,7 @@ from courtbook.sources.archive import Archive
 from courtbook.sources.broker import FolderBroker
 from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
-from courtbook.streaming import backlog, decoding, games, lag, landing, queries, standings
+from courtbook.streaming import backlog, decoding, games, lag, landing, queries, sinks, standings
 from tests.support import odd_league
 from tests.support.frames import bag, duckdb_over, frame
 from tests.support.messages import delivery, game, send
@@ -111,6 +111,12 @@ def test_running_aggregates(replay, store, query, job):
     replay(query, lambda deliveries: job.start(deliveries, store, None), lambda: job.read(store))
 
 
+def test_a_stream_that_lost_its_progress_fails_rather_than_skip_batches(spark, store):
+    sinks.commit_batch(store, lambda batch: {}, spark.range(1), batch_id=5)
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        sinks.commit_batch(store, lambda batch: {}, spark.range(1), batch_id=0)
+
+
 def test_a_live_landing_closes_files_at_the_batch_size_and_hides_strays(spark, tmp_path):
     send(tmp_path / "broker", [game(f"G{n}") for n in range(450)] + [delivery("other", "x")])
     zone = RawZone(spark, str(tmp_path / "raw"))

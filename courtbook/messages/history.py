@@ -23,20 +23,25 @@ _TRACKED_RECORD = ("head_coach", "conf_wins", "conf_losses", "overall_wins", "ov
 _GAME_RESULT = ("winner_display", "loser_display", "winner_score", "loser_score")
 
 
-def _scrapes(messages: DataFrame, keys: Sequence[str], state: Column) -> OrderedGroups:
-    """One `state` per key and known scrape time, in time order; the greatest payload wins a tie."""
-    timed = messages.where(F.col("scraped_at").isNotNull())
-    versions = timed.select(*keys, *VERSION_ORDER, state.alias("state"))
-    scrapes = latest_per_key(versions, [*keys, "scraped_at"], ["payload"]).drop("payload")
-    return OrderedGroups.of(materialize(scrapes, "scrapes"), keys, ["scraped_at"])
+def _one_per_scrape(messages: DataFrame, keys: Sequence[str], *carried: Column) -> DataFrame:
+    """One message per key and known scrape time; the greatest payload wins a tie."""
+    timed = messages.where(F.col("scraped_at").isNotNull()).select(*keys, *VERSION_ORDER, *carried)
+    return latest_per_key(timed, [*keys, "scraped_at"], ["payload"])
+
+
+def _in_time_order(scrapes: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+    """The `state` of each key from scrape to scrape, written down so that it is parsed once."""
+    states = materialize(scrapes.select(*keys, "scraped_at", "state"), "scrapes")
+    return OrderedGroups.of(states, keys, ["scraped_at"])
 
 
 def record_versions(messages: DataFrame) -> DataFrame:
     """The intervals in which each team's coach and record stayed the same; the last is open."""
-    teams = with_team_record(valid_messages(messages, TEAM_MESSAGE))
+    teams = _one_per_scrape(valid_messages(messages, TEAM_MESSAGE), TEAM_SEASON)
+    records = with_team_record(teams).withColumn("state", F.struct(*_TRACKED_RECORD))
     state = F.col("state")
     scrapes = (
-        _scrapes(teams, TEAM_SEASON, F.struct(*_TRACKED_RECORD))
+        _in_time_order(records, TEAM_SEASON)
         .with_previous("state_before", state)
         .with_next("next_scraped_at", F.col("scraped_at"))
         .with_running_count("version_no", ~state.eqNullSafe(F.col("state_before")))
@@ -59,9 +64,10 @@ def roster_changes(messages: DataFrame) -> DataFrame:
         TEAM_MESSAGE,
         ["roster.person_key", "roster.jersey_number"],
     )
-    scraped_at = F.col("scraped_at")
+    scraped_at, roster = F.col("scraped_at"), F.col("roster")
+    rosters = _one_per_scrape(teams.where(F.size(roster) > 0), TEAM_SEASON, roster.alias("state"))
     scrapes = (
-        _scrapes(teams.where(F.size("roster") > 0), TEAM_SEASON, F.col("roster"))
+        _in_time_order(rosters, TEAM_SEASON)
         .with_previous("previous_at", scraped_at)
         .with_next("next_at", scraped_at)
     )
@@ -107,8 +113,8 @@ def corrected_games(messages: DataFrame) -> DataFrame:
     """The games whose teams or scores changed between scrapes, with the first and last score."""
     games = valid_messages(messages, GAME_MESSAGE, _GAME_RESULT)
     state, before = F.col("state"), F.col("state_before")
-    scrapes = _scrapes(games, ["game_id"], F.struct(*_GAME_RESULT))
-    compared = scrapes.with_previous("state_before", state).rows
+    scrapes = _one_per_scrape(games, ["game_id"], F.struct(*_GAME_RESULT).alias("state"))
+    compared = _in_time_order(scrapes, ["game_id"]).with_previous("state_before", state).rows
     changed = before.isNotNull() & ~state.eqNullSafe(before)
     scores = [
         pick(state[score], "scraped_at").alias(f"{end}_{score}")

@@ -6,9 +6,10 @@ radius, and it then visits just those other cells that reach inside the radius.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from courtbook.operators import nearest_in_cell
@@ -108,15 +109,15 @@ def _child(slab: Column) -> Column:
 def _visit_other_cells(seekers: DataFrame, tree: list[DataFrame], dimensions: int) -> DataFrame:
     """A copy of each seeker for every other cell that is nearer than its radius."""
     gaps = [f"gap_{axis}" for axis in range(dimensions)]
-    coordinate, slab = F.get("vector", "axis"), F.col("slab")
-    below, above = F.get("cuts", slab - 1), F.get("cuts", slab)
-    gap_to_slab = F.greatest(below - coordinate, coordinate - above)
+    coordinate = F.get("vector", "axis")
+    cuts = [F.lit(-math.inf), *[F.col("cuts")[cut] for cut in range(_SLABS - 1)], F.lit(math.inf)]
+    to_slabs = [F.greatest(low - coordinate, coordinate - high) for low, high in pairwise(cuts)]
+    slabs = F.when(F.col("axis").isNull(), F.lit([0.0])).otherwise(F.array(*to_slabs))
     widened = {
-        gap: F.greatest(gap, F.when(F.col("axis") == axis, gap_to_slab))
+        gap: F.greatest(gap, F.when(F.col("axis") == axis, F.col("to_slab")))
         for axis, gap in enumerate(gaps)
     }
-    in_reach = sum(F.col(gap) * F.col(gap) for gap in gaps) < F.col("radius") * F.col("radius")
-    slabs = F.when(F.col("axis").isNull(), F.lit([0])).otherwise(F.lit(list(range(_SLABS))))
+    in_reach = sum(F.col(gap) ** 2 for gap in gaps) < F.col("radius") ** 2
 
     visitors = seekers.withColumnRenamed("cell", "home").withColumns(
         {"cell": F.lit(1).cast("bigint"), **dict.fromkeys(gaps, F.lit(0.0))}
@@ -124,22 +125,27 @@ def _visit_other_cells(seekers: DataFrame, tree: list[DataFrame], dimensions: in
     for splits in tree:
         visitors = (
             visitors.join(splits, _CELL, "left")
-            .withColumn("slab", F.explode(slabs))
-            .withColumns({"cell": _child(slab), **widened})
+            .select("*", F.posexplode(slabs).alias("slab", "to_slab"))
+            .withColumns({"cell": _child(F.col("slab")), **widened})
             .where(in_reach)
-            .drop("axis", "cuts", "slab")
+            .drop("axis", "cuts", "slab", "to_slab")
         )
     return visitors.where(F.col("cell") != F.col("home"))
 
 
 def _search(seekers: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    columns = [*_CELL, "id", "owner", "vector"]
+    # A search costs far more than its bytes suggest, so Spark must not merge its partitions.
+    n_tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_cell(points: DataFrame, *more: str) -> GroupedData:
+        # The aliases tell the two sides apart, which come from the same table.
+        columns = [F.col(name).alias(name) for name in (*_CELL, "id", "owner", "vector", *more)]
+        return points.select(*columns).repartition(n_tasks, *_CELL).groupBy(*_CELL)
+
     id_type = residents.schema["id"].dataType
-    # Fresh column identities, since both sides come from the same table.
-    seekers = seekers.select(*[F.col(name).alias(name) for name in (*columns, "radius")])
     return (
-        seekers.groupBy(*_CELL)
-        .cogroup(residents.select(*columns).groupBy(*_CELL))
+        by_cell(seekers, "radius")
+        .cogroup(by_cell(residents))
         .applyInArrow(
             lambda seeking, residing: nearest_in_cell.search(seeking, residing, k),
             struct(id=id_type, other_id=id_type, distance=DOUBLE),

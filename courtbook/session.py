@@ -21,6 +21,8 @@ _DEFAULTS = {
     # Pages and payloads are over ten times their Parquet size, so splits should be small.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    # The JVM does not compile longer methods, which a row of box score cells can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the following aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams never expire a key, so their state has to live off the heap.

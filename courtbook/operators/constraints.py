@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
-from courtbook.operators.joins import join_summary
 from courtbook.schemas.tables import TableSpec
 from courtbook.schemas.types import TEXT, struct
 from courtbook.sources.archive import Tables
+from courtbook.sources.workspace import materialize
 
 VIOLATIONS = "violations"
 VIOLATIONS_TYPE = ArrayType(struct(column_name=TEXT, rule=TEXT))
@@ -108,8 +108,10 @@ def rejected_rows(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame
     joined, parent_checks = join_parents(rows, spec, tables)
     unique = Check(",".join(spec.key), "unique", F.isnotnull("n_rows"))
     checks = [*column_checks(rows, spec), unique, *parent_checks]
+    # Written down, the repeated keys are known to be few, and `rows` need no shuffle to meet them.
+    repeated = materialize(repeated_keys(rows, spec.key), "repeated-keys")
     return (
-        join_summary(joined, repeated_keys(rows, spec.key), spec.key, "left")
+        joined.join(repeated, list(spec.key), "left")
         .where(breaks_any(checks))
         .select(*rows.columns, violations(checks).alias(VIOLATIONS))
     )

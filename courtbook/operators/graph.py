@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.schemas.types import BIGINT, struct
+from courtbook.schemas.types import BIGINT, INT, extend, struct
 from courtbook.sources.workspace import materialize, work_folder
 
 
@@ -26,11 +26,13 @@ def hop_counts(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
     edges = edges.select("source", F.col("target").alias("node"))
     levels = work_folder(spark, "levels")
     frontier = start_nodes.select("node").distinct()
-    reader = spark.read.schema(frontier.withColumn("depth", F.lit(0)).schema)
+    level_schema = frontier.schema
     for depth in count():
-        frontier.write.parquet(f"{levels}/depth={depth}")
-        visited = reader.parquet(levels)
-        reached = visited.where(F.col("depth") == depth).select(F.col("node").alias("source"))
+        level = f"{levels}/depth={depth}"
+        frontier.write.parquet(level)
+        # Read on its own, a small level is seen to be small, and the edges need no shuffle.
+        reached = spark.read.schema(level_schema).parquet(level).toDF("source")
+        visited = spark.read.schema(extend(level_schema, depth=INT)).parquet(levels)
         if reached.isEmpty():
             return visited
         neighbours = edges.join(reached, "source", "left_semi").select("node").distinct()

@@ -118,7 +118,7 @@ def team_against_profile_points(newest: Newest) -> DataFrame:
         "season_stats_league.points",
     ]
     teams = with_fields(newest(TEAM_MESSAGE), TEAM_MESSAGE, paths)
-    names = teams.select(*TEAM_SEASON, F.inline(F.array_distinct("roster")))
+    names = teams.select(*TEAM_SEASON, F.inline("roster")).distinct()
     points_by_name = (
         teams.select(*TEAM_SEASON, F.inline("season_stats_league"))
         .groupBy(*TEAM_SEASON, F.col("player_name").alias("full_name"))

@@ -53,29 +53,51 @@ def catch_up(zone: RawZone, state: Store) -> None:
 
 
 def _stage_week(state: Store, messages: DataFrame, week_start: date) -> dict[str, list[str]]:
-    arrived = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
-    version = F.struct(*VERSION_ORDER)
-    known = _STATE.read(state).select(*_STATE.keys, version.alias("known"))
-    outcome = (
-        F.when(F.col("known").isNull(), "new")
-        .when(version > F.col("known"), "replaced")
-        .otherwise("ignored")
+    """Add the week's newest messages to the state, in which an older version can never win."""
+    newest = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
+    added = state.stage(_STATE.name, newest)
+    arrived, known = state.read_paths([added], _STATE.schema), state.read(
+        _STATE.name, _STATE.schema
     )
-    # An ignored key is written only to be counted. Without its payload it cannot win later either.
-    payload = F.when(F.col("outcome") != "ignored", F.col("payload"))
-    compared = arrived.join(known, _STATE.keys, "left").withColumn("outcome", outcome)
-    changes = state.stage(_STATE.name, compared.withColumn("payload", payload).drop("known"))
     counts = (
-        state.read_paths([changes], struct(topic=TEXT, outcome=TEXT))
+        _outcomes(arrived, known)
         .groupBy(F.lit(week_start).alias("week_start"), "topic")
         .agg(*[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES])
     )
     return {
-        _STATE.name: _STATE.extended(state, changes),
+        _STATE.name: _STATE.extended(state, added),
         _RUNS_NAME: [*state.paths(_RUNS_NAME), state.stage(_RUNS_NAME, counts)],
     }
 
 
+def _outcomes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """For each key that arrived, whether it is "new", "replaced" its known version or is "ignored".
+
+    A payload only breaks a tie in time, so it is shuffled only for the span that both sides cover.
+    """
+    time, is_arrival = F.unix_micros("scraped_at"), F.col("is_arrival")
+    rows = arrived.withColumn("is_arrival", F.lit(True))
+    rows = rows.unionByName(known.withColumn("is_arrival", F.lit(False)))
+    span = rows.agg(F.min(F.when(is_arrival, time)), F.max(F.when(~is_arrival, time))).first()
+    may_tie = time.isNull() | time.between(*map(F.lit, span))
+    version = F.struct(time, F.when(may_tie, F.col("payload")))
+
+    compared = (
+        rows.select(*_STATE.keys, is_arrival, version.alias("version"))
+        .groupBy(*_STATE.keys)
+        .agg(
+            F.max(F.when(is_arrival, F.col("version"))).alias("arrived"),
+            F.max(F.when(~is_arrival, F.col("version"))).alias("known"),
+        )
+    )
+    return compared.where(F.col("arrived").isNotNull()).withColumn(
+        "outcome",
+        F.when(F.col("known").isNull(), "new")
+        .when(F.col("arrived") > F.col("known"), "replaced")
+        .otherwise("ignored"),
+    )
+
+
 def newest_in(state: Store) -> Newest:
     """The state as the input of the curated snapshots."""
     return partial(of_kind, _STATE.read(state))

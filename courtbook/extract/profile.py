@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtbook.extract.stat_cells import PROFILE_LAYOUT, REBOUND_SPLIT, read_stat_cells
+from courtbook.extract.stat_cells import PROFILE_LAYOUT, read_stat_cells
 from courtbook.extract.tables import (
     Fields,
     Section,
@@ -25,11 +25,15 @@ from courtbook.functions.cells import as_height
 from courtbook.functions.text import blank_to_null, first_match, strip
 from courtbook.functions.urls import url_param
 from courtbook.league import SITE_BANNER, STAT_TYPES
+from courtbook.schemas.messages import PLAYER_LINE
+from courtbook.schemas.types import null_of
 
 # The wording of the page's opening: "NAME from TOWN, XX, Guard 6-1 Highschool: SCHOOL".
 _NAME_LINE = r"(?md)^([A-Z][^\n]+)\nfrom\s"
 _HOMETOWN = r"from\s+([A-Za-z .'\-]+,\s*[A-Z]{2})"
-_POSITION_AND_HEIGHT = _HOMETOWN + r"\s*,?\s*([A-Za-z/ ]+?)\s+([0-9]+\s*-\s*[0-9]+)"
+_POSITION_AND_HEIGHT = (
+    r"from\s+[A-Za-z .'\-]+,\s*[A-Z]{2}\s*,?\s*([A-Za-z/ ]+?)\s+([0-9]+\s*-\s*[0-9]+)"
+)
 _HIGH_SCHOOL = r"Highschool:\s*([^|]+?)(?:\s+Awards received:|\s+Playing career:|$)"
 
 # Bold text that belongs to the site's navigation.
@@ -51,10 +55,10 @@ def player_name() -> Column:
 def player_bio() -> Fields:
     """Hometown, position, height and school. Position and height are found together or not."""
     text = F.col("text")
-    height = first_match(text, _POSITION_AND_HEIGHT, 3)
+    height = first_match(text, _POSITION_AND_HEIGHT, 2)
     return {
         "hometown": strip(first_match(text, _HOMETOWN)),
-        "position": strip(first_match(text, _POSITION_AND_HEIGHT, 2)),
+        "position": strip(first_match(text, _POSITION_AND_HEIGHT, 1)),
         "height_raw": height,
         "height_inches": as_height(height),
         "high_school": strip(first_match(text, _HIGH_SCHOOL), " ,;"),
@@ -92,8 +96,13 @@ def stat_lines(stat_types: Sequence[str] = STAT_TYPES) -> Section:
         return (label != "") & ~F.lower(label).startswith("total")
 
     def line(row: Column) -> Fields:
-        numbers = read_stat_cells(row["cells"], PROFILE_LAYOUT, unprinted=[REBOUND_SPLIT])
-        return {"season": row["cells"][0], "stat_type": row["label"], **numbers}
+        numbers = read_stat_cells(row["cells"], PROFILE_LAYOUT)
+        printed = {"season": row["cells"][0], "stat_type": row["label"], **numbers}
+        # The page does not split rebounds, so those fields of the line stay null.
+        return {
+            field.name: printed[field.name] if field.name in printed else null_of(field)
+            for field in PLAYER_LINE
+        }
 
     tables = F.filter("tables", is_stat_table)
     return Section(labelled_body_rows(tables, stat_types, is_season), line)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from courtbook.extract.tables import Fields
 from courtbook.functions.cells import as_integer, as_pair, as_real
+from courtbook.schemas.messages import STATS
+from courtbook.schemas.types import DOUBLE
 
 # What each cell after the first holds, from left to right; two names mean a cell like "95-269".
-_MINUTES_AND_SHOOTING = (
+TEAM_LAYOUT = (
+    "games_played",
     "minutes",
     "minutes_per_game",
     ("three_made", "three_attempted"),
@@ -18,9 +21,27 @@ _MINUTES_AND_SHOOTING = (
     "fg_pct",
     ("ft_made", "ft_attempted"),
     "ft_pct",
+    ("offensive_reb", "defensive_reb"),
+    "total_rebounds",
+    "rebounds_pg",
+    "personal_fouls",
+    "assists",
+    "turnovers",
+    "blocks",
+    "steals",
+    "points",
+    "points_pg",
 )
-REBOUND_SPLIT = ("offensive_reb", "defensive_reb")
-_TOTALS = (
+PROFILE_LAYOUT = (
+    ("games_played", "games_started"),
+    "minutes",
+    "minutes_per_game",
+    ("three_made", "three_attempted"),
+    "three_pct",
+    ("fg_made", "fg_attempted"),
+    "fg_pct",
+    ("ft_made", "ft_attempted"),
+    "ft_pct",
     "total_rebounds",
     "rebounds_pg",
     "personal_fouls",
@@ -31,21 +52,15 @@ _TOTALS = (
     "points",
     "points_pg",
 )
-TEAM_LAYOUT = ("games_played", *_MINUTES_AND_SHOOTING, REBOUND_SPLIT, *_TOTALS)
-PROFILE_LAYOUT = (("games_played", "games_started"), *TEAM_LAYOUT[1:])
 
 
-def read_stat_cells(cells: Column, layout: Sequence, unprinted: Sequence = ()) -> Fields:
-    """The numbers of a row by `layout`. Entries in `unprinted` have no cell and are null."""
-    printed = [entry for entry in layout if entry not in unprinted]
-    texts = {entry: F.get(cells, position) for position, entry in enumerate(printed, start=1)}
+def read_stat_cells(cells: Column, layout: Sequence[str | tuple[str, str]]) -> Fields:
+    """The numbers of a row by `layout`; a missing or unreadable cell gives null."""
     fields = {}
-    for entry in layout:
-        text = texts[entry] if entry in texts else F.lit(None).cast("string")
+    for position, entry in enumerate(layout, start=1):
+        text = F.get(cells, position)
         if isinstance(entry, tuple):
             fields.update(zip(entry, as_pair(text)))
-        elif entry.endswith(("_pct", "_pg", "_per_game")):
-            fields[entry] = as_real(text)
         else:
-            fields[entry] = as_integer(text)
+            fields[entry] = as_real(text) if STATS[entry] == DOUBLE else as_integer(text)
     return fields

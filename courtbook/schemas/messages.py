@@ -25,7 +25,7 @@ class MessageKind:
 
 # Field names of the wire format.
 _ENVELOPE = {"schema": TEXT, "schema_version": INT, "source_url": TEXT, "scraped_at": TEXT}
-_STATS = {
+STATS = {
     "games_played": INT,
     "minutes": INT,
     "minutes_per_game": DOUBLE,
@@ -73,7 +73,7 @@ _SCHEDULE_ENTRY = struct(
     score_raw=TEXT,
     comment=TEXT,
 )
-_TEAM_LINE = struct(player_name=TEXT, **_STATS)
+_TEAM_LINE = struct(player_name=TEXT, **STATS)
 _BIO = struct(hometown=TEXT, position=TEXT, height_raw=TEXT, height_inches=INT, high_school=TEXT)
 _CAREER_ENTRY = struct(
     season=TEXT,
@@ -86,7 +86,9 @@ _CAREER_ENTRY = struct(
     league_record=TEXT,
     overall_record=TEXT,
 )
-_PLAYER_LINE = struct(season=TEXT, stat_type=TEXT, games_started=INT, **_STATS)
+PLAYER_LINE = struct(
+    season=TEXT, stat_type=TEXT, **{"games_played": INT, "games_started": INT, **STATS}
+)
 
 TEAM_MESSAGE = MessageKind(
     name="team_season",
@@ -117,7 +119,7 @@ PROFILE_MESSAGE = MessageKind(
         full_name=TEXT,
         bio=_BIO,
         career=ArrayType(_CAREER_ENTRY),
-        season_stats=ArrayType(_PLAYER_LINE),
+        season_stats=ArrayType(PLAYER_LINE),
     ),
 )
 

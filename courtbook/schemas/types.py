@@ -1,7 +1,9 @@
-"""Short names for the column types in use."""
+"""Short names for the column types in use, and ways to build schemas from them."""
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -27,6 +29,11 @@ def extend(schema: T.StructType, /, **fields: T.DataType) -> T.StructType:
     return T.StructType([*schema.fields, *struct(**fields).fields])
 
 
+def null_of(field: T.StructField) -> Column:
+    """A null with the field's name and type."""
+    return F.lit(None).cast(field.dataType).alias(field.name)
+
+
 def prune(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
     """The part of `schema` that dotted `paths` name; a path passes through arrays."""
     wanted: dict[str, list[str]] = {}

@@ -14,9 +14,9 @@ from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtbook.schemas.types import null_of
 from courtbook.sources.files import Folder
 
 _MANIFESTS = "_manifests"
@@ -33,8 +33,7 @@ class Manifest:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(*map(null_of, schema)).limit(0)
 
 
 class Store:

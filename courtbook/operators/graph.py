@@ -84,18 +84,18 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
         ends, nodes = pd.factorize(pd.concat([batch["source"], batch["target"]]))
         ranks = np.empty(len(nodes), np.int64)
         ranks[ends] = np.concatenate([batch["source_rank"], batch["target_rank"]])
-        parent = list(range(len(nodes)))
-
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for pair in ends.reshape(2, -1).T.tolist():
-            lower, higher = sorted(map(root, pair), key=ranks.item)
-            parent[higher] = lower
-        roots = [root(node) for node in range(len(nodes))]
+        by_rank = np.argsort(ranks)
+        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        ends = np.argsort(by_rank)[ends].reshape(2, -1)
+
+        # All trees hook onto their lowest neighbour at once, and pointer jumping flattens them.
+        roots = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != (above := roots[roots])).any():
+                roots = above
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
         return pd.DataFrame({"node": nodes, "rank": ranks[roots], "component": nodes[roots]})
 
     node_type = edges.schema["source"].dataType

@@ -44,8 +44,9 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """The SQL that states what a query returns, over tables under their own names, if any does."""
-    package = query.__module__.split(".")[1]
-    return _expanded(package, query.__name__) if _file(package, query.__name__).is_file() else None
+    home = re.fullmatch(rf"{__package__}\.(\w+)\.queries", query.__module__)
+    has_sql = home and _file(home[1], query.__name__).is_file()
+    return _expanded(home[1], query.__name__) if has_sql else None
 
 
 def _file(package: str, name: str) -> Traversable:

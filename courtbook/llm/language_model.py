@@ -20,7 +20,8 @@ from courtbook.llm.words import WHITE_SPACE, Words, chain_hash, chunk_ranges, ex
 from courtbook.schemas.types import BIGINT, DOUBLE, extend
 from courtbook.sources.workspace import materialize
 
-_END_MARK = 0
+# Stands in for the hash of a word. Zero would not do, since two of them hash to zero again.
+_END_MARK = 1
 
 # How much text is counted or scored at a time. More of it has fewer distinct keys per word.
 _COUNT_BYTES = 8 * 2**20

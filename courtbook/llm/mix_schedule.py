@@ -10,6 +10,7 @@ from courtbook.llm.words import chain_hash, expand, starts_of
 SLOT_SCHEMA = "shard long, position long, group long, epoch long, block long, length long"
 
 _FEISTEL_ROUNDS = 6
+_SHARDS_PER_RUN = 256
 
 
 def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -101,19 +102,19 @@ class Schedule:
     def _source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many slots each source fills before this shard, and in it.
 
-        The range of shards is halved again and again. Each time, the counts of the first half are
-        drawn from those of the whole, with a seed that all shards of the range share.
+        Shards draw their counts one after the other from what is left for their run. To spare a
+        task the draws of all earlier runs, the whole range is first halved down to its own run.
         """
         low, high, counts = 0, self.n_shards, self._draws()
         before = np.zeros_like(counts)
         while high - low > 1:
-            middle = (low + high) // 2
-            n_slots = (middle - low) * self.blocks_per_shard
-            first_half = _multinomial_within(self._random(low, high), n_slots, counts)
-            if shard < middle:
-                high, counts = middle, first_half
+            cut = (low + high) // 2 if high - low > _SHARDS_PER_RUN else low + 1
+            n_slots = (cut - low) * self.blocks_per_shard
+            drawn = _multinomial_within(self._random(low, high), n_slots, counts)
+            if shard < cut:
+                high, counts = cut, drawn
             else:
-                low, counts, before = middle, counts - first_half, before + first_half
+                low, counts, before = cut, counts - drawn, before + drawn
         return before, counts
 
 

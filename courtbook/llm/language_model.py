@@ -16,17 +16,13 @@ from pyspark.sql import functions as F
 
 from courtbook.llm import bloom
 from courtbook.llm.rows import text_or_empty
-from courtbook.llm.words import WHITE_SPACE, Words, chain_hash, chunk_ranges, expand
+from courtbook.llm.words import CHUNK_BYTES, WHITE_SPACE, Words, chain_hash, chunk_ranges, expand
 from courtbook.schemas.types import BIGINT, DOUBLE, extend
 from courtbook.sources.workspace import materialize
 
 # Stands in for the hash of a word. Zero would not do, since two of them hash to zero again.
 _END_MARK = 1
 
-# How much text is counted or scored at a time. More of it has fewer distinct keys per word.
-_COUNT_BYTES = 8 * 2**20
-_SCORE_BYTES = 4 * 2**20
-
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SHARD_PARTS = ("blocks", "words", "word_counts")
 _EMPTY_SHARD = (bytes(8), b"", b"")
@@ -56,7 +52,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, order: int = 2, prior_weight: float = 1000.0, shard_bytes: int = 32 * 2**20
+    docs: DataFrame, *, order: int = 2, prior_weight: float = 1000.0, shard_bytes: int = 16 * 2**20
 ) -> LanguageModel:
     """Count all n-grams of up to `order` tokens in all texts, and store every count.
 
@@ -68,7 +64,7 @@ def train_language_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunk_ranges(batch["text"], _COUNT_BYTES):
+            for rows in chunk_ranges(batch["text"]):
                 yield from _partial_counts(_Grams(batch["text"][rows], order), n_shards)
 
     parts = ", ".join(f"{name} binary" for name in _SHARD_PARTS)
@@ -218,7 +214,7 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunk_ranges(batch["text"], _SCORE_BYTES):
+            for rows in chunk_ranges(batch["text"]):
                 yield score_chunk(batch[rows])
 
     return texts.mapInArrow(score, schema)
@@ -227,7 +223,7 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema) -> DataFrame
 def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFrame:
     """Deal the texts into bundles; each asks every shard once for the distinct keys it needs."""
     n_shards, smoothing = model.n_shards, model.smoothing
-    n_bundles = _total_bytes(texts) // _SCORE_BYTES + 1
+    n_bundles = _total_bytes(texts) // CHUNK_BYTES + 1
     bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles))
     bundles = texts.withColumn("bundle", bundle).groupBy("bundle")
     message = pa.schema({"bundle": pa.int64(), "shard": pa.int64(), "packed": pa.binary()})

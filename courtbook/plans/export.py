@@ -1,7 +1,7 @@
 """The export job: every answer as a JSON document, ready for a static host or a key-value store.
 
-Each endpoint has a folder of JSON lines. A line holds `doc_key`, the `request`'s parameter values,
-a `page` number and the `answer`: an object for "team" and "player", and otherwise a list.
+Each endpoint has a folder of JSON lines. A line holds `doc_key`, the `request`'s parameter values
+and the whole `answer`: an object for "team" and "player", and otherwise a list.
 """
 
 from functools import reduce
@@ -18,38 +18,34 @@ from courtbook.schemas.types import INT, TEXT, struct
 from courtbook.sources.archive import Tables
 from courtbook.sources.store import Store
 
-# A longer list continues on further pages, so that no document outgrows a task or a reader.
-PAGE_SIZE = 10_000
-
 _DATASET = "documents"
 
 
-def documents(tables: Tables, endpoint: Endpoint, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One document for each request of a kind that has an answer, or several for a long list."""
+def documents(tables: Tables, endpoint: Endpoint) -> DataFrame:
+    """One document for each request of a kind that has an answer."""
     request = F.array(*endpoint.parameters).cast(ArrayType(TEXT)).alias("request")
     rows = endpoint.answer_all(tables)
     if ROW_NO in rows.columns:
         item = F.struct(*[name for name in rows.columns if name != ROW_NO])
-        page = ((F.col(ROW_NO) - 1) / page_size).cast("int").alias("page")
-        answers = rows.groupBy(*endpoint.parameters, page).agg(
+        answers = rows.groupBy(*endpoint.parameters).agg(
             F.count("*").cast("int").alias("n_items"),
             collect_in_order(item, ROW_NO).alias("answer"),
         )
+        # A request without parameters has a group even when it has no rows.
+        answers = answers.where(F.col("n_items") > 0)
     else:
         n_items = F.size("stats") if "stats" in rows.columns else F.lit(1)
-        answers = rows.withColumns(
-            {"page": F.lit(0), "n_items": n_items, "answer": F.struct(*rows.columns)}
-        )
+        answers = rows.withColumns({"n_items": n_items, "answer": F.struct(*rows.columns)})
     doc_key = F.concat_ws("/", *endpoint.parameters) if endpoint.parameters else F.lit("all")
-    return answers.select(doc_key.alias("doc_key"), request, "page", "n_items", "answer")
+    return answers.select(doc_key.alias("doc_key"), request, "n_items", "answer")
 
 
-def export_answers(tables: Tables, output: Store, page_size: int = PAGE_SIZE) -> str:
+def export_answers(tables: Tables, output: Store) -> str:
     """Write all documents, replace the earlier export in one step, and return the new folder."""
     folder = output.new_path(_DATASET)
 
     def write(name: str) -> None:
-        writer = documents(tables, ENDPOINTS[name], page_size).write.options(**WRITE_OPTIONS)
+        writer = documents(tables, ENDPOINTS[name]).write.options(**WRITE_OPTIONS)
         writer.json(f"{folder}/{name}")
 
     run_for_each(tables.spark, write, ENDPOINTS)
@@ -58,15 +54,11 @@ def export_answers(tables: Tables, output: Store, page_size: int = PAGE_SIZE) ->
 
 
 def list_documents(output: Store) -> DataFrame:
-    """Every request in the current export with the number of items in its answer."""
+    """Every document of the current export with the number of items in its answer."""
     (folder,) = output.paths(_DATASET)
-    reader = output.spark.read.schema(struct(doc_key=TEXT, request=ArrayType(TEXT), n_items=INT))
-    pages = [
-        reader.json(f"{folder}/{name}").withColumn("endpoint", F.lit(name)) for name in ENDPOINTS
+    reader = output.spark.read.schema(struct(doc_key=TEXT, n_items=INT))
+    listed = [
+        reader.json(f"{folder}/{name}").select(F.lit(name).alias("endpoint"), "*")
+        for name in ENDPOINTS
     ]
-    return (
-        reduce(DataFrame.unionByName, pages)
-        .groupBy("endpoint", "doc_key", "request")
-        .agg(F.sum("n_items").cast("int").alias("n_items"))
-        .drop("request")
-    )
+    return reduce(DataFrame.unionByName, listed)

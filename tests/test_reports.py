@@ -108,19 +108,19 @@ def test_sql_parameters_are_only_ever_values(league):
     assert views.run_sql(league, statement, {"key": "' OR ''='"}).isEmpty()
 
 
-def test_an_export_pages_long_lists_keeps_nulls_and_replaces_the_last_one(spark, league, tmp_path):
+def test_an_export_has_one_document_per_request_and_replaces_the_last_one(spark, league, tmp_path):
+    crowd = [(f"p{n}", "MBB", "Fir", SEASON) for n in range(10_001)]
+    league.rows[FACT_ROSTER] += crowd
     output = Store(spark, str(tmp_path))
-    folder = Path(urlparse(export.export_answers(league, output, page_size=2)).path)
+    folder = Path(urlparse(export.export_answers(league, output)).path)
     assert {path.name for path in folder.iterdir()} == set(ENDPOINTS)
     lines = [
         line for path in folder.glob("roster/*.json") for line in path.read_text().splitlines()
     ]
-    pages = sorted(map(json.loads, lines), key=lambda document: document["page"])
-    assert [[row["jersey_number"] for row in page["answer"]] for page in pages] == [
-        ["10", "2"],
-        [None],
-    ]
-    assert ("roster", f"MBB/Elm/{SEASON}", 3) in bag(export.list_documents(output))
+    elm, fir = sorted(map(json.loads, lines), key=lambda document: document["doc_key"])
+    assert [row["jersey_number"] for row in elm["answer"]] == ["10", "2", None]
+    assert len(fir["answer"]) == 10_001
+    assert ("roster", f"MBB/Fir/{SEASON}", 10_001) in bag(export.list_documents(output))
 
     export.export_answers(MemoryTables(spark, {DIM_PLAYER: [("p", "WBB", "")]}), output)
     assert tuples(export.list_documents(output)) == [("player", "WBB/p", 0)]

@@ -1,12 +1,14 @@
 """People whom the site lists under more than one key, which it tends to do after a transfer.
 
 A key continues an earlier one if the names are alike, the biographies agree and the careers do
-not overlap. Names are alike if they are equal apart from accents, case, a shortened first name and
-one wrong, missing or extra letter in the surname. Biographies agree if they share the school, or
-both hometown and height, and contradict each other in nothing.
-
-No pairs are enumerated. Each player gets signatures that any such double would share, and is
-compared with the career just before their own among the holders of each signature.
+not overlap. Names are alike if they are equal apart from accents, case, a shortened or missing first
+name and one wrong, missing or extra letter in the surname. Biographies agree if they share the
+school, or both hometown and height, and contradict each other in nothing. Of several such keys, the
+one whose career ended last is taken. Keys without seasons come before all others, in key order.
+
+Players are never paired. Each offers their career under some signatures and asks under others,
+chosen so that a request meets an offer exactly when names and biographies fit. Sorting a signature
+by season then puts the answer just before each request.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.text import blank_to_null, comparable_name, without_accents
 from courtbook.league import PLAYER
-from courtbook.operators.constraints import repeated_keys
 from courtbook.operators.graph import connected_components, node_id
 from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import OrderedGroups
@@ -23,9 +24,17 @@ from courtbook.sources.workspace import materialize
 _PLACES = ("hometown", "high_school")
 _HEIGHT_TOLERANCE = 1
 
+# Every set of fields that is enough to agree on.
+_EVIDENCE = (
+    ("high_school",),
+    ("high_school", "hometown"),
+    ("high_school", "height_inches"),
+    ("hometown", "height_inches"),
+    ("high_school", "hometown", "height_inches"),
+)
+
 # Keys look like "surname-firstname-123" and stand in for a missing name.
 _NAME_IN_KEY = r"^(.+)-([^-]+)-[0-9]+$"
-_SHORTEST_NICKNAME = 3
 
 
 def _biography() -> dict[str, Column]:
@@ -35,7 +44,7 @@ def _biography() -> dict[str, Column]:
 
 
 def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Each player's name in parts, span of seasons, and biography filled in from their rosters."""
+    """Each player's `name` in parts, span of seasons, and biography filled in from their rosters."""
     biography = _biography()
     careers = rosters.groupBy(*PLAYER).agg(
         F.min("season").alias("first_season"),
@@ -45,76 +54,115 @@ def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     key, stated = F.col("person_key"), blank_to_null(comparable_name(F.col("full_name")))
     from_key = F.when(key.rlike(_NAME_IN_KEY), F.regexp_replace(key, _NAME_IN_KEY, "$2 $1"))
     letters = F.regexp_replace(without_accents(F.coalesce(stated, from_key)), r"[^\p{L}\d ]", "")
-    name = F.split(letters, " ", 2)
+    words = F.split(F.trim(letters), " +", 2)
+    first_name = F.when(F.size(words) > 1, words[0]).otherwise("").alias("first")
     identities = dim_player.join(careers, PLAYER, "full").select(
         *PLAYER,
         "full_name",
-        F.get(name, 0).alias("first_name"),
-        F.get(name, 1).alias("surname"),
+        F.struct("gender", first_name, F.element_at(words, -1).alias("surname")).alias("name"),
         "first_season",
         "last_season",
         *[F.coalesce(value, f"listed_{field}").alias(field) for field, value in biography.items()],
     )
-    return materialize(identities, "identities").where(F.col("surname") != "")
+    return materialize(identities, "identities").where(F.col("name.surname") != "")
 
 
-def _signatures(identities: DataFrame) -> DataFrame:
-    """One `signature` per player, known place and way of dropping a letter from the surname."""
-    nickname, surname = F.substring("first_name", 1, _SHORTEST_NICKNAME), F.col("surname")
-    blocks = [
-        F.when(F.isnotnull(place), F.xxhash64("gender", nickname, place)) for place in _PLACES
-    ]
-    blocked = identities.withColumn("block", F.explode(F.array_compact(F.array(*blocks))))
-    # Most players are alone in their blocks, and need no spellings worked out.
-    shared = join_summary(blocked, repeated_keys(blocked, ["block"]), ["block"], "left_semi")
-
+def _alike_names(identities: DataFrame) -> DataFrame:
+    """Each `name` with every `other` like it; itself too, if several players bear it."""
+    names = identities.groupBy("name").agg((F.count("*") > 1).alias("is_shared"))
+    first, surname = F.col("name.first"), F.col("name.surname")
+    beginnings = F.transform(F.sequence(F.lit(0), F.length(first)), lambda n: F.left(first, n))
     # Two spellings within one edit become equal when at most one letter is dropped from each.
-    signatures = F.transform(
+    stems = F.transform(
         F.sequence(F.lit(1), F.length(surname) + 1),
-        lambda position: F.xxhash64("block", F.overlay(surname, F.lit(""), position, 1)),
+        lambda position: F.xxhash64("name.gender", F.overlay(surname, F.lit(""), position, 1)),
     )
-    signed = shared.select(F.explode(signatures).alias("signature"), *PLAYER, "first_season")
-    return materialize(signed.distinct(), "signatures")
+    stem = F.explode(F.array_distinct(stems)).alias("stem")
 
-
-def _candidates(identities: DataFrame) -> DataFrame:
-    """Each player beside the `earlier` one who precedes them under one of their signatures."""
-    in_order = OrderedGroups.of(_signatures(identities), ["signature"], ["first_season", *PLAYER])
-    preceded = in_order.with_previous("earlier_key", F.col("person_key")).rows
-    pairs = preceded.select(*PLAYER, "earlier_key").dropna().distinct()
-    earlier = identities.select(
-        "gender", F.col("person_key").alias("earlier_key"), F.struct("*").alias("earlier")
+    shorter = names.select(first.alias("beginning"), stem, F.col("name").alias("other"))
+    longer = names.withColumn("beginning", F.explode(beginnings))
+    longer = join_summary(longer, shorter.select("beginning").distinct(), ["beginning"], "left_semi")
+    name, other = F.col("name"), F.col("other")
+    return (
+        longer.select("*", stem)
+        .join(shorter, ["beginning", "stem"])
+        .where(F.levenshtein(surname, other["surname"]) <= 1)
+        .where(F.col("is_shared") | (name != other))
+        .select(F.stack(F.lit(2), name, other, other, name).alias("name", "other"))
+        .distinct()
     )
-    return pairs.join(identities, PLAYER).join(earlier, ["gender", "earlier_key"])
+
+
+def _all_known(fields: tuple[str, ...]) -> Column:
+    return F.least(F.lit(True), *map(F.isnotnull, fields))
+
+
+def _signature(name: str, offered: list[Column], values: dict[str, Column]) -> Column:
+    """A name, which fields the offering player has, and the values of those that both have."""
+    compared = [values.get(field, F.lit(None)).cast("string") for field in _EVIDENCE[-1]]
+    parts = {"name": F.col(name), "offered": F.array(*offered), "compared": F.array(*compared)}
+    return F.struct(*[part.alias(label) for label, part in parts.items()])
+
+
+def _offers_and_requests(identities: DataFrame) -> DataFrame:
+    """Offers as of the end of a career and requests as of its start, each with a `signature`."""
+    alike = materialize(_alike_names(identities), "alike-names")
+    own_fields = [F.isnotnull(field) for field in _EVIDENCE[-1]]
+    offers, requests = [], []
+    for fields in _EVIDENCE:
+        values = {field: F.col(field) for field in fields}
+        offers.append(F.when(_all_known(fields), _signature("name", own_fields, values)))
+        # Asks those who have just these fields. Where too few are shared, nobody offers that.
+        their_fields = [F.lit(field in fields) for field in _EVIDENCE[-1]]
+        for inches in range(-_HEIGHT_TOLERANCE, _HEIGHT_TOLERANCE + 1):
+            if "height_inches" in fields:
+                values["height_inches"] = F.col("height_inches").cast("long") + inches
+            requests.append(_signature("other", their_fields, values))
+
+    def signed(rows: DataFrame, signatures: list[Column], season: str, is_offer: bool) -> DataFrame:
+        signature = F.explode(F.array_distinct(F.array_compact(F.array(*signatures))))
+        listed = rows.select(signature, season, F.lit(is_offer), *PLAYER)
+        return listed.toDF("signature", "season", "is_offer", *PLAYER)
+
+    offering = signed(identities.join(alike, "name", "left_semi"), offers, "last_season", True)
+    asking = signed(identities.join(alike, "name"), requests, "first_season", False)
+    return materialize(offering.union(asking), "signatures")
 
 
 def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     """Each key that continues an earlier one, with the fields on which the two agree."""
+    identities = _identities(dim_player, rosters)
+    season, is_offer = F.col("season"), F.col("is_offer")
+    order = [season, F.when(season.isNull(), F.col("person_key")), is_offer, "person_key"]
+    in_order = OrderedGroups.of(_offers_and_requests(identities), ["signature"], order)
+    numbered = in_order.with_running_count("n_offers", is_offer).rows
+    career = F.struct(season, F.col("person_key").alias("earlier_key")).alias("career")
+    offers = numbered.where(is_offer).select("signature", "n_offers", career)
+    links = (
+        numbered.where(~is_offer)
+        .join(offers, ["signature", "n_offers"])
+        .groupBy(*PLAYER)
+        .agg(F.max("career")["earlier_key"].alias("earlier_key"))
+    )
+
+    earlier_players = identities.select(
+        "gender", F.col("person_key").alias("earlier_key"), F.struct("*").alias("earlier")
+    )
     earlier = F.col("earlier")
-    first_names = F.col("first_name"), earlier["first_name"]
-    one_is_shortened = F.startswith(F.greatest(*first_names), F.least(*first_names))
-    names_alike = one_is_shortened & (F.levenshtein("surname", earlier["surname"]) <= 1)
-    # Each of these is null where either side is unknown.
-    agrees = {place: F.col(place) == earlier[place] for place in _PLACES}
-    agrees["height"] = F.abs(F.col("height_inches") - earlier["height_inches"]) <= _HEIGHT_TOLERANCE
-    follows = F.col("first_season") > earlier["last_season"]
-
-    supported = agrees["high_school"] | (agrees["hometown"] & agrees["height"])
-    uncontradicted = F.least(follows, *agrees.values())
-    agreed = [F.when(same, field) for field, same in agrees.items()]
-    link = F.struct(
+    labels = {**dict(zip(_PLACES, _PLACES)), "height_inches": "height"}
+    agreed = [
+        F.when(F.isnotnull(field) & earlier[field].isNotNull(), labels[field]) for field in labels
+    ]
+    linked = links.join(identities, PLAYER).join(earlier_players, ["gender", "earlier_key"])
+    return linked.select(
+        *PLAYER,
+        "full_name",
+        "first_season",
         earlier["last_season"].alias("earlier_last_season"),
-        F.col("earlier_key"),
+        "earlier_key",
         earlier["full_name"].alias("earlier_name"),
         F.concat_ws(",", *agreed).alias("agrees_on"),
     )
-    return (
-        _candidates(_identities(dim_player, rosters))
-        .where(names_alike & supported & uncontradicted)
-        .groupBy(*PLAYER, "full_name", "first_season")
-        .agg(F.max(link).alias("link"))
-        .select(*PLAYER, "full_name", "first_season", "link.*")
-    )
 
 
 def linked_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:

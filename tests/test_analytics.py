@@ -1,3 +1,4 @@
+import random
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from courtbook.analytics import duplicates, queries, styles
 from courtbook.schemas.tables import DIM_PLAYER, FACT_ROSTER
-from tests.support.frames import duckdb_over, frame, tuples
+from tests.support.frames import bag, duckdb_over, frame, tuples, write_archive
 
 
 def test_percentiles_are_values_near_their_rank(spark, any_data):
@@ -65,6 +66,11 @@ def test_duplicate_players_are_linked_and_namesakes_are_not(spark, tiny_groups):
     player("namesake-3", "Cy Lund", 23, gender="WBB")
     player("brother-1", "Marco Dahl", 21)
     player("brother-2", "Martin Dahl", 22)
+    player("brother-1-again", "Marco Dahl", 23)
+    player("short-1", "Ed Berg", 21)
+    player("short-2", "Edward Berg", 22)
+    player("one-word-1", "Zézinho", 21)
+    player("one-word-2", "Zezinho", 22)
     for n in range(20):
         player(f"crowd-{n}", "Jo Doe", 25)
 
@@ -73,7 +79,61 @@ def test_duplicate_players_are_linked_and_namesakes_are_not(spark, tiny_groups):
     )
     assert sorted(tuples(links, "person_key", "earlier_key", "career_key")) == [
         ("a-third", "second", "z-first"),
+        ("brother-1-again", "brother-1", "brother-1"),
+        ("one-word-2", "one-word-1", "one-word-1"),
         ("quis-al-3", "quist-al-2", "nameless-1"),
         ("quist-al-2", "nameless-1", "nameless-1"),
         ("second", "z-first", "z-first"),
+        ("short-2", "short-1", "short-1"),
     ]
+
+
+# The rule of duplicate matching, tried on every pair of players.
+ALL_PAIRS = r"""
+    CREATE MACRO plain(t) AS nullif(lower(trim(regexp_replace(t, '[\s\p{Z}]+', ' ', 'g'))), '');
+    CREATE MACRO inches(n) AS if(n > 0, n::BIGINT, NULL);
+    WITH careers AS (
+        SELECT person_key, gender, min(season) AS began, max(season) AS ended, max(plain(hometown)) AS town,
+               max(plain(high_school)) AS school, max(inches(height_inches)) AS height
+        FROM fact_roster GROUP BY ALL
+    ), named AS (
+        SELECT person_key, gender, began, ended, coalesce(plain(hometown), town) AS town,
+               coalesce(plain(high_school), school) AS school, coalesce(inches(height_inches), height) AS height,
+               trim(regexp_replace(strip_accents(coalesce(plain(full_name), nullif(
+                   regexp_replace(person_key, '^(.+)-([^-]+)-[0-9]+$', '\2 \1'), person_key))),
+                   '[^\p{L}\d ]', '', 'g')) AS name
+        FROM dim_player FULL JOIN careers USING (person_key, gender)
+    ), players AS (
+        SELECT *, regexp_extract(name, '^(\S+) ', 1) AS given, regexp_replace(name, '^\S+ +', '') AS surname
+        FROM named WHERE name <> ''
+    )
+    SELECT p.person_key, p.gender, e.person_key
+    FROM players p JOIN players e ON p.gender = e.gender
+    WHERE (starts_with(p.given, e.given) OR starts_with(e.given, p.given))
+      AND levenshtein(p.surname, e.surname) <= 1
+      AND (p.school = e.school OR p.town = e.town AND abs(p.height - e.height) <= 1)
+      AND (p.school = e.school AND p.town = e.town AND abs(p.height - e.height) <= 1) IS NOT FALSE
+      AND (e.ended < p.began OR e.began IS NULL AND (p.began IS NOT NULL OR e.person_key < p.person_key))
+    QUALIFY row_number() OVER (
+        PARTITION BY p.person_key, p.gender ORDER BY e.ended DESC NULLS LAST, e.person_key DESC) = 1
+"""
+
+
+@pytest.fixture
+def crowded_data(tmp_path):
+    """Made-up players among whom most names are alike and most biographies have gaps."""
+    pick, players, rosters = random.Random(1).choice, [], []
+    for key in map(str, range(200)):
+        name = pick(["", "E ", "Ed ", "Eda ", "Edo "]) + pick(["Ros", "Ross", "Rose", "Rso", "Berg"])
+        bio = [pick([None, "Oak", "Elm"]), None, pick([None, 0, 70, 71, 72]), pick([None, "Oak", "Hill"])]
+        players.append((key, "MBB", name, *bio))
+        rosters += [(key, "MBB", team, f"20{pick(range(10, 26))}") for team in pick(["", "a", "ab"])]
+    return write_archive(tmp_path, {DIM_PLAYER: players, FACT_ROSTER: rosters})
+
+
+@pytest.mark.parametrize("data", ["small_data", "crowded_data"])
+def test_duplicate_players_equal_brute_force(spark, request, data):
+    folder = request.getfixturevalue(data)
+    links = queries.match_duplicate_players(spark, folder)
+    expected = duckdb_over(folder).execute(ALL_PAIRS).fetchall()
+    assert expected and bag(links, "person_key", "gender", "earlier_key") == bag(expected)

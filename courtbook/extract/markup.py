@@ -34,6 +34,13 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Inside an attribute a named entity needs its semicolon, or "?a=1&copy=2" would be mangled.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
 
 @dataclass(slots=True)
 class _OpenTable:
@@ -99,12 +106,12 @@ class Page:
         return [cell for row in self._rows for cell in row["cells"]]
 
     def _add_text(self, text: str) -> None:
-        if piece := (unescape(text) if "&" in text else text).strip():
+        if piece := (_decoded(text) if "&" in text else text).strip():
             self.pieces.append(piece)
 
     def _add_plain_cells(self, texts: list[str], has_entities: bool) -> None:
         """Add a run of finished cells, and start the one that follows them."""
-        cells = list(map(str.strip, map(unescape, texts) if has_entities else texts))
+        cells = list(map(str.strip, map(_decoded, texts) if has_entities else texts))
         table = self._open_tables[-1] if self._open_tables else None
         if table and table.row:
             self._end_cell(table)
@@ -147,7 +154,7 @@ class Page:
     def _add_link(self, attributes: str) -> None:
         for name, *quotings in _ATTRIBUTE.findall(attributes):
             if name.lower() == "href":
-                href = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
+                href = _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(quotings))
                 self.links.append(href)
                 for table in self._open_tables:
                     if table.row:

@@ -2,9 +2,12 @@
 
 On its own `from_json` is too forgiving for that: it turns any value into text, ignores what
 follows the first value and recovers from some syntax errors. So text is first read as a variant,
-which remembers what the JSON held, and `typed` then keeps only the values that fit.
+which remembers what the JSON held, and `typed` then keeps only the values that fit. Each element of
+a list is parsed on its own, so that one that is no object costs only itself.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +24,18 @@ WRITE_OPTIONS = {
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _VARIANT_NAMES = {T.StringType(): "STRING", T.IntegerType(): "BIGINT"}
 
+# Made anew in each process, so no payload can hold it.
+_END_MARK = uuid.uuid4().hex
+
 
 def probe_object(payload: Column, names: list[str]) -> Column:
     """Skim `payload` for the top-level fields `names`; give the result to `probed_fields`.
 
-    The payload is read as the first element of a list that ends in null. The list comes out with
+    The payload is read as the first element of a list that ends in a mark. The list comes out with
     exactly those two elements only if the payload is one complete value with nothing after it.
     """
-    fields = struct(**dict.fromkeys(names, T.VariantType()))
-    listed = F.concat(F.lit("["), payload, F.lit(",null]"))
+    fields = struct(**dict.fromkeys(names, T.VariantType()), _end=T.StringType())
+    listed = F.concat(F.lit("["), payload, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
     return F.from_json(listed, T.ArrayType(fields), _STANDARD_JSON)
 
 
@@ -42,15 +48,23 @@ def probed_fields(probe: str, schema: T.StructType) -> Column:
         f"{_if_fits(f'{probe}[0].`{field.name}`', field.dataType)} AS `{field.name}`"
         for field in schema
     )
-    is_one_object = f"size({probe}) = 2 AND get({probe}, 0) IS NOT NULL AND get({probe}, 1) IS NULL"
+    is_one_object = f"get({probe}, 0) IS NOT NULL AND get({probe}, 1)._end = '{_END_MARK}'"
     return F.expr(f"CASE WHEN {is_one_object} THEN struct({fields}) END")
 
 
 def parse_object(payload: Column, schema: T.StructType) -> Column:
     """Parse a payload that is known to be well formed; give the result to `typed`."""
+    if any(isinstance(field.dataType, T.ArrayType) for field in schema):
+        # Elements come out as text. A leading space keeps a string from passing for an object.
+        payload = F.regexp_replace(payload, r'([\[,]\s*")(?=[{\\])', "$1 ")
     return F.from_json(payload, _with_variant_text(schema), _STANDARD_JSON)
 
 
+def parse_element(element: str, kind: T.StructType) -> Column:
+    """Parse the column `element`, which comes from a parsed list; null unless it is an object."""
+    return F.expr(_parsed_element(element, kind))
+
+
 def typed(parsed: str, kind: T.DataType) -> Column:
     """The column `parsed`, a parsed object or a part of one, as its declared type."""
     return F.expr(_typed(parsed, kind))
@@ -71,7 +85,8 @@ def _typed(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.DoubleType):
         return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
     if isinstance(kind, T.ArrayType):
-        return f"transform({value}, item -> {_typed('item', kind.elementType)})"
+        items = f"transform({value}, element -> {_parsed_element('element', kind.elementType)})"
+        return f"transform({items}, item -> {_typed('item', kind.elementType)})"
     if isinstance(kind, T.StructType):
         fields = ", ".join(
             f"{_typed(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`"
@@ -81,6 +96,12 @@ def _typed(value: str, kind: T.DataType) -> str:
     return value
 
 
+def _parsed_element(element: str, kind: T.StructType) -> str:
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STANDARD_JSON.items())
+    parsed = f"from_json({element}, '{_with_variant_text(kind).simpleString()}', map({options}))"
+    return f"CASE WHEN startswith({element}, '{{') THEN {parsed} END"
+
+
 def _if_fits(variant: str, kind: T.DataType) -> str:
     fits = f"schema_of_variant({variant}) = '{_VARIANT_NAMES[kind]}'"
     return f"CASE WHEN {fits} THEN try_cast({variant} AS {kind.simpleString()}) END"
@@ -90,7 +111,7 @@ def _with_variant_text(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StringType):
         return T.VariantType()
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_variant_text(kind.elementType))
+        return T.ArrayType(T.StringType())
     if isinstance(kind, T.StructType):
         return struct(**{field.name: _with_variant_text(field.dataType) for field in kind})
     return kind

@@ -120,13 +120,18 @@ def with_fields(messages: DataFrame, kind: MessageKind, paths: Sequence[str]) ->
 def with_entries(
     messages: DataFrame, kind: MessageKind, array: str, fields: Sequence[str]
 ) -> DataFrame:
-    """One row per element of a list in readable payloads, with `entry_no` and its `fields`."""
+    """One row per object in a list of readable payloads, with its `fields`.
+
+    `entry_no` is its position from 0, for which elements that are no objects count too.
+    """
     schema = prune(kind.schema, [f"{array}.{name}" for name in fields])
+    entry = schema[array].dataType.elementType
     kept = [name for name in messages.columns if name != "payload"]
-    entries = strict_json.parse_object(F.col("payload"), schema)[array]
-    typed = strict_json.typed_fields("_entry", schema[array].dataType.elementType)
-    exploded = messages.select(*kept, F.posexplode(entries).alias("entry_no", "_entry"))
-    return exploded.select(*kept, "entry_no", *typed)
+    elements = strict_json.parse_object(F.col("payload"), schema)[array]
+    exploded = messages.select(*kept, F.posexplode(elements).alias("entry_no", "_element"))
+    parsed = with_column_once(exploded, "_entry", strict_json.parse_element("_element", entry))
+    objects = parsed.where(F.col("_entry").isNotNull())
+    return objects.select(*kept, "entry_no", *strict_json.typed_fields("_entry", entry))
 
 
 def player_mentions(messages: DataFrame) -> DataFrame:

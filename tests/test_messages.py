@@ -1,13 +1,14 @@
 """Decoding and monitoring. The damaged payloads are made up for the tests."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtbook.messages import history, monitor, queries
-from courtbook.messages.decode import newest_deliveries, with_envelope, with_fields
-from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE
+from courtbook.messages.decode import newest_deliveries, with_entries, with_envelope, with_fields
+from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE, TEAM_MESSAGE
 from courtbook.schemas.tables import TOPIC_MESSAGES
 from tests.support.frames import at, bag, dicts, duckdb_over, frame, plan, tuples
 from tests.support.messages import delivery, game, listed, profile, team
@@ -18,6 +19,8 @@ def test_only_one_well_formed_object_is_readable(spark):
         *[None, "", " ", "null", "5", '"text"', "[]", '[{"game_id": "G1"}]'],
         *['{"game_id": "G1"', '{"game_id": "G1"} x', '{"game_id": "G1"}]', '{"game_id": "G1"},{}'],
         *[
+            '{"game_id": "G1"},null] junk',
+            '{"game_id": "G1"},{"_end": ""}]',
             "{'game_id': 'G1'}",
             '{"game_id": "G1", "x": NaN}',
             '{"game_id": "G1", "x": [{"y": tru}]}',
@@ -65,6 +68,18 @@ def test_a_field_of_the_wrong_type_is_null_and_the_rest_still_reads(spark):
     ]
 
 
+@pytest.mark.parametrize("junk", ["junk", 5, True, None, listed("x"), json.dumps(*listed("x"))])
+def test_a_list_element_that_is_no_object_costs_only_itself(spark, junk):
+    roster = [*listed("a"), junk, *listed('{b, "{')]
+    message = team("Elm", roster=roster, schedule=[{"section": "x"}], league="NRTH")
+    message["payload"] = message["payload"].replace('"a"', '"a", "twice": 1, "twice": 2')
+    messages = frame(spark, TOPIC_MESSAGES, [message])
+    entries = with_entries(messages, TEAM_MESSAGE, "roster", ["person_key"])
+    assert tuples(entries, "entry_no", "person_key") == [(0, "a"), (2, '{b, "{')]
+    whole = with_fields(messages, TEAM_MESSAGE, ["roster.person_key", "league"])
+    assert tuples(whole, "roster", "league") == [([roster[0], None, roster[2]], "NRTH")]
+
+
 def test_versions_sort_by_instant_then_payload_and_keys_by_field(spark):
     winners = [
         game("G1", scraped_at="2026-02-01T23:00:00-05:00", received_at=at(2)),

@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from courtbook.extract import markup
-from courtbook.operators.execution import spread_if_small
 from courtbook.schemas.messages import MESSAGE_KINDS, MessageKind
 from courtbook.schemas.types import INT, TEXT, prune, struct
 
@@ -83,4 +82,4 @@ def page_structure(pages: DataFrame, *parts: str) -> DataFrame:
                 )
 
     schema = StructType([*pages.drop("html").schema, *added])
-    return spread_if_small(pages).mapInArrow(parse, schema)
+    return pages.mapInArrow(parse, schema)

@@ -1,7 +1,8 @@
 """Helpers that change how a job runs and never what it returns."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +15,6 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS_SETTING = "spark.courtbook.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
 
-# Spark cuts files into splits of at least 4 MB; less than 128 KB is not worth a task of its own.
-_MIN_SPLIT_BYTES = 4 * 2**20
-_MIN_BYTES_PER_TASK = 128 * 2**10
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may get before the key is split."""
@@ -44,15 +41,16 @@ def run_for_each(
     return {item: future.result() for item, future in running.items()}
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Spread `rows` over all cores if their files are too small to give each core a split.
-
-    For work that costs far more than reading. An input that fills the cluster is never shuffled.
+@contextmanager
+def partitioned_once(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """`rows` held shuffled and sorted by `keys`, so that repeated joins on them move only the other
+    side. What a lost executor held is rebuilt from `rows`, which should be a written table.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    size = int(str(source.stats().sizeInBytes()))
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner learns the layout only once it exists.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()

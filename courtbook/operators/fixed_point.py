@@ -1,23 +1,26 @@
 """Solving "each value is its own base plus a damped average of its neighbours' values".
 
-Independent systems are measured first. One that is small enough for a task is iterated there.
-Larger ones are iterated by the whole cluster, at one shuffle per step.
+The whole cluster iterates with Chebyshev step sizes. Plain repetition gains a factor of `damping`
+per step; these steps gain 0.5 where that is 0.8, which takes a third as many shuffles.
 """
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.operators.execution import max_group_rows
-from courtbook.operators.joins import split_by_group_size
-from courtbook.schemas.types import DOUBLE, extend
+from courtbook.operators.execution import max_group_rows, partitioned_once
 from courtbook.sources.workspace import materialize
 
-_STEPS_PER_CYCLE = 11
+_STEPS_PER_CYCLE = 13
+
+# What sums of doubles can resolve, relative to the largest value.
+_PRECISION = 1e-13
+
+
+class NoConvergenceError(RuntimeError):
+    """The values stopped improving before they were within the tolerance."""
 
 
 def damped_averages(
@@ -29,59 +32,34 @@ def damped_averages(
     and with the same weight in both. A node's value is its summed amounts plus `damping` times its
     neighbours' weighted values, all over its summed weights. The edges are read several times, so
     they should be a written table.
+
+    A system whose values are too large for doubles to hold the tolerance is solved to 13 digits.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must be between 0 and 1, got {damping}")
-    small, large = split_by_group_size(edges, system)
-    values = _solve_in_tasks(small, system, damping)
-    if large is None:
-        return values
-    return values.unionByName(_solve_across_tasks(large, system, damping, tolerance))
-
-
-def _solve_in_tasks(edges: DataFrame, system: Sequence[str], damping: float) -> DataFrame:
-    columns = [*system, "node"]
-    n_steps = math.ceil(math.log(np.finfo(float).eps, damping))
-
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        node, names = pd.factorize(group["node"])
-        neighbour, weights = names.get_indexer(group["neighbour"]), group["weight"].to_numpy(float)
-        amounts, total_weights = np.bincount(node, group["amount"]), np.bincount(node, weights)
-        values = np.zeros(len(names))
-        for _ in range(n_steps):
-            received = np.bincount(node, weights * values[neighbour])
-            values = (amounts + damping * received) / total_weights
-        return group.drop_duplicates("node")[columns].assign(value=values)
-
-    schema = extend(edges.select(*columns).schema, value=DOUBLE)
-    return edges.groupBy(*system).applyInPandas(solve, schema)
-
-
-def _solve_across_tasks(
-    edges: DataFrame, system: Sequence[str], damping: float, tolerance: float
-) -> DataFrame:
-    """Iterate with Chebyshev step sizes.
-
-    Plain repetition gains a factor of `damping` per step. These steps gain 0.5 where that is 0.8,
-    which takes a third as many shuffles.
-    """
     nodes = _numbered_nodes(edges, system)
-    terms = materialize(_terms(edges, nodes, system, damping), "terms")
+    written_terms = materialize(_terms(edges, nodes, system, damping), "terms")
     angles = [math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE)]
     step_sizes = [1 / (1 - damping * math.cos(angle)) for angle in angles]
+    error = F.max(F.abs("residual")) * damping / (1 - damping)
+    allowed = F.greatest(F.lit(tolerance), F.max(F.abs("value")) * _PRECISION)
 
     values = nodes.select("id", "n_lanes", F.col("base").alias("value"))
-    error = math.inf
-    while True:
-        # The closing plain step measures how far off the cycle has left the values.
-        for step_size in (*step_sizes, 1.0):
-            values = _step(terms, values, step_size)
-        values = materialize(values, "values")
-        residual = values.agg(F.max(F.abs("residual"))).first()[0]
-        previous_error, error = error, residual * damping / (1 - damping)
-        # With huge amounts the precision of a double runs out before the tolerance is met.
-        if error <= tolerance or error >= previous_error:
-            return nodes.join(values, "id").select(*system, "node", "value")
+    last_excess = math.inf
+    with partitioned_once(written_terms, "sender", "lane") as terms:
+        while True:
+            # The closing plain step measures how far off the cycle has left the values.
+            for step_size in (*step_sizes, 1.0):
+                values = _step(terms, values, step_size)
+            values = materialize(values, "values")
+            solved = nodes.join(values, "id")
+            by_system = solved.groupBy(*system).agg((error / allowed).alias("excess"))
+            excess = by_system.agg(F.max("excess")).first()[0] or 0
+            if excess <= 1:
+                return solved.select(*system, "node", "value")
+            if not excess < last_excess:
+                raise NoConvergenceError(f"the error stays at {excess:.3g} times the tolerance")
+            last_excess = excess
 
 
 def _numbered_nodes(edges: DataFrame, system: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.operators.execution import partitioned_once
 from courtbook.schemas.types import BIGINT, INT, extend, struct
 from courtbook.sources.workspace import materialize, work_folder
 
@@ -20,23 +21,22 @@ def hop_counts(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
     """Every `node` that one-way edges lead to from `start_nodes`, with its least `depth`.
 
     A breadth-first search that writes each level down, so a lost executor costs one level at most.
-    `edges` is read once per level, so it should be a written table.
+    `edges` should be a written table. It is shuffled once, however many levels there are.
     """
     spark = edges.sparkSession
-    edges = edges.select("source", F.col("target").alias("node"))
     levels = work_folder(spark, "levels")
     frontier = start_nodes.select("node").distinct()
     level_schema = frontier.schema
-    for depth in count():
-        level = f"{levels}/depth={depth}"
-        frontier.write.parquet(level)
-        # Read on its own, a small level is seen to be small, and the edges need no shuffle.
-        reached = spark.read.schema(level_schema).parquet(level).toDF("source")
-        visited = spark.read.schema(extend(level_schema, depth=INT)).parquet(levels)
-        if reached.isEmpty():
-            return visited
-        neighbours = edges.join(reached, "source", "left_semi").select("node").distinct()
-        frontier = neighbours.join(visited, "node", "left_anti")
+    with partitioned_once(edges.select("source", F.col("target").alias("node")), "source") as links:
+        for depth in count():
+            level = f"{levels}/depth={depth}"
+            frontier.write.parquet(level)
+            reached = spark.read.schema(level_schema).parquet(level).toDF("source")
+            visited = spark.read.schema(extend(level_schema, depth=INT)).parquet(levels)
+            if reached.isEmpty():
+                return visited
+            neighbours = links.join(reached, "source", "left_semi").select("node").distinct()
+            frontier = neighbours.join(visited, "node", "left_anti")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from courtbook.extract import queries
+from courtbook.extract import markup, queries
 from courtbook.extract.messages import FAILED_PAGES_TOPIC, build_messages, encode_messages
 from courtbook.schemas.messages import MESSAGE_KINDS
 from courtbook.schemas.tables import SITE_PAGES
@@ -287,9 +287,18 @@ def test_messages_are_keyed_and_keep_their_null_fields(spark):
     }
 
 
-def test_bad_pages_are_recorded_and_the_rest_go_on(spark):
-    # Made up for the test: a character number too long for Python to convert.
-    unparsable = team_page(f"&#{'9' * 5000};")
+def test_an_endless_character_number_costs_only_that_character(run):
+    # Made up for the test: character numbers too long for Python to convert.
+    html = f"a&#{'9' * 5000};b<td>&#{'0' * 5000}65;<td>"
+    assert [row[-3:] for row in run(queries.page_text, team_page(html))] == [
+        ("a\ufffdb A", "a\ufffdb\nA", 2)
+    ]
+
+
+def test_bad_pages_are_recorded_and_the_rest_go_on(spark, monkeypatch):
+    # No page is known to break the parser, so the test makes one up: any with an entity.
+    monkeypatch.setattr(markup, "_decoded", int)
+    unparsable = team_page("&digits;")
     pages = [team_page(None), team_page(""), page("news", "x"), unparsable, team_page("x")]
     messages = tuples(encode_messages(frame(spark, SITE_PAGES, pages)), "topic", "payload")
     assert [topic for topic, _ in messages] == [*[FAILED_PAGES_TOPIC] * 4, "league.team_season.raw"]
@@ -328,8 +337,8 @@ def test_messages_hold_the_rows_of_their_sections(spark, tiny_data, nested, sect
     assert bag(unnested) == bag(flat(spark, tiny_data), *unnested.columns) != bag([])
 
 
-def test_messages_take_one_python_pass_and_no_shuffle(spark, tiny_data):
-    physical = plan(encode_messages(Archive(spark, tiny_data).read(SITE_PAGES)))
+def test_messages_take_one_python_pass_and_no_shuffle(spark, data_root):
+    physical = plan(encode_messages(Archive(spark, data_root / "sf0.1").read(SITE_PAGES)))
     assert physical.count("MapInArrow") == physical.count("FileScan") == 1
     assert "Exchange" not in physical
 

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtbook.operators.execution import run_for_each
-from courtbook.operators.fixed_point import damped_averages
+from courtbook.operators.execution import partitioned_once, run_for_each
+from courtbook.operators.fixed_point import NoConvergenceError, damped_averages
 from courtbook.operators.graph import connected_components, hop_counts
 from courtbook.operators.joins import join_summary
 from courtbook.operators.latest import latest_per_key
@@ -150,6 +150,20 @@ def test_damped_averages_solve_a_large_system_with_a_hub_and_a_small_one(spark,
     assert values == pytest.approx(dict(enumerate(exact)), abs=1e-6)
 
 
+def test_damped_averages_fail_rather_than_return_values_that_are_off(spark):
+    one_way_ring = [(n, (n + 1) % 4, 1, n) for n in range(4)]
+    edges = frame(spark, "node int, neighbour int, weight int, amount int", one_way_ring)
+    with pytest.raises(NoConvergenceError):
+        damped_averages(edges, [], 0.9, 1e-6)
+
+
+def test_rows_that_are_partitioned_once_are_not_shuffled_again(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("key"))
+    no_broadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, partitioned_once(rows, "key") as held:
+        assert plan(held.join(spark.range(3).toDF("key"), "key")).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     generator = random.Random(5)
 

@@ -17,7 +17,9 @@ POSITIONS = ["Guard", "Forward", "Centre"]
 
 # A typical height per gender, in inches. A player whose height is unknown is taken to have it.
 _TYPICAL_HEIGHT = dict(zip(GENDERS, (76, 70)))
-_PLAUSIBLE_HEIGHT = (48, 96)
+
+# Heights are clamped to this range. The site prints 0 for one that it does not know.
+DEFAULT_HEIGHT_RANGE = (48, 96)
 
 _N_FEATURES = len(STYLE_COUNTS) + 2
 
@@ -32,7 +34,12 @@ def _rate(count: str) -> Column:
     return F.sqrt(total / (minutes + GAME_MINUTES) * GAME_MINUTES)
 
 
-def with_features(dim_player: DataFrame, regular_lines: DataFrame, season: str) -> DataFrame:
+def with_features(
+    dim_player: DataFrame,
+    regular_lines: DataFrame,
+    season: str,
+    height_range: tuple[int, int] = DEFAULT_HEIGHT_RANGE,
+) -> DataFrame:
     """Each player who has played, with `features` and a `split`.
 
     Labelled players are "train", or "test" if `season` is their first; the rest are "unlabelled".
@@ -51,8 +58,9 @@ def with_features(dim_player: DataFrame, regular_lines: DataFrame, season: str)
     typical = F.coalesce(
         *[F.when(gender == name, inches) for name, inches in _TYPICAL_HEIGHT.items()]
     )
+    shortest, tallest = map(F.lit, height_range)
     features = [
-        F.when(height.between(*_PLAUSIBLE_HEIGHT), height - typical),
+        F.when(height > 0, F.least(F.greatest(height, shortest), tallest) - typical),
         gender == GENDERS[0],
         *map(F.col, STYLE_COUNTS),
     ]
@@ -89,9 +97,13 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def run(
-    dim_player: DataFrame, regular_lines: DataFrame, store: Store, season: str = CURRENT_SEASON
+    dim_player: DataFrame,
+    regular_lines: DataFrame,
+    store: Store,
+    season: str = CURRENT_SEASON,
+    height_range: tuple[int, int] = DEFAULT_HEIGHT_RANGE,
 ) -> DataFrame:
     """Fit on the players known before `season`, predict everyone, and publish both to `store`."""
-    players = materialize(with_features(dim_player, regular_lines, season), "players")
+    players = materialize(with_features(dim_player, regular_lines, season, height_range), "players")
     model = fit(players)
     return publish(store, model, score(model, players), evaluate)

@@ -13,17 +13,19 @@ from courtbook.operators.ordered import OrderedGroups
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import materialize
 
-# Per-game figures above this are typing errors, which must not steer the fit.
-_PLAUSIBLE_RATE = 60
+# Per-game figures are clamped to this, so that a typing error cannot steer the fit.
+DEFAULT_MAX_RATE = 60.0
 
 _N_FEATURES = 5
 
 
-def _plausible(rate: Column) -> Column:
-    return F.when(rate.between(0, _PLAUSIBLE_RATE), rate.cast("double"))
+def _clamped(rate: Column, max_rate: float) -> Column:
+    return F.when(rate < 0, 0.0).when(rate > max_rate, max_rate).otherwise(rate.cast("double"))
 
 
-def with_features(regular_lines: DataFrame, season: str) -> DataFrame:
+def with_features(
+    regular_lines: DataFrame, season: str, max_rate: float = DEFAULT_MAX_RATE
+) -> DataFrame:
     """Each scoring line up to `season` that has an earlier one, with `features` from those."""
     lines = regular_lines.where(F.col("points_pg").isNotNull() & (F.col("season") <= season))
     line = F.struct("season", "points_pg", "minutes_per_game").alias("line")
@@ -34,13 +36,13 @@ def with_features(regular_lines: DataFrame, season: str) -> DataFrame:
         .rows.where(F.col("last").isNotNull())
     )
     points, minutes = (
-        _plausible(F.col("last")[rate]) for rate in ("points_pg", "minutes_per_game")
+        _clamped(F.col("last")[rate], max_rate) for rate in ("points_pg", "minutes_per_game")
     )
     features = [
         points,
         minutes,
         minutes.isNull(),
-        _plausible(F.col("second_last.points_pg")) - points,
+        _clamped(F.col("second_last.points_pg"), max_rate) - points,
         F.col("second_last").isNull(),
     ]
     return rows.select(
@@ -48,17 +50,15 @@ def with_features(regular_lines: DataFrame, season: str) -> DataFrame:
         F.col("last.season").alias("last_season"),
         F.col("last.points_pg").alias("last_points_pg"),
         F.col("line.points_pg").alias("actual_points_pg"),
+        (_clamped(F.col("line.points_pg"), max_rate) - points).alias("change"),
         feature_list(features),
     )
 
 
 def fit(lines: DataFrame, season: str) -> LinearRegressionModel:
     """Learn from the changes between seasons that ended before `season`."""
-    change = _plausible(F.col("actual_points_pg")) - _plausible(F.col("last_points_pg"))
-    history = lines.where((F.col("season") < season) & change.isNotNull())
-    return LinearRegression(solver="normal", regParam=0.01).fit(
-        training_set(history, change, _N_FEATURES)
-    )
+    history = training_set(lines.where(F.col("season") < season), F.col("change"), _N_FEATURES)
+    return LinearRegression(solver="normal", regParam=0.01).fit(history)
 
 
 def score(model: LinearRegressionModel, lines: DataFrame, season: str) -> DataFrame:
@@ -87,8 +87,13 @@ def evaluate(projections: DataFrame) -> DataFrame:
     )
 
 
-def run(regular_lines: DataFrame, store: Store, season: str = CURRENT_SEASON) -> DataFrame:
+def run(
+    regular_lines: DataFrame,
+    store: Store,
+    season: str = CURRENT_SEASON,
+    max_rate: float = DEFAULT_MAX_RATE,
+) -> DataFrame:
     """Fit on the seasons before `season`, project that one, and publish both to `store`."""
-    lines = materialize(with_features(regular_lines, season), "lines")
+    lines = materialize(with_features(regular_lines, season, max_rate), "lines")
     model = fit(lines, season)
     return publish(store, model, score(model, lines, season), evaluate)

@@ -18,8 +18,8 @@ from courtbook.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2026, 1, 1)
 
-# A rout says no more about a team than a clear win does.
-_MARGIN_CAP = 35
+# Margins are clamped to this: a rout says no more about a team than a clear win does.
+DEFAULT_MAX_MARGIN = 35
 
 # Means are drawn toward 0 as if the team had also played this many even games.
 _EVEN_GAMES = 3
@@ -32,27 +32,29 @@ _SCOPES = {
 }
 
 
-def _team_games(games: DataFrame, cutoff: date) -> DataFrame:
+def _team_games(games: DataFrame, cutoff: date, max_margin: int) -> DataFrame:
     """Each dated game once per team, with what it adds to that team's tallies if it is known.
 
     The `lead` is a margin that agrees with the stored winner; a game without scores was close.
     """
     won, is_known = F.col("won"), F.col("game_date") < F.lit(cutoff)
-    size = F.least(F.coalesce(F.abs("margin"), F.lit(1)), F.lit(_MARGIN_CAP))
+    size = F.least(F.coalesce(F.abs("margin"), F.lit(1)), F.lit(max_margin))
     adds = {"n": F.lit(1), "wins": won.cast("int"), "lead": F.when(won, size).otherwise(-size)}
     return as_team_games(games.where(F.col("game_date").isNotNull())).withColumns(
         {"is_known": is_known, **{name: F.when(is_known, adds[name]).otherwise(0) for name in adds}}
     )
 
 
-def with_features(games: DataFrame, cutoff: date) -> DataFrame:
+def with_features(
+    games: DataFrame, cutoff: date, max_margin: int = DEFAULT_MAX_MARGIN
+) -> DataFrame:
     """Every dated game with `features` and a `baseline` from games before `cutoff` only.
 
     `team_a` is the lesser name, and each feature is its value less that of `team_b`. A game before
     the cutoff is left out of its own features, or the model would learn to trust them more than
     they deserve on games yet to be played.
     """
-    sides = _team_games(games, cutoff)
+    sides = _team_games(games, cutoff, max_margin)
     sums = [F.sum(name).alias(name) for name in ("n", "wins", "lead")]
     venues = materialize(sides.groupBy(*NAMED_TEAM, "location").agg(*sums), "venues")
     for scope, keys in _SCOPES.items():
@@ -107,8 +109,13 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def run(games: DataFrame, store: Store, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def run(
+    games: DataFrame,
+    store: Store,
+    cutoff: date = DEFAULT_CUTOFF,
+    max_margin: int = DEFAULT_MAX_MARGIN,
+) -> DataFrame:
     """Fit on the games before `cutoff`, predict the others, and publish both to `store`."""
-    pairings = materialize(with_features(games, cutoff), "pairings")
+    pairings = materialize(with_features(games, cutoff, max_margin), "pairings")
     model = fit(pairings)
     return publish(store, model, score(model, pairings), evaluate).drop("baseline")

@@ -59,23 +59,27 @@ def as_team_games(games: DataFrame) -> DataFrame:
     )
 
 
-def resolve_teams(games: DataFrame, dim_team: DataFrame) -> DataFrame:
-    """Both sides of every game with the team whose display name matches, bar case and spacing.
-
-    `status` is "resolved", "ambiguous" if teams share the name, "unknown", or "missing".
-    """
+def teams_by_name(dim_team: DataFrame) -> DataFrame:
+    """Each `gender` and comparable display `name`, with its team unless several share it."""
     is_unique = F.count("*") == 1
-    teams = dim_team.groupBy("gender", comparable_name(F.col("display_name")).alias("name")).agg(
+    return dim_team.groupBy("gender", comparable_name(F.col("display_name")).alias("name")).agg(
         F.when(is_unique, "resolved").otherwise("ambiguous").alias("status"),
         F.when(is_unique, F.min("team_key")).alias("team_key"),
         F.when(is_unique, F.min("league")).alias("league"),
     )
+
+
+def resolve_teams(games: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """Both sides of every game with the team whose display name matches, bar case and spacing.
+
+    `status` is "resolved", "ambiguous" if teams share the name, "unknown", or "missing".
+    """
     names = [F.col(f"{side}_team_key").alias(side) for side in ("winner", "loser")]
     unmatched = F.when(F.col("name").isNull(), "missing").otherwise("unknown")
     sides = games.unpivot(["game_id", "gender"], names, "side", "team_name")
     sides = sides.withColumn("name", blank_to_null(comparable_name(F.col("team_name"))))
     return (
-        join_summary(sides, teams, ["gender", "name"], "left")
+        join_summary(sides, teams_by_name(dim_team), ["gender", "name"], "left")
         .withColumn("status", F.coalesce("status", unmatched))
         .select("game_id", "side", "team_name", "status", "team_key", "league")
     )

@@ -7,12 +7,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtbook.curate.load import load_snapshots
 from courtbook.definitions import all_queries
 from courtbook.league import CURRENT_SEASON
-from courtbook.plans import batch, compaction, export, incremental
+from courtbook.plans import batch, compaction, export, incremental, mirror, upkeep
 from courtbook.plans.daily import DailyRun
-from courtbook.plans.mirror import mirror_tables
 from courtbook.plans.scrape import publish_pages
 from courtbook.plans.setup import set_up_warehouse
 from courtbook.quality.gate import enforce_gate
@@ -46,6 +44,10 @@ def _read(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     return reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path)
 
 
+def _compacted(spark: SparkSession, args: Arguments) -> Store | None:
+    return Store(spark, args.compacted) if args.compacted else None
+
+
 def _setup(spark: SparkSession, args: Arguments) -> None:
     """Create the warehouse's tables, add the season and upsert the tracked teams."""
     teams = _read(spark, TRACKED_TEAMS, args.teams)
@@ -67,18 +69,16 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Curate the whole raw zone and upsert the result into the warehouse."""
     zone, curated = RawZone(spark, args.raw), Store(spark, args.curated)
-    warehouse = Warehouse(spark, args.warehouse)
-    return batch.run_batch(zone, curated, warehouse, args.load_time, args.strict)
+    warehouse, compacted = Warehouse(spark, args.warehouse), _compacted(spark, args)
+    return batch.run_batch(zone, curated, warehouse, args.load_time, args.strict, compacted)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Like load, but read only the landing dates that have new files."""
-    curated = Store(spark, args.curated)
-    incremental.catch_up(RawZone(spark, args.raw), curated)
-    curated.commit(batch.stage_snapshots(curated, incremental.newest_in(curated)))
-    warehouse = Warehouse(spark, args.warehouse)
-    load_snapshots(warehouse, batch.read_snapshots(curated), args.load_time, args.strict)
-    return incremental.weekly_counts(curated)
+    """Like load, but read only the dates that have new files, and load only the changed keys."""
+    state = Store(spark, args.curated)
+    incremental.catch_up(RawZone(spark, args.raw), state)
+    incremental.load_changes(state, Warehouse(spark, args.warehouse), args.load_time, args.strict)
+    return incremental.weekly_counts(state)
 
 
 def _gate(spark: SparkSession, args: Arguments) -> None:
@@ -97,6 +97,8 @@ def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
         load_time=args.load_time,
         season=args.season,
         strict=args.strict,
+        compacted=_compacted(spark, args),
+        database=Database.from_settings(spark) if args.serve else None,
     ).run()
 
 
@@ -110,9 +112,19 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     print(export.export_answers(open_tables(spark, args.warehouse), Store(spark, args.output)))
 
 
-def _mirror(spark: SparkSession, args: Arguments) -> None:
-    """Upsert the warehouse into the database that spark.courtbook.database.url names."""
-    mirror_tables(open_tables(spark, args.warehouse), Database.from_settings(spark))
+def _organize(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the warehouse for cheap lookups, and print the folders that can now be expired."""
+    print(*upkeep.organize(Warehouse(spark, args.warehouse), args.file_bytes), sep="\n")
+
+
+def _mirror(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Set up the database that spark.courtbook.database.url names, and send it what changed."""
+    database = Database.from_settings(spark)
+    log = Store(spark, f"{args.warehouse}/{mirror.SERVING_LOG}")
+    mirror.mirror_tables(open_tables(spark, args.warehouse), database, log)
+    if args.gate:
+        enforce_gate(database, args.season)
+    return mirror.count_objects(database, log)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -157,6 +169,10 @@ def _options() -> dict[str, dict]:
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--tables": {"required": True, "help": "folder of <table>.parquet, or a warehouse"},
         "--output": {"required": True, "help": "folder to write to"},
+        "--compacted": {"help": "folder written by compact, to read finished dates from"},
+        "--serve": {"action": "store_true", "help": "then mirror to the database and gate on it"},
+        "--gate": {"action": "store_true", "help": "fail unless the database has the season"},
+        "--file-bytes": {"type": int, "default": upkeep.DEFAULT_FILE_BYTES, "help": "per file"},
         "--season": {"default": CURRENT_SEASON, "help": "default: %(default)s"},
         "--load-time": {"type": _instant, "default": now, "help": "ISO time; default: now"},
         "--compression": {"default": "none", "help": "codec for new raw files, such as gzip"},
@@ -183,6 +199,7 @@ def _options() -> dict[str, dict]:
 
 
 _LOADING = ("--raw", "--curated", "--warehouse", "--load-time", "--strict")
+_SCRAPING = ("--pages", "--broker", "--compression")
 _PACE = ("--interval", "--drain")
 _RESULT = ("--rows", "--save")
 
@@ -191,13 +208,14 @@ _COMMANDS = {
     "setup": (_setup, ("--warehouse", "--teams", "--season")),
     "scrape": (_scrape, ("--pages", "--broker")),
     "land": (_land, ("--broker", "--raw", "--compression", "--batch-size", *_PACE)),
-    "load": (_load, (*_LOADING, *_RESULT)),
+    "load": (_load, (*_LOADING, "--compacted", *_RESULT)),
     "catch-up": (_catch_up, (*_LOADING, *_RESULT)),
     "gate": (_gate, ("--warehouse", "--season")),
-    "daily": (_daily, ("--pages", "--broker", *_LOADING, "--compression", "--season", *_RESULT)),
+    "daily": (_daily, (*_SCRAPING, *_LOADING, "--compacted", "--season", "--serve", *_RESULT)),
     "compact": (_compact, ("--raw", "--output")),
     "export": (_export, ("--warehouse", "--output")),
-    "mirror": (_mirror, ("--warehouse",)),
+    "organize": (_organize, ("--warehouse", "--file-bytes")),
+    "mirror": (_mirror, ("--warehouse", "--gate", "--season", *_RESULT)),
     "stream": (_stream, ("table", "--broker", "--warehouse", "--output", *_PACE)),
     "ask": (_ask, ("endpoint", "parameters", "--warehouse", *_RESULT)),
     "sql": (_sql, ("statement", "parameters", "--warehouse", *_RESULT)),

@@ -46,4 +46,4 @@ def register_seasons(
     """Add every season that a team message names, so that its records can be loaded."""
     seen = valid_messages(messages, TEAM_MESSAGE)
     seasons = add_seasons(warehouse.read(DIM_SEASON), current, seen)
-    warehouse.store.commit({DIM_SEASON.name: [warehouse.stage(DIM_SEASON, seasons)]})
+    warehouse.store.commit(warehouse.stage_whole(DIM_SEASON, seasons))

@@ -8,14 +8,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.curate import dimensions
+from courtbook.curate import dimensions, team_pages
 from courtbook.curate.load import load_snapshots
 from courtbook.curate.snapshots import attach_team, snapshot_of
 from courtbook.league import CURRENT_SEASON, PLAYER_SEASON
+from courtbook.messages.decode import newest_messages
 from courtbook.operators.constraints import breaks_any, column_checks
+from courtbook.schemas.messages import TEAM_MESSAGE
 from courtbook.schemas.tables import (
     DIM_PLAYER,
     DIM_SEASON,
+    DIM_TEAM,
     FACT_GAME,
     FACT_PLAYER_STATS,
     FACT_ROSTER,
@@ -26,16 +29,20 @@ from courtbook.schemas.tables import (
 from courtbook.sources.archive import Archive
 from courtbook.sources.database import Database
 from courtbook.sources.store import Store
-from courtbook.sources.warehouse import Warehouse
+from courtbook.sources.warehouse import Warehouse, open_tables
 from courtbook.sources.workspace import work_folder
 
 # Loads over an archive use a fixed clock, so that they give the same result every time.
 REPLAY_LOAD_TIME = datetime(2026, 3, 8, 6, tzinfo=UTC)
 
 
+def _written(name: str, snapshot: DataFrame) -> DataFrame:
+    spark = snapshot.sparkSession
+    return Store(spark, work_folder(spark, "curated")).replace(name, snapshot)
+
+
 def _written_snapshot(archive: Archive, spec: TableSpec) -> DataFrame:
-    curated = Store(archive.spark, work_folder(archive.spark, "curated"))
-    return curated.replace(spec.name, snapshot_of(spec, archive.read(TOPIC_MESSAGES)))
+    return _written(spec.name, snapshot_of(spec, archive.read(TOPIC_MESSAGES)))
 
 
 def _loaded_table(archive: Archive, spec: TableSpec) -> DataFrame:
@@ -70,6 +77,19 @@ def curate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_snapshot(Archive(spark, data_dir), FACT_GAME)
 
 
+def curate_team_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stat lines on each team's newest page, each tied to its rostered player."""
+    teams = newest_messages(Archive(spark, data_dir).read(TOPIC_MESSAGES), TEAM_MESSAGE)
+    return _written("team_stat_lines", team_pages.stat_lines(teams))
+
+
+def curate_team_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule on each team's newest page, dated and tied to the opposing teams."""
+    archive = Archive(spark, data_dir)
+    teams = newest_messages(archive.read(TOPIC_MESSAGES), TEAM_MESSAGE)
+    return _written("team_schedules", team_pages.schedules(teams, archive.read(DIM_TEAM)))
+
+
 def load_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team records after a load; unknown teams or seasons and absurd percentages are refused."""
     return _loaded_table(Archive(spark, data_dir), FACT_TEAM_SEASON)
@@ -97,9 +117,9 @@ def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_team_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored stat line beside each team whose roster lists the player that season."""
-    archive = Archive(spark, data_dir)
-    lines = archive.read(FACT_PLAYER_STATS).withColumnRenamed("team_key", "stored_team_key")
-    rosters = archive.read(FACT_ROSTER).withColumnRenamed("team_key", "roster_team_key")
+    tables = open_tables(spark, data_dir)
+    lines = tables.read(FACT_PLAYER_STATS).withColumnRenamed("team_key", "stored_team_key")
+    rosters = tables.read(FACT_ROSTER).withColumnRenamed("team_key", "roster_team_key")
     return attach_team(lines, rosters).select(
         *PLAYER_SEASON, "stat_type", "roster_team_key", "stored_team_key", "games_played", "points"
     )
@@ -115,7 +135,7 @@ def register_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in a database after overwriting with this season and appending the others."""
-    games, table = Archive(spark, data_dir).read(FACT_GAME), "replay_fact_game"
+    games, table = open_tables(spark, data_dir).read(FACT_GAME), "replay_fact_game"
     database = Database.for_trial(spark)
     is_current = F.col("season") == CURRENT_SEASON
     database.write(games.where(is_current), table, "overwrite", FACT_GAME.key)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
-from courtbook.schemas.tables import TableSpec
+from courtbook.schemas.tables import FIRST_LOAD, TableSpec
 from courtbook.schemas.types import TEXT, struct
 from courtbook.sources.archive import Tables
 from courtbook.sources.workspace import materialize
@@ -60,7 +60,7 @@ def _out_of_range(value: Column, kind: DataType) -> Column:
 
 def column_checks(rows: DataFrame, spec: TableSpec) -> list[Check]:
     """The "required", "allowed" and "range" rules of a table, which one row alone can break."""
-    required = (*spec.key, *spec.required)
+    required = (*spec.key, *spec.required, *({FIRST_LOAD} & {*rows.columns} & {*spec.schema.names}))
     checks = [Check(name, "required", F.isnull(name)) for name in required]
     for name, values in spec.allowed.items():
         checks.append(Check(name, "allowed", ~F.col(name).isin(*values)))

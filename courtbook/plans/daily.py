@@ -1,4 +1,4 @@
-"""The daily run: publish, land, curate, load and gate."""
+"""The daily run: publish, land, curate, load, gate and, given a database, serve."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from courtbook.curate.load import load_snapshots
 from courtbook.league import CURRENT_SEASON
 from courtbook.operators.merge import ACTION, INSERTED, UPDATED
 from courtbook.plans.batch import curate, read_snapshots
+from courtbook.plans.mirror import SERVING_LOG, serve
 from courtbook.plans.scrape import publish_pages
 from courtbook.plans.stages import run_stages
 from courtbook.quality.gate import enforce_gate
@@ -21,8 +22,10 @@ from courtbook.schemas.tables import (
     FACT_PLAYER_STATS,
     FACT_ROSTER,
     FACT_TEAM_SEASON,
+    TableSpec,
 )
 from courtbook.sources.broker import Broker
+from courtbook.sources.database import Database
 from courtbook.sources.files import Folder
 from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
@@ -44,7 +47,8 @@ class DailyRun:
     """One day's run, known by its `load_time`. Running the same one again resumes it.
 
     `other_sources` are brokers that feed the same raw zone; the list must stay the same from day
-    to day, since the zone keeps one record of progress for all of them.
+    to day, since the zone keeps one record of progress for all of them. Finished dates are read
+    from `compacted` if there is such a store, and a `database` is brought up to date at the end.
     """
 
     pages: DataFrame
@@ -56,6 +60,8 @@ class DailyRun:
     other_sources: Sequence[Broker] = ()
     season: str = CURRENT_SEASON
     strict: bool = False
+    compacted: Store | None = None
+    database: Database | None = None
 
     @property
     def run_id(self) -> str:
@@ -64,12 +70,14 @@ class DailyRun:
     def run(self, retries: int = 2, retry_delay_seconds: float = 300) -> DataFrame:
         """Run the stages that are not done yet and return the warehouse's control totals."""
         stages = {
-            "publish": lambda: publish_pages(self.pages, self.broker),
+            "publish": lambda: publish_pages(self.pages, self.broker, self.run_id),
             "land": self._land,
-            "curate": lambda: curate(self.zone.read(), self.curated),
+            "curate": lambda: curate(self.zone, self.curated, self.compacted),
             "load": self._load,
             "gate": lambda: enforce_gate(self.warehouse, self.season),
         }
+        if self.database:
+            stages["serve"] = self._serve
         progress = Folder(self.curated.spark, self.curated.folder / f"_runs/{self.run_id}")
         run_stages(stages, progress, retries, retry_delay_seconds)
         return control_totals(self.warehouse)
@@ -87,23 +95,29 @@ class DailyRun:
                 self.warehouse, snapshots, self.load_time, self.strict, run_id=self.run_id
             )
 
+    def _serve(self) -> None:
+        log = Store(self.warehouse.spark, self.warehouse.store.folder / SERVING_LOG)
+        serve(self.warehouse, self.database, log, self.season)
+
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per table and season: its rows, those the last load inserted and updated, and a checksum."""
-    rows = [
-        warehouse.read_with_actions(spec).select(
+
+    def stored_and_loaded(spec: TableSpec) -> DataFrame:
+        stored = warehouse.read(spec).withColumn("control", F.col(_CONTROL_COLUMNS[spec]))
+        loaded = warehouse.read_actions(spec, spec.part_by)
+        return stored.unionByName(loaded, allowMissingColumns=True).select(
             F.lit(spec.name).alias("table_name"),
             (F.col("season") if "season" in spec.schema.names else F.lit("all")).alias("season"),
             ACTION,
-            F.col(column).alias("control"),
+            "control",
         )
-        for spec, column in _CONTROL_COLUMNS.items()
-    ]
+
     return (
-        reduce(DataFrame.unionByName, rows)
+        reduce(DataFrame.unionByName, map(stored_and_loaded, _CONTROL_COLUMNS))
         .groupBy("table_name", "season")
         .agg(
-            F.count("*").alias("final_rows"),
+            F.count_if(F.col(ACTION).isNull()).alias("final_rows"),
             F.count_if(F.col(ACTION) == INSERTED).alias("inserted_rows"),
             F.count_if(F.col(ACTION) == UPDATED).alias("updated_rows"),
             F.coalesce(F.sum("control"), F.lit(0)).alias("control_total"),

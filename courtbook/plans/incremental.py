@@ -1,6 +1,6 @@
 """The incremental job: keep the newest message per key up to date from newly landed days only."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import groupby
 
@@ -8,15 +8,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from courtbook.curate.snapshots import Newest
-from courtbook.messages.decode import VALID, VERSION_ORDER, of_kind, with_envelope, with_natural_key
+from courtbook.curate.load import load_snapshots
+from courtbook.curate.snapshots import Newest, build_snapshot
+from courtbook.league import PLAYER, TEAM_SEASON
+from courtbook.messages.decode import (
+    VALID,
+    VERSION_ORDER,
+    of_kind,
+    with_entries,
+    with_envelope,
+    with_natural_key,
+)
+from courtbook.operators.execution import run_for_each
 from courtbook.operators.latest import latest_per_key
+from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE, TEAM_MESSAGE
+from courtbook.schemas.tables import CURATED_TABLES, FACT_PLAYER_STATS, FACT_TEAM_SEASON, TableSpec
 from courtbook.schemas.types import BIGINT, DATE, TEXT, TIMESTAMP, struct
 from courtbook.sources.keyed_log import KeyedLog
-from courtbook.sources.raw_zone import RawZone, files_per_date, landed_on
+from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
+from courtbook.sources.warehouse import Warehouse
+from courtbook.sources.workspace import materialize
 
 _DONE = "landing_dates_done"
+_NOT_LOADED = "not_loaded_yet"
 _OUTCOMES = ("new", "replaced", "ignored")
 
 _STATE = KeyedLog(
@@ -41,61 +56,71 @@ def catch_up(zone: RawZone, state: Store) -> None:
 
     Each week is committed with its dates, so a stopped run resumes at the first unfinished week.
     """
-    lines, done = zone.read(), state.manifest().notes.get(_DONE, {})
-    landed = files_per_date(lines)
-    pending = [day for day in landed if landed[day] != done.get(day)]
-    valid = with_natural_key(with_envelope(lines)).where(F.col("status") == VALID)
+    done = state.manifest().notes.get(_DONE, {})
+    pending = zone.grown_dates(done)
     for week_start, days in groupby(pending, _monday):
-        week = {day: landed[day] for day in days}
-        staged = _stage_week(state, valid.where(landed_on(week)), week_start)
+        week = {day: pending[day] for day in days}
+        valid = with_natural_key(with_envelope(zone.read(week))).where(F.col("status") == VALID)
+        staged = _stage_week(state, valid, week_start)
         done |= week
         state.commit(staged, **{_DONE: done})
 
 
 def _stage_week(state: Store, messages: DataFrame, week_start: date) -> dict[str, list[str]]:
-    """Add the week's newest messages to the state, in which an older version can never win."""
+    """Compare the week's newest messages with the state of their own keys, and add those that win."""
     newest = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
-    added = state.stage(_STATE.name, newest)
-    arrived, known = state.read_paths([added], _STATE.schema), state.read(
-        _STATE.name, _STATE.schema
+    arrived, version = materialize(newest, "week"), F.struct(*VERSION_ORDER)
+    known = _STATE.look_up(state, arrived).select(*_STATE.keys, version.alias("known"))
+    outcome = (
+        F.when(F.col("known").isNull(), "new")
+        .when(version > F.col("known"), "replaced")
+        .otherwise("ignored")
     )
-    counts = (
-        _outcomes(arrived, known)
-        .groupBy(F.lit(week_start).alias("week_start"), "topic")
-        .agg(*[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES])
+    compared = arrived.join(known, _STATE.keys, "left").withColumns(
+        {"outcome": outcome, "payload": F.when(outcome != "ignored", F.col("payload"))}
+    )
+    compared = materialize(compared.drop("known"), "outcomes")
+
+    winners = state.stage(_STATE.name, compared.where("outcome != 'ignored'").drop("outcome"))
+    counts = compared.groupBy(F.lit(week_start).alias("week_start"), "topic").agg(
+        *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES]
     )
     return {
-        _STATE.name: _STATE.extended(state, added),
+        _STATE.name: _STATE.extended(state, winners),
+        _NOT_LOADED: [*state.paths(_NOT_LOADED), winners],
         _RUNS_NAME: [*state.paths(_RUNS_NAME), state.stage(_RUNS_NAME, counts)],
     }
 
 
-def _outcomes(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """For each key that arrived, whether it is "new", "replaced" its known version or is "ignored".
+def load_changes(
+    state: Store, warehouse: Warehouse, load_time: datetime, strict: bool = False
+) -> None:
+    """Load the keys that changed since the last call; the tables end as after a load of all keys.
 
-    A payload only breaks a tie in time, so it is shuffled only for the span that both sides cover.
+    For that, team records that were refused are offered again, as their team or season may be known
+    by now. So are the stat lines of every player who is, or was, on a roster that changed.
     """
-    time, is_arrival = F.unix_micros("scraped_at"), F.col("is_arrival")
-    rows = arrived.withColumn("is_arrival", F.lit(True))
-    rows = rows.unionByName(known.withColumn("is_arrival", F.lit(False)))
-    span = rows.agg(F.min(F.when(is_arrival, time)), F.max(F.when(~is_arrival, time))).first()
-    may_tie = time.isNull() | time.between(*map(F.lit, span))
-    version = F.struct(time, F.when(may_tie, F.col("payload")))
-
-    compared = (
-        rows.select(*_STATE.keys, is_arrival, version.alias("version"))
-        .groupBy(*_STATE.keys)
-        .agg(
-            F.max(F.when(is_arrival, F.col("version"))).alias("arrived"),
-            F.max(F.when(~is_arrival, F.col("version"))).alias("known"),
-        )
-    )
-    return compared.where(F.col("arrived").isNotNull()).withColumn(
-        "outcome",
-        F.when(F.col("known").isNull(), "new")
-        .when(F.col("arrived") > F.col("known"), "replaced")
-        .otherwise("ignored"),
-    )
+    every, changed = newest_in(state), partial(of_kind, _STATE.read(state, state.paths(_NOT_LOADED)))
+    teams = changed(TEAM_MESSAGE)
+    refused = warehouse.read_rejected(FACT_TEAM_SEASON)
+    team_keys = teams.select(*TEAM_SEASON).union(refused.select(*TEAM_SEASON))
+    listed = with_entries(teams, TEAM_MESSAGE, "roster", ["person_key"])
+    listed_before = warehouse.read(FACT_PLAYER_STATS).join(teams, TEAM_SEASON, "left_semi")
+    players = changed(PROFILE_MESSAGE).select(*PLAYER)
+    players = players.union(listed.select(*PLAYER)).union(listed_before.select(*PLAYER))
+
+    affected = {GAME_MESSAGE: changed(GAME_MESSAGE)}
+    for kind, keys in {TEAM_MESSAGE: team_keys, PROFILE_MESSAGE: players}.items():
+        keys = materialize(keys.distinct(), "affected")
+        affected[kind] = every(kind).join(keys, keys.columns, "left_semi")
+
+    def snapshot(spec: TableSpec) -> DataFrame:
+        # A line's team can be on any roster, changed or not.
+        all_teams = {TEAM_MESSAGE: every(TEAM_MESSAGE)} if spec is FACT_PLAYER_STATS else {}
+        return materialize(build_snapshot(spec, (affected | all_teams).get), spec.name)
+
+    load_snapshots(warehouse, run_for_each(state.spark, snapshot, CURATED_TABLES), load_time, strict)
+    state.commit({_NOT_LOADED: []})
 
 
 def newest_in(state: Store) -> Newest:
@@ -106,7 +131,7 @@ def newest_in(state: Store) -> Newest:
 def weekly_counts(state: Store) -> DataFrame:
     """Per week and topic: the keys that were new, replaced or ignored, and the keys held after."""
     weeks = (
-        state.read(_RUNS_NAME, _RUNS)
+        state.scan(state.paths(_RUNS_NAME), _RUNS)
         .groupBy("week_start", "topic")
         .agg(*[F.sum(f"n_{name}").alias(f"n_{name}") for name in _OUTCOMES])
     )

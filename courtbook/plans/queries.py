@@ -3,22 +3,26 @@
 The folder is only read. A job writes to new work folders, and what it wrote is read back.
 """
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.curate.queries import REPLAY_LOAD_TIME
 from courtbook.messages.monitor import describe_published
-from courtbook.plans import compaction, export, incremental
+from courtbook.plans import compaction, export, incremental, mirror, upkeep
 from courtbook.plans.batch import run_batch
 from courtbook.plans.daily import DailyRun
 from courtbook.plans.scrape import publish_pages
 from courtbook.plans.setup import set_up_warehouse
 from courtbook.schemas.tables import DIM_TEAM, SITE_PAGES, TOPIC_MESSAGES, TRACKED_TEAMS
-from courtbook.sources.archive import Archive
+from courtbook.sources.archive import Archive, Tables
 from courtbook.sources.broker import FolderBroker
+from courtbook.sources.database import Database
 from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
-from courtbook.sources.warehouse import Warehouse
+from courtbook.sources.warehouse import Warehouse, open_tables
 from courtbook.sources.workspace import work_folder
 
 
@@ -31,6 +35,14 @@ def _warehouse_copy(archive: Archive) -> Warehouse:
     return Warehouse.copy_of(archive, work_folder(archive.spark, "warehouse"))
 
 
+def _filled_database(tables: Tables) -> tuple[Database, Store]:
+    """A mirror of the tables under names of its own, which no reader uses, and its log."""
+    database = replace(Database.for_trial(tables.spark), prefix=f"replay_{uuid.uuid4().hex[:8]}_")
+    log = Store(tables.spark, work_folder(tables.spark, "serving"))
+    mirror.mirror_tables(tables, database, log)
+    return database, log
+
+
 def scrape_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the pages give, as a subscriber finds it after publishing."""
     broker = FolderBroker(work_folder(spark, "broker"))
@@ -69,7 +81,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported document with the number of items that it holds."""
     output = Store(spark, work_folder(spark, "export"))
-    export.export_answers(Archive(spark, data_dir), output)
+    export.export_answers(open_tables(spark, data_dir), output)
     return export.list_documents(output)
 
 
@@ -91,3 +103,24 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length("payload").alias("n_bytes"),
         "n_copies",
     )
+
+
+def create_serving_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows held and refused by each table and view of a newly filled SQL database."""
+    return mirror.count_objects(*_filled_database(open_tables(spark, data_dir)))
+
+
+def sync_serving_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a filled database is sent after all messages are loaded into a copy."""
+    archive, curated = Archive(spark, data_dir), Store(spark, work_folder(spark, "curated"))
+    warehouse, (database, log) = _warehouse_copy(archive), _filled_database(archive)
+    run_batch(_backfilled_zone(archive), curated, warehouse, REPLAY_LOAD_TIME)
+    mirror.serve(warehouse, database, log)
+    return mirror.list_changes(database, log)
+
+
+def organize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each team, player and game date lies in the files of a reorganised copy."""
+    warehouse = Warehouse.copy_of(open_tables(spark, data_dir), work_folder(spark, "warehouse"))
+    upkeep.organize(warehouse)
+    return upkeep.describe_layout(warehouse)

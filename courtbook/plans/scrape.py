@@ -14,15 +14,17 @@ log = logging.getLogger(__name__)
 SKIPPED = "skipped_pages"
 
 
-def publish_pages(pages: DataFrame, broker: Broker) -> dict[str, int]:
+def publish_pages(pages: DataFrame, broker: Broker, run_id: str | None = None) -> dict[str, int]:
     """Publish the messages of `pages`; returns their number per kind and that of skipped pages.
 
     A skipped page never stops the run. It is recorded with its reason on `FAILED_PAGES_TOPIC`.
-    Nothing is deduplicated: later steps keep the newest message of each key.
+    Nothing is deduplicated: later steps keep the newest message of each key. If the broker knows
+    that `run_id` has published already, nothing is sent and all numbers are 0.
     """
     topics = {kind.name: kind.topic for kind in MESSAGE_KINDS} | {SKIPPED: FAILED_PAGES_TOPIC}
     counts = [F.count_if(F.col("topic") == topic).alias(name) for name, topic in topics.items()]
     published = Observation()
-    broker.publish(encode_messages(pages).observe(published, *counts))
+    if not broker.publish(encode_messages(pages).observe(published, *counts), run_id):
+        return dict.fromkeys(topics, 0)
     log.info("published %s", published.get)
     return published.get

@@ -1,5 +1,7 @@
 """The setup job: make a warehouse ready for its first load, or bring its team list up to date."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from courtbook.curate.dimensions import add_seasons, seed_teams, tracked_by_gender
@@ -28,7 +30,9 @@ def set_up_warehouse(
     tables[DIM_SEASON] = add_seasons(warehouse.read(DIM_SEASON), season)
     tables[DIM_TEAM] = seed_teams(warehouse.read(DIM_TEAM), tracked_teams)
 
-    staged = run_for_each(warehouse.spark, lambda spec: warehouse.stage(spec, tables[spec]), tables)
-    warehouse.store.commit({spec.name: [path] for spec, path in staged.items()}, based_on=before)
+    staged = run_for_each(
+        warehouse.spark, lambda spec: warehouse.stage_whole(spec, tables[spec]), tables
+    )
+    warehouse.store.commit(ChainMap(*staged.values()), based_on=before)
     register_tables(warehouse)
     register_views(warehouse)

@@ -6,6 +6,7 @@ from courtbook.curate.snapshots import Newest, newest_of
 from courtbook.quality import audits, gate, preflight
 from courtbook.schemas.tables import DIM_TEAM, FACT_PLAYER_STATS, FACT_ROSTER, TOPIC_MESSAGES
 from courtbook.sources.archive import Archive
+from courtbook.sources.warehouse import open_tables
 
 
 def _newest(archive: Archive) -> Newest:
@@ -30,7 +31,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every season. A run calls `gate.enforce_gate` to fail on it."""
-    return gate.season_counts(Archive(spark, data_dir))
+    return gate.season_counts(open_tables(spark, data_dir))
 
 
 def stale_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,12 @@ def stale_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_stat_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored stat lines whose numbers contradict each other."""
-    return audits.contradictory_lines(Archive(spark, data_dir).read(FACT_PLAYER_STATS))
+    return audits.contradictory_lines(open_tables(spark, data_dir).read(FACT_PLAYER_STATS))
 
 
 def reconcile_records_with_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated team records compared with the wins and losses among the stored games."""
-    return audits.records_against_games(Archive(spark, data_dir))
+    return audits.records_against_games(open_tables(spark, data_dir))
 
 
 def reconcile_team_and_profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ class TableSpec:
 
     `required` lists the columns outside the key that may not be null, and `allowed` the values
     that a column may take. `parents` maps a rule name to a table whose key a row must name.
-    `cluster_by` lists the columns that readers filter on, so files can be laid out for them.
+    `cluster_by` lists the columns that readers filter on, ending with the one that they look up,
+    so files can be sorted for them. Rows that agree in `part_by` are stored and rewritten together.
+    `indexes` are the further orders in which a database should find rows.
     """
 
     name: str
@@ -41,6 +43,8 @@ class TableSpec:
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     parents: Mapping[str, "TableSpec"] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
+    part_by: str | None = None
+    indexes: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def snapshot_schema(self) -> StructType:
@@ -109,6 +113,8 @@ DIM_PLAYER = TableSpec(
     key=("person_key", "gender"),
     required=("full_name",),
     allowed={"gender": GENDERS},
+    cluster_by=("gender", "person_key"),
+    part_by="gender",
 )
 
 FACT_TEAM_SEASON = TableSpec(
@@ -134,7 +140,9 @@ FACT_TEAM_SEASON = TableSpec(
     ),
     key=("team_key", "gender", "season"),
     parents={"unknown_season": DIM_SEASON, "unknown_team": DIM_TEAM},
-    cluster_by=("season", "gender"),
+    cluster_by=("season", "gender", "team_key"),
+    part_by="season",
+    indexes={"league": ("league", "gender", "season")},
 )
 
 FACT_ROSTER = TableSpec(
@@ -154,7 +162,9 @@ FACT_ROSTER = TableSpec(
         scraped_at=TIMESTAMP,
     ),
     key=("person_key", "gender", "team_key", "season"),
-    cluster_by=("season", "gender"),
+    cluster_by=("season", "gender", "team_key"),
+    part_by="season",
+    indexes={"team": ("team_key", "gender", "season")},
 )
 
 FACT_PLAYER_STATS = TableSpec(
@@ -194,7 +204,12 @@ FACT_PLAYER_STATS = TableSpec(
     ),
     key=("person_key", "gender", "season", "stat_type"),
     allowed={"stat_type": STAT_TYPES},
-    cluster_by=("season", "gender", "stat_type"),
+    cluster_by=("season", "gender", "person_key"),
+    part_by="season",
+    indexes={
+        "team": ("team_key", "gender", "season"),
+        "scoring": ("season", "gender", "stat_type", "points_pg"),
+    },
 )
 
 # The two team columns hold the names printed on the game page, not keys of `dim_team`.
@@ -215,7 +230,9 @@ FACT_GAME = TableSpec(
     ),
     key=("game_id",),
     required=("gender", "season"),
-    cluster_by=("season", "gender"),
+    cluster_by=("season", "gender", "game_date"),
+    part_by="season",
+    indexes={"date": ("season", "gender", "game_date")},
 )
 
 CURATED_TABLES = (FACT_TEAM_SEASON, FACT_ROSTER, DIM_PLAYER, FACT_PLAYER_STATS, FACT_GAME)

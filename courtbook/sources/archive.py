@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.schemas.tables import TableSpec
+from courtbook.sources.files import Folder
 
 
 class Tables(Protocol):
@@ -26,5 +27,9 @@ class Archive:
     def path(self, spec: TableSpec) -> str:
         return f"{str(self.folder).rstrip('/')}/{spec.name}.parquet"
 
+    def paths(self, spec: TableSpec) -> list[str]:
+        """The table's place with its file system, as a store would list it."""
+        return [Folder(self.spark, self.path(spec)).path]
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))

@@ -3,6 +3,7 @@
 Both take and deliver rows shaped like the `topic_messages` table.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 
 from courtbook.schemas.messages import LEAGUE_TOPICS
 from courtbook.schemas.tables import TOPIC_MESSAGES
-from courtbook.sources.files import glob_literal
+from courtbook.sources.files import Folder, glob_literal
 
 _OFFSET_BITS = 48
 
 
 class Broker(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows of `message_id`, `topic`, `msg_key` and `payload`."""
+    def publish(self, messages: DataFrame, run_id: str | None = None) -> bool:
+        """Send rows of `message_id`, `topic`, `msg_key` and `payload`; false if `run_id` has."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The deliveries on the league topics as a stream, from the earliest one."""
@@ -27,18 +28,26 @@ class Broker(Protocol):
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Deliveries as Parquet. A path that is only read may also be a single file."""
+    """Deliveries as Parquet. A path that is only read may also be a single file.
+
+    Each run publishes once, into a subfolder that appears by a single rename.
+    """
 
     path: str
     max_bytes_per_batch: int = 64 * 2**30
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, run_id: str | None = None) -> bool:
+        folder, name = Folder(messages.sparkSession, self.path), f"run-{run_id or uuid.uuid4().hex}"
+        if folder.has(name):
+            return False
         deliveries = messages.withColumn("received_at", F.current_timestamp())
-        deliveries.select(*TOPIC_MESSAGES.schema.names).write.mode("append").parquet(self.path)
+        with folder.drafting(name) as draft:
+            deliveries.select(*TOPIC_MESSAGES.schema.names).write.parquet(draft)
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
-        return spark.read.schema(TOPIC_MESSAGES.schema).parquet(self.path)
+        return spark.read.schema(TOPIC_MESSAGES.schema).parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         # A file stream takes a single file, or a folder yet to be made, only through a pattern.
@@ -48,22 +57,26 @@ class FolderBroker:
             .option("maxBytesPerTrigger", self.max_bytes_per_batch)
             # By default a file dated a week before the newest one would be skipped.
             .option("maxFileAge", "36500d")
-            .parquet(f"{parent}{slash}{{{name}}}")
+            .parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
             .where(F.col("topic").isin(LEAGUE_TOPICS))
         )
 
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster; the session needs the `spark-sql-kafka-0-10` package."""
+    """A Kafka cluster; the session needs the `spark-sql-kafka-0-10` package.
+
+    Spark's Kafka sink is at-least-once, so a run that is repeated sends its messages again.
+    """
 
     bootstrap_servers: str
     max_messages_per_batch: int = 10_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, run_id: str | None = None) -> bool:
         writer = to_kafka_records(messages).write.format("kafka").options(**self._connection())
         writer.option("kafka.acks", "all").option("kafka.linger.ms", 200).save()
+        return True
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(

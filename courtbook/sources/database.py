@@ -4,16 +4,16 @@ The statements are standard SQL, as PostgreSQL 15 or later and Apache Derby acce
 """
 
 import math
+import os
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtbook.operators.constraints import repeated_keys
 from courtbook.schemas.tables import TableSpec
 from courtbook.sources.workspace import runs_on_one_machine
 
@@ -26,14 +26,14 @@ _LOAD_ATTEMPTS = 3
 _MIN_ROWS_PER_READER = 2_000
 
 # Text that is compared or sorted needs a bounded type: Derby's default, CLOB, allows neither.
-_KEY_TEXT = "VARCHAR(32672)"
+KEY_TEXT = "VARCHAR(32672)"
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
-def _literal(value: str) -> str:
+def literal(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
@@ -43,40 +43,79 @@ def _checked(table: str) -> str:
     return table
 
 
-def merge_statement(
+def text_cuts(low: str, high: str, n_parts: int) -> list[str]:
+    """Evenly spaced texts between two, by the three characters after their common beginning."""
+    common = os.path.commonprefix([low, high])
+    places = (96**2, 96, 1)
+
+    def as_number(text: str) -> int:
+        digits = (min(max(ord(letter) - 32, 0), 95) for letter in text[len(common) :])
+        return sum(digit * place for digit, place in zip(digits, places))
+
+    first, span = as_number(low), as_number(high) - as_number(low)
+    numbers = (first + span * part // n_parts for part in range(1, n_parts))
+    return [common + "".join(chr(32 + n // place % 96) for place in places) for n in numbers]
+
+
+def upsert_statements(
     target: str,
     staging: str,
     columns: Mapping[str, str],
     keys: Sequence[str],
     insert_only: Sequence[str] = (),
-) -> str:
-    """The MERGE that upserts `staging` into `target`; `columns` maps names to Spark types."""
+    bounded_text: Collection[str] = (),
+) -> list[str]:
+    """The statements that upsert `staging` into `target`; `columns` maps names to Spark types.
+
+    New keys get an INSERT of their own, because Derby's MERGE cannot fill generated columns. Nor does
+    it turn staged text into the `bounded_text` columns of the target unless it is told to.
+    """
     matches = []
     for key in keys:
-        matches.append(f"t.{_quoted(key)} = s.{_quoted(key)}")
+        matches.append(f"t.{quoted(key)} = s.{quoted(key)}")
         if columns[key] == "string":
             # Some databases ignore trailing spaces when they compare text.
-            matches.append(f"LENGTH(t.{_quoted(key)}) = LENGTH(s.{_quoted(key)})")
-    updated = [_quoted(name) for name in columns if name not in (*keys, *insert_only)]
-    inserted = [_quoted(name) for name in columns]
-
-    clauses = [f"MERGE INTO {target} t USING {staging} s ON {' AND '.join(matches)}"]
-    if updated:
-        assignments = ", ".join(f"{name} = s.{name}" for name in updated)
-        clauses.append(f"WHEN MATCHED THEN UPDATE SET {assignments}")
-    values = ", ".join(f"s.{name}" for name in inserted)
-    clauses.append(f"WHEN NOT MATCHED THEN INSERT ({', '.join(inserted)}) VALUES ({values})")
-    return " ".join(clauses)
+            matches.append(f"LENGTH(t.{quoted(key)}) = LENGTH(s.{quoted(key)})")
+    same_key, listed = " AND ".join(matches), ", ".join(map(quoted, columns))
+
+    def staged(name: str) -> str:
+        value = f"s.{quoted(name)}"
+        return f"CAST({value} AS {KEY_TEXT})" if name in bounded_text else value
+
+    updated = [name for name in columns if name not in (*keys, *insert_only)]
+    assignments = ", ".join(f"{quoted(name)} = {staged(name)}" for name in updated)
+    update = (
+        f"MERGE INTO {target} t USING {staging} s ON {same_key}"
+        f" WHEN MATCHED THEN UPDATE SET {assignments}"
+    )
+    insert = (
+        f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {staging} s"
+        f" WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
+    )
+    return [update, insert] if updated else [insert]
+
+
+def _catalog_entry(statement, table: str) -> tuple:
+    """The JDBC catalog, and the schema and name under which it lists a table."""
+    connection = statement.getConnection()
+    catalog = connection.getMetaData()
+    stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+    schema, _, name = stored.rpartition(".")
+    return catalog, schema or connection.getSchema(), name
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC `url`; `properties` hold `user`, `password` and other JDBC options."""
+    """A database at a JDBC `url`; `properties` hold `user`, `password` and other JDBC options.
+
+    The warehouse's tables and views are named there with `prefix` in front.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    prefix: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
@@ -102,45 +141,59 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:courtbook-{uuid.uuid4().hex};create=true")
 
     @property
-    def _is_derby(self) -> bool:
+    def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists; a name without a schema is looked up in the current one."""
         with self._transaction() as statement:
-            connection = statement.getConnection()
-            catalog = connection.getMetaData()
-            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
-            schema, _, name = stored.rpartition(".")
-            return catalog.getTables(None, schema or connection.getSchema(), name, None).next()
+            catalog, schema, name = _catalog_entry(statement, table)
+            return catalog.getTables(None, schema, name, None).next()
+
+    def index_names(self, table: str) -> set[str]:
+        """The names of a table's indexes, in lower case."""
+        with self._transaction() as statement:
+            catalog, schema, name = _catalog_entry(statement, table)
+            found = catalog.getIndexInfo(None, schema, name, False, True)
+            return {found.getString("INDEX_NAME").lower() for _ in iter(found.next, False)}
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._transaction() as statement:
+            for sql in statements:
+                statement.execute(sql)
+
+    def count(self, table: str) -> int:
+        return self._values(f"SELECT COUNT(*) FROM {_checked(table)}")[0]
 
     def write(
         self, rows: DataFrame, table: str, mode: str = "append", keys: Sequence[str] = ()
     ) -> None:
         """Append to or overwrite a table, over several connections; it is made if missing.
 
-        An append goes through a staging table, so it adds all rows or none. `keys` names the
-        columns that the table will be matched or split by.
+        An existing table changes through a staging table, in one transaction, and keeps its indexes
+        and rules. `keys` names the columns that the table will be matched or split by.
         """
         if mode not in _MODES:
             raise ValueError(f"mode must be one of {_MODES}, got {mode!r}")
-        if mode == "overwrite" or not self.has_table(table):
+        if not self.has_table(table):
             self._load(rows, table, keys)
             return
-        staging, columns = f"{table}_stage", ", ".join(map(_quoted, rows.columns))
+        staging, columns = f"{table}_stage", ", ".join(map(quoted, rows.columns))
         self._load(rows, staging, keys)
-        with self._transaction() as statement:
-            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-            statement.execute(f"DROP TABLE {staging}")
+        self.execute(
+            *([f"DELETE FROM {table}"] if mode == "overwrite" else []),
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+            f"DROP TABLE {staging}",
+        )
 
     def create_keyed(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Overwrite a table with `rows` and index it on `keys`, ready for upserts."""
+        """Make a table anew from `rows` and index it on `keys`, ready for upserts."""
         self._load(rows, table, keys)
         # Derby takes "a" and "a " for one value, so there only the merge keeps keys unique.
-        kind = "INDEX" if self._is_derby else "UNIQUE INDEX"
-        name, columns = f"{table.rpartition('.')[2]}_key", ", ".join(map(_quoted, keys))
-        with self._transaction() as statement:
-            statement.execute(f"CREATE {kind} {name} ON {table} ({columns})")
+        kind = "INDEX" if self.is_derby else "UNIQUE INDEX"
+        name, columns = f"{table.rpartition('.')[2]}_key", ", ".join(map(quoted, keys))
+        self.execute(f"CREATE {kind} {name} ON {table} ({columns})")
 
     def upsert(
         self, rows: DataFrame, target: str, keys: Sequence[str], insert_only: Sequence[str] = ()
@@ -152,24 +205,26 @@ class Database:
         """
         staging = f"{target}_stage"
         self._load(rows, staging, keys)
-        if not repeated_keys(self.read_table(staging, keys[0]), keys).isEmpty():
+        types = dict(rows.dtypes)
+        lengths = [f"LENGTH({quoted(key)})" for key in keys if types[key] == "string"]
+        exact_key = ", ".join([*map(quoted, keys), *lengths])
+        repeats = f"SELECT COUNT(*) FROM {staging} GROUP BY {exact_key} HAVING COUNT(*) > 1"
+        if self._values(f"{repeats} FETCH FIRST ROW ONLY"):
             raise ValueError(f"the rows for {target} repeat a key")
-        with self._transaction() as statement:
-            statement.execute(
-                merge_statement(target, staging, dict(rows.dtypes), keys, insert_only)
-            )
-            statement.execute(f"DROP TABLE {staging}")
+        bounded = self._bounded_text_columns(target) if self.is_derby else ()
+        merge = upsert_statements(target, staging, types, keys, insert_only, bounded)
+        self.execute(*merge, f"DROP TABLE {staging}")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A warehouse table held in this database."""
-        return self.read_table(spec.name, spec.key[0]).select(*spec.schema.names)
+        return self.read_table(self.prefix + spec.name, spec.key[0]).select(*spec.schema.names)
 
     def read_table(self, table: str, split_by: str) -> DataFrame:
         """A table, read over several connections in ranges of the column `split_by`."""
         # Derby cannot compare the long text that it is given for columns outside the key.
-        pushdown = str(not self._is_derby).lower()
+        pushdown = str(not self.is_derby).lower()
         properties = {"fetchsize": "10000", "pushDownPredicate": pushdown, **self.properties}
-        ranges = self._ranges(_checked(table), _quoted(split_by))
+        ranges = self._ranges(_checked(table), quoted(split_by))
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def _load(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
@@ -181,35 +236,43 @@ class Database:
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000"}
         text_keys = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
         if text_keys:
-            options["createTableColumnTypes"] = ", ".join(f"`{k}` {_KEY_TEXT}" for k in text_keys)
+            options["createTableColumnTypes"] = ", ".join(f"`{k}` {KEY_TEXT}" for k in text_keys)
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
             rows.write.jdbc(self.url, _checked(table), "overwrite", {**options, **self.properties})
-            if self._count(table) == expected:
+            if self.count(table) == expected:
                 return
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
-    def _count(self, table: str) -> int:
+    def _bounded_text_columns(self, table: str) -> set[str]:
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+            catalog, schema, name = _catalog_entry(statement, table)
+            found = catalog.getColumns(None, schema, name, None)
+            return {
+                found.getString("COLUMN_NAME")
+                for _ in iter(found.next, False)
+                if found.getString("TYPE_NAME") == "VARCHAR"
+            }
+
+    def _values(self, query: str) -> list:
+        """The first column of a query that has only a few rows."""
+        with self._transaction() as statement:
+            result = statement.executeQuery(query)
+            return [result.getObject(1) for _ in iter(result.next, False)]
 
     def _ranges(self, table: str, column: str) -> list[str]:
-        """Conditions that cut a table into even parts, by the database's own sort order."""
-        step = max(math.ceil(self._count(table) / self.max_connections), _MIN_ROWS_PER_READER)
-        with self._transaction() as statement:
-            result = statement.executeQuery(
-                "SELECT DISTINCT cut FROM (SELECT cut, ROW_NUMBER() OVER () AS n FROM"
-                f" (SELECT {column} AS cut FROM {table} WHERE {column} IS NOT NULL ORDER BY 1) s) r"
-                f" WHERE MOD(n, {step + 1}) = 0 ORDER BY cut"
-            )
-            is_number = result.getMetaData().isSigned(1)
-            cuts = []
-            while result.next():
-                cuts.append(result.getString(1) if is_number else _literal(result.getString(1)))
-        if not cuts:
+        """Conditions that cut the span of a text or integer column into parts of equal width."""
+        n_parts = min(math.ceil(self.count(table) / _MIN_ROWS_PER_READER), self.max_connections)
+        low, high = (self._values(f"SELECT {end}({column}) FROM {table}")[0] for end in ("MIN", "MAX"))
+        if n_parts < 2 or low == high:
             return ["1 = 1"]
+        if isinstance(low, str):
+            # Only the database knows in which order its collation puts them.
+            listed = ", ".join(f"({literal(cut)})" for cut in text_cuts(low, high, n_parts))
+            in_order = self._values(f"SELECT cut FROM (VALUES {listed}) AS cuts (cut) ORDER BY cut")
+            cuts = list(map(literal, in_order))
+        else:
+            cuts = [low + (high - low) * part // n_parts for part in range(1, n_parts)]
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
 

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,9 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def count_files(self, name: str) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getFileCount()
+
     def find(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob pattern, in sorted order."""
         return [self._relative(status) for status in self._glob(pattern)]
@@ -47,13 +52,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file that appears whole or not at all; never replaces an existing one."""
+        with self.drafting(name) as draft:
+            stream = self._fs.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden path to write a file or folder to, which at the end becomes `name` at once."""
         target = self._hadoop_path(self / name)
         draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        yield draft.toString()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self / name)
 

@@ -28,11 +28,20 @@ class KeyedLog:
     def read(self, store: Store, paths: Sequence[str] | None = None) -> DataFrame:
         """One row per key, as committed or as it would be with the staged `paths`."""
         paths = store.paths(self.name) if paths is None else paths
-        rows = store.read_paths(paths, self.schema)
+        rows = store.scan(paths, self.schema)
         if len(paths) > 1:
             rows = latest_per_key(rows, self.keys, self.order)
         return rows.select(*self.schema.names)
 
+    def versions(self, store: Store) -> DataFrame:
+        """Every stored row, superseded ones too, without a shuffle."""
+        return store.scan(store.paths(self.name), self.schema)
+
+    def look_up(self, store: Store, wanted: DataFrame) -> DataFrame:
+        """The committed rows of just the keys that `wanted` has."""
+        rows = self.versions(store).join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        return latest_per_key(rows, self.keys, self.order).select(*self.schema.names)
+
     def stage(self, store: Store, changes: DataFrame) -> list[str]:
         """Write `changes`, which hold each key at most once, and return the folders to commit."""
         return self.extended(store, store.stage(self.name, changes.select(*self.schema.names)))

@@ -7,9 +7,10 @@ is never disturbed by a writer. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtbook.schemas.types import null_of
-from courtbook.sources.files import Folder
+from courtbook.sources.files import Folder, glob_literal
 
 _MANIFESTS = "_manifests"
 
@@ -61,6 +62,11 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(path)
         return path
 
+    def subfolders(self, staged: str, pattern: str) -> list[str]:
+        """The folders inside a staged one that match a glob pattern. Each can be committed alone."""
+        version = Folder(self.spark, staged)
+        return [version / name for name in version.find(pattern)]
+
     def commit(
         self, datasets: Mapping[str, list[str]], based_on: Manifest | None = None, **notes: Any
     ) -> None:
@@ -90,10 +96,24 @@ class Store:
         parts = [self.spark.read.schema(schema).parquet(path) for path in paths]
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, schema)
 
+    def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Like `read_paths` in a single scan, for folders that hold nothing but files."""
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+
     def superseded_paths(self) -> list[str]:
         """Folders that are not current. They may be expired while no job uses the store."""
         current = {path for paths in self.manifest().datasets.values() for path in paths}
-        return [self.folder / path for path in self.folder.find("*/v-*") if path not in current]
+        partly_current = {str(above) for path in current for above in PurePosixPath(path).parents}
+
+        def superseded(pattern: str) -> Iterator[str]:
+            for path in self.folder.find(pattern):
+                if path in partly_current:
+                    yield from superseded(f"{glob_literal(path)}/*=*")
+                elif path not in current:
+                    yield self.folder / path
+
+        return list(superseded("*/v-*"))
 
     def _absolute(self, path: str) -> str:
         return path if urlsplit(path).scheme else self.folder / path

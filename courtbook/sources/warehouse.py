@@ -1,19 +1,38 @@
-"""The star schema as a store of Parquet tables."""
+"""The star schema as a store of Parquet tables.
 
-from collections.abc import Iterable
+A large table has one folder per season, so a load leaves the seasons that it does not change alone.
+"""
+
+import re
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtbook.operators.constraints import VIOLATIONS, VIOLATIONS_TYPE
-from courtbook.operators.merge import ACTION
+from courtbook.operators.merge import ACTION, KEPT
 from courtbook.schemas.tables import WAREHOUSE_TABLES, TableSpec
-from courtbook.schemas.types import TEXT, extend
+from courtbook.schemas.types import TEXT, extend, prune
 from courtbook.sources.archive import Archive, Tables
-from courtbook.sources.files import Folder
 from courtbook.sources.store import Manifest, Store
 
+PART = "part"
+
+# Folders are numbered by hash, since a label can be empty or hold any character. Labels with the
+# same number share a folder, which also bounds the folders that junk labels can make.
+_MAX_PARTS = 4096
+
+
+def part_of(label: Column | str) -> Column:
+    """The number of the folder for rows with this value in their table's `part_by` column."""
+    return F.pmod(F.xxhash64(label), F.lit(_MAX_PARTS))
+
+
+def actions_name(spec: TableSpec) -> str:
+    return f"{spec.name}_loaded"
+
 
 def quarantine_name(spec: TableSpec) -> str:
     return f"{spec.name}_rejected"
@@ -32,38 +51,59 @@ class Warehouse:
 
     @classmethod
     def copy_of(
-        cls, archive: Archive, root: str, specs: Iterable[TableSpec] = WAREHOUSE_TABLES
+        cls,
+        tables: "Archive | WarehouseVersion",
+        root: str,
+        specs: Iterable[TableSpec] = WAREHOUSE_TABLES,
     ) -> "Warehouse":
-        """A warehouse that starts with the archive's tables and never changes the archive.
+        """A warehouse that starts with the given tables and never changes them.
 
-        No data moves: loads write new folders, so the first version can be the archive's files.
+        No data moves: loads write new folders, so the first version can be the original files.
         """
-        warehouse = cls(archive.spark, root)
-        warehouse.store.commit(
-            {spec.name: [Folder(archive.spark, archive.path(spec)).path] for spec in specs}
-        )
+        warehouse = cls(tables.spark, root)
+        warehouse.store.commit({spec.name: tables.paths(spec) for spec in specs})
         return warehouse
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.store.read(spec.name, spec.schema)
+        return self.store.scan(self.store.paths(spec.name), spec.schema)
+
+    def read_actions(self, spec: TableSpec, *columns: str) -> DataFrame:
+        """Some columns of the rows that the table's last load accepted, with their `action`."""
+        return self.store.read(actions_name(spec), extend(prune(spec.schema, columns), action=TEXT))
 
     def read_with_actions(self, spec: TableSpec) -> DataFrame:
         """The table with what its last load did to each row: inserted, updated or kept."""
-        return self.store.read(spec.name, extend(spec.schema, **{ACTION: TEXT}))
+        rows = self.read(spec).join(self.read_actions(spec, *spec.key), list(spec.key), "left")
+        return rows.select(*spec.schema.names, F.coalesce(ACTION, F.lit(KEPT)).alias(ACTION))
 
     def read_rejected(self, spec: TableSpec) -> DataFrame:
         """The rows that the table's last load refused, with the rules that they break."""
         return self.store.read(quarantine_name(spec), quarantine_schema(spec))
 
-    def stage(self, spec: TableSpec, rows: DataFrame) -> str:
-        """Write a new version of a table, laid out so that filtered reads skip most of it.
+    def folders(self, spec: TableSpec, parts: Collection[int], as_of: Manifest) -> list[str]:
+        """The table's folders that can hold rows of these parts; an undivided one can hold any."""
+        return [
+            path
+            for path in self.store.paths(spec.name, as_of)
+            if not (own := re.search(rf"/{PART}=(\d+)$", path)) or int(own[1]) in parts
+        ]
+
+    def stage(self, spec: TableSpec, rows: DataFrame, n_ranges: int | None = None) -> list[str]:
+        """Write rows into a folder per part, sorted so that filtered reads skip most of a file.
 
-        Rebalancing splits a large season over many tasks. Folders per season are avoided because
-        they cannot tell an empty label from null.
+        A large part is split over many tasks. With `n_ranges` the files also cover disjoint ranges,
+        at the cost of a pass that samples the rows.
         """
-        if spec.cluster_by:
-            rows = rows.hint("rebalance", *spec.cluster_by).sortWithinPartitions(*spec.cluster_by)
-        return self.store.stage(spec.name, rows)
+        order = [PART, *dict.fromkeys([*spec.cluster_by, *spec.key])]
+        rows = rows.withColumn(PART, part_of(spec.part_by))
+        dealt = rows.repartitionByRange(n_ranges, *order) if n_ranges else rows.hint("rebalance", PART)
+        staged = self.store.stage(spec.name, dealt.sortWithinPartitions(*order), [PART])
+        return self.store.subfolders(staged, f"{PART}=*")
+
+    def stage_whole(self, spec: TableSpec, rows: DataFrame) -> dict[str, list[str]]:
+        """Write all of a small table, with its `action` column, and return what to commit."""
+        folders = [self.store.stage(spec.name, rows)]
+        return {spec.name: folders, actions_name(spec): folders}
 
 
 @dataclass(frozen=True)
@@ -74,8 +114,11 @@ class WarehouseVersion:
     store: Store
     manifest: Manifest
 
+    def paths(self, spec: TableSpec) -> list[str]:
+        return self.store.paths(spec.name, self.manifest)
+
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.store.read_paths(self.store.paths(spec.name, self.manifest), spec.schema)
+        return self.store.scan(self.paths(spec), spec.schema)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -5,8 +5,9 @@ import pytest
 from courtbook import cli
 from courtbook.quality.gate import QualityGateError
 from courtbook.schemas.tables import SITE_PAGES
+from courtbook.sources.database import SETTINGS_PREFIX, Database
 from tests.support.crawl import CRAWL
-from tests.support.frames import tuples, write_archive
+from tests.support.frames import settings, tuples, write_archive
 
 LOAD = "--raw @raw --curated @curated --warehouse @warehouse"
 LAND = [
@@ -35,7 +36,12 @@ def courtbook(spark, tmp_path, capsys):
     "commands",
     [
         [f"daily --pages @site_pages.parquet --broker @broker {LOAD} --strict --compression gzip"],
-        [*LAND, f"load {LOAD} --load-time 2026-03-08T06:00"],
+        [
+            *LAND,
+            "compact --raw @raw --output @compacted",
+            f"load {LOAD} --compacted @compacted --load-time 2026-03-08T06:00",
+            "organize --warehouse @warehouse",
+        ],
         [*LAND, f"catch-up {LOAD}"],
     ],
     ids=["daily", "load", "catch-up"],
@@ -60,6 +66,23 @@ def test_reading_commands(spark, courtbook, tmp_path):
     assert str(tmp_path / "site") in courtbook("export --warehouse @warehouse --output @site")
 
 
+def test_warehouse_queries_and_the_mirror_read_a_real_warehouse(spark, courtbook):
+    for command in (*LAND, f"load {LOAD}"):
+        courtbook(command)
+    for query, shown in {
+        "season_quality_gate": "|1     |true",
+        "audit_stat_arithmetic": "|expected|",
+        "reconcile_records_with_games": "|Elm ",
+        "attach_team_to_stats": "|bo-al ",
+        "export_read_answers": "MBB/bo-al",
+        "database_table_write": "|G1 ",
+        "organize_warehouse": "|bo-al ",
+    }.items():
+        assert shown in courtbook(f"query {query} --tables @warehouse")
+    with settings(spark, {f"{SETTINGS_PREFIX}url": Database.for_trial(spark).url}):
+        assert "|v_player_leaders        |1 " in courtbook("mirror --warehouse @warehouse --gate")
+
+
 def test_streaming_and_compacting_commands(courtbook, tmp_path):
     for command in LAND:
         courtbook(command)

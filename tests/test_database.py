@@ -4,12 +4,24 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from courtbook.plans.mirror import mirror_tables
-from courtbook.reports import answers
-from courtbook.schemas.tables import DIM_TEAM, FACT_TEAM_SEASON, WAREHOUSE_TABLES
+from courtbook.curate import queries as loads
+from courtbook.definitions import sql_definition
+from courtbook.plans import mirror, queries
+from courtbook.quality.gate import QualityGateError
+from courtbook.reports import answers, views
+from courtbook.schemas.tables import (
+    CURATED_TABLES,
+    DIM_PLAYER,
+    DIM_SEASON,
+    DIM_TEAM,
+    FACT_TEAM_SEASON,
+    WAREHOUSE_TABLES,
+)
 from courtbook.sources.archive import Archive
 from courtbook.sources.database import SETTINGS_PREFIX, Database
-from tests.support.frames import bag, frame, settings
+from courtbook.sources.store import Store
+from tests.support.frames import MemoryTables, at, bag, dicts, duckdb_over, frame, settings
+from tests.support.messages import SEASON
 
 SHAPE = "id string, name string, since int"
 
@@ -27,6 +39,7 @@ def test_overwrite_replaces_and_append_adds(spark, database):
     assert bag(database.read_table("people", "id")) == bag(
         [("c", "", None), ("d", "é " * 30_000, 2)]
     )
+    assert database.index_names("people") == {"people_key"}
 
 
 def test_rows_that_a_lost_task_wrote_twice_are_loaded_once(spark, database, monkeypatch):
@@ -100,12 +113,76 @@ def test_the_connection_comes_from_settings_and_is_not_printed(spark):
         Database.from_settings(spark)
 
 
-def test_a_mirrored_warehouse_gives_the_same_answers(spark, tiny_data, database):
-    archive = Archive(spark, tiny_data)
-    mirror_tables(archive, database, [DIM_TEAM, FACT_TEAM_SEASON])
-    mirror_tables(archive, database)
+def test_a_mirrored_warehouse_gives_the_same_answers(spark, tiny_data, database, tmp_path):
+    archive, log = Archive(spark, tiny_data), Store(spark, tmp_path)
+    mirror.serve(archive, database, log)
     for spec in WAREHOUSE_TABLES:
         assert bag(database.read(spec)) == bag(archive.read(spec))
+    for view in views.VIEW_COLUMNS:
+        assert bag(database.read_table(view, "season")) == bag(views.run_sql(archive, f"TABLE {view}"))
     request = {"gender": "MBB", "league": archive.read(DIM_TEAM).first().league}
     expected = bag(answers.standings(archive, **request))
     assert expected and bag(answers.standings(database, **request)) == expected
+    assert "fact_game_by_date" in database.index_names("fact_game")
+
+
+def test_the_mirror_sends_only_changes_and_the_database_keeps_its_rules(spark, database, tmp_path):
+    def record(team_key: str, **columns) -> dict:
+        return {"team_key": team_key, "gender": "MBB", "season": SEASON, "scraped_at": at(1)} | columns
+
+    teams = [("Elm", "MBB"), ("Elm ", "MBB"), ("Fir", "MBB ")]
+    rows = {
+        DIM_SEASON: [(SEASON, 2025, 2026)],
+        DIM_TEAM: [(*key, "NRTH", None, "x") for key in teams],
+        DIM_PLAYER: [("gone", "WBB", "Al Bo")],
+        FACT_TEAM_SEASON: [record("Elm"), record("Elm "), record("Fir", gender="MBB ", season="x")],
+    }
+    log = Store(spark, tmp_path)
+    mirror.mirror_tables(MemoryTables(spark, rows), database, log)
+    assert bag(mirror.read_refused(log, FACT_TEAM_SEASON), "team_key", "violations.rule") == bag(
+        [("Fir", ["unknown_season", "unknown_team"])]
+    )
+    for change in (
+        """dim_player SET "gender" = 'WBB '""",
+        'dim_player SET "full_name" = NULL',
+        """fact_team_season SET "team_key" = 'Elm'""",
+        """fact_team_season SET "team_key" = "team_key" || '  '""",
+    ):
+        with pytest.raises(Py4JJavaError, match="SQLIntegrityConstraintViolation"):
+            database.execute(f"UPDATE {change}")
+
+    rows[DIM_PLAYER] = [("new", "WBB", "")]
+    rows[FACT_TEAM_SEASON][1] |= {"league": "NRTH", "head_coach": ""}
+    with pytest.raises(QualityGateError, match="2026-27"):
+        mirror.serve(MemoryTables(spark, rows), database, log, "2026-27")
+    assert bag(mirror.list_changes(database, log)) == bag(
+        [
+            ("dim_player", "new|WBB", "inserted", [], None),
+            ("fact_team_season", f"Elm |MBB|{SEASON}", "changed", ["league", "head_coach"], at(1)),
+        ]
+    )
+    mirror.serve(MemoryTables(spark, rows), database, log)
+    assert mirror.list_changes(database, log).isEmpty()
+    assert database.count("dim_player") == 2 and not database.has_table("dim_player_stage")
+
+
+def test_a_sync_sends_what_the_sql_of_the_five_loads_changes(spark, small_data):
+    connection, expected = duckdb_over(small_data), []
+    load_queries = [
+        loads.load_team_seasons,
+        loads.load_rosters,
+        loads.load_players,
+        loads.load_player_stats,
+        loads.load_games,
+    ]
+    for spec, load in zip(CURATED_TABLES, load_queries):
+        stored = dicts(Archive(spark, small_data).read(spec))
+        stored = {"|".join(map(row.get, spec.key)): row for row in stored}
+        for values in connection.sql(sql_definition(load)).fetchall():
+            row = dict(zip(spec.schema.names, values))
+            key = "|".join(value for name, value in row.items() if name in spec.key)
+            differing = [name for name in row if row[name] != stored.get(key, row)[name]]
+            if differing or key not in stored:
+                action = "changed" if differing else "inserted"
+                expected.append((spec.name, key, action, differing, row.get("scraped_at")))
+    assert bag(queries.sync_serving_database(spark, small_data)) == bag(expected)

@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -8,7 +9,7 @@ from courtbook.curate import queries as loads
 from courtbook.curate.snapshots import build_snapshot, snapshot_of
 from courtbook.definitions import sql_definition
 from courtbook.extract.messages import encode_messages
-from courtbook.plans import batch, compaction, incremental, queries
+from courtbook.plans import batch, compaction, incremental, queries, upkeep
 from courtbook.plans.daily import DailyRun
 from courtbook.plans.scrape import publish_pages
 from courtbook.plans.setup import set_up_warehouse
@@ -16,9 +17,11 @@ from courtbook.plans.stages import run_stages
 from courtbook.quality.gate import QualityGateError, enforce_gate
 from courtbook.schemas.messages import GAME_MESSAGE
 from courtbook.schemas.tables import (
+    CURATED_TABLES,
     DIM_SEASON,
     DIM_TEAM,
     FACT_GAME,
+    FACT_PLAYER_STATS,
     FACT_TEAM_SEASON,
     SITE_PAGES,
     TOPIC_MESSAGES,
@@ -27,13 +30,14 @@ from courtbook.schemas.tables import (
 )
 from courtbook.sources.archive import Archive
 from courtbook.sources.broker import FolderBroker
+from courtbook.sources.database import Database
 from courtbook.sources.files import Folder
 from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
 from courtbook.sources.warehouse import Warehouse
 from tests.support.crawl import CRAWL
 from tests.support.frames import MemoryTables, at, bag, duckdb_over, frame, tuples, write_archive
-from tests.support.messages import SEASON, delivery, game
+from tests.support.messages import SEASON, delivery, game, line, listed, profile, team
 
 ARCHIVE = {
     SITE_PAGES: CRAWL,
@@ -160,7 +164,7 @@ def test_the_daily_run_equals_the_sql_of_the_five_loads(spark, small_data):
     assert bag(queries.daily_refresh(spark, small_data)) == bag(expected)
 
 
-def test_a_daily_run_that_dies_after_loading_resumes_without_loading_again(
+def test_a_daily_run_that_dies_resumes_without_publishing_or_loading_again(
     spark, archive, tmp_path, monkeypatch
 ):
     daily = DailyRun(
@@ -171,17 +175,20 @@ def test_a_daily_run_that_dies_after_loading_resumes_without_loading_again(
         curated=Store(spark, str(tmp_path / "curated")),
         warehouse=Warehouse.copy_of(archive, str(tmp_path / "warehouse")),
         load_time=at(26),
+        database=Database.for_trial(spark),
     )
-    create_text = Folder.create_text
+    create_text, fatal_notes = Folder.create_text, ["load.done", "publish.done"]
 
-    def die_before_noting_the_load(folder, name, text):
-        if name == "load.done":
-            raise SystemExit
+    def die_before_noting_a_stage(folder, name, text):
+        if name == fatal_notes[-1]:
+            raise SystemExit(fatal_notes.pop())
         create_text(folder, name, text)
 
-    with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(Folder, "create_text", die_before_noting_the_load)
-        daily.run(retries=0)
+    while fatal_notes:
+        with monkeypatch.context() as patch, pytest.raises(SystemExit):
+            patch.setattr(Folder, "create_text", die_before_noting_a_stage)
+            daily.run(retries=0)
+    assert daily.zone.read().count() == 4 + len(ARCHIVE[TOPIC_MESSAGES])
     loaded, n_lines = daily.warehouse.store.manifest(), daily.zone.read().count()
 
     with pytest.raises(QualityGateError, match="2026-27"):
@@ -192,6 +199,7 @@ def test_a_daily_run_that_dies_after_loading_resumes_without_loading_again(
         [("unreadable", 2), ("keyless", 1)]
     )
     assert tuples(daily.warehouse.read_rejected(FACT_GAME), "game_id") == [("G3",)]
+    assert bag(daily.database.read(FACT_GAME)) == bag(daily.warehouse.read(FACT_GAME))
 
 
 @pytest.fixture
@@ -255,6 +263,67 @@ def test_lines_that_land_under_a_finished_date_are_not_missed(spark, zone, tmp_p
     )
 
 
+def test_curating_with_compacted_dates_equals_curating_raw_files_alone(spark, zone, tmp_path):
+    raw_only, mixed, compacted = (Store(spark, str(tmp_path / name)) for name in "abc")
+    compaction.compact(zone, compacted)
+    late = [game("G7", received_at=at(9)), game("G8", received_at=at(12))]
+    zone.append(frame(spark, TOPIC_MESSAGES, late))
+
+    opened = compaction.all_lines(zone, compacted).inputFiles()
+    raw_dates = {path.split("/")[-2] for path in opened if path.endswith(".txt")}
+    assert raw_dates == {"dt=2026-02-09", "dt=2026-02-12"}
+    batch.curate(zone, raw_only)
+    batch.curate(zone, mixed, compacted)
+    for read in (batch.read_set_aside, lambda store: batch.read_snapshots(store)[FACT_GAME]):
+        assert bag(read(mixed)) == bag(read(raw_only))
+
+
+def test_loading_only_changed_keys_equals_loading_all(spark, archive, tmp_path):
+    def mover(team_key: str, day: int, *players: str) -> dict:
+        return team(team_key, roster=listed(*players), scraped_at=at(day), received_at=at(day))
+
+    profiles = [profile(key, season_stats=[line()], received_at=at(2)) for key in "pqr"]
+    first = [mover("Elm", 2, "p"), mover("Fir", 2, "p"), *profiles, game("G5", received_at=at(2))]
+    second = [mover("Elm", 3, "q"), game("G5", received_at=at(3)), game("G6", received_at=at(3))]
+    zone, state, curated = RawZone(spark, tmp_path / "raw"), *(Store(spark, tmp_path / n) for n in "sc")
+    by_changes, in_full = (Warehouse.copy_of(archive, tmp_path / name) for name in "ab")
+    for messages, tracked in ((first, "Elm"), (second, "Fir")):
+        zone.append(frame(spark, TOPIC_MESSAGES, messages))
+        for warehouse in (by_changes, in_full):
+            set_up_warehouse(warehouse, frame(spark, TRACKED_TEAMS, [(tracked, "NRTH", None, "x")]))
+        incremental.catch_up(zone, state)
+        incremental.load_changes(state, by_changes, at(26))
+        batch.run_batch(zone, curated, in_full, at(26))
+
+    for spec in CURATED_TABLES:
+        assert bag(by_changes.read(spec)) == bag(in_full.read(spec))
+    assert tuples(by_changes.read_actions(FACT_GAME, "game_id")) == [("G6", "inserted")]
+    assert bag(by_changes.read_actions(FACT_PLAYER_STATS, "person_key", "team_key")) == bag(
+        [("p", "Fir", "updated"), ("q", "Elm", "updated")]
+    )
+
+
+def test_organizing_keeps_every_row_and_gives_each_file_its_own_range(spark, any_data, tmp_path):
+    original = Archive(spark, any_data)
+    warehouse = Warehouse.copy_of(original, tmp_path)
+    assert upkeep.organize(warehouse) == []
+    earlier = [path for spec in CURATED_TABLES for path in warehouse.store.paths(spec.name)]
+    assert sorted(upkeep.organize(warehouse, file_bytes=8_000)) == sorted(
+        {path.rpartition("/")[0] for path in earlier}
+    )
+
+    n_rows, extra_files, n_files = Counter(), Counter(), {}
+    for table, *_, rows, files, runs, table_files in tuples(upkeep.describe_layout(warehouse)):
+        assert runs == files
+        n_rows[table] += rows
+        extra_files[table] += files - 1
+        n_files[table] = table_files
+    for spec in CURATED_TABLES:
+        stored = bag(warehouse.read(spec))
+        assert stored == bag(original.read(spec)) and stored.total() == n_rows[spec.name]
+        assert extra_files[spec.name] < n_files[spec.name] == len(warehouse.read(spec).inputFiles())
+
+
 @pytest.mark.parametrize("damage", [{"n_copies": "1"}, {"payload": "upper(payload)"}])
 def test_compaction_notices_lost_or_altered_lines(zone, damage):
     written = zone.read().groupBy("topic", "dt", "payload").agg(F.count("*").alias("n_copies"))

@@ -18,7 +18,7 @@ from courtbook.sources.broker import (
 )
 from courtbook.sources.files import Folder
 from courtbook.sources.keyed_log import KeyedLog
-from courtbook.sources.raw_zone import RawZone, files_per_date, landed_on
+from courtbook.sources.raw_zone import RawZone, landed_on
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import shared_folder, work_folder
 from tests.support.frames import at, bag, frame, plan, settings, tuples
@@ -94,7 +94,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_the_raw_zone_reads_both_layouts_and_skips_other_days(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
-    assert zone.read().isEmpty() and files_per_date(zone.read()) == {}
+    assert zone.read().isEmpty() and zone.grown_dates({}) == {}
 
     payloads = ["a\r\nb", " ", "", None]
     sent = [
@@ -115,7 +115,9 @@ def test_the_raw_zone_reads_both_layouts_and_skips_other_days(spark, tmp_path):
             ("{}", TEAM_MESSAGE.topic, first),
         ]
     )
-    assert list(files_per_date(zone.read())) == ["2026-02-01", "2026-02-03"]
+    assert list(zone.grown_dates({})) == ["2026-02-01", "2026-02-03"]
+    assert list(zone.grown_dates({"2026-02-01": 1})) == ["2026-02-03"]
+    assert len(zone.read(["2026-02-01"]).inputFiles()) == 1
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         one_day = plan(with_envelope(zone.read()).where(landed_on(["2026-02-03"])))
     assert len(re.findall(r"PartitionFilters: \[[^]]*dt#\d+ = 2026-02-03", one_day)) == 2

@@ -1,4 +1,4 @@
-"""Division standings that are published anew as team messages arrive."""
+"""Division standings that are kept current as team messages arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from courtbook.curate.snapshots import with_team_record
 from courtbook.league import TEAM, TEAM_SEASON
 from courtbook.messages.decode import newest_messages
+from courtbook.operators.joins import join_groups
+from courtbook.operators.merge import replace_by_key
 from courtbook.operators.ordered import ROW_NO, number_rows
 from courtbook.reports.answers import LEAGUE_SEASON, best_record_first
 from courtbook.schemas.messages import TEAM_MESSAGE
-from courtbook.schemas.types import DOUBLE, INT, TEXT, prune, struct
+from courtbook.schemas.types import BIGINT, DOUBLE, INT, TEXT, struct
 from courtbook.sources.store import Store
-from courtbook.streaming.sinks import DEFAULT_INTERVAL_SECONDS, aggregate_log, start_commits
+from courtbook.sources.workspace import materialize
+from courtbook.streaming.sinks import (
+    BATCH_ID,
+    DEFAULT_INTERVAL_SECONDS,
+    aggregate_log,
+    start_commits,
+)
 
 STANDINGS = struct(
     team_key=TEXT,
@@ -26,17 +34,27 @@ STANDINGS = struct(
     conf_pct=DOUBLE,
     place=INT,
 )
-_RECORDS = aggregate_log(
-    "records",
-    prune(STANDINGS, [*TEAM_SEASON, "league", "conf_wins", "conf_losses", "conf_pct"]),
-    TEAM_SEASON,
-)
+_DIVISION = [*LEAGUE_SEASON, "division"]
+
+# A team that has left the standings keeps a row without league and place.
+_LOG = aggregate_log("standings", STANDINGS, TEAM_SEASON)
+
+
+def _ranked_anew(store: Store, records: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """The teams of `records`, and all others in a division that one of them left or joined."""
+    shown = [name for name in STANDINGS.names if name != "place"]
+    changed = records.drop("division").join(dim_team.drop("league"), TEAM)
+    changed = materialize(changed.select(*shown), "changed-teams")
+    divisions = changed.select(*_DIVISION).union(_LOG.look_up(store, changed).select(*_DIVISION))
+    divisions = materialize(divisions.dropna(subset="league").distinct(), "divisions")
 
+    def in_divisions(teams: DataFrame) -> DataFrame:
+        return join_groups(teams, divisions, _DIVISION, "left_semi")
 
-def _place_teams(records: DataFrame, dim_team: DataFrame) -> DataFrame:
-    teams = records.where(F.col("league").isNotNull()).join(dim_team.drop("league"), TEAM)
-    placed = number_rows(teams, [*LEAGUE_SEASON, "division"], best_record_first())
-    return placed.withColumnRenamed(ROW_NO, "place").select(*STANDINGS.names)
+    rivals = _LOG.look_up(store, in_divisions(_LOG.versions(store))).select(*shown)
+    members = in_divisions(replace_by_key(rivals, changed, TEAM_SEASON))
+    placed = number_rows(members, _DIVISION, best_record_first()).withColumnRenamed(ROW_NO, "place")
+    return placed.unionByName(changed.where(F.col("league").isNull()), allowMissingColumns=True)
 
 
 def start(
@@ -47,14 +65,14 @@ def start(
 ) -> StreamingQuery:
     """Publish the standings after each batch.
 
-    Whole messages stay in the stream's state, where only the teams in a batch are touched. Places
-    are computed from a written table of one narrow row per team and season.
+    Whole messages stay in the stream's state, where only the teams in a batch are touched. Only
+    their divisions are ranked and written again.
     """
 
     def publish(changed: DataFrame) -> dict[str, list[str]]:
-        paths = _RECORDS.stage(store, changed)
-        standings = _place_teams(_RECORDS.read(store, paths), dim_team)
-        return {_RECORDS.name: paths, "standings": [store.stage("standings", standings)]}
+        version = F.lit(store.manifest().number).cast(BIGINT)
+        ranked = _ranked_anew(store, changed, dim_team).withColumn(BATCH_ID, version)
+        return {_LOG.name: _LOG.stage(store, ranked)}
 
     records = with_team_record(newest_messages(deliveries, TEAM_MESSAGE)).drop("payload")
     return start_commits(records, store, publish, interval_seconds)
@@ -62,4 +80,4 @@ def start(
 
 def read(store: Store) -> DataFrame:
     """The standings as last published."""
-    return store.read("standings", STANDINGS)
+    return _LOG.read(store).dropna(subset="place").drop(BATCH_ID)

@@ -12,8 +12,8 @@ from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
 from courtbook.streaming import backlog, decoding, games, lag, landing, queries, sinks, standings
 from tests.support import odd_league
-from tests.support.frames import bag, duckdb_over, frame
-from tests.support.messages import delivery, game, send
+from tests.support.frames import at, bag, duckdb_over, frame, tuples
+from tests.support.messages import delivery, game, send, team
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +103,24 @@ def test_live_standings(archive, replay, store):
     )
 
 
+def test_a_batch_ranks_only_the_divisions_that_a_team_leaves_or_joins(spark, store, tmp_path):
+    divisions = {"Ash": None, "Elm": None, "Fir": None, "Oak": "West"}
+    teams = frame(spark, DIM_TEAM, [(key, "MBB", "X", divisions[key], key) for key in divisions])
+    deliveries = FolderBroker(str(tmp_path / "broker")).subscribe(spark)
+
+    def written_after(day: int, **leagues: str | None) -> dict:
+        messages = [team(key, league=leagues[key], scraped_at=at(day)) for key in leagues]
+        send(tmp_path / "broker", messages)
+        standings.start(deliveries, store, teams, None).awaitTermination()
+        return dict(tuples(spark.read.parquet(store.paths("standings")[-1]), "team_key", "place"))
+
+    written_after(1, Ash="NRTH", Elm="NRTH", Fir="STHN", Oak="NRTH")
+    assert written_after(2, Ash="STHN") == {"Elm": 1, "Ash": 1, "Fir": 2}
+    assert written_after(3, Ash=None) == {"Ash": None, "Fir": 1}
+    assert written_after(4, Elm="NRTH") == {"Elm": 1}
+    assert bag(standings.read(store), "team_key", "place") == bag([("Elm", 1), ("Fir", 1), ("Oak", 1)])
+
+
 @pytest.mark.parametrize(
     ("query", "job"),
     [(queries.stream_delivery_lag, lag), (queries.stream_profile_backlog, backlog)],
@@ -132,6 +150,7 @@ def test_a_live_landing_closes_files_at_the_batch_size_and_hides_strays(spark, t
 
     files[0].with_name("part-of-a-lost-task.txt").write_text("stray\n")
     assert zone.read().count() == 450
+    assert (zone.grown_dates({}), zone.grown_dates({"2026-02-20": 3})) == ({"2026-02-20": 3}, {})
     with pytest.raises(ValueError, match="both a stream and batches"):
         zone.append(frame(spark, TOPIC_MESSAGES, []))
 

@@ -1,10 +1,10 @@
 """People whom the site lists under more than one key, which it tends to do after a transfer.
 
 A key continues an earlier one if the names are alike, the biographies agree and the careers do
-not overlap. Names are alike if they are equal apart from accents, case, a shortened or missing first
-name and one wrong, missing or extra letter in the surname. Biographies agree if they share the
-school, or both hometown and height, and contradict each other in nothing. Of several such keys, the
-one whose career ended last is taken. Keys without seasons come before all others, in key order.
+not overlap. Names are alike if they are equal apart from accents, case, a shortened or missing
+first name and one wrong, missing or extra letter in the surname. Biographies agree if they share
+the school, or both hometown and height, and contradict each other in nothing. Of several such keys,
+the one whose career ended last is taken. Keys without seasons come before all others, in key order.
 
 Players are never paired. Each offers their career under some signatures and asks under others,
 chosen so that a request meets an offer exactly when names and biographies fit. Sorting a signature
@@ -44,7 +44,7 @@ def _biography() -> dict[str, Column]:
 
 
 def _identities(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Each player's `name` in parts, span of seasons, and biography filled in from their rosters."""
+    """Each player's `name` in parts, span of seasons, and biography filled in from rosters."""
     biography = _biography()
     careers = rosters.groupBy(*PLAYER).agg(
         F.min("season").alias("first_season"),
@@ -81,7 +81,8 @@ def _alike_names(identities: DataFrame) -> DataFrame:
 
     shorter = names.select(first.alias("beginning"), stem, F.col("name").alias("other"))
     longer = names.withColumn("beginning", F.explode(beginnings))
-    longer = join_summary(longer, shorter.select("beginning").distinct(), ["beginning"], "left_semi")
+    first_names = shorter.select("beginning").distinct()
+    longer = join_summary(longer, first_names, ["beginning"], "left_semi")
     name, other = F.col("name"), F.col("other")
     return (
         longer.select("*", stem)

@@ -23,7 +23,9 @@ def stat_lines(newest_teams: DataFrame) -> DataFrame:
     key has that name. All of this happens within a message, so nothing is shuffled.
     """
     lists = [f"season_stats_{scope}" for scope in _SCOPES]
-    teams = with_fields(newest_teams, TEAM_MESSAGE, ["roster.full_name", "roster.person_key", *lists])
+    teams = with_fields(
+        newest_teams, TEAM_MESSAGE, ["roster.full_name", "roster.person_key", *lists]
+    )
     keyed = F.array_distinct(F.filter("roster", lambda entry: entry["person_key"] != ""))
     by_scope = F.explode(F.map_from_arrays(F.lit(list(_SCOPES)), F.array(*lists)))
     scoped = with_column_once(teams, "players", keyed).select("*", by_scope.alias("scope", "lines"))
@@ -38,7 +40,7 @@ def stat_lines(newest_teams: DataFrame) -> DataFrame:
 
 
 def schedules(newest_teams: DataFrame, dim_team: DataFrame) -> DataFrame:
-    """Every scheduled game, played or not, with its date and the opponent's key if that is clear."""
+    """Every scheduled game, played or not, with its date and, if clear, the opponent's key."""
     fields = ["section", "date_raw", "location", "opponent_raw", *_OUTCOME]
     entries = with_entries(newest_teams, TEAM_MESSAGE, "schedule", fields)
     entries = entries.withColumn("name", blank_to_null(comparable_name(F.col("opponent_raw"))))

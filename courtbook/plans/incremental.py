@@ -67,7 +67,7 @@ def catch_up(zone: RawZone, state: Store) -> None:
 
 
 def _stage_week(state: Store, messages: DataFrame, week_start: date) -> dict[str, list[str]]:
-    """Compare the week's newest messages with the state of their own keys, and add those that win."""
+    """Compare the week's newest messages with the state of their keys, and add those that win."""
     newest = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
     arrived, version = materialize(newest, "week"), F.struct(*VERSION_ORDER)
     known = _STATE.look_up(state, arrived).select(*_STATE.keys, version.alias("known"))
@@ -100,7 +100,8 @@ def load_changes(
     For that, team records that were refused are offered again, as their team or season may be known
     by now. So are the stat lines of every player who is, or was, on a roster that changed.
     """
-    every, changed = newest_in(state), partial(of_kind, _STATE.read(state, state.paths(_NOT_LOADED)))
+    every = newest_in(state)
+    changed = partial(of_kind, _STATE.read(state, state.paths(_NOT_LOADED)))
     teams = changed(TEAM_MESSAGE)
     refused = warehouse.read_rejected(FACT_TEAM_SEASON)
     team_keys = teams.select(*TEAM_SEASON).union(refused.select(*TEAM_SEASON))
@@ -119,7 +120,8 @@ def load_changes(
         all_teams = {TEAM_MESSAGE: every(TEAM_MESSAGE)} if spec is FACT_PLAYER_STATS else {}
         return materialize(build_snapshot(spec, (affected | all_teams).get), spec.name)
 
-    load_snapshots(warehouse, run_for_each(state.spark, snapshot, CURATED_TABLES), load_time, strict)
+    snapshots = run_for_each(state.spark, snapshot, CURATED_TABLES)
+    load_snapshots(warehouse, snapshots, load_time, strict)
     state.commit({_NOT_LOADED: []})
 
 

@@ -67,8 +67,8 @@ def upsert_statements(
 ) -> list[str]:
     """The statements that upsert `staging` into `target`; `columns` maps names to Spark types.
 
-    New keys get an INSERT of their own, because Derby's MERGE cannot fill generated columns. Nor does
-    it turn staged text into the `bounded_text` columns of the target unless it is told to.
+    New keys get an INSERT of their own, because Derby's MERGE cannot fill generated columns. Nor
+    does it turn staged text into the `bounded_text` columns of the target unless it is told to.
     """
     matches = []
     for key in keys:
@@ -263,7 +263,8 @@ class Database:
     def _ranges(self, table: str, column: str) -> list[str]:
         """Conditions that cut the span of a text or integer column into parts of equal width."""
         n_parts = min(math.ceil(self.count(table) / _MIN_ROWS_PER_READER), self.max_connections)
-        low, high = (self._values(f"SELECT {end}({column}) FROM {table}")[0] for end in ("MIN", "MAX"))
+        (low,) = self._values(f"SELECT MIN({column}) FROM {table}")
+        (high,) = self._values(f"SELECT MAX({column}) FROM {table}")
         if n_parts < 2 or low == high:
             return ["1 = 1"]
         if isinstance(low, str):

@@ -63,7 +63,7 @@ class Store:
         return path
 
     def subfolders(self, staged: str, pattern: str) -> list[str]:
-        """The folders inside a staged one that match a glob pattern. Each can be committed alone."""
+        """The folders in a staged one that match a glob pattern. Each can be committed alone."""
         version = Folder(self.spark, staged)
         return [version / name for name in version.find(pattern)]
 

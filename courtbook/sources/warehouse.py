@@ -96,8 +96,11 @@ class Warehouse:
         """
         order = [PART, *dict.fromkeys([*spec.cluster_by, *spec.key])]
         rows = rows.withColumn(PART, part_of(spec.part_by))
-        dealt = rows.repartitionByRange(n_ranges, *order) if n_ranges else rows.hint("rebalance", PART)
-        staged = self.store.stage(spec.name, dealt.sortWithinPartitions(*order), [PART])
+        if n_ranges:
+            rows = rows.repartitionByRange(n_ranges, *order)
+        else:
+            rows = rows.hint("rebalance", PART)
+        staged = self.store.stage(spec.name, rows.sortWithinPartitions(*order), [PART])
         return self.store.subfolders(staged, f"{PART}=*")
 
     def stage_whole(self, spec: TableSpec, rows: DataFrame) -> dict[str, list[str]]:

@@ -10,8 +10,17 @@ from tests.support.messages import profile
 
 
 def test_resolve_game_teams(check):
-    teams = [club("e", "Élan  Tech"), club("t1", "Twin"), club("t2", "twin"), club("w", "Oak", gender="WBB")]
-    games = [played("1", " ÉLAN\xa0tech", "Elan Tech"), played("2", "Twin", " "), played("3", None, "Oak")]
+    teams = [
+        club("e", "Élan  Tech"),
+        club("t1", "Twin"),
+        club("t2", "twin"),
+        club("w", "Oak", gender="WBB"),
+    ]
+    games = [
+        played("1", " ÉLAN\xa0tech", "Elan Tech"),
+        played("2", "Twin", " "),
+        played("3", None, "Oak"),
+    ]
     expected = [
         ("1", "winner", " ÉLAN\xa0tech", "resolved", "e", "NRTH"),
         ("1", "loser", "Elan Tech", "unknown", None, None),
@@ -66,12 +75,16 @@ def test_team_strength_ratings(spark):
         played("4", "a", "a", (1, 0)),
     ]
     ratings = strength_ratings(frame(spark, FACT_GAME, games)).drop("gender", "season")
-    assert sorted(tuples(ratings)) == [("a", 2, 9, pytest.approx(105)), ("b", 2, -9, pytest.approx(95))]
+    assert sorted(tuples(ratings)) == [
+        ("a", 2, 9, pytest.approx(105)), ("b", 2, -9, pytest.approx(95))
+    ]
 
 
 def test_career_totals(check):
     lines = [
-        stat_line("p", season="1", games_played=4, points=10, fg_made=1, fg_attempted=8, points_pg=9.0),
+        stat_line(
+            "p", season="1", games_played=4, points=10, fg_made=1, fg_attempted=8, points_pg=9.0
+        ),
         stat_line("p", season="3", games_played=6, assists=3, fg_made=5),
         stat_line("p", season="2", points=100),
         stat_line("p", season="2", stat_type="playoff", games_played=0, points=5),
@@ -110,11 +123,19 @@ def test_fill_teams_from_careers(check):
         stat_line("p", season="3", team_key="Known"),
     ]
     tables = {"fact_player_season_stats": lines, "topic_messages": [profile("p", career=career)]}
-    check("fill_teams_from_careers", [("1", "Elm", 2), ("2", None, 0)], "person_key gender", **tables)
+    check(
+        "fill_teams_from_careers", [("1", "Elm", 2), ("2", None, 0)], "person_key gender", **tables
+    )
 
 
 def test_teammate_networks(check):
     squads = {("Elm", "1"): "ab", ("Fir", "2"): "bc", ("Oak", "3"): "cZ", ("Elm", "4"): "d"}
     rosters = [rostered(key, *squad) for squad, keys in squads.items() for key in keys]
-    expected = [*[(key, "MBB", "Z", 4) for key in "abcZ"], ("d", "MBB", "d", 1), ("a", "WBB", "a", 1)]
-    check("teammate_networks", expected, fact_roster=[*rosters, rostered("a", "Elm", "1", gender="WBB")])
+    expected = [
+        *[(key, "MBB", "Z", 4) for key in "abcZ"], ("d", "MBB", "d", 1), ("a", "WBB", "a", 1)
+    ]
+    check(
+        "teammate_networks",
+        expected,
+        fact_roster=[*rosters, rostered("a", "Elm", "1", gender="WBB")],
+    )

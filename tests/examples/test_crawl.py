@@ -10,7 +10,12 @@ def test_page_manifest(check):
     for gender in ("MBB", "WBB"):
         query = f"Gender={gender}&Season={SEASON}"
         expected += [
-            (f"{SITE}teamseason.php?{query}&Team=A%26T+%2A~%C3%A9", "team_season", gender, "A&T *~é"),
+            (
+                f"{SITE}teamseason.php?{query}&Team=A%26T+%2A~%C3%A9",
+                "team_season",
+                gender,
+                "A&T *~é",
+            ),
             (f"{SITE}teamseason.php?{query}&Team=Elm", "team_season", gender, "Elm"),
             (f"{SITE}seasongames.php?{query}&League=N%2FS", "game", gender, None),
         ]

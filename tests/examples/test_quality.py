@@ -66,7 +66,9 @@ def test_stale_roster_rows(check):
         ("cut", "Elm", "not_listed", "07", at(1), at(2)),
         ("p", "Fir", "empty_roster", None, None, None),
     ]
-    check("stale_roster_rows", expected, "gender season", fact_roster=stored, topic_messages=messages)
+    check(
+        "stale_roster_rows", expected, "gender season", fact_roster=stored, topic_messages=messages
+    )
 
 
 def test_audit_stat_arithmetic(check):
@@ -75,7 +77,9 @@ def test_audit_stat_arithmetic(check):
         stat_line("fine", **made, fg_attempted=4, points=11, games_played=10, points_pg=1.2),
         stat_line("gaps", fg_made=4, three_made=1, points=99, games_played=0, points_pg=5.0),
         stat_line("shots", **made, fg_attempted=3, three_attempted=0, ft_attempted=1, points=12),
-        stat_line("games", stat_type="playoff", games_played=4, games_started=5, points=9, points_pg=2.36),
+        stat_line(
+            "games", stat_type="playoff", games_played=4, games_started=5, points=9, points_pg=2.36
+        ),
     ]
     expected = [
         ("shots", "fg_made", 4, 3),
@@ -85,7 +89,9 @@ def test_audit_stat_arithmetic(check):
         ("games", "games_started", 5, 4),
         ("games", "points_pg", 2.36, 2.25),
     ]
-    check("audit_stat_arithmetic", expected, "gender season stat_type", fact_player_season_stats=lines)
+    check(
+        "audit_stat_arithmetic", expected, "gender season stat_type", fact_player_season_stats=lines
+    )
 
 
 def test_reconcile_records_with_games(check):
@@ -108,7 +114,9 @@ def test_reconcile_records_with_games(check):
         "reconcile_records_with_games",
         expected,
         "gender season",
-        fact_team_season=[record(k, overall_wins=w, overall_losses=n) for k, (w, n) in stated.items()],
+        fact_team_season=[
+            record(k, overall_wins=w, overall_losses=n) for k, (w, n) in stated.items()
+        ],
         dim_team=[*(club(key, "Elm") for key in "abcd"), club("e", "Fir")],
         fact_game=games,
     )
@@ -120,7 +128,9 @@ def test_reconcile_team_and_profile_stats(check):
     lines = [{"player_name": name, "points": n} for name, n in points]
     messages = [
         team("Elm", roster=roster, season_stats_league=lines, season_stats_overall=lines),
-        profile("a", season_stats=[line(points=7), line("old", points=1), line(stat_type="x", points=1)]),
+        profile(
+            "a", season_stats=[line(points=7), line("old", points=1), line(stat_type="x", points=1)]
+        ),
         profile("b", season_stats=[line(points=1)]),
         profile("b", season_stats=[line(points=1), line(points=1)], scraped_at=at(2)),
         profile("d", season_stats=[line(points=0)]),
@@ -140,7 +150,9 @@ def test_reconcile_schedules_with_games(check):
     friday = "Fri Nov 7, 2025"
 
     def scheduled(opponent, ours, theirs, when=friday):
-        return {"date_raw": when, "opponent_raw": opponent, "team_score": ours, "opponent_score": theirs}
+        return {
+            "date_raw": when, "opponent_raw": opponent, "team_score": ours, "opponent_score": theirs
+        }
 
     def result(game_id, winner, loser):
         names = {"winner_display": winner, "loser_display": loser}
@@ -153,7 +165,9 @@ def test_reconcile_schedules_with_games(check):
         scheduled("Fir", None, None),
         scheduled("Fir", 70, 80, "TBA"),
     ]
-    messages = [team("e", schedule=schedule), result("G1", "Fir", "Elm"), result("G2", "Elm", "Oak")]
+    messages = [
+        team("e", schedule=schedule), result("G1", "Fir", "Elm"), result("G2", "Elm", "Oak")
+    ]
     expected = [
         (date(2025, 11, 7), "FIR ", 70, 80, "G1", "match"),
         (date(2025, 11, 7), "Oak", 81, 70, "G2", "differs"),

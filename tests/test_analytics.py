@@ -93,18 +93,21 @@ ALL_PAIRS = r"""
     CREATE MACRO plain(t) AS nullif(lower(trim(regexp_replace(t, '[\s\p{Z}]+', ' ', 'g'))), '');
     CREATE MACRO inches(n) AS if(n > 0, n::BIGINT, NULL);
     WITH careers AS (
-        SELECT person_key, gender, min(season) AS began, max(season) AS ended, max(plain(hometown)) AS town,
-               max(plain(high_school)) AS school, max(inches(height_inches)) AS height
+        SELECT person_key, gender, min(season) AS began, max(season) AS ended,
+               max(plain(hometown)) AS town, max(plain(high_school)) AS school,
+               max(inches(height_inches)) AS height
         FROM fact_roster GROUP BY ALL
     ), named AS (
         SELECT person_key, gender, began, ended, coalesce(plain(hometown), town) AS town,
-               coalesce(plain(high_school), school) AS school, coalesce(inches(height_inches), height) AS height,
+               coalesce(plain(high_school), school) AS school,
+               coalesce(inches(height_inches), height) AS height,
                trim(regexp_replace(strip_accents(coalesce(plain(full_name), nullif(
                    regexp_replace(person_key, '^(.+)-([^-]+)-[0-9]+$', '\2 \1'), person_key))),
                    '[^\p{L}\d ]', '', 'g')) AS name
         FROM dim_player FULL JOIN careers USING (person_key, gender)
     ), players AS (
-        SELECT *, regexp_extract(name, '^(\S+) ', 1) AS given, regexp_replace(name, '^\S+ +', '') AS surname
+        SELECT *, regexp_extract(name, '^(\S+) ', 1) AS given,
+               regexp_replace(name, '^\S+ +', '') AS surname
         FROM named WHERE name <> ''
     )
     SELECT p.person_key, p.gender, e.person_key
@@ -113,7 +116,8 @@ ALL_PAIRS = r"""
       AND levenshtein(p.surname, e.surname) <= 1
       AND (p.school = e.school OR p.town = e.town AND abs(p.height - e.height) <= 1)
       AND (p.school = e.school AND p.town = e.town AND abs(p.height - e.height) <= 1) IS NOT FALSE
-      AND (e.ended < p.began OR e.began IS NULL AND (p.began IS NOT NULL OR e.person_key < p.person_key))
+      AND (e.ended < p.began
+           OR e.began IS NULL AND (p.began IS NOT NULL OR e.person_key < p.person_key))
     QUALIFY row_number() OVER (
         PARTITION BY p.person_key, p.gender ORDER BY e.ended DESC NULLS LAST, e.person_key DESC) = 1
 """
@@ -124,10 +128,18 @@ def crowded_data(tmp_path):
     """Made-up players among whom most names are alike and most biographies have gaps."""
     pick, players, rosters = random.Random(1).choice, [], []
     for key in map(str, range(200)):
-        name = pick(["", "E ", "Ed ", "Eda ", "Edo "]) + pick(["Ros", "Ross", "Rose", "Rso", "Berg"])
-        bio = [pick([None, "Oak", "Elm"]), None, pick([None, 0, 70, 71, 72]), pick([None, "Oak", "Hill"])]
+        name = pick(["", "E ", "Ed ", "Eda ", "Edo "])
+        name += pick(["Ros", "Ross", "Rose", "Rso", "Berg"])
+        bio = [
+            pick([None, "Oak", "Elm"]),
+            None,
+            pick([None, 0, 70, 71, 72]),
+            pick([None, "Oak", "Hill"]),
+        ]
         players.append((key, "MBB", name, *bio))
-        rosters += [(key, "MBB", team, f"20{pick(range(10, 26))}") for team in pick(["", "a", "ab"])]
+        rosters += [
+            (key, "MBB", team, f"20{pick(range(10, 26))}") for team in pick(["", "a", "ab"])
+        ]
     return write_archive(tmp_path, {DIM_PLAYER: players, FACT_ROSTER: rosters})
 
 

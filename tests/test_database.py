@@ -119,7 +119,9 @@ def test_a_mirrored_warehouse_gives_the_same_answers(spark, tiny_data, database,
     for spec in WAREHOUSE_TABLES:
         assert bag(database.read(spec)) == bag(archive.read(spec))
     for view in views.VIEW_COLUMNS:
-        assert bag(database.read_table(view, "season")) == bag(views.run_sql(archive, f"TABLE {view}"))
+        assert bag(database.read_table(view, "season")) == bag(
+            views.run_sql(archive, f"TABLE {view}")
+        )
     request = {"gender": "MBB", "league": archive.read(DIM_TEAM).first().league}
     expected = bag(answers.standings(archive, **request))
     assert expected and bag(answers.standings(database, **request)) == expected
@@ -128,7 +130,9 @@ def test_a_mirrored_warehouse_gives_the_same_answers(spark, tiny_data, database,
 
 def test_the_mirror_sends_only_changes_and_the_database_keeps_its_rules(spark, database, tmp_path):
     def record(team_key: str, **columns) -> dict:
-        return {"team_key": team_key, "gender": "MBB", "season": SEASON, "scraped_at": at(1)} | columns
+        return {
+            "team_key": team_key, "gender": "MBB", "season": SEASON, "scraped_at": at(1)
+        } | columns
 
     teams = [("Elm", "MBB"), ("Elm ", "MBB"), ("Fir", "MBB ")]
     rows = {

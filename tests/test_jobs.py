@@ -285,7 +285,8 @@ def test_loading_only_changed_keys_equals_loading_all(spark, archive, tmp_path):
     profiles = [profile(key, season_stats=[line()], received_at=at(2)) for key in "pqr"]
     first = [mover("Elm", 2, "p"), mover("Fir", 2, "p"), *profiles, game("G5", received_at=at(2))]
     second = [mover("Elm", 3, "q"), game("G5", received_at=at(3)), game("G6", received_at=at(3))]
-    zone, state, curated = RawZone(spark, tmp_path / "raw"), *(Store(spark, tmp_path / n) for n in "sc")
+    zone = RawZone(spark, tmp_path / "raw")
+    state, curated = (Store(spark, tmp_path / name) for name in ("state", "curated"))
     by_changes, in_full = (Warehouse.copy_of(archive, tmp_path / name) for name in "ab")
     for messages, tracked in ((first, "Elm"), (second, "Fir")):
         zone.append(frame(spark, TOPIC_MESSAGES, messages))

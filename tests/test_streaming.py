@@ -118,7 +118,8 @@ def test_a_batch_ranks_only_the_divisions_that_a_team_leaves_or_joins(spark, sto
     assert written_after(2, Ash="STHN") == {"Elm": 1, "Ash": 1, "Fir": 2}
     assert written_after(3, Ash=None) == {"Ash": None, "Fir": 1}
     assert written_after(4, Elm="NRTH") == {"Elm": 1}
-    assert bag(standings.read(store), "team_key", "place") == bag([("Elm", 1), ("Fir", 1), ("Oak", 1)])
+    places = bag(standings.read(store), "team_key", "place")
+    assert places == bag([("Elm", 1), ("Fir", 1), ("Oak", 1)])
 
 
 @pytest.mark.parametrize(

@@ -125,7 +125,8 @@ def _search_corpus(earlier: DataFrame, windows: _Windows, shard_bytes: int) -> D
     def search(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _search_shard(texts, spans, _Windows(*shared.value))
 
-    searched = earlier.withColumn("new", text_udf(search, _FINDINGS, shard_bytes)("row.text", "spans"))
+    findings = text_udf(search, _FINDINGS, shard_bytes)("row.text", "spans")
+    searched = earlier.withColumn("new", findings)
     item_ids = F.array_sort(F.array_union("item_ids", "new.item_ids")).alias("item_ids")
     return searched.select("row", "new.n_words", "new.spans", "new.rest", item_ids)
 
@@ -137,9 +138,10 @@ def _search_shard(texts: pa.Array, earlier_spans: pa.Array, windows: _Windows) -
     text_starts = starts_of(words.counts + 1)
 
     translation = pc.index_in(windows.vocabulary, vocabulary).fill_null(END - 1).to_numpy() + 1
-    hits, positions = FMIndex(symbols).find(translation[windows.codes], windows.firsts, windows.ends)
+    index = FMIndex(symbols)
+    hits, positions = index.find(translation[windows.codes], windows.firsts, windows.ends)
 
-    earlier_firsts, earlier_lengths = (part.to_numpy() for part in earlier_spans.flatten().flatten())
+    earlier_firsts, earlier_lengths = map(np.asarray, earlier_spans.flatten().flatten())
     earlier_owners, _ = expand(earlier_spans.value_lengths().to_numpy())
     starts, lengths = _merged(
         np.concatenate([positions, text_starts[earlier_owners] + earlier_firsts]),
@@ -168,7 +170,7 @@ def _search_shard(texts: pa.Array, earlier_spans: pa.Array, windows: _Windows) -
 
 
 def _merged(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths, in order, that remain when touching or overlapping spans are joined."""
+    """The starts and lengths, in order, after joining the spans that touch or overlap."""
     starts, ends = np.sort(starts), np.sort(starts + lengths)
     opens = starts > np.concatenate([[-1], ends])[:-1]
     return starts[opens], ends[np.roll(opens, -1)] - starts[opens]

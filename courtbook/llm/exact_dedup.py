@@ -99,7 +99,7 @@ class TextIndex:
             else:
                 buckets[load.bucket] = old[load.bucket]
 
-        changed = {number: bucket for number, bucket in buckets.items() if bucket.version == version}
+        changed = dict(buckets.items() - old.items())
         segment = self._store.stage("entries", _chained(stored.union(added), directory, changed))
         in_use = {f"{bucket.version}" for bucket in buckets.values()}
         segments = {name: [] for name in last.datasets.keys() - in_use} | {f"{version}": [segment]}
@@ -153,7 +153,9 @@ class TextIndex:
         keys = stored.select("key", F.lit(False).alias("is_new"))
         keys = keys.union(added.select("key", F.lit(True)))
         chains = keys.groupBy("key").agg(
-            F.lit(1).alias("n_keys"), F.count("*").alias("longest"), F.max("is_new").alias("has_new")
+            F.lit(1).alias("n_keys"),
+            F.count("*").alias("longest"),
+            F.max("is_new").alias("has_new"),
         )
         deepest = (_prefix(MAX_DEPTH) + (1 << MAX_DEPTH)).alias("bucket")
         enclosing = F.array(*(F.shiftright("bucket", up) for up in range(MAX_DEPTH + 1)))
@@ -216,7 +218,7 @@ def _prefix(depth: int) -> Column:
 
 
 def _chained(documents: DataFrame, directory: Directory, buckets: dict[int, Bucket]) -> DataFrame:
-    """The documents that fall into `buckets`, each with its page and its link in its key's chain."""
+    """The documents that fall into `buckets`, each with its page and its link in a chain."""
     cells = [
         (cell, number, *buckets[number])
         for cell, number in enumerate(directory.cells)

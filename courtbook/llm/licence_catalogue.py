@@ -118,7 +118,9 @@ SENTENCES = {
     "gnu_as_is": r"distributed in the hope that it will be useful but without any warranty",
     "mpl_subject": r"this source code form is subject to the terms of the mpl 2",
     "unlicense_release": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?<!not )(?<!software )(dedicated to|released into|placed in) the public domain",
+    "public_domain": (
+        r"(?<!not |unencumbered software )(dedicated to|released into|placed in) the public domain"
+    ),
     "all_rights_reserved": r"all rights reserved",
 }
 

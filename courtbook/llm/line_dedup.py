@@ -81,7 +81,8 @@ def remove_boilerplate(
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("line_number")).alias("removed"))
     )
-    rows = packed(docs, row_key=row_key()).join(materialize(removals, "removals"), "row_key", "left")
+    removals = materialize(removals, "removals")
+    rows = packed(docs, row_key=row_key()).join(removals, "row_key", "left")
     rows = with_column_once(rows, "lines", F.split("row.text", "\n"))
 
     stretches = F.zip_with(
@@ -89,10 +90,9 @@ def remove_boilerplate(
         F.array_append("removed", F.size("lines")),
         lambda before, after: F.slice("lines", before + 2, after - before - 1),
     )
-    untouched = F.col("removed").isNull()
     return unpacked(
         rows,
-        text=F.when(untouched, F.col("row.text")).otherwise(F.array_join(F.flatten(stretches), "\n")),
+        text=F.coalesce(F.array_join(F.flatten(stretches), "\n"), "row.text"),
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
         n_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     )

@@ -18,7 +18,7 @@ def text_or_empty() -> Column:
 
 
 def packed(rows: DataFrame, /, **working: Column) -> DataFrame:
-    """The caller's columns inside one struct, `row`, where no working column can clash with them."""
+    """The caller's columns inside one struct, `row`, where no working column can clash."""
     return rows.select(F.struct("*").alias("row"), *(working[name].alias(name) for name in working))
 
 

@@ -62,7 +62,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         .select("anchor", value.alias("source"))
     )
     distance = F.bit_count(F.col("source").bitwiseXOR(F.col("target")))
-    return visitors.join(residents, "anchor").where(distance.between(1, max_distance)).drop("anchor")
+    met = visitors.join(residents, "anchor").drop("anchor")
+    return met.where(distance.between(1, max_distance))
 
 
 def near_duplicate_groups(
@@ -94,7 +95,9 @@ def remove_near_duplicates(
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `doc_id` and `fingerprint`, with the first row of its group as `keeper`."""
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row_key().alias("row_key"))
-    signed = docs.select(rank.alias("rank"), fingerprint("text", shingle_words).alias("fingerprint"))
+    signed = docs.select(
+        rank.alias("rank"), fingerprint("text", shingle_words).alias("fingerprint")
+    )
     signed = materialize(signed, "fingerprints")
     distinct = signed.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
     distinct = materialize(distinct, "distinct-fingerprints")

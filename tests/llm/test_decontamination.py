@@ -44,7 +44,9 @@ def test_the_index_finds_exactly_what_a_scan_finds(raw, phrases, sample_rate):
     alphabet, symbols = np.unique([*raw, END], return_inverse=True)
     phrases = [[symbol % len(alphabet) for symbol in phrase] for phrase in phrases]
     ends = np.cumsum(list(map(len, phrases)))
-    found = FMIndex(symbols, sample_rate).find(np.concatenate(phrases), np.append(0, ends[:-1]), ends)
+    found = FMIndex(symbols, sample_rate).find(
+        np.concatenate(phrases), np.append(0, ends[:-1]), ends
+    )
     assert sorted(zip(*found)) == [
         (number, at)
         for number, phrase in enumerate(phrases)
@@ -70,11 +72,14 @@ def test_overlaps_equal_brute_force_at_any_shard_and_block_size(spark, sizes):
 
 def test_spans_are_merged_and_cut_out_and_nothing_else_changes(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "one two three four"), (2, "five six")])
-    texts = ["Ça: One, two; THREE four five-six. Où? two three four", "five six!", "one two", "three"]
+    texts = [
+        "Ça: One, two; THREE four five-six. Où? two three four", "five six!", "one two", "three"
+    ]
     docs = documents(spark, [(n, text, "a") for n, text in enumerate([*texts, None, "..."])])
     spans = dicts(find_overlaps(docs, benchmark, window_words=3))[0]["spans"]
     assert spans == [{"first_word": 1, "n_words": 6}, {"first_word": 8, "n_words": 3}]
-    assert tuples(remove_overlaps(docs.coalesce(1), benchmark, window_words=3), "doc_id", "text") == [
+    cleaned = remove_overlaps(docs.coalesce(1), benchmark, window_words=3)
+    assert tuples(cleaned, "doc_id", "text") == [
         (0, "Ça: \n. Où? \n"), (2, "one two"), (3, "three"), (4, None), (5, "..."),
     ]
 

@@ -77,14 +77,18 @@ def test_the_filter_never_reads_too_low_and_rarely_too_high():
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_brute_force_once_the_filter_makes_no_errors(spark, training, order, monkeypatch):
+def test_scores_equal_brute_force_once_the_filter_makes_no_errors(
+    spark, training, order, monkeypatch
+):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 2000)
     rows = [*training[190:], (1000, "never seen W1 w2 w3", "a")]
     model = train_language_model(
         documents(spark, training), order=order, prior_weight=5, shard_bytes=20_000
     )
     docs = with_clashing_columns(documents(spark, rows), "score", "bundle").coalesce(1)
-    expected = scores_by_brute_force([row[1] for row in training], [row[1] for row in rows], order, 5)
+    expected = scores_by_brute_force(
+        [row[1] for row in training], [row[1] for row in rows], order, 5
+    )
     for found, row, scores in zip(tuples(score_texts(docs, model)), rows, expected, strict=True):
         assert found == pytest.approx((row[0], *scores))
 
@@ -101,7 +105,9 @@ def test_unseen_text_in_order_beats_the_same_words_shuffled(spark, training):
 
 @pytest.mark.parametrize("n_training", [1, 209])
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, n_training):
-    model = train_language_model(documents(spark, training[-n_training:]), shard_bytes=n_training * 4)
+    model = train_language_model(
+        documents(spark, training[-n_training:]), shard_bytes=n_training * 4
+    )
     very_long = (2000, f"{prose(random.Random(1), 1000)} " * 1000, "a")
     docs = documents(spark, [*training, very_long])
     in_place, at_shards = (score_texts(docs, model, max_broadcast_bytes=n) for n in (2**30, 0))

@@ -38,16 +38,36 @@ CASES = [
     (GNU.format("", "2"), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", "2.1"), ["LGPL-2.1-or-later"], "copyleft"),
     (GNU.format("Affero ", "3"), ["AGPL-3.0-or-later"], "copyleft"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    (
+        "It is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
     ("code\n// SPDX-License-Identifier: GPL-2.0+\ncode", ["GPL-2.0-or-later"], "copyleft"),
     ("Licence: GPLv3", ["GPL-3.0-only"], "copyleft"),
     ("a | b\nLicensed under the Apache License, Version 2.0.\nc", ["Apache-2.0"], "permissive"),
     ("RELEASED UNDER THE MIT LICENCE! Released under MIT.", ["MIT"], "permissive"),
-    ("Licensed under either of Apache-2.0 or the MIT license.", ["Apache-2.0", "MIT"], "permissive"),
-    ("Licensed under CC BY-NC 4.0. Code: released under MIT.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
-    ("Available under a Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
+    (
+        "Licensed under either of Apache-2.0 or the MIT license.",
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    (
+        "Licensed under CC BY-NC 4.0. Code: released under MIT.",
+        ["CC-BY-NC-4.0", "MIT"],
+        "restricted",
+    ),
+    (
+        "Available under a Creative Commons Attribution-ShareAlike 3.0 License.",
+        ["CC-BY-SA-3.0"],
+        "copyleft",
+    ),
     ("Published under CC BY.", ["CC-BY"], "permissive"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ["MPL-2.0"],
+        "copyleft",
+    ),
     ("This work is dedicated to the public domain.", ["LicenseRef-public-domain"], "public_domain"),
     ("© 2024 Somebody. All Rights Reserved", ["LicenseRef-all-rights-reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
@@ -60,14 +80,18 @@ CASES = [
 def test_notices_and_whole_licences_are_told_apart(spark):
     scanned = scan_licences(documents(spark, [(n, case[0], "a") for n, case in enumerate(CASES)]))
     assert tuples(scanned, "licences", "category") == [case[1:] for case in CASES]
-    assert tuples(scanned, "sentence_ids")[2] == (["mit_permission", "mit_notice", "unknown", "mit_as_is"],)
+    assert tuples(scanned, "sentence_ids")[2] == (
+        ["mit_permission", "mit_notice", "unknown", "mit_as_is"],
+    )
     assert "Exchange" not in plan(scanned)
 
 
 def test_rules_name_only_known_sentences_and_none_hides_a_later_one():
     sequences = [f"<{'><'.join(rule.sentences)}>" for rule in RULES]
     assert all(set(rule.sentences) <= SENTENCES.keys() for rule in RULES)
-    assert not any(one in later for at, one in enumerate(sequences) for later in sequences[at + 1 :])
+    assert not any(
+        one in later for at, one in enumerate(sequences) for later in sequences[at + 1 :]
+    )
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -46,7 +46,9 @@ def test_each_stage_catches_its_planted_cases_and_nothing_else(spark, tmp_path):
         docs = spark.read.parquet(f"{folder}/{name}")
         results.append(dicts(docs))
 
-    clean, unique, decontaminated = ({row["doc_id"]: row["text"] for row in rows} for rows in results[:3])
+    clean, unique, decontaminated = (
+        {row["doc_id"]: row["text"] for row in rows} for rows in results[:3]
+    )
     assert clean == {n: text for n, text in texts.items() if n not in toxic}
     assert clean.keys() - unique.keys() == {300, 301}
     assert unique.keys() - decontaminated.keys() == {302}

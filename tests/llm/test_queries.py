@@ -24,7 +24,8 @@ def texts(tiny_data) -> dict[int, str]:
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_duplicates, queries.benchmark_overlaps, queries.texts_without_boilerplate]
+    "query",
+    [queries.exact_duplicates, queries.benchmark_overlaps, queries.texts_without_boilerplate],
 )
 def test_queries_equal_their_sql(spark, small_data, query):
     connection = duckdb.connect()
@@ -71,8 +72,9 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, data_root):
 
 def test_the_mix_shares_out_all_words(spark, tiny_data, texts):
     rows, taken = dicts(queries.source_mix(spark, tiny_data)), Counter()
-    assert {row["doc_id"]: row["size"] for row in rows} == {n: len(words_of(texts[n])) for n in texts}
+    assert len(rows) == len(texts)
     for row in rows:
+        assert row["size"] == len(words_of(texts[row["doc_id"]]))
         assert row["taken"] <= 3 * row["size"]
         taken[row["source"], row["target"]] += row["taken"]
     assert all(abs(words - target) <= 0.5 for (_, target), words in taken.items())
@@ -83,7 +85,10 @@ def test_shards_are_even_and_checksums_right(spark, small_data):
     docs = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
     assigned, sizes = queries.shard_assignments(spark, small_data), Counter()
     assert bag(assigned, "doc_id", "text_crc32", "law", "grown_shard") == bag(
-        [(n, zlib.crc32(text.encode()), "bytes", None) for n, text in zip(docs["doc_id"], docs["text"])]
+        [
+            (n, zlib.crc32(text.encode()), "bytes", None)
+            for n, text in zip(docs["doc_id"], docs["text"])
+        ]
     )
     for shard, size in tuples(assigned, "shard", "size"):
         sizes[shard] += size
@@ -93,7 +98,9 @@ def test_shards_are_even_and_checksums_right(spark, small_data):
 def test_every_licence_line_of_the_sample_is_recognised(spark, small_data):
     docs = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
     stating = {
-        (n,) for n, text in zip(docs["doc_id"], docs["text"]) if re.search("[Ll]icense|rights reserved", text)
+        (n,)
+        for n, text in zip(docs["doc_id"], docs["text"])
+        if re.search("[Ll]icense|rights reserved", text)
     }
     found = queries.document_licences(spark, small_data).where("size(licences) > 0")
     assert stating and set(tuples(found, "doc_id")) == stating

@@ -27,7 +27,9 @@ def assert_even(assigned, n_shards: int) -> None:
     for shard, size, position in tuples(assigned, "shard", "size", "position"):
         sizes[shard] += size
         positions[shard].append(position)
-    assert sizes == pytest.approx(dict.fromkeys(range(n_shards), sizes.total() / n_shards), rel=0.02)
+    assert sizes == pytest.approx(
+        dict.fromkeys(range(n_shards), sizes.total() / n_shards), rel=0.02
+    )
     assert all(sorted(own) == list(range(len(own))) for own in positions.values())
 
 

@@ -52,7 +52,9 @@ def rows():
         for _ in range(12):
             words[chance.randrange(300)] = prose(chance, 1)
             texts.append(" ".join(words))
-    texts += [texts[0].upper(), texts[0].replace(" ", "\n\t"), "one", "One two", "a b c d", "x y " * 5000]
+    texts += [
+        texts[0].upper(), texts[0].replace(" ", "\n\t"), "one", "One two", "a b c d", "x y " * 5000
+    ]
     return [(n, text, "a") for n, text in enumerate(texts)] + ODD_ROWS
 
 
@@ -81,7 +83,9 @@ def test_groups_equal_brute_force(spark, rows):
 
 def test_one_row_of_each_group_stays_unchanged(spark, rows):
     kept = dicts(remove_near_duplicates(with_clashing_columns(documents(spark, rows))))
-    expected = {(doc_id, value) for doc_id, value, group in groups_by_brute_force(rows) if doc_id == group}
+    expected = {
+        (doc_id, value) for doc_id, value, group in groups_by_brute_force(rows) if doc_id == group
+    }
     assert bag([(row["doc_id"], simhash(row["text"])) for row in kept]) == bag(expected)
     assert all(map(keeps_clashing_columns, kept))
 

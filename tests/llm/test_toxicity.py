@@ -19,7 +19,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def labelled_texts(seed: int, n: int) -> list[tuple[str, int]]:
-    """Made-up insults: one word, two in a row, and two around any word. Clean texts reorder them."""
+    """Made-up insults of one word, two in a row, or two around any. Clean texts alter them."""
     chance = random.Random(seed)
     insults = ("Blorp!", "go away", "you {} sock")
     harmless = ("blorps", "away go", "sock {} you")
@@ -43,7 +43,8 @@ def model(training):
 
 
 def test_updates_equal_the_per_coordinate_rule_written_out():
-    chance, learner = random.Random(0), Ftrl(alpha=0.5, beta=1, l1=0.8, l2=0.2, epochs=3, batch_size=1)
+    chance = random.Random(0)
+    learner = Ftrl(alpha=0.5, beta=1, l1=0.8, l2=0.2, epochs=3, batch_size=1)
     examples = [sorted(chance.sample(range(8), chance.randrange(4))) for _ in range(40)]
     labels = [int(0 in example) for example in examples]
     z, n = [0.0] * 9, [0.0] * 9
@@ -56,7 +57,8 @@ def test_updates_equal_the_per_coordinate_rule_written_out():
     for example, label in list(zip(examples, labels)) * learner.epochs:
         error = 1 / (1 + math.exp(-sum(map(weight, [*example, 8])))) - label
         for i in [*example, 8]:
-            z[i] += error - (math.sqrt(n[i] + error**2) - math.sqrt(n[i])) / learner.alpha * weight(i)
+            sigma = (math.sqrt(n[i] + error**2) - math.sqrt(n[i])) / learner.alpha
+            z[i] += error - sigma * weight(i)
             n[i] += error**2
 
     weights, bias = learner.fit([np.array(one, int) for one in examples], np.array(labels), 8)
@@ -93,7 +95,9 @@ def test_odd_rows_are_all_scored_once_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "Score")
     scored = dicts(score_toxicity(docs, model))
     assert len(scored) == len(ODD_ROWS) and all(map(keeps_clashing_columns, scored))
-    assert [row["score"] for row in scored[:3]] == pytest.approx([1 / (1 + math.exp(-model.bias))] * 3)
+    assert [row["score"] for row in scored[:3]] == pytest.approx(
+        [1 / (1 + math.exp(-model.bias))] * 3
+    )
     assert dicts(score_toxicity(docs, model, threshold=scored[0]["score"]))[0]["predicted"] == 1
     kept = remove_toxic(docs, model)
     assert bag(kept) == bag(docs)

@@ -39,7 +39,13 @@ def test_the_longest_rule_that_fits_decides(spark):
     long_host = "x." * 5000 + "example.com"
     expected = [
         ("https://A.EXAMPLE.com/en/1?x=/y#z", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "http://m.www.example.com/en/",
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?next=ftp://b/en/", "example.com", "", None, "allow"),
@@ -73,7 +79,8 @@ def test_hosts_without_a_rule_are_judged_by_themselves_and_their_relatives(spark
     }
     labelled = outcomes(spark, counts).union(frame(spark, OUTCOMES, [("http://192.0.2.1/", None)]))
     rules = frame(spark, RULES, [("spam.co.uk", "/vouched/", "allow")])
-    assert dict(tuples(judge_urls(urls(spark, expected), rules, labelled), "url", "verdict")) == expected
+    judged = judge_urls(urls(spark, expected), rules, labelled)
+    assert dict(tuples(judged, "url", "verdict")) == expected
 
 
 def test_shrunken_rates_are_about_as_good_as_those_of_the_true_prior(spark):

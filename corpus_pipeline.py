@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of `benchmark` out of the texts, and drop documents that had nothing else."""
+    """Cut the passages of `benchmark` out of the texts; documents with nothing else go."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _recounted(remove_overlaps(docs, benchmark, window_words=recipe.WINDOW_WORDS))
 
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each is written to the shared folder and read by the next."""
+    """Apply the stages to `documents`; each writes to the shared folder for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")

@@ -50,11 +50,14 @@ def test_language_model_scores_are_close_to_those_of_exact_counts(spark, tiny_da
     rows = dicts(queries.language_model_scores(spark, tiny_data))
     assert len(rows) == len(texts)
     assert {row["train_tokens"] for row in rows} == {sum(expected[n][0] for n in training)}
+    errors = []
     for row in rows:
         *exact, score = expected[row["doc_id"]]
         assert row["held_out"] == (row["doc_id"] not in training)
         assert [row["n_tokens"], row["n_known"], row["base_score"]] == pytest.approx(exact)
-        assert row["score"] == pytest.approx(score, abs=2, rel=0.03)
+        errors.append(abs(row["score"] / score - 1))
+    # The filter bounds how often a key is wrong, not how often one text repeats such a key.
+    assert np.mean(errors) < 0.003 and np.quantile(errors, 0.99) < 0.01
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, data_root):

@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: filtering, deduplicating and arranging it.
 
 Operators take documents with the columns `doc_id` and `text`, and `source` where they need it.
-Other columns pass through, except that a result replaces an input column of the same name.
+Those that add columns or drop rows let all other columns pass, except that a result replaces an
+input column of the same name. Those that return a table of findings ignore other columns.
 """
 
 import sys

@@ -27,6 +27,7 @@ def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = catalogue.SENTENCES,
     rules: Sequence[Rule] = catalogue.RULES,
+    keywords: Sequence[str] = catalogue.KEYWORDS,
 ) -> DataFrame:
     """Add the `licences` that a text states anywhere, their `category`, and its `sentence_ids`.
 
@@ -36,8 +37,12 @@ def scan_licences(
     each once. `category` is the most restrictive of theirs; without any it is `unknown` if there is
     legal wording and else `none`, as for null and empty texts. Each row is scanned by itself.
     """
+
+    def has_keyword(sentence: Column) -> Column:
+        return reduce(operator.or_, map(sentence.contains, keywords))
+
     pieces = F.split(F.lower(F.col("text")), _SENTENCE_END)
-    normalised = F.transform(F.filter(pieces, _has_keyword), _normalised)
+    normalised = F.transform(F.filter(pieces, has_keyword), _normalised)
     identifiers = F.flatten(F.transform(normalised, lambda one: _identifiers(one, sentences)))
     rows = with_column_once(packed(docs, text=text_or_empty()), "sentence_ids", identifiers)
     rows = with_column_once(rows, "matched", _matching_rules(F.col("sentence_ids"), rules))
@@ -52,10 +57,6 @@ def scan_licences(
     )
 
 
-def _has_keyword(sentence: Column) -> Column:
-    return reduce(operator.or_, map(sentence.contains, catalogue.KEYWORDS))
-
-
 def _normalised(sentence: Column) -> Column:
     for pattern, replacement in catalogue.SPELLINGS:
         sentence = F.regexp_replace(sentence, pattern, replacement)

@@ -1,5 +1,6 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed n-grams and skip-grams."""
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +30,14 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def to_json(self) -> str:
+        return json.dumps([self.features.tolist(), self.weights.tolist(), self.bias])
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        features, weights, bias = json.loads(text)
+        return cls(np.array(features, np.uint32), np.array(weights, float), bias)
+
 
 # Without examples there is no ground for rejecting anything.
 _UNTRAINED = ToxicityModel(np.empty(0, np.uint32), np.empty(0), -np.inf)

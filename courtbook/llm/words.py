@@ -134,4 +134,5 @@ def text_udf(
         ]
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(over_chunks, result).asNondeterministic()
+    udf = F.arrow_udf(over_chunks, result).asNondeterministic()
+    return lambda text, *others: udf(F.coalesce(text, F.lit("")), *others)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from courtbook.llm.ftrl import Ftrl
-from courtbook.llm.toxicity import remove_toxic, score_toxicity, train_toxicity
+from courtbook.llm.toxicity import ToxicityModel, remove_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -86,6 +86,11 @@ def test_the_model_depends_on_neither_partitions_nor_ids(training, model):
     assert again.bias == model.bias and (again.weights == model.weights).all()
 
 
+def test_a_stored_model_scores_alike(training, model):
+    docs, stored = training[0], ToxicityModel.from_json(model.to_json())
+    assert bag(score_toxicity(docs, stored)) == bag(score_toxicity(docs, model))
+
+
 def test_the_sample_and_the_weights_keep_their_bounds(training):
     assert len(train_toxicity(*training, max_weights=2).weights) == 2
     assert len(train_toxicity(*training, max_examples=2).weights) == 0

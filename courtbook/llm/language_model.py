@@ -23,6 +23,10 @@ from courtbook.sources.workspace import materialize
 # Stands in for the hash of a word. Zero would not do, since two of them hash to zero again.
 _END_MARK = 1
 
+# Just under four chunks, so that no batch leaves a sliver of a fifth.
+_BATCH_BYTES = 8_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SHARD_PARTS = ("blocks", "words", "word_counts")
 _EMPTY_SHARD = (bytes(8), b"", b"")
@@ -57,7 +61,7 @@ def train_language_model(
     """Count all n-grams of up to `order` tokens in all texts, and store every count.
 
     There is a shard for each `shard_bytes` of text and each order. A null text is empty, and so is
-    one end mark. Repeated rows count each time. A model of no texts gives every token probability 1.
+    one end mark. Repeated rows count each time. With no texts, every token has probability 1.
     """
     texts = docs.select(text_or_empty().alias("text"))
     n_shards = _total_bytes(texts) * order // shard_bytes + 1
@@ -73,7 +77,7 @@ def train_language_model(
         .groupBy("shard")
         .applyInArrow(_build_shard, f"shard long, {parts}, bytes long, tokens long, distinct long")
     )
-    shards = materialize(shards, "language-model")
+    shards = _materialize_in_small_batches(shards, "language-model")
     totals = shards.agg(*map(F.sum, ("bytes", "tokens", "distinct"))).first()
     n_bytes, n_tokens, n_distinct = (total or 0 for total in totals)
     smoothing = Smoothing(order, prior_weight, n_tokens, n_distinct)
@@ -85,11 +89,14 @@ def score_texts(
 ) -> DataFrame:
     """For every row its `doc_id`, `n_tokens`, `n_known` and two log10 probabilities of its text.
 
-    `score` reads only the filter. A token's probability after a history is `(count of both +
-    prior_weight * its probability after a shorter history) / (count of the history + prior_weight)`,
-    down to an add-one estimate of the token alone. No n-gram may count more than its two parts,
-    which removes most of the filter's errors. `base_score` is that add-one estimate from exact
-    counts, a yardstick for `score`, and `n_known` counts the tokens that occurred in training.
+    `score` reads only the filter. A token's probability after a history is
+
+        (count of both + prior_weight * shorter) / (count of the history + prior_weight)
+
+    where `shorter` is that after a shorter history, down to an add-one estimate of the token alone.
+    No n-gram may count more than its two parts, which removes many of the filter's errors.
+    `base_score` is that add-one estimate from exact counts, a yardstick for `score`, and `n_known`
+    counts the tokens that occurred in training.
 
     A model of up to `max_broadcast_bytes` is broadcast. A larger one stays where it is, and the
     n-grams go to their shards instead, with the same result. A null text is empty; null and
@@ -122,6 +129,17 @@ class _Grams:
         return self.positions >= row - 1
 
 
+def _materialize_in_small_batches(rows: DataFrame, purpose: str) -> DataFrame:
+    """A task holds several copies of an Arrow batch; at the default size they rival the model."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_BATCH_BYTES_SETTING)
+    settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(_BATCH_BYTES_SETTING, usual)
+
+
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
 
@@ -217,7 +235,10 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema) -> DataFrame
             for rows in chunk_ranges(batch["text"]):
                 yield score_chunk(batch[rows])
 
-    return texts.mapInArrow(score, schema)
+    scores = _materialize_in_small_batches(texts.mapInArrow(score, schema), "scores")
+    for part in shared.values():
+        part.unpersist()
+    return scores
 
 
 def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFrame:

@@ -13,6 +13,8 @@ _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has one user, so its batches and streams may as well share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One load has more generated classes than the default of 100, and would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These give way to whatever spark-submit or the cluster's defaults say.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtbook.llm.rows import packed, row_key, unpacked
 from courtbook.llm.words import WHITE_SPACE
 from courtbook.operators.execution import with_column_once
+from courtbook.operators.joins import join_summary
 from courtbook.sources.workspace import materialize
 
 # Sketches have 2 ** 10 registers, and so a standard error of 3.25 percent.
@@ -56,7 +57,7 @@ def boilerplate_lines(
     candidates = materialize(candidates, "widespread-lines")
     is_clear = F.col("n_sites") > min_sites * (1 + margin)
     counted = (
-        occurrences.join(candidates.where(~is_clear), "line_hash", "left_semi")
+        join_summary(occurrences, candidates.where(~is_clear), ["line_hash"], "left_semi")
         .groupBy("line_hash")
         .agg(F.count_distinct("site_hash").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)

@@ -25,6 +25,7 @@ from courtbook.llm.rows import (
     with_offsets,
 )
 from courtbook.operators.execution import with_column_once
+from courtbook.operators.joins import join_summary
 from courtbook.schemas.types import BIGINT, DOUBLE, TEXT, struct
 from courtbook.sources.workspace import materialize
 
@@ -63,7 +64,7 @@ class Mix:
         place = ["group", "offset", "size"]
         taken = self.spans().groupBy(*place).agg(F.sum("n_words").alias("taken"))
         return (
-            self.layout.join(taken, place, "left")
+            join_summary(self.layout, taken, place, "left")
             .fillna({"taken": 0})
             .select("doc_id", "size", "source_size", "target", "taken", "source")
         )

@@ -129,10 +129,9 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     return unpacked(placed, "size", "virtual_slot", shard=F.col("group"), position=F.col("offset"))
 
 
-def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
+def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the rows of `assign_shards` as Parquet, to a new folder with a subfolder per shard."""
-    assigned = assign_shards(docs, slot_map).sortWithinPartitions("shard", "position")
-    assigned.write.partitionBy("shard").parquet(path)
+    assigned.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
 def _measures() -> dict[str, Column]:

@@ -4,23 +4,19 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    SCHEMAS,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    write_tables,
+)
 from tests.support.frames import bag, dicts, frame
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
 QUESTION = "which of these twelve made up words is the answer to everything"
 
 
-def write_tables(spark, folder, **tables) -> str:
-    for name, schema in SCHEMAS.items():
-        frame(spark, schema, tables.get(name, [])).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def as_documents(rows) -> list[tuple]:
     return [(doc_id, text, "en", source, text and len(text) or 0) for doc_id, text, source in rows]
 

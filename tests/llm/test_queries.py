@@ -1,5 +1,6 @@
 """The named corpus queries on the sample tables, against SQL or brute force."""
 
+import inspect
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -11,11 +12,22 @@ import pytest
 
 from courtbook.definitions import sql_definition
 from courtbook.llm import queries
-from tests.llm.corpus import words_of
+from tests.llm.corpus import SCHEMAS, words_of, write_tables
 from tests.llm.test_language_model import scores_by_brute_force
 from tests.llm.test_simhash import groups_by_brute_force
 from tests.support.frames import bag, dicts, plan, tuples
 
+QUERY_NAMES = [
+    name
+    for name, function in inspect.getmembers(queries, inspect.isfunction)
+    if function.__module__ == queries.__name__ and not name.startswith("_")
+]
+
+
+@pytest.fixture(scope="module")
+def nulls_only(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("nulls"), **dict.fromkeys(SCHEMAS, [{}, {}]))
+
 
 @pytest.fixture(scope="module")
 def texts(tiny_data) -> dict[int, str]:
@@ -112,3 +124,8 @@ def test_every_licence_line_of_the_sample_is_recognised(spark, small_data):
 @pytest.mark.parametrize("query", [queries.exact_duplicates, queries.shard_assignments])
 def test_no_python_runs_on_executors(spark, tiny_data, query):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan(query(spark, tiny_data)))
+
+
+@pytest.mark.parametrize("name", QUERY_NAMES)
+def test_a_table_of_nothing_but_nulls_gives_a_row_for_each_row(spark, nulls_only, name):
+    assert len(getattr(queries, name)(spark, nulls_only).collect()) == 2

@@ -66,7 +66,8 @@ def test_slots_leave_a_shard_that_grew():
 def test_odd_rows_make_a_round_trip_through_shard_folders(spark, tmp_path):
     rows = [*ODD_ROWS, (1, "é" * 2_000_000, "a")]
     docs = with_clashing_columns(documents(spark, rows), "shard")
-    write_shards(docs, SlotMaps(spark, tmp_path / "maps").rebalance(docs, 3), f"{tmp_path}/out")
+    slot_map = SlotMaps(spark, tmp_path / "maps").rebalance(docs, 3)
+    write_shards(assign_shards(docs, slot_map), f"{tmp_path}/out")
     written = dicts(spark.read.parquet(f"{tmp_path}/out"))
     assert bag([(row["doc_id"], row["text"], row["source"]) for row in written]) == bag(rows)
     assert all(row["size"] == len((row["text"] or "").encode()) + 16 for row in written)

@@ -5,6 +5,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folde
 Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from courtbook.llm import recipe
 from courtbook.llm.decontamination import remove_overlaps
 from courtbook.llm.mixing import plan_mix
 from courtbook.llm.recipe import read_table
+from courtbook.llm.sharding import write_shards
 from courtbook.llm.simhash import remove_near_duplicates
 from courtbook.llm.toxicity import remove_toxic, train_toxicity
+from courtbook.session import build_session
 from courtbook.sources.workspace import materialize
 
 
@@ -72,3 +76,16 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder to write the shards to")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_shards(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()

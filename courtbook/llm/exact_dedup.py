@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from courtbook.llm.rows import literal_table, packed, row_key, text_or_empty, unpacked
+from courtbook.llm.rows import ROW_KEY, literal_table, row_key, rows_with_keys, text_or_empty
 from courtbook.operators.execution import with_column_once
 from courtbook.operators.joins import join_summary
 from courtbook.schemas.types import BIGINT, INT, TEXT, extend, struct
@@ -26,7 +26,7 @@ MAX_DEPTH = 20
 _ROOT = 1
 _DOCUMENT = struct(
     doc_id=BIGINT,
-    row_key=struct(content=BIGINT, id=BIGINT),
+    row_key=ROW_KEY,
     length=INT,
     text_sha256=TEXT,
     key=BIGINT,
@@ -119,9 +119,7 @@ class TextIndex:
 
     def keep_only_best(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged and each once, that stay for their group."""
-        keepers = self._ranked().select("best.row_key").distinct()
-        rows = packed(docs, row_key=row_key()).dropDuplicates(["row_key"])
-        return unpacked(rows.join(keepers, "row_key", "left_semi"))
+        return rows_with_keys(docs, self._ranked().select("best.row_key"))
 
     def _documents(self, docs: DataFrame) -> DataFrame:
         text = text_or_empty()

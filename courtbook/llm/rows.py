@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from courtbook.operators.execution import max_group_rows
+from courtbook.schemas.types import BIGINT, struct
 from courtbook.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = struct(content=BIGINT, id=BIGINT)
 
 
 def text_or_empty() -> Column:
@@ -37,7 +39,14 @@ def unpacked(rows: DataFrame, /, *names: str, **computed: Column) -> DataFrame:
 def row_key(*others: str) -> Column:
     """A key that is never null, and tells documents apart even if `doc_id` is null or repeated."""
     content = F.xxhash64("doc_id", text_or_empty(), F.isnull("text"), *others)
-    return F.struct(content.alias("content"), F.xxhash64("doc_id").alias("id"))
+    # Typed as it reads back from Parquet; a join that had to cast it would shuffle once more.
+    return F.struct(content, F.xxhash64("doc_id")).cast(ROW_KEY)
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One unchanged row of `docs` for each distinct `row_key` in `keys`."""
+    found = packed(docs, row_key=row_key()).join(keys.distinct(), "row_key", "left_semi")
+    return unpacked(found.dropDuplicates(["row_key"]))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

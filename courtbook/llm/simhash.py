@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.llm.rows import packed, row_key, unpacked
+from courtbook.llm.rows import row_key, rows_with_keys
 from courtbook.llm.words import WHITE_SPACE, Words, text_udf
 from courtbook.operators.graph import connected_components
 from courtbook.operators.joins import join_summary
@@ -87,9 +87,7 @@ def remove_near_duplicates(
     If that id is repeated, a hash of the text decides.
     """
     groups = _with_keepers(docs, shingle_words, max_distance)
-    keepers = groups.select("keeper.row_key").distinct()
-    rows = packed(docs, row_key=row_key()).dropDuplicates(["row_key"])
-    return unpacked(rows.join(keepers, "row_key", "left_semi"))
+    return rows_with_keys(docs, groups.select("keeper.row_key"))
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -11,12 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.llm import bloom
 from courtbook.llm.rows import text_or_empty
-from courtbook.llm.words import CHUNK_BYTES, WHITE_SPACE, Words, chain_hash, chunk_ranges, expand
+from courtbook.llm.words import (
+    CHUNK_BYTES,
+    WHITE_SPACE,
+    Words,
+    chain_hash,
+    chunk_ranges,
+    expand,
+    starts_of,
+)
 from courtbook.schemas.types import BIGINT, DOUBLE, extend
 from courtbook.sources.workspace import materialize
 
@@ -144,27 +153,37 @@ def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
 
 
-def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
-    """The shards that hold any of the keys, each with its run of them."""
+def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that hold any of the keys, and the cuts before, between and after their runs."""
     shards = ((sorted_keys >> 32) * n_shards >> 32).view(np.int64)
-    cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    return [(int(shards[start]), slice(start, end)) for start, end in zip(cuts, cuts[1:])]
+    cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=n_shards))
+    return shards[cuts[:-1]], cuts
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column with a cell for the values between each two cuts."""
+    buffers = map(pa.py_buffer, [(cuts * values.itemsize).astype(np.int32), values.tobytes()])
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers])
 
 
 def _joined(cells: pa.ChunkedArray, dtype) -> np.ndarray:
-    """The packed arrays in a binary column as one array."""
-    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells), dtype)
+    """The packed values of a binary column as one array."""
+    as_one_list = pa.ListArray.from_arrays([0, len(cells)], cells.combine_chunks())
+    return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), dtype)
 
 
 def _partial_counts(grams: _Grams, n_shards: int) -> Iterator[pa.RecordBatch]:
     for row, all_keys in enumerate(grams.keys):
         keys, counts = np.unique(all_keys[grams.fits(row)], return_counts=True)
-        cells = [
-            (shard, row == 0, keys[run].tobytes(), counts[run].astype(np.uint32).tobytes())
-            for shard, run in _by_shard(keys, n_shards)
-        ]
-        if cells:
-            yield pa.record_batch(list(zip(*cells)), ["shard", "are_words", "keys", "counts"])
+        shards, cuts = _by_shard(keys, n_shards)
+        yield pa.record_batch(
+            {
+                "shard": shards,
+                "are_words": np.full(len(shards), row == 0),
+                "keys": _packed(keys, cuts),
+                "counts": _packed(counts.astype(np.uint32), cuts),
+            }
+        )
 
 
 def _summed(partial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -223,9 +242,10 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema) -> DataFrame
     def score_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
         grams = _Grams(chunk["text"], smoothing.order)
         keys, slots = np.unique(grams.keys, return_inverse=True)
+        shards, cuts = _by_shard(keys, n_shards)
         answers = [
-            _look_up(shared[number].value if number in shared else _EMPTY_SHARD, keys[run])
-            for number, run in _by_shard(keys, n_shards)
+            _look_up(shared[number].value if number in shared else _EMPTY_SHARD, own_keys)
+            for number, own_keys in zip(shards, np.split(keys, cuts[1:-1]))
         ]
         answers = np.concatenate(answers)[slots]
         return pa.record_batch(_scores(chunk["doc_id"], grams, answers, smoothing))
@@ -253,16 +273,15 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFram
     def ask(docs: pa.Table) -> pa.Table:
         grams = _Grams(docs["text"].combine_chunks(), smoothing.order)
         keys, _ = np.unique(grams.keys, return_counts=True)
-        shards, runs = zip(*_by_shard(keys, n_shards))
-        sender = pa.repeat(docs["bundle"][0], len(runs))
-        return pa.table([sender, shards, [keys[run].tobytes() for run in runs]], message)
+        shards, cuts = _by_shard(keys, n_shards)
+        sender = pa.repeat(docs["bundle"][0], len(shards))
+        return pa.table([sender, shards, _packed(keys, cuts)], message)
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         shard = [stored[name][0].as_py() for name in _SHARD_PARTS] if len(stored) else _EMPTY_SHARD
         answers = _look_up(shard, _joined(questions["packed"], np.uint64))
-        ends = np.cumsum([len(cell.as_buffer()) // 8 for cell in questions["packed"]], dtype=int)
-        cells = [part.tobytes() for part in np.split(answers, ends)[:-1]]
-        return pa.table([questions["bundle"], questions["shard"], cells], message)
+        cuts = starts_of(pc.binary_length(questions["packed"]).to_numpy()) // np.uint64().itemsize
+        return pa.table([questions["bundle"], questions["shard"], _packed(answers, cuts)], message)
 
     def score(docs: pa.Table, answered: pa.Table) -> pa.Table:
         grams = _Grams(docs["text"].combine_chunks(), smoothing.order)

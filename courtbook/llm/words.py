@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-# Arrays over the words of a chunk take some twenty times the memory of its text.
+# Arrays over the words of a chunk take some thirty times the memory of its text.
 CHUNK_BYTES = 2 * 2**20
 
 _SPACE = ord(" ")

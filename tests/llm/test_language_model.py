@@ -98,7 +98,7 @@ def test_unseen_text_in_order_beats_the_same_words_shuffled(spark, training):
     words = counting_prose(chance, 300).split()
     rows = [(1, " ".join(words), "a"), (2, " ".join(chance.sample(words, 300)), "a")]
     model = train_language_model(documents(spark, training), prior_weight=10)
-    ordered, shuffled = dicts(score_texts(documents(spark, rows), model))
+    ordered, shuffled = dicts(score_texts(documents(spark, rows), model).orderBy("doc_id"))
     assert ordered["base_score"] == pytest.approx(shuffled["base_score"])
     assert shuffled["score"] < ordered["base_score"] < 2 * ordered["score"]
 

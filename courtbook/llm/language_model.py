@@ -17,15 +17,7 @@ from pyspark.sql import functions as F
 
 from courtbook.llm import bloom
 from courtbook.llm.rows import text_or_empty
-from courtbook.llm.words import (
-    CHUNK_BYTES,
-    WHITE_SPACE,
-    Words,
-    chain_hash,
-    chunk_ranges,
-    expand,
-    starts_of,
-)
+from courtbook.llm.words import WHITE_SPACE, Words, chain_hash, chunk_ranges, expand, starts_of
 from courtbook.schemas.types import BIGINT, DOUBLE, extend
 from courtbook.sources.workspace import materialize
 
@@ -36,6 +28,9 @@ _END_MARK = 1
 _BATCH_BYTES = 8_000_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The texts that ask the shards together. More of them have fewer distinct keys per word.
+_BUNDLE_BYTES = 8 * 2**20
+
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SHARD_PARTS = ("blocks", "words", "word_counts")
 _EMPTY_SHARD = (bytes(8), b"", b"")
@@ -264,36 +259,41 @@ def _score_in_place(texts: DataFrame, model: LanguageModel, schema) -> DataFrame
 def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFrame:
     """Deal the texts into bundles; each asks every shard once for the distinct keys it needs."""
     n_shards, smoothing = model.n_shards, model.smoothing
-    n_bundles = _total_bytes(texts) // CHUNK_BYTES + 1
+    n_bundles = _total_bytes(texts) // _BUNDLE_BYTES + 1
     bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles))
     bundles = texts.withColumn("bundle", bundle).groupBy("bundle")
-    message = pa.schema({"bundle": pa.int64(), "shard": pa.int64(), "packed": pa.binary()})
-    message_ddl = "bundle long, shard long, packed binary"
 
     def ask(docs: pa.Table) -> pa.Table:
         grams = _Grams(docs["text"].combine_chunks(), smoothing.order)
         keys, _ = np.unique(grams.keys, return_counts=True)
         shards, cuts = _by_shard(keys, n_shards)
         sender = pa.repeat(docs["bundle"][0], len(shards))
-        return pa.table([sender, shards, _packed(keys, cuts)], message)
+        return pa.table({"bundle": sender, "shard": shards, "keys": _packed(keys, cuts)})
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         shard = [stored[name][0].as_py() for name in _SHARD_PARTS] if len(stored) else _EMPTY_SHARD
-        answers = _look_up(shard, _joined(questions["packed"], np.uint64))
-        cuts = starts_of(pc.binary_length(questions["packed"]).to_numpy()) // np.uint64().itemsize
-        return pa.table([questions["bundle"], questions["shard"], _packed(answers, cuts)], message)
+        keys = _joined(questions["keys"], np.uint64)
+        cuts = starts_of(pc.binary_length(questions["keys"]).to_numpy()) // keys.itemsize
+        answers = _look_up(shard, keys)
+        # Most word counts are zero, so apart from the levels they compress to little.
+        cells = {name: _packed(answers[name], cuts) for name in _ANSWER.names}
+        return pa.table({"bundle": questions["bundle"], "shard": questions["shard"], **cells})
 
     def score(docs: pa.Table, answered: pa.Table) -> pa.Table:
         grams = _Grams(docs["text"].combine_chunks(), smoothing.order)
         _, slots = np.unique(grams.keys, return_inverse=True)
-        answers = _joined(answered.sort_by("shard")["packed"], _ANSWER)[slots]
+        in_key_order = answered.sort_by("shard")
+        fields = [_joined(in_key_order[name], _ANSWER[name]) for name in _ANSWER.names]
+        answers = np.rec.fromarrays(fields, _ANSWER)[slots]
         return pa.table(_scores(docs["doc_id"], grams, answers, smoothing))
 
     # A corpus much larger than the training texts asks a shard more than one task should answer.
-    n_copies = n_bundles // (8 * n_shards) + 1
-    questions = bundles.applyInArrow(ask, message_ddl)
+    n_copies = n_bundles // (2 * n_shards) + 1
+    questions = bundles.applyInArrow(ask, "bundle long, shard long, keys binary")
     questions = questions.withColumn("copy", (F.col("bundle") % n_copies).cast("int"))
     copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
     at_shards = questions.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
-    answered = at_shards.applyInArrow(answer, message_ddl)
+    answered = at_shards.applyInArrow(
+        answer, "bundle long, shard long, level binary, word_count binary"
+    )
     return bundles.cogroup(answered.groupBy("bundle")).applyInArrow(score, schema)

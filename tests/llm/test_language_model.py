@@ -108,12 +108,12 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, n
     model = train_language_model(
         documents(spark, training[-n_training:]), shard_bytes=n_training * 4
     )
-    very_long = (2000, f"{prose(random.Random(1), 1000)} " * 1000, "a")
+    very_long = (2000, f"{prose(random.Random(1), 1000)} " * 2000, "a")
     docs = documents(spark, [*training, very_long])
     in_place, at_shards = (score_texts(docs, model, max_broadcast_bytes=n) for n in (2**30, 0))
     assert "Exchange" not in plan(in_place) and "Exchange" in plan(at_shards)
     assert bag(in_place) == bag(at_shards)
-    assert (2000, 1_000_001) in bag(in_place, "doc_id", "n_tokens")
+    assert (2000, 2_000_001) in bag(in_place, "doc_id", "n_tokens")
 
 
 def test_empty_tables(spark):

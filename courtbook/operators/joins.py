@@ -19,12 +19,15 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], superset: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that one task can take, and those of all larger ones, if any.
 
-    Measuring the groups reads the keys of `rows` once.
+    Measuring the groups reads the keys of `rows` once, or those of a `superset` that costs less.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+    sizes = (rows if superset is None else superset).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
     if large.isEmpty():
         return rows, None
     large = materialize(large, "large-groups")

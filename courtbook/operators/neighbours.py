@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from courtbook.operators import nearest_in_cell
+from courtbook.operators.execution import max_group_rows
+from courtbook.operators.joins import join_summary
 from courtbook.operators.ordered import top_per_group
 from courtbook.schemas.types import DOUBLE, struct
 from courtbook.sources.workspace import materialize
@@ -45,7 +47,7 @@ def nearest_neighbours(
         radius = F.when(F.count("*") == k, F.max("distance")).alias("radius")
         seekers = residents.join(at_home.groupBy("id").agg(radius), "id", "left")
         visitors = _visit_other_cells(seekers.fillna(math.inf, "radius"), tree, dimensions)
-        found = found.unionByName(_search(visitors, residents, k))
+        found = found.unionByName(_search(*_in_lanes(visitors, residents), k, "lane"))
     return top_per_group(found.unionByName(at_home), ["id"], ["distance", "other_id"], k)
 
 
@@ -133,14 +135,27 @@ def _visit_other_cells(seekers: DataFrame, tree: list[DataFrame], dimensions: in
     return visitors.where(F.col("cell") != F.col("home"))
 
 
-def _search(seekers: DataFrame, residents: DataFrame, k: int) -> DataFrame:
+def _in_lanes(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a cell's visitors into as many lanes as they need tasks; each lane has all residents."""
+    visitors = materialize(visitors.select(*_CELL, "id", "owner", "vector", "radius"), "visitors")
+    needed = F.ceil(F.count("*") / max_group_rows(visitors.sparkSession)).cast("int")
+    lanes = visitors.groupBy(*_CELL).agg(needed.alias("n_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    return (
+        join_summary(visitors, lanes, _CELL).withColumn("lane", F.pmod(F.hash("id"), "n_lanes")),
+        residents.join(lanes, _CELL).withColumn("lane", every_lane),
+    )
+
+
+def _search(seekers: DataFrame, residents: DataFrame, k: int, *lane: str) -> DataFrame:
+    keys = [*_CELL, *lane]
     # A search costs far more than its bytes suggest, so Spark must not merge its partitions.
     n_tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_cell(points: DataFrame, *more: str) -> GroupedData:
         # The aliases tell the two sides apart, which come from the same table.
-        columns = [F.col(name).alias(name) for name in (*_CELL, "id", "owner", "vector", *more)]
-        return points.select(*columns).repartition(n_tasks, *_CELL).groupBy(*_CELL)
+        columns = [F.col(name).alias(name) for name in (*keys, "id", "owner", "vector", *more)]
+        return points.select(*columns).repartition(n_tasks, *keys).groupBy(*keys)
 
     id_type = residents.schema["id"].dataType
     return (

@@ -33,10 +33,14 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        superset: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Measure the groups, which reads the keys of `rows` once, and slice the large ones."""
-        ordinary, large = split_by_group_size(rows, keys)
+        """Measure the groups, in `rows` or in a cheaper `superset`, and slice the large ones."""
+        ordinary, large = split_by_group_size(rows, keys, superset)
         if large is None:
             return cls(keys, order, ordinary)
 
@@ -116,9 +120,14 @@ class OrderedGroups:
         return replace(self, ordinary=ordinary, sliced=sliced)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    superset: DataFrame | None = None,
+) -> DataFrame:
     """`rows` with `row_no`, their position from 1 within their group."""
-    return OrderedGroups.of(rows, keys, order).with_row_number().rows
+    return OrderedGroups.of(rows, keys, order, superset).with_row_number().rows
 
 
 def top_per_group(

@@ -7,7 +7,7 @@ and "not found" is an answer without rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtbook.functions.arrays import or_empty
@@ -64,8 +64,9 @@ def best_record_first() -> list[Column]:
 
 
 def seasons(tables: Tables) -> DataFrame:
-    """The known seasons, newest first."""
-    return number_rows(tables.read(DIM_SEASON), [], [F.desc("start_year"), "season"])
+    """The known seasons, newest first. There is one a year, so one task can number them."""
+    newest_first = Window.orderBy(F.desc("start_year"), "season")
+    return tables.read(DIM_SEASON).withColumn(ROW_NO, F.row_number().over(newest_first))
 
 
 def teams(tables: Tables, gender: str | None = None, league: str | None = None) -> DataFrame:
@@ -90,7 +91,8 @@ def standings(
     records = league_records(tables, gender=gender, season=season, league=league)
     order = [F.asc_nulls_last("division"), *best_record_first()]
     team = ["team_key", "display_name", "division"]
-    return number_rows(records, LEAGUE_SEASON, order).select(
+    unjoined = matching(tables.read(FACT_TEAM_SEASON), gender=gender, season=season, league=league)
+    return number_rows(records, LEAGUE_SEASON, order, superset=unjoined).select(
         *LEAGUE_SEASON, ROW_NO, *team, *_RECORDS, "conf_points_for", "conf_points_against"
     )
 

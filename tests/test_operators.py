@@ -164,7 +164,7 @@ def test_rows_that_are_partitioned_once_are_not_shuffled_again(spark):
         assert plan(held.join(spark.range(3).toDF("key"), "key")).count("ENSURE_REQUIREMENTS") == 1
 
 
-def test_nearest_neighbours_equal_brute_force(spark):
+def test_nearest_neighbours_equal_brute_force(spark, tiny_groups):
     generator = random.Random(5)
 
     def anywhere():

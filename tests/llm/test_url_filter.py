@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from courtbook.llm.url_filter import beta_lower_bound, host_reputation, judge_urls

@@ -17,19 +17,22 @@ class Ftrl:
     coordinate, which is in every example and is not penalised.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.0
     beta: float = 0.5
-    l1: float = 8.0
+    l1: float = 2.0
     l2: float = 0.0
     epochs: int = 12
     batch_size: int = 16
 
     def fit(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """The weights and the bias; each example lists its features, each of them once."""
-        z, squares = np.zeros((2, n_features + 1))
-        bias = n_features
+        """What each feature adds to the log odds of an example, and the bias.
+
+        An example lists its features, each once, as indices into the `values` that they take.
+        """
+        bias, values = len(values), np.append(values, 1)
+        z, squares = np.zeros((2, len(values)))
 
         def weights_at(features: np.ndarray) -> np.ndarray:
             penalised = features != bias
@@ -47,16 +50,34 @@ class Ftrl:
 
         for _ in range(self.epochs):
             for features, slots, sizes, targets in batches:
-                weights = weights_at(features)
-                margins = np.add.reduceat(weights[slots], np.cumsum(sizes) - sizes)
-                gradient = np.bincount(slots, np.repeat(sigmoid(margins) - targets, sizes))
+                weights, inputs = weights_at(features), values[features]
+                margins = np.add.reduceat((weights * inputs)[slots], np.cumsum(sizes) - sizes)
+                errors = np.repeat(sigmoid(margins) - targets, sizes)
+                gradient = np.bincount(slots, errors) * inputs
                 grown = squares[features] + gradient**2
                 slowdown = (np.sqrt(grown) - np.sqrt(squares[features])) / self.alpha
                 z[features] += gradient - slowdown * weights
                 squares[features] = grown
-        weights = weights_at(np.arange(n_features + 1))
+        weights = weights_at(np.arange(len(values))) * values
         return weights[:bias], float(weights[bias])
 
 
+def log_count_ratios(
+    examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int
+) -> np.ndarray:
+    """For each feature, how far its log odds of being in a positive example are from the average.
+
+    As feature values, these let a rare but telling feature overcome the L1 penalty before the
+    common ones that happen to stand beside it (Wang and Manning, "Baselines and bigrams", 2012).
+    """
+    counts = np.zeros((2, n_features))
+    for example, label in zip(examples, labels):
+        counts[int(label), example] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    # One imagined occurrence in the rarer class, and its equal share in the other.
+    negative, positive = counts / totals + 1 / totals.min()
+    return np.abs(np.log(positive / negative))
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

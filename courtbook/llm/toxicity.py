@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.llm.ftrl import Ftrl, sigmoid
+from courtbook.llm.ftrl import Ftrl, log_count_ratios, sigmoid
 from courtbook.llm.rows import packed, text_or_empty, unpacked
 from courtbook.llm.words import NOT_ALPHANUMERIC, Words, chain_hash, chunk_ranges, text_udf
 from courtbook.schemas.types import DOUBLE
@@ -57,8 +57,8 @@ def train_toxicity(
 
     At most `max_examples` labelled documents are drawn by hash. Their texts are dealt into shards
     of about `shard_bytes`; each shard is fitted in a task, on the features that `min_count` of its
-    texts have, and the weights are averaged. The model keeps the `max_weights` largest, although
-    the L1 penalty usually leaves far fewer.
+    texts have, each valued by how well it parts the classes, and the weights are averaged. The
+    model keeps the `max_weights` largest, although the L1 penalty usually leaves far fewer.
 
     Labels with a null in either column are ignored, and a document labelled both ways is toxic.
     Copies of a text count once, and a null text is empty. With no examples every score is 0.
@@ -81,7 +81,8 @@ def train_toxicity(
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("order", "ascending"), ("toxic", "ascending")])
         known, indexed = _index_features(shard["text"].combine_chunks(), min_count)
-        weights, bias = learner.fit(indexed, shard["toxic"].to_numpy(), len(known))
+        toxic = shard["toxic"].to_numpy()
+        weights, bias = learner.fit(indexed, toxic, log_count_ratios(indexed, toxic, len(known)))
         used = weights != 0
         features = np.append(known[used].astype(np.int64), _BIAS)
         return pa.table({"feature": features, "weight": np.append(weights[used], bias)})

@@ -82,7 +82,7 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, data_root):
     for row in rows:
         if row["held_out"]:
             predicted[toxic.get(row["doc_id"])].append(row["predicted"])
-    assert np.mean(predicted[1]) > 0.8 and np.mean(predicted[0]) < 0.01
+    assert np.mean(predicted[1]) > 0.85 and np.mean(predicted[0]) < 0.01
 
 
 def test_the_mix_shares_out_all_words(spark, tiny_data, texts):

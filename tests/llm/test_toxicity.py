@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from courtbook.llm.ftrl import Ftrl
+from courtbook.llm.ftrl import Ftrl, log_count_ratios
 from courtbook.llm.toxicity import ToxicityModel, remove_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -47,6 +47,7 @@ def test_updates_equal_the_per_coordinate_rule_written_out():
     learner = Ftrl(alpha=0.5, beta=1, l1=0.8, l2=0.2, epochs=3, batch_size=1)
     examples = [sorted(chance.sample(range(8), chance.randrange(4))) for _ in range(40)]
     labels = [int(0 in example) for example in examples]
+    x = [*(chance.uniform(0.5, 2) for _ in range(8)), 1]
     z, n = [0.0] * 9, [0.0] * 9
 
     def weight(i):
@@ -55,14 +56,23 @@ def test_updates_equal_the_per_coordinate_rule_written_out():
         return 0.0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / rate
 
     for example, label in list(zip(examples, labels)) * learner.epochs:
-        error = 1 / (1 + math.exp(-sum(map(weight, [*example, 8])))) - label
+        error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in [*example, 8]))) - label
         for i in [*example, 8]:
-            sigma = (math.sqrt(n[i] + error**2) - math.sqrt(n[i])) / learner.alpha
-            z[i] += error - sigma * weight(i)
-            n[i] += error**2
+            gradient = error * x[i]
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha
+            z[i] += gradient - sigma * weight(i)
+            n[i] += gradient**2
 
-    weights, bias = learner.fit([np.array(one, int) for one in examples], np.array(labels), 8)
-    assert [*weights, bias] == pytest.approx(list(map(weight, range(9))))
+    indexed = [np.array(one, int) for one in examples]
+    weights, bias = learner.fit(indexed, np.array(labels), np.array(x[:8]))
+    assert [*weights, bias] == pytest.approx([weight(i) * x[i] for i in range(9)])
+
+
+def test_a_feature_is_worth_more_the_better_it_parts_the_classes():
+    examples = [np.array(one) for one in ([0, 1], [0, 1, 3], [0, 2], [0, 2, 4])]
+    values = log_count_ratios(examples, np.array([True, True, False, False]), 6)
+    assert values == pytest.approx(np.log([1, 3, 3, 2, 2, 1]))
+    assert np.isfinite(log_count_ratios(examples, np.zeros(4, bool), 6)).all()
 
 
 def test_words_pairs_and_skip_grams_are_learnt_into_few_weights(spark, model):

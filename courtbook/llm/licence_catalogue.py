@@ -27,6 +27,7 @@ SPELLINGS = (
     (r"\baffero gpl", "agpl"),
     (r"gplv?(?=\d)", "gpl "),
     (r"\bgnu ", ""),
+    (r"free documentation license", "gfdl"),
     (r"mozilla public license", "mpl"),
     (r"creative commons", "cc"),
     (r"\battribution\b", "by"),
@@ -49,14 +50,19 @@ _NAMED = (
     ("BSL-1.0", PERMISSIVE, r"boost software license|bsl 1 0"),
     ("CC0-1.0", PUBLIC_DOMAIN, r"(cc )?cc0|cc zero"),
     ("EPL-2.0", COPYLEFT, r"(eclipse public license|epl) 2"),
-    ("GFDL", COPYLEFT, r"free documentation license|gfdl"),
+    ("GFDL", COPYLEFT, r"gfdl"),
     ("ISC", PERMISSIVE, r"isc"),
     ("MIT", PERMISSIVE, r"mit"),
     ("MPL-2.0", COPYLEFT, r"mpl 2"),
     ("Unlicense", PUBLIC_DOMAIN, r"unlicense"),
     ("Zlib", PERMISSIVE, r"zlib"),
 )
-_GNU = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+_GNU = (
+    ("GPL", "1.0"), ("GPL", "2.0"), ("GPL", "3.0"),
+    ("LGPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"),
+    ("AGPL", "3.0"),
+)
+_GNU_TEXTS = (*_GNU, ("GFDL", "1.1"), ("GFDL", "1.2"), ("GFDL", "1.3"))
 _CREATIVE_COMMONS = (
     ("CC-BY", PERMISSIVE),
     ("CC-BY-SA", COPYLEFT),
@@ -77,16 +83,28 @@ def _spelled(name: str) -> str:
     return name.lower().replace("-", " ").replace(".", " ")
 
 
+def _numbered(version: str) -> str:
+    """Matches a version with or without its ".0", but not the ".1" that followed it."""
+    return rf"{_spelled(version.removesuffix('.0'))}(?! 1\b)( 0)?"
+
+
 # The identifier of each known sentence, and a pattern for its normalised form.
 SENTENCES = {
     **{f"grant:{licence}": _granted(name) for licence, _, name in _NAMED},
     **{
         f"grant:{family}-{version}": _granted(
             rf"({_spelled(family)} ){{1,2}}(as published by the free software foundation )?"
-            rf"(either )?{_spelled(version.removesuffix('.0'))}"
+            rf"(either )?{_numbered(version)}"
         )
         for family, version in _GNU
     },
+    **{
+        f"title:{family}-{version}": (
+            rf"\b{_spelled(family)} {_numbered(version)} (\d+ )?[a-z]+ \d{{4}}\b"
+        )
+        for family, version in _GNU_TEXTS
+    },
+    "gnu_verbatim": r"permitted to copy and distribute verbatim copies of this license document",
     "or_later": r"(?=or (at your option )?(any )?later\b)(?<=gpl.{1,90})",
     **{
         f"grant:{licence}": _granted(rf"{_spelled(licence)}(?! (sa|nd|nc)\b)")
@@ -105,23 +123,35 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce the (above )?copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
-    "bsd_as_is": r"this software is provided by .{1,100} as is and any express(ed)? or implied",
+    "bsd_as_is": r"this software is provided (by .{1,100} )?as is and any express(ed)? or implied",
     "no_liability": r"in no event (shall|will) .{1,100} be (held )?liable for any",
     "isc_permission": r"permission to use copy modify and (or )?distribute this software for any",
+    "isc_notice": r"copyright notice and this permission notice appear in all copies",
     "isc_as_is": r"the software is provided as is and .{1,60} disclaims? all warranties",
+    "hpnd_permission": r"distribute this software and its (associated )?documentation for any",
+    "boost_permission": r"granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": r"the copyright notices in the software and this entire statement",
+    "psf_parties": r"this license agreement is between the python software foundation",
+    "psf_permission": r"psf hereby grants licensee a nonexclusive royalty free",
+    "artistic_intent": r"state the conditions under which a package may be copied",
     "zlib_as_is": r"this software is provided as is without any express or implied warranty",
     "zlib_permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
+    "apache_title": r"apache license 2 0 january 2004",
+    "apache_terms": r"license shall mean the terms and conditions for use reproduction",
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_as_is": r"unless required by applicable law or agreed to in writing",
     "apache_see": r"see the license for the specific language governing permissions",
     "gnu_as_is": r"distributed in the hope that it will be useful but without any warranty",
     "mpl_subject": r"this source code form is subject to the terms of the mpl 2",
+    "mpl_contents": r"the contents of this file are subject to the mpl 1 1",
+    "mpl_as_is": r"is distributed on an as is basis without warranty of any kind",
+    "mpl_see": r"see the license for the specific language governing rights",
     "unlicense_release": r"free and unencumbered software released into the public domain",
     "public_domain": (
         r"(?<!not |unencumbered software )(dedicated to|released into|placed in) the public domain"
     ),
-    "all_rights_reserved": r"all rights reserved",
+    "all_rights_reserved": r"all rights reserved(?! are retained)",
 }
 
 
@@ -134,6 +164,7 @@ class Rule(NamedTuple):
 
 
 _BSD = ("bsd_permission", "bsd_source", "bsd_binary")
+_MPL_NOTICE = ("mpl_contents", "apache_copy", "mpl_as_is", "mpl_see")
 
 _GRANTS = (
     Rule("JSON", RESTRICTED, ("mit_permission", "mit_notice", "good_not_evil", "mit_as_is")),
@@ -142,10 +173,23 @@ _GRANTS = (
     Rule("BSD-4-Clause", PERMISSIVE, (*_BSD, "bsd_advertising", "bsd_endorsement", "bsd_as_is")),
     Rule("BSD-3-Clause", PERMISSIVE, (*_BSD, "bsd_endorsement", "bsd_as_is")),
     Rule("BSD-2-Clause", PERMISSIVE, (*_BSD, "bsd_as_is")),
-    Rule("ISC", PERMISSIVE, ("isc_permission", "isc_as_is")),
+    Rule("ISC", PERMISSIVE, ("isc_permission", "isc_notice", "isc_as_is")),
+    Rule("0BSD", PERMISSIVE, ("isc_permission", "isc_as_is")),
+    Rule("HPND", PERMISSIVE, ("hpnd_permission",)),
+    Rule("BSL-1.0", PERMISSIVE, ("boost_permission", "boost_notice", "mit_as_is")),
+    Rule("PSF-2.0", PERMISSIVE, ("psf_parties", "psf_permission")),
+    Rule("Apache-2.0", PERMISSIVE, ("apache_title", "apache_terms")),
+    Rule("Artistic-1.0", COPYLEFT, ("artistic_intent",)),
     Rule("Zlib", PERMISSIVE, ("zlib_as_is", "no_liability", "zlib_permission", "zlib_origin")),
     Rule("MPL-2.0", COPYLEFT, ("mpl_subject",)),
+    Rule("MPL-1.1", COPYLEFT, (*_MPL_NOTICE, "all_rights_reserved")),
+    Rule("MPL-1.1", COPYLEFT, _MPL_NOTICE),
     Rule("Unlicense", PUBLIC_DOMAIN, ("unlicense_release",)),
+    # The text of a GNU licence does not say whether later versions apply; only a notice does.
+    *(
+        Rule(f"{family}-{version}", COPYLEFT, (f"title:{family}-{version}", "gnu_verbatim"))
+        for family, version in _GNU_TEXTS
+    ),
     *(
         Rule(f"{family}-{version}-{reach}", COPYLEFT, (f"grant:{family}-{version}", *more))
         for reach, more in (("or-later", ["or_later"]), ("only", []))

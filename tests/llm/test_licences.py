@@ -26,6 +26,34 @@ GNU = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation; either version {} of the License, or
 (at your option) any later version."""
+GNU_TEXT = """GNU {} LICENSE
+Version {}
+
+Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim
+copies of this license document, but changing it is not allowed."""
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+
+1. Definitions. "License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted{}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+WARRANTIES."""
+ISC_CONDITION = ", provided the copyright notice and this permission notice appear in all copies"
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy of the software, subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+PSF = """1. This LICENSE AGREEMENT is between the Python Software Foundation and the Licensee.
+
+2. PSF hereby grants Licensee a nonexclusive, royalty-free license, provided that its notices, i.e.,
+"Copyright (c) Python Software Foundation; All Rights Reserved" are retained."""
+MPL_NOTICE = """The contents of this file are subject to the Mozilla Public License Version 1.1. You
+may obtain a copy of the License at its site. Software distributed under the License is distributed
+on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND. See the License for the specific language
+governing rights and limitations. Portions are Copyright (C) Somebody. All Rights Reserved."""
 
 CASES = [
     (MIT.format(""), ["MIT"], "permissive"),
@@ -37,7 +65,18 @@ CASES = [
     (BSD.format(f"{ENDORSEMENT} {ADVERTISING}"), ["LicenseRef-all-rights-reserved"], "proprietary"),
     (GNU.format("", "2"), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", "2.1"), ["LGPL-2.1-or-later"], "copyleft"),
+    (GNU.format("Library ", "2"), ["LGPL-2.0-or-later"], "copyleft"),
     (GNU.format("Affero ", "3"), ["AGPL-3.0-or-later"], "copyleft"),
+    (GNU_TEXT.format("LESSER GENERAL PUBLIC", "2.1, February 1999"), ["LGPL-2.1"], "copyleft"),
+    (GNU_TEXT.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"), ["LGPL-3.0"], "copyleft"),
+    (GNU_TEXT.format("FREE DOCUMENTATION", "1.3, 3 November 2008"), ["GFDL-1.3"], "copyleft"),
+    (APACHE_TEXT, ["Apache-2.0"], "permissive"),
+    ("A history of the Apache License, Version 2.0, January 2004.", [], "unknown"),
+    (ISC.format(ISC_CONDITION), ["ISC"], "permissive"),
+    (ISC.format(""), ["0BSD"], "permissive"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    (PSF, ["PSF-2.0"], "permissive"),
+    (MPL_NOTICE, ["MPL-1.1"], "copyleft"),
     (
         "It is licensed under the GNU General Public License, version 3.",
         ["GPL-3.0-only"],

@@ -3,7 +3,8 @@
 Tokens are the words between white space, with A to Z lower-cased, and then one end mark, which
 also stands before the first word. Words and n-grams are known by their 64-bit hashes. The filter is
 cut into shards by hash range, and their number grows with the corpus, so that no task ever builds
-or needs more than a few megabytes of it. Keys travel as packed arrays, not as rows.
+or needs more than a few megabytes of it. Keys travel as packed arrays, not as rows. The shard of a
+frequent word hears from every part of the corpus, so it takes counts and questions as a stream.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,9 @@ _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SHARD_PARTS = ("blocks", "words", "word_counts")
 _EMPTY_SHARD = (bytes(8), b"", b"")
 
+# Distinct keys in order, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -161,9 +165,9 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers])
 
 
-def _joined(cells: pa.ChunkedArray, dtype) -> np.ndarray:
+def _joined(cells: pa.Array, dtype) -> np.ndarray:
     """The packed values of a binary column as one array."""
-    as_one_list = pa.ListArray.from_arrays([0, len(cells)], cells.combine_chunks())
+    as_one_list = pa.ListArray.from_arrays([0, len(cells)], cells)
     return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), dtype)
 
 
@@ -181,22 +185,27 @@ def _partial_counts(grams: _Grams, n_shards: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _summed(partial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of partial counts, in order, and their totals."""
-    keys = _joined(partial["keys"], np.uint64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], _joined(partial["counts"], np.uint32)[order]
+def _added(totals: _Counts, partial: pa.RecordBatch) -> _Counts:
+    keys = np.concatenate([totals[0], _joined(partial["keys"], np.uint64)])
+    counts = np.concatenate([totals[1], _joined(partial["counts"], np.uint32)])
+    # The keys come as sorted runs, which a stable sort only has to merge.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _build_shard(partial: pa.Table) -> pa.Table:
-    words, word_counts = _summed(partial.filter(partial["are_words"]))
-    parts = (bloom.build_filter(*_summed(partial)), words, word_counts)
-    shard = {name: part.tobytes() for name, part in zip(_SHARD_PARTS, parts)}
-    sizes = {"bytes": sum(map(len, shard.values())), "tokens": word_counts.sum()}
-    number = partial["shard"][0].as_py()
-    return pa.Table.from_pylist([{"shard": number, **shard, **sizes, "distinct": len(words)}])
+def _build_shard(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = longer = (np.empty(0, np.uint64), np.empty(0, np.int64))
+    for partial in partials:
+        number, are_words = partial["shard"][0].as_py(), partial["are_words"]
+        words = _added(words, partial.filter(are_words))
+        longer = _added(longer, partial.filter(pc.invert(are_words)))
+    blocks = bloom.build_filter(*map(np.concatenate, zip(words, longer)))
+    shard = {name: part.tobytes() for name, part in zip(_SHARD_PARTS, (blocks, *words))}
+    n_bytes, word_counts = sum(map(len, shard.values())), words[1]
+    sizes = {"bytes": n_bytes, "tokens": word_counts.sum(), "distinct": len(word_counts)}
+    yield pa.RecordBatch.from_pylist([{"shard": number, **shard, **sizes}])
 
 
 def _look_up(shard: tuple[bytes, bytes, bytes], keys: np.ndarray) -> np.ndarray:
@@ -210,6 +219,23 @@ def _look_up(shard: tuple[bytes, bytes, bytes], keys: np.ndarray) -> np.ndarray:
     return answers
 
 
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer questions sorted by shard; each shard comes before its own, as a row of no bundle."""
+    held = {}
+    for batch in batches:
+        runs = np.unique(batch["shard"], return_index=True, return_counts=True)
+        for number, first, n_rows in zip(*runs):
+            if not batch["bundle"][first].is_valid:
+                held = {number: [batch[name][first].as_py() for name in _SHARD_PARTS]}
+            questions = batch.slice(first, n_rows).drop_columns(_SHARD_PARTS).drop_null()
+            keys = _joined(questions["keys"], np.uint64)
+            cuts = starts_of(pc.binary_length(questions["keys"]).to_numpy()) // keys.itemsize
+            answers = _look_up(held.get(number, _EMPTY_SHARD), keys)
+            # Most word counts are zero, so apart from the levels they compress to little.
+            cells = {name: _packed(answers[name], cuts) for name in _ANSWER.names}
+            yield pa.record_batch({name: questions[name] for name in ("bundle", "shard")} | cells)
+
+
 def _scores(ids: pa.Array, grams: _Grams, answers: np.ndarray, smoothing: Smoothing) -> dict:
     """The result columns, given the answer for each of `grams.keys`."""
     levels, exact = answers["level"][0], answers["word_count"][0]
@@ -270,20 +296,13 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFram
         sender = pa.repeat(docs["bundle"][0], len(shards))
         return pa.table({"bundle": sender, "shard": shards, "keys": _packed(keys, cuts)})
 
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = [stored[name][0].as_py() for name in _SHARD_PARTS] if len(stored) else _EMPTY_SHARD
-        keys = _joined(questions["keys"], np.uint64)
-        cuts = starts_of(pc.binary_length(questions["keys"]).to_numpy()) // keys.itemsize
-        answers = _look_up(shard, keys)
-        # Most word counts are zero, so apart from the levels they compress to little.
-        cells = {name: _packed(answers[name], cuts) for name in _ANSWER.names}
-        return pa.table({"bundle": questions["bundle"], "shard": questions["shard"], **cells})
-
     def score(docs: pa.Table, answered: pa.Table) -> pa.Table:
         grams = _Grams(docs["text"].combine_chunks(), smoothing.order)
         _, slots = np.unique(grams.keys, return_inverse=True)
         in_key_order = answered.sort_by("shard")
-        fields = [_joined(in_key_order[name], _ANSWER[name]) for name in _ANSWER.names]
+        fields = [
+            _joined(in_key_order[name].combine_chunks(), _ANSWER[name]) for name in _ANSWER.names
+        ]
         answers = np.rec.fromarrays(fields, _ANSWER)[slots]
         return pa.table(_scores(docs["doc_id"], grams, answers, smoothing))
 
@@ -292,8 +311,10 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel, schema) -> DataFram
     questions = bundles.applyInArrow(ask, "bundle long, shard long, keys binary")
     questions = questions.withColumn("copy", (F.col("bundle") % n_copies).cast("int"))
     copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    at_shards = questions.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy"))
-    answered = at_shards.applyInArrow(
-        answer, "bundle long, shard long, level binary, word_count binary"
+    answered = (
+        questions.unionByName(copies, allowMissingColumns=True)
+        .repartition("shard", "copy")
+        .sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+        .mapInArrow(_answer, "bundle long, shard long, level binary, word_count binary")
     )
     return bundles.cogroup(answered.groupBy("bundle")).applyInArrow(score, schema)

@@ -8,7 +8,7 @@ import pytest
 from courtbook.llm import bloom
 from courtbook.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
-from tests.support.frames import bag, dicts, plan, tuples
+from tests.support.frames import bag, dicts, plan, settings, tuples
 
 END = " "
 
@@ -116,6 +116,16 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, n
     assert (2000, 2_000_001) in bag(in_place, "doc_id", "n_tokens")
 
 
+def test_shards_that_get_counts_and_questions_one_by_one_give_the_same_scores(spark, training):
+    docs = documents(spark, training[-30:])
+    at_once = train_language_model(docs, shard_bytes=4000)
+    expected = bag(score_texts(docs, at_once))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        streamed = train_language_model(docs, shard_bytes=4000)
+        assert bag(score_texts(docs, streamed, max_broadcast_bytes=0)) == expected
+    assert streamed.n_shards > 1 and streamed.shards.exceptAll(at_once.shards).isEmpty()
+
+
 def test_empty_tables(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "two words", "a")])
     assert tuples(score_texts(docs, train_language_model(nothing))) == [(1, 3, 0, 0.0, 0.0)]

@@ -9,6 +9,9 @@ the one whose career ended last is taken. Keys without seasons come before all o
 Players are never paired. Each offers their career under some signatures and asks under others,
 chosen so that a request meets an offer exactly when names and biographies fit. Sorting a signature
 by season then puts the answer just before each request.
+
+Names, signatures and identities are joined by sorting. Spark would judge them by their compressed
+files, before any explode, and broadcast what takes a hundred times that much memory.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -81,12 +84,12 @@ def _alike_names(identities: DataFrame) -> DataFrame:
 
     shorter = names.select(first.alias("beginning"), stem, F.col("name").alias("other"))
     longer = names.withColumn("beginning", F.explode(beginnings))
-    first_names = shorter.select("beginning").distinct()
+    first_names = names.select(first.alias("beginning")).distinct()
     longer = join_summary(longer, first_names, ["beginning"], "left_semi")
     name, other = F.col("name"), F.col("other")
     return (
         longer.select("*", stem)
-        .join(shorter, ["beginning", "stem"])
+        .join(shorter.hint("merge"), ["beginning", "stem"])
         .where(F.levenshtein(surname, other["surname"]) <= 1)
         .where(F.col("is_shared") | (name != other))
         .select(F.stack(F.lit(2), name, other, other, name).alias("name", "other"))
@@ -107,7 +110,7 @@ def _signature(name: str, offered: list[Column], values: dict[str, Column]) -> C
 
 def _offers_and_requests(identities: DataFrame) -> DataFrame:
     """Offers as of the end of a career and requests as of its start, each with a `signature`."""
-    alike = materialize(_alike_names(identities), "alike-names")
+    alike = materialize(_alike_names(identities), "alike-names").hint("merge")
     own_fields = [F.isnotnull(field) for field in _EVIDENCE[-1]]
     offers, requests = [], []
     for fields in _EVIDENCE:
@@ -141,7 +144,7 @@ def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     offers = numbered.where(is_offer).select("signature", "n_offers", career)
     links = (
         numbered.where(~is_offer)
-        .join(offers, ["signature", "n_offers"])
+        .join(offers.hint("merge"), ["signature", "n_offers"])
         .groupBy(*PLAYER)
         .agg(F.max("career")["earlier_key"].alias("earlier_key"))
     )
@@ -154,7 +157,8 @@ def continued_careers(dim_player: DataFrame, rosters: DataFrame) -> DataFrame:
     agreed = [
         F.when(F.isnotnull(field) & earlier[field].isNotNull(), labels[field]) for field in labels
     ]
-    linked = links.join(identities, PLAYER).join(earlier_players, ["gender", "earlier_key"])
+    linked = links.join(identities.hint("merge"), PLAYER)
+    linked = linked.join(earlier_players.hint("merge"), ["gender", "earlier_key"])
     return linked.select(
         *PLAYER,
         "full_name",

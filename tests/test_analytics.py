@@ -1,4 +1,5 @@
 import random
+import re
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from courtbook.analytics import duplicates, queries, styles
 from courtbook.schemas.tables import DIM_PLAYER, FACT_ROSTER
-from tests.support.frames import bag, duckdb_over, frame, tuples, write_archive
+from tests.support.frames import bag, duckdb_over, frame, plan, tuples, write_archive
 
 
 def test_percentiles_are_values_near_their_rank(spark, any_data):
@@ -149,3 +150,16 @@ def test_duplicate_players_equal_brute_force(spark, request, data):
     links = queries.match_duplicate_players(spark, folder)
     expected = duckdb_over(folder).execute(ALL_PAIRS).fetchall()
     assert expected and bag(links, "person_key", "gender", "earlier_key") == bag(expected)
+
+
+def test_duplicate_matching_broadcasts_nothing_but_first_names(spark, crowded_data, monkeypatch):
+    materialize, plans = duplicates.materialize, []
+
+    def note_plan(rows, purpose):
+        plans.append(plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(duplicates, "materialize", note_plan)
+    assert not queries.match_duplicate_players(spark, crowded_data).isEmpty()
+    join_keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", "".join(plans))
+    assert {re.sub(r"#\w+", "", keys) for keys in join_keys} == {"beginning, _key_hash"}

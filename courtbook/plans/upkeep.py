@@ -4,13 +4,13 @@ Loads sort each file, but the files of a season overlap. This job gives every fi
 own, so that Parquet's statistics rule out all but one or two of them for a lookup.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtbook.operators.execution import run_for_each
-from courtbook.operators.joins import join_summary
+from courtbook.operators.execution import max_group_rows, run_for_each
 from courtbook.schemas.tables import CURATED_TABLES, TableSpec
 from courtbook.schemas.types import BIGINT, TEXT, struct
 from courtbook.sources.files import Folder
@@ -26,15 +26,21 @@ _PLACES = struct(**dict.fromkeys([*_GROUP, "file"], TEXT), position=BIGINT)
 def organize(warehouse: Warehouse, file_bytes: int = DEFAULT_FILE_BYTES) -> list[str]:
     """Rewrite the five large tables into files of about `file_bytes`, and switch to them at once.
 
+    One task sorts each file, so a table of many rows that would fill fewer files than the cluster
+    has cores gets smaller ones, up to one range per core.
+
     Returns the folders that are superseded now. They are left in place, because a reader that
     started earlier may still be using them.
     """
     store, before = warehouse.store, warehouse.store.manifest()
+    n_cores = store.spark.sparkContext.defaultParallelism
 
     def rewrite(spec: TableSpec) -> list[str]:
         folders = store.paths(spec.name, before)
         size = sum(Folder(store.spark, path).size_in_bytes() for path in folders)
-        return warehouse.stage(spec, store.scan(folders, spec.schema), size // file_bytes + 1)
+        rows = store.scan(folders, spec.schema)
+        n_tasks = min(math.ceil(rows.count() / max_group_rows(store.spark)), n_cores)
+        return warehouse.stage(spec, rows, max(size // file_bytes + 1, n_tasks))
 
     staged = run_for_each(store.spark, rewrite, CURATED_TABLES)
     store.commit({spec.name: folders for spec, folders in staged.items()}, based_on=before)
@@ -65,4 +71,4 @@ def describe_layout(warehouse: Warehouse) -> DataFrame:
         F.sum("n_runs").alias("n_runs"),
     )
     tables = rows.groupBy("table_name").agg(F.count_distinct("file").alias("table_files"))
-    return join_summary(groups, tables, ["table_name"])
+    return groups.join(F.broadcast(tables), "table_name")

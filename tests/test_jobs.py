@@ -3,6 +3,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from courtbook.curate import queries as loads
@@ -325,6 +326,20 @@ def test_organizing_keeps_every_row_and_gives_each_file_its_own_range(spark, any
         assert extra_files[spec.name] < n_files[spec.name] == len(warehouse.read(spec).inputFiles())
 
 
+def test_organizing_shares_a_table_of_many_rows_among_the_cores(
+    spark, tmp_path, tiny_groups, monkeypatch
+):
+    games = [(f"G{n}", "MBB", SEASON, date(2026, 1, 1 + n % 28)) for n in range(100)]
+    original = Archive(spark, write_archive(tmp_path / "archive", {FACT_GAME: games}))
+    warehouse = Warehouse.copy_of(original, tmp_path / "warehouse")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    upkeep.organize(warehouse)
+
+    rows_by_file = bag(warehouse.read(FACT_GAME), "_metadata.file_path")
+    assert len(rows_by_file) == 4 and max(rows_by_file.values()) <= 30
+    assert bag(warehouse.read(FACT_GAME)) == bag(original.read(FACT_GAME))
+
+
 @pytest.mark.parametrize("damage", [{"n_copies": "1"}, {"payload": "upper(payload)"}])
 def test_compaction_notices_lost_or_altered_lines(zone, damage):
     written = zone.read().groupBy("topic", "dt", "payload").agg(F.count("*").alias("n_copies"))

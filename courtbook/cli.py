@@ -20,7 +20,7 @@ from courtbook.schemas.tables import DIM_TEAM, FACT_GAME, SITE_PAGES, TRACKED_TE
 from courtbook.session import build_session
 from courtbook.sources.broker import broker_at
 from courtbook.sources.database import Database
-from courtbook.sources.raw_zone import RawZone
+from courtbook.sources.raw_zone import BULK_COMPRESSION, RawZone
 from courtbook.sources.store import Store
 from courtbook.sources.warehouse import Warehouse, open_tables
 from courtbook.streaming import backlog, decoding, games, lag, landing, standings
@@ -233,6 +233,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         command.set_defaults(action=action)
         for argument in arguments:
             command.add_argument(argument, **options[argument])
+    commands.choices["daily"].set_defaults(compression=BULK_COMPRESSION)
     return parser.parse_args(argv)
 
 

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from courtbook.schemas.messages import LEAGUE_TOPICS
 from courtbook.schemas.tables import TOPIC_MESSAGES
-from courtbook.sources.files import Folder, glob_literal
+from courtbook.sources.files import PAYLOAD_COMPRESSION, Folder, glob_literal
 
 _OFFSET_BITS = 48
 
+# Readers can divide a file only between its row groups.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 class Broker(Protocol):
     def publish(self, messages: DataFrame, run_id: str | None = None) -> bool:
@@ -41,8 +44,10 @@ class FolderBroker:
         if folder.has(name):
             return False
         deliveries = messages.withColumn("received_at", F.current_timestamp())
+        writer = deliveries.select(*TOPIC_MESSAGES.schema.names).write
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         with folder.drafting(name) as draft:
-            deliveries.select(*TOPIC_MESSAGES.schema.names).write.parquet(draft)
+            writer.parquet(draft, compression=PAYLOAD_COMPRESSION)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:

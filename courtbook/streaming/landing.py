@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courtbook.operators.execution import small_splits
 from courtbook.sources.raw_zone import PARTITION_COLUMNS, RawZone, to_raw_lines
 from courtbook.streaming.sinks import DEFAULT_INTERVAL_SECONDS, start_stream
 
@@ -37,4 +38,5 @@ def start(
 
 def drain(deliveries: DataFrame, zone: RawZone, batch_size: int = BACKLOG_BATCH_SIZE) -> None:
     """Land everything that the broker holds now, then return."""
-    start(deliveries, zone, batch_size, interval_seconds=None).awaitTermination()
+    with small_splits(deliveries.sparkSession):
+        start(deliveries, zone, batch_size, interval_seconds=None).awaitTermination()

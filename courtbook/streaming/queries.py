@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtbook.schemas.tables import DIM_TEAM, FACT_GAME, TOPIC_MESSAGES
 from courtbook.sources.archive import Archive
 from courtbook.sources.broker import FolderBroker
-from courtbook.sources.raw_zone import RawZone
+from courtbook.sources.raw_zone import BULK_COMPRESSION, RawZone
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import work_folder
 from courtbook.streaming import backlog, decoding, games, lag, landing, standings
@@ -17,7 +17,7 @@ def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw zone after the landing job has drained the log."""
-    zone = RawZone(spark, work_folder(spark, "raw"))
+    zone = RawZone(spark, work_folder(spark, "raw"), BULK_COMPRESSION)
     landing.drain(_replay(spark, data_dir), zone)
     return zone.read().withColumnRenamed("payload", "line").select("topic", "dt", "line")
 

@@ -1,5 +1,6 @@
 """The incremental job: keep the newest message per key up to date from newly landed days only."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import groupby
@@ -19,11 +20,12 @@ from courtbook.messages.decode import (
     with_envelope,
     with_natural_key,
 )
-from courtbook.operators.execution import run_for_each
+from courtbook.operators.execution import run_for_each, small_splits
 from courtbook.operators.latest import latest_per_key
 from courtbook.schemas.messages import GAME_MESSAGE, PROFILE_MESSAGE, TEAM_MESSAGE
 from courtbook.schemas.tables import CURATED_TABLES, FACT_PLAYER_STATS, FACT_TEAM_SEASON, TableSpec
-from courtbook.schemas.types import BIGINT, DATE, TEXT, TIMESTAMP, struct
+from courtbook.schemas.types import BIGINT, DATE, TEXT, TIMESTAMP, prune, struct
+from courtbook.sources.files import PAYLOAD_COMPRESSION
 from courtbook.sources.keyed_log import KeyedLog
 from courtbook.sources.raw_zone import RawZone
 from courtbook.sources.store import Store
@@ -42,6 +44,10 @@ _STATE = KeyedLog(
     keys=["key_text", "topic", "natural_key"],
     order=VERSION_ORDER,
 )
+# The same folders, read without the payloads.
+_TIMES = replace(
+    _STATE, schema=prune(_STATE.schema, [*_STATE.keys, "scraped_at"]), order=["scraped_at"]
+)
 _RUNS_NAME = "weekly_counts"
 _RUNS = struct(week_start=DATE, topic=TEXT, n_new=BIGINT, n_replaced=BIGINT, n_ignored=BIGINT)
 
@@ -61,27 +67,43 @@ def catch_up(zone: RawZone, state: Store) -> None:
     for week_start, days in groupby(pending, _monday):
         week = {day: pending[day] for day in days}
         valid = with_natural_key(with_envelope(zone.read(week))).where(F.col("status") == VALID)
-        staged = _stage_week(state, valid, week_start)
+        with small_splits(zone.spark):
+            staged = _stage_week(state, valid, week_start)
         done |= week
         state.commit(staged, **{_DONE: done})
 
 
+def _outcomes(state: Store, arrived: DataFrame) -> DataFrame:
+    """The `outcome` of each key that `arrived`. Only payloads that must break a tie are moved."""
+    keys, time, known = _STATE.keys, F.struct("scraped_at"), F.col("known")
+    times = _TIMES.look_up(state, arrived).select(*keys, time.alias("known"))
+    outcome = (
+        F.when(known.isNull(), "new").when(time > known, "replaced").when(time < known, "ignored")
+    )
+    by_time = arrived.join(times, keys, "left").select(*keys, outcome.alias("outcome"))
+    by_time = materialize(by_time, "outcomes")
+    tied = by_time.where(F.isnull("outcome")).select(*keys)
+    if tied.isEmpty():
+        return by_time
+
+    # Written down, the ties are known to be few, and payloads need no shuffle to meet them.
+    tied = materialize(tied, "ties")
+    payloads = _STATE.look_up(state, tied).select(*keys, F.col("payload").alias("known"))
+    outcome = F.when(F.col("payload") > known, "replaced").otherwise("ignored")
+    by_payload = arrived.join(tied, keys, "left_semi").join(payloads.hint("merge"), keys)
+    by_payload = materialize(by_payload.select(*keys, outcome.alias("outcome")), "outcomes")
+    return by_time.dropna(subset="outcome").unionByName(by_payload)
+
+
 def _stage_week(state: Store, messages: DataFrame, week_start: date) -> dict[str, list[str]]:
     """Compare the week's newest messages with the state of their keys, and add those that win."""
     newest = latest_per_key(messages.select(*_STATE.schema.names), _STATE.keys, VERSION_ORDER)
-    arrived, version = materialize(newest, "week"), F.struct(*VERSION_ORDER)
-    known = _STATE.look_up(state, arrived).select(*_STATE.keys, version.alias("known"))
-    outcome = (
-        F.when(F.col("known").isNull(), "new")
-        .when(version > F.col("known"), "replaced")
-        .otherwise("ignored")
-    )
-    compared = arrived.join(known, _STATE.keys, "left").withColumns(
-        {"outcome": outcome, "payload": F.when(outcome != "ignored", F.col("payload"))}
-    )
-    compared = materialize(compared.drop("known"), "outcomes")
+    arrived = materialize(newest, "week", PAYLOAD_COMPRESSION)
+    compared = _outcomes(state, arrived)
+    ignored = materialize(compared.where("outcome = 'ignored'").select(*_STATE.keys), "ignored")
 
-    winners = state.stage(_STATE.name, compared.where("outcome != 'ignored'").drop("outcome"))
+    winning = arrived.join(ignored, _STATE.keys, "left_anti")
+    winners = state.stage(_STATE.name, winning, compression=PAYLOAD_COMPRESSION)
     counts = compared.groupBy(F.lit(week_start).alias("week_start"), "topic").agg(
         *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES]
     )

@@ -33,12 +33,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/courtbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` now into a Parquet table and read that, which cuts their lineage.
 
     Unlike a checkpoint, the table is compressed, can be read by column, and tells the optimizer
     its true size, so that it is broadcast exactly when it is small.
     """
     path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

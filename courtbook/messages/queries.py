@@ -6,7 +6,7 @@ from courtbook.messages import history, monitor
 from courtbook.messages.decode import newest_deliveries
 from courtbook.schemas.tables import TOPIC_MESSAGES
 from courtbook.sources.archive import Archive
-from courtbook.sources.raw_zone import RawZone
+from courtbook.sources.raw_zone import BULK_COMPRESSION, RawZone
 from courtbook.sources.store import Store
 from courtbook.sources.workspace import work_folder
 
@@ -17,8 +17,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a raw zone backfilled from the log, with bad lines flagged."""
-    zone = RawZone(spark, work_folder(spark, "raw")).append(_deliveries(spark, data_dir))
-    return monitor.describe_lines(zone.read())
+    zone = RawZone(spark, work_folder(spark, "raw"), BULK_COMPRESSION)
+    return monitor.describe_lines(zone.append(_deliveries(spark, data_dir)).read())
 
 
 def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
